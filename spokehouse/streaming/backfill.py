@@ -1,0 +1,35 @@
+"""Bring a new streaming job up to date by taking existing history through it, one period at a time."""
+
+from collections.abc import Iterator, Mapping, Sequence
+from datetime import datetime
+from functools import partial
+from itertools import pairwise
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from spokehouse.feeds import LOADED_AT, Feed
+from spokehouse.functions.times import instant
+from spokehouse.session import side_by_side
+from spokehouse.streaming.job import StreamJob
+
+
+def periods(column: str, cuts: Sequence[datetime]) -> Iterator[Column]:
+    """Conditions that divide all of time at ``cuts``, so that every row meets exactly one."""
+    for since, until in pairwise([None, *sorted(cuts), None]):
+        started = F.lit(True) if since is None else F.col(column) >= instant(since)
+        yield started if until is None else started & (F.col(column) < instant(until))
+
+
+def backfill(job: StreamJob, history: Mapping[Feed, DataFrame], cuts: Sequence[datetime]) -> None:
+    """Append each period of ``history`` to the warehouse's raw tables, and run the job until it has caught up.
+
+    The job stops after each period and resumes from its checkpoint, and so does an interrupted backfill.
+    """
+
+    def deliver(number: int, in_period: Column, feed: Feed) -> None:
+        job.warehouse.append_table(feed.raw_table).append(history[feed].where(in_period), f"backfill-{number}")
+
+    for number, in_period in enumerate(periods(LOADED_AT, cuts)):
+        side_by_side(job.warehouse.spark, partial(deliver, number, in_period), history)
+        job.drain()
