@@ -1,6 +1,7 @@
 """Group stations by the time of day at which bikes arrive, so that similar ones can share a schedule."""
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,12 +30,11 @@ def cluster_stations(trips: DataFrame, clusters: int = 4) -> DataFrame:
     if clusters < 2:
         return profiles.withColumn("cluster_id", F.lit(0))
 
-    kmeans = KMeans(
-        k=clusters, featuresCol="profile", weightCol="stations", predictionCol="cluster_id", tol=1e-12, maxIter=300
-    )
+    features = array_to_vector(F.col("profile"))
+    kmeans = KMeans(k=clusters, weightCol="stations", predictionCol="cluster_id", tol=1e-12, maxIter=300)
     # An unlucky start can leave a cluster empty.
     for seed in _SEEDS:
-        model = kmeans.setSeed(seed).fit(distinct)
+        model = kmeans.setSeed(seed).fit(distinct.withColumn("features", features))
         if all(model.summary.clusterSizes):
             break
-    return model.transform(profiles)
+    return model.transform(profiles.withColumn("features", features)).drop("features")
