@@ -1,7 +1,8 @@
 """What the named queries compute, stated in plain DuckDB SQL with no regard for scale.
 
 Each package keeps these statements in its ``sql`` folder, and the tests compare the Spark jobs with them.
-A statement may select from another by its file name, and may use the ``$macros`` below.
+A statement may select from another by its file name, embed one with ``$statement(name)``, and use the
+``$macros`` below.
 """
 
 import re
@@ -63,6 +64,8 @@ def definition_sql(name: str) -> str:
 
 def _expand(text: str) -> str:
     def call(match: re.Match) -> str:
+        if match[1] == "statement":
+            return definition_sql(match[2])
         arguments = [argument.strip() for argument in match[2].split(",")]
         return _expand(re.sub(r"#([12])", lambda place: arguments[int(place[1]) - 1], MACROS[match[1]]))
 

@@ -26,11 +26,17 @@ _AREA = ["town", "first_crew"]
 
 
 def service_areas(
-    trips: DataFrame, stations: DataFrame, crews: int = 24, town_gap_km: float = 10, directions: int = 12
+    trips: DataFrame,
+    stations: DataFrame,
+    max_crews: int = 64,
+    load_ratio: float = 1.5,
+    town_gap_km: float = 10,
+    directions: int = 12,
 ) -> DataFrame:
     """Every listed station with its ``area_id``, its load, its departures and those that stay in the area.
 
-    There are about ``crews`` areas. A station without a credible position joins the area that it exchanges the
+    Fewer areas keep more trips inside, so only as many crews are used as bring the towns' loads per crew within
+    ``load_ratio`` of each other. A station without a credible position joins the area that it exchanges the
     most trips with. If it has no such trips either, its area is null.
     """
     trips = materialize(trips.select(*ROUTE, "start_time", "end_time"))
@@ -39,13 +45,13 @@ def service_areas(
     listed = stations.select("station_id", "latitude", "longitude").dropna(subset="station_id")
     listed = materialize(listed.join(loads, "station_id", "left").fillna({"load": 0}))
 
-    placed = materialize(_with_crews(_in_served_towns(located(listed), routes, town_gap_km), crews))
+    placed = materialize(_with_crews(_in_served_towns(located(listed), routes, town_gap_km), max_crews, load_ratio))
     most_crews = placed.agg(F.max("crews")).first()[0] or 1
     for _ in range((most_crews - 1).bit_length()):
         placed = materialize(_halve(placed, routes, directions))
 
     areas = placed.selectExpr("station_id", "format_string('%s/%d', town, first_crew) AS area_id")
-    areas = materialize(areas.unionByName(_adopted(areas, routes)))
+    areas = materialize(areas.unionByName(_adopted(areas, routes).join(listed, "station_id", "left_semi")))
     departures = (
         _between(routes, areas, "left")
         .groupBy(F.col("start_station_id").alias("station_id"))
@@ -87,11 +93,18 @@ def _in_served_towns(stations: DataFrame, routes: DataFrame, gap_km: float) -> D
     return lookup(in_towns, served, "town", "left_semi")
 
 
-def _with_crews(stations: DataFrame, crews: int) -> DataFrame:
+def _with_crews(stations: DataFrame, max_crews: int, load_ratio: float) -> DataFrame:
     """Give each town its number of crews, and each station flat map coordinates within its town."""
-    towns = stations.groupBy("town").agg(F.sum("load").alias("town_load"), F.min("position").alias("anchor"))
-    share = F.try_divide("town_load", stations.agg(F.sum("load")).scalar())
-    staffed = towns.withColumn("crews", F.greatest(F.round(crews * share).cast("int"), F.lit(1)))
+    budgets = (
+        stations.groupBy("town")
+        .agg(F.sum("load").alias("town_load"), F.min("position").alias("anchor"))
+        .withColumn("share", F.try_divide("town_load", stations.agg(F.sum("load")).scalar()))
+        .withColumn("budget", F.expr(f"explode(sequence(1, {max_crews}))"))
+        .withColumn("crews", F.expr("greatest(int(round(budget * share)), 1)"))
+    )
+    unfairness = F.expr(f"greatest(try_divide(max(share / crews), min(share / crews)), {load_ratio}D) AS unfairness")
+    enough = budgets.groupBy("budget").agg(unfairness).agg(F.min_by("budget", F.struct("unfairness", "budget")))
+    staffed = budgets.where(F.col("budget") == enough.scalar())
     return lookup(stations, staffed, "town").selectExpr(
         "station_id",
         "load",

@@ -140,6 +140,8 @@ class KeyedTable(_Table):
     def read(self, version: int | None = None) -> DataFrame:
         """The current rows, or those of an earlier version. Version 0 is the empty table."""
         live = self._live_folders(version)
+        if version and version not in (Version.from_name(name).number for name in live):
+            raise FileNotFoundError(f"{self.path} has no version {version}")
         if not live:
             return self._empty()
         snapshot = self._scan(live[:1], self.spec.schema)
@@ -187,6 +189,14 @@ class KeyedTable(_Table):
     def latest_version(self) -> int:
         return max((version.number for version in self.versions()), default=0)
 
+    def superseded(self, keep_snapshots: int = 3) -> list[str]:
+        """The folders that a retention job may remove. Each writer's last one stays, as it records its progress."""
+        versions = self.versions()
+        kept = [version.number for version in versions if version.is_snapshot][-keep_snapshots:]
+        last_writes = {version.write_id.writer: version for version in versions if version.write_id}
+        old = (version for version in versions if version.number < kept[0] and version not in last_writes.values())
+        return [f"{self.path}/{version.name}" for version in old]
+
     def _live_folders(self, up_to: int | None = None) -> list[str]:
         """The folders that make up a version: a snapshot, then the deltas after it."""
         live = []

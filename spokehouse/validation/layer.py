@@ -63,6 +63,14 @@ def rebuild_validated_layer(
     return Layer(*parents.values(), warehouse.store(rentals.TABLE, checked, write_id))
 
 
+def stored_parents(warehouse: Warehouse) -> rentals.Parents:
+    """The stations, bikes and riders as the last refresh left them."""
+    tables = {feed: warehouse.keyed_table(VALIDATED_TABLES[feed]) for feed in PARENT_FEEDS}
+    if not all(table.latest_version() for table in tables.values()):
+        raise FileNotFoundError(f"{warehouse.root} has no validated layer yet; run a refresh first")
+    return {feed: table.read() for feed, table in tables.items()}
+
+
 class ValidatedDataset(Dataset):
     """A dataset together with lazy, validated views of it as of the end of the reporting year."""
 

@@ -1,10 +1,11 @@
-"""Compare Spark results with the SQL definitions."""
+"""Helpers to compare Spark results with expected rows and with the SQL definitions."""
 
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 from spokehouse.definitions import definition_sql
 
@@ -44,3 +45,16 @@ def _sorted(table: pa.Table) -> pa.Table:
     connection = duckdb.connect()
     connection.execute("SET TimeZone = 'UTC'")
     return connection.from_arrow(table).order("ALL").to_arrow_table()
+
+
+def rows(table: DataFrame, *columns: str) -> list[tuple]:
+    """The rows as sorted tuples, nulls first."""
+    selected = table.select(*columns) if columns else table
+    return sorted(map(tuple, selected.collect()), key=lambda row: [(value is not None, value) for value in row])
+
+
+def by_key(table: DataFrame, key: str, column: str) -> dict:
+    """One column's value for each key, which must be unique."""
+    pairs = table.select(key, column).collect()
+    assert len(dict(pairs)) == len(pairs), f"{key} repeats"
+    return dict(pairs)

@@ -58,6 +58,24 @@ def raw_layer(spark: SparkSession, **records: Sequence[Mapping]) -> Layer:
     return Layer(*(raw(spark, feed, *records.get(feed.name, [{}])) for feed in FEEDS))
 
 
+def land(root: Path, files: Mapping[str, str]) -> str:
+    """Write files into a landing folder, byte for byte."""
+    for name, text in files.items():
+        (root / name).parent.mkdir(parents=True, exist_ok=True)
+        (root / name).write_bytes(text.encode())
+    return str(root)
+
+
+def plain_line(feed: Feed, **changes: str) -> str:
+    """The plain record as a CSV line."""
+    values = (dict(zip(feed.columns, PLAIN[feed])) | changes).values()
+    return ",".join("" if value is None else f'"{value}"' for value in values)
+
+
+def land_plain_files(root: Path) -> str:
+    return land(root, {f"{feed.folder}/plain.csv": f"header\n{plain_line(feed)}\n" for feed in FEEDS})
+
+
 def archive_table(files: Mapping[str, Sequence[str]]) -> pa.Table:
     """The line archive of a landing folder."""
     rows = [
