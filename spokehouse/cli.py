@@ -5,11 +5,13 @@ from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from spokehouse.catalog import named_queries
-from spokehouse.feeds import FEEDS, Layer
+from spokehouse.feeds import Layer, raw_streams, raw_tables
 from spokehouse.functions.times import utc_now
 from spokehouse.ingest.loaders import CSV_LOADERS, JSON_LOADERS, catch_up
 from spokehouse.plans.full import refresh_fully
 from spokehouse.plans.incremental import refresh_incrementally
+from spokehouse.plans.reports import publish_reports
+from spokehouse.quality.batches import validate_and_log
 from spokehouse.session import build_session, side_by_side
 from spokehouse.settings import Run
 from spokehouse.sources.landing import LandingFolder
@@ -69,14 +71,21 @@ def full_refresh(args: argparse.Namespace) -> None:
 def incremental_refresh(args: argparse.Namespace) -> None:
     """Revalidate the raw rows loaded before the as-of time, and merge the changed rentals into the fact."""
     warehouse, at = _warehouse(args), args.as_of or utc_now()
-    raw = Layer(*(warehouse.append_table(feed.raw_table).read() for feed in FEEDS))
-    refresh_incrementally(warehouse, raw, Run(at=at, as_of=at, loaded_before=at))
+    raw, run = raw_tables(warehouse), Run(at=at, as_of=at, loaded_before=at)
+    if args.audit:
+        validate_and_log(warehouse, raw, run)
+    refresh_incrementally(warehouse, raw, run)
+
+
+def reports(args: argparse.Namespace) -> None:
+    """Publish the risk findings, dashboard tables, quality exceptions and exports."""
+    publish_reports(_warehouse(args), args.roles)
 
 
 def stream(args: argparse.Namespace) -> None:
     """Keep live tables current from the raw tables."""
     warehouse = _warehouse(args)
-    raw = Layer(*(warehouse.append_table(feed.raw_table).read_stream() for feed in FEEDS))
+    raw = raw_streams(warehouse)
     _run_streams([STREAMS[name](warehouse, raw) for name in args.jobs], args)
 
 
@@ -103,6 +112,8 @@ def _parser() -> argparse.ArgumentParser:
         "--warehouse": {"required": True, "help": "folder that holds the tables and stream checkpoints"},
         "--landing": {"required": True, "help": "folder with Stations, Bikes, Users and Rentals in it"},
         "--as-of": {"type": datetime.fromisoformat, "help": "ISO time, in UTC unless it has an offset; default: now"},
+        "--audit": {"action": "store_true", "help": "log each table's row counts, failures and run time"},
+        "--roles": {"nargs": "*", "default": (), "metavar": "ROLE", "help": "roles that get an export of the trips"},
         "--interval": {"default": DEFAULT_INTERVAL, "help": "time between batches; default: %(default)s"},
         "--once": {"action": "store_true", "help": "process what has arrived, then stop"},
     }
@@ -112,7 +123,8 @@ def _parser() -> argparse.ArgumentParser:
         "load": (load, "--warehouse", "--landing"),
         "watch": (watch, "--warehouse", "--landing", "--interval", "--once"),
         "full-refresh": (full_refresh, "--warehouse", "--landing", "--as-of"),
-        "incremental-refresh": (incremental_refresh, "--warehouse", "--as-of"),
+        "incremental-refresh": (incremental_refresh, "--warehouse", "--as-of", "--audit"),
+        "reports": (reports, "--warehouse", "--roles"),
         "stream": (stream, "jobs", "--warehouse", "--interval", "--once"),
     }
     parser = argparse.ArgumentParser(prog="spokehouse", description=__doc__)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.functions.times import instant
-from spokehouse.sources.tables import TableSpec
+from spokehouse.sources.tables import TableSpec, Warehouse
 
 FILE_NAME = "_metadata_filename"
 ROW_NUMBER = "_metadata_file_row_number"
@@ -91,6 +91,14 @@ class Layer(NamedTuple):
         return Layer(*(loaded_before(table, moment) for table in self))
 
 
+def raw_tables(warehouse: Warehouse) -> Layer:
+    return Layer(*(warehouse.append_table(feed.raw_table).read() for feed in FEEDS))
+
+
+def raw_streams(warehouse: Warehouse) -> Layer:
+    return Layer(*(warehouse.append_table(feed.raw_table).read_stream() for feed in FEEDS))
+
+
 def loaded_before(raw: DataFrame, moment: datetime | None) -> DataFrame:
     """The raw rows loaded strictly before ``moment``, or all of them without one."""
     return raw if moment is None else raw.where(F.col(LOADED_AT) < instant(moment))

@@ -7,11 +7,11 @@ Each reader therefore checks the form first and leaves only the conversion to th
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_NUMBER = r"[+-]?[0-9]{1,18}(?:\.[0-9]+)?"
-_DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-_CLOCK = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
-_OFFSET = r"Z|[+-](?:(?:0[0-9]|1[0-7]):[0-5][0-9]|18:00)"
-_TIME = f"{_DATE}[ T]{_CLOCK}(?:{_OFFSET})?"
+# In Java's patterns, \d is an ASCII digit. Days and hours that don't exist are left for the cast to refuse.
+_NUMBER = r"[+-]?\d{1,18}(?:\.\d+)?"
+_DATE = r"(?!0000)\d\d\d\d-\d\d-\d\d"
+_OFFSET = r"Z|[+-](?:(?:0\d|1[0-7]):[0-5]\d|18:00)"
+_TIME = rf"{_DATE}[ T]\d\d:\d\d:\d\d(?:{_OFFSET})?"
 _CLOCK_READING_LENGTH = len("yyyy-MM-dd HH:mm:ss")
 
 
@@ -59,7 +59,7 @@ def point(column: str) -> Column:
     """``latitude,longitude`` text as a struct of ``lat`` and ``lon``, if it lies on the globe."""
     lat, lon = (f"try_cast(substring_index({column}, ',', {side}) AS double)" for side in (1, -1))
     # The form holds the range check, so that each number is converted only once.
-    latitude = r"(?:[0-8]?[0-9](?:\.[0-9]+)?|90(?:\.0+)?)"
-    longitude = r"(?:(?:1[0-7][0-9]|[0-9]{1,2})(?:\.[0-9]+)?|180(?:\.0+)?)"
-    lead = r"[+-]?(?![0-9]{19})0*"
+    latitude = r"(?:[0-8]?\d(?:\.\d+)?|90(?:\.0+)?)"
+    longitude = r"(?:(?:1[0-7]\d|\d\d?)(?:\.\d+)?|180(?:\.0+)?)"
+    lead = r"[+-]?(?!\d{19})0*"
     return _if_form(column, f"{lead}{latitude} *, *{lead}{longitude}", f"struct({lat} AS lat, {lon} AS lon)")

@@ -37,6 +37,11 @@ def clock(moment: datetime) -> Column:
     return F.expr(f"TIMESTAMP_NTZ '{as_utc(moment)}'")
 
 
+def date_literal(moment: datetime) -> str:
+    """The date of ``moment`` as SQL text, for use in a rule."""
+    return f"DATE '{as_utc(moment).date()}'"
+
+
 def seconds_between(earlier: str, later: str) -> Column:
     """Whole seconds from one clock reading to another."""
     return F.expr(f"bigint({later} - {earlier})")

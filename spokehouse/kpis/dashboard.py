@@ -5,14 +5,17 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokehouse.feeds import Layer
+from spokehouse.feeds import LOADED_AT, Layer
 from spokehouse.functions.numbers import percentage, price_totals, rounded, rounded_ratio
-from spokehouse.functions.times import each_day, month_start
+from spokehouse.functions.rules import any_fired
+from spokehouse.functions.times import each_day, month_start, utc_date
 from spokehouse.kpis.headline import IS_ANOMALY, anomaly_score
+from spokehouse.operators.dedup import latest_per_key
 from spokehouse.operators.joins import lookup, union_all
 from spokehouse.settings import DEFAULT_THRESHOLDS, Thresholds
 from spokehouse.sources.scratch import materialize
 from spokehouse.sources.tables import TableSpec
+from spokehouse.validation import bikes
 from spokehouse.validation.verdicts import valid_only
 
 CUBE_DIMENSIONS = ("month_start", "channel", "city_zone", "bike_type")
@@ -68,6 +71,37 @@ def daily_engagement(
     return days.withColumn("engagement_ratio", percentage("active_count", "total_count"))
 
 
+def monthly_fleet_health(
+    raw_bikes: DataFrame, first_day: date, last_day: date, limits: Thresholds = DEFAULT_THRESHOLDS
+) -> DataFrame:
+    """Fleet health as it stood when each month ended, from the reports loaded by then, with the count of each fault.
+
+    Reports are reduced to each bike's best per month, and the best so far is carried over the silent months.
+    """
+    first, last = (F.lit(day.replace(day=1)) for day in (first_day, last_day))
+    reports = bikes.label_bikes(raw_bikes).withColumn("since", F.greatest(F.trunc(utc_date(LOADED_AT), "month"), first))
+    timeline = Window.partitionBy("bike_id").orderBy("since")
+    state = F.struct("status", "battery_level", "last_service_date", "odometer_km", "dq_status")
+    spells = latest_per_key(reports.where(F.col("since") <= last), ["bike_id", "since"], bikes.PRECEDENCE).select(
+        F.max_by(state, F.struct(*bikes.PRECEDENCE)).over(timeline).alias("state"),
+        "since",
+        F.coalesce(F.add_months(F.lead("since").over(timeline), -1), last).alias("until"),
+    )
+    months = spells.selectExpr("state.*", "explode(sequence(since, until, INTERVAL 1 MONTH)) AS month_start")
+
+    faults = bikes.health_faults("add_months(month_start, 1)", limits)
+    counts = (
+        valid_only(months)
+        .groupBy("month_start")
+        .agg(
+            *(F.expr(f"count_if({test}) AS {fault.lower()}_faults") for fault, test in faults.items()),
+            F.count_if(~any_fired(faults)).alias("healthy_bikes"),
+            F.count("*").alias("total_bikes"),
+        )
+    )
+    return counts.withColumn("fleet_health_index", percentage("healthy_bikes", "total_bikes"))
+
+
 def revenue_slices(validated: Layer) -> DataFrame:
     """Totals of the valid rentals for every subset of ``CUBE_DIMENSIONS``.
 

@@ -5,6 +5,7 @@ A fact that has had one load holds exactly the validated rentals, so those stand
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spokehouse.feeds import BIKES
 from spokehouse.kpis import dashboard, headline
 from spokehouse.settings import FIRST_DAY, LAST_DAY, YEAR_END
 from spokehouse.sources.tables import Warehouse
@@ -57,6 +58,11 @@ def engagement_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.daily_engagement(layer.rentals, layer.users, FIRST_DAY, LAST_DAY)
 
 
+def fleet_health_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fleet health at the end of each month, and which faults held it down."""
+    return dashboard.monthly_fleet_health(ValidatedDataset(spark, data_dir).raw(BIKES), FIRST_DAY, LAST_DAY)
+
+
 def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue and anomaly totals for every slice by month, channel, city zone and bike type."""
     slices = dashboard.revenue_slices(ValidatedDataset(spark, data_dir).layer())

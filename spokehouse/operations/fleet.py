@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.functions.numbers import exact
 from spokehouse.functions.rules import all_fired
-from spokehouse.functions.times import seconds_between
+from spokehouse.functions.times import date_literal, seconds_between
 from spokehouse.operators.joins import lookup
 from spokehouse.operators.ordered import range_slices, with_previous
 from spokehouse.settings import DEFAULT_THRESHOLDS, Thresholds
@@ -19,7 +19,7 @@ def service_worklist(
     bikes: DataFrame, trips: DataFrame, as_of: datetime, limits: Thresholds = DEFAULT_THRESHOLDS
 ) -> DataFrame:
     """The valid but unhealthy bikes, with their faults, their use since service and where to pick them up."""
-    faults = F.array_join(all_fired(health_faults(as_of, limits)), ",").alias("faults")
+    faults = F.array_join(all_fired(health_faults(date_literal(as_of), limits)), ",").alias("faults")
     due = valid_only(bikes).where(~is_healthy(as_of, limits)).select("bike_id", faults, "last_service_date")
 
     since_service = F.expr("last_service_date IS NULL OR date(start_time) > last_service_date")

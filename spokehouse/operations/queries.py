@@ -21,6 +21,12 @@ def station_stock_bounded(spark: SparkSession, data_dir: str) -> DataFrame:
     return stock.bounded_availability(data.trips(), data.stations(), YEAR_START, YEAR_END)
 
 
+def zone_availability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The availability score of each city zone and of the whole network."""
+    stations = ValidatedDataset(spark, data_dir).stations()
+    return stock.availability_by_zone(station_stock_bounded(spark, data_dir), stations, YEAR_START, YEAR_END)
+
+
 def station_rebalancing_need(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per station and day, the net flow and the bikes and free docks needed at the day's start."""
     return flows.daily_needs(ValidatedDataset(spark, data_dir).trips())

@@ -8,6 +8,7 @@ the load fairly, and turned to the direction that the fewest trips cross. Straig
 Trips are reduced to station and route totals at the outset. Everything after that works on those alone.
 """
 
+from collections.abc import Sequence
 from math import tau
 
 from pyspark.sql import DataFrame, Window
@@ -17,13 +18,16 @@ from spokehouse.operations.flows import flow_per_day
 from spokehouse.operations.routes import ROUTE, route_counts
 from spokehouse.operators.components import connected_components
 from spokehouse.operators.dedup import earliest_per_key
-from spokehouse.operators.joins import lookup
+from spokehouse.operators.joins import lookup, same_key, union_all
 from spokehouse.operators.nearest import CUBE, spread_to_neighbours, with_cube
 from spokehouse.sources.scratch import materialize
 from spokehouse.validation.stations import located
 
 _AREA = ["town", "first_crew"]
 
+# A cut may miss the fair division by this part of one crew's load.
+_FAIR_ENOUGH = 0.1
+
 
 def service_areas(
     trips: DataFrame,
@@ -36,8 +40,8 @@ def service_areas(
     """Every listed station with its ``area_id``, its load, its departures and those that stay in the area.
 
     Fewer areas keep more trips inside, so only as many crews are used as bring the towns' loads per crew within
-    ``load_ratio`` of each other. A station without a credible position joins the area that it exchanges the
-    most trips with. If it has no such trips either, its area is null.
+    ``load_ratio`` of each other. A station without a credible position is placed among the stations that it
+    exchanges trips with. If it has no such trips either, its area is null.
     """
     trips = materialize(trips.select(*ROUTE, "start_time", "end_time"))
     routes = materialize(route_counts(trips))
@@ -45,13 +49,14 @@ def service_areas(
     listed = stations.select("station_id", "latitude", "longitude").dropna(subset="station_id")
     listed = materialize(listed.join(loads, "station_id", "left").fillna({"load": 0}))
 
-    placed = materialize(_with_crews(_in_served_towns(located(listed), routes, town_gap_km), max_crews, load_ratio))
+    placed = materialize(_in_served_towns(located(listed), routes, town_gap_km))
+    placed = listed.select("station_id", "load").join(placed.unionByName(_placed_by_trips(placed, routes)), "station_id")
+    placed = materialize(_with_crews(materialize(placed), max_crews, load_ratio))
     most_crews = placed.agg(F.max("crews")).first()[0] or 1
     for _ in range((most_crews - 1).bit_length()):
-        placed = materialize(_halve(placed, routes, directions))
+        placed = _halve(placed, routes, directions)
 
-    areas = placed.selectExpr("station_id", "format_string('%s/%d', town, first_crew) AS area_id")
-    areas = materialize(areas.unionByName(_adopted(areas, routes).join(listed, "station_id", "left_semi")))
+    areas = materialize(placed.selectExpr("station_id", "format_string('%s/%d', town, first_crew) AS area_id"))
     departures = (
         _between(routes, areas, "left")
         .groupBy(F.col("start_station_id").alias("station_id"))
@@ -68,81 +73,92 @@ def service_areas(
     )
 
 
-def _between(routes: DataFrame, stations: DataFrame, how: str = "inner") -> DataFrame:
+def _between(routes: DataFrame, stations: DataFrame, how: str = "inner", also_on: Sequence[str] = ()) -> DataFrame:
     """The routes with their stations' rows as the structs ``origin`` and ``destination``."""
     for column, name in zip(ROUTE, ("origin", "destination")):
-        routes = lookup(routes, stations.selectExpr(f"station_id AS {column}", f"struct(*) AS {name}"), column, how)
+        described = stations.selectExpr(f"station_id AS {column}", *also_on, f"struct(*) AS {name}")
+        routes = lookup(routes, described, [column, *also_on], how)
     return routes
 
 
 def _in_served_towns(stations: DataFrame, routes: DataFrame, gap_km: float) -> DataFrame:
-    """Add ``town``: the smallest id among the stations that are chained together by adjoining grid cubes.
+    """Each station's ``town``, and its place ``east`` and ``north`` on a flat map of it.
 
-    A town that most of its trips leave is only stations with wrong coordinates, and is left out.
+    A town is the stations that adjoining grid cubes chain together, and is named by their smallest id. One
+    that most of its trips leave is only stations with wrong coordinates, and is left out.
     """
     gridded = with_cube(stations, "position", gap_km)
     cubes = gridded.groupBy(*CUBE).agg(F.min("station_id").alias("node"))
     reached = spread_to_neighbours(cubes.withColumnRenamed("node", "a"), 1)
     chained = connected_components(reached.join(cubes.withColumnRenamed("node", "b"), CUBE))
     towns = cubes.join(chained, "node", "left").selectExpr(*CUBE, "coalesce(component, node) AS town")
-    in_towns = materialize(lookup(gridded, towns, CUBE).select("station_id", "position", "load", "town"))
+    towns = lookup(towns, stations.selectExpr("station_id AS town", "position AS anchor"), "town")
+    east = "(pmod(position.lon - anchor.lon + 180, 360) - 180) * cos(radians(anchor.lat)) AS east"
+    mapped = materialize(lookup(gridded, towns, CUBE).selectExpr("station_id", "town", east, "position.lat AS north"))
 
     margin = F.expr("sum(if(origin.town = destination.town, trip_count, -trip_count)) AS margin")
-    one_way = _between(routes.where("start_station_id != end_station_id"), in_towns)
+    one_way = _between(routes.where("start_station_id != end_station_id"), mapped)
     served = one_way.groupBy(F.col("origin.town").alias("town")).agg(margin).where("margin > 0")
-    return lookup(in_towns, served, "town", "left_semi")
+    return lookup(mapped, served, "town", "left_semi")
+
+
+def _placed_by_trips(placed: DataFrame, routes: DataFrame) -> DataFrame:
+    """Put each other station in the town that it exchanges the most trips with, at the centre of its partners."""
+    both_ways = "stack(2, start_station_id, end_station_id, end_station_id, start_station_id) AS (station_id, partner)"
+    unplaced = lookup(routes.selectExpr(both_ways, "trip_count"), placed, "station_id", "left_anti")
+    partners = lookup(unplaced, placed.withColumnRenamed("station_id", "partner"), "partner", "inner")
+    centre = (F.expr(f"sum({axis} * trip_count) / sum(trip_count) AS {axis}") for axis in ("east", "north"))
+    towns = partners.groupBy("station_id", "town").agg(*centre, F.sum("trip_count").alias("trips"))
+    return earliest_per_key(towns, ["station_id"], ["-trips", "town"]).drop("trips")
 
 
 def _with_crews(stations: DataFrame, max_crews: int, load_ratio: float) -> DataFrame:
-    """Give each town its number of crews, and each station flat map coordinates within its town."""
+    """Make each town one area, with all the town's ``crews``."""
     budgets = (
         stations.groupBy("town")
-        .agg(F.sum("load").alias("town_load"), F.min("position").alias("anchor"))
+        .agg(F.sum("load").alias("town_load"))
         .withColumn("share", F.try_divide("town_load", stations.agg(F.sum("load")).scalar()))
         .withColumn("budget", F.expr(f"explode(sequence(1, {max_crews}))"))
         .withColumn("crews", F.expr("greatest(int(round(budget * share)), 1)"))
     )
     unfairness = F.expr(f"greatest(try_divide(max(share / crews), min(share / crews)), {load_ratio}D) AS unfairness")
     enough = budgets.groupBy("budget").agg(unfairness).agg(F.min_by("budget", F.struct("unfairness", "budget")))
-    staffed = budgets.where(F.col("budget") == enough.scalar())
-    return lookup(stations, staffed, "town").selectExpr(
-        "station_id",
-        "load",
-        "(pmod(position.lon - anchor.lon + 180, 360) - 180) * cos(radians(anchor.lat)) AS east",
-        "position.lat AS north",
-        "town",
-        "1 AS first_crew",
-        "crews",
-    )
+    staffed = budgets.where(F.col("budget") == enough.scalar()).selectExpr("town", "1 AS first_crew", "crews")
+    return lookup(stations, staffed, "town")
 
 
 def _halve(stations: DataFrame, routes: DataFrame, directions: int) -> DataFrame:
     """Split every area that has several crews in two, by the best of the straight cuts."""
+    each_direction = F.expr(f"explode(sequence(0, {directions - 1}))")
     area = Window.partitionBy(*_AREA, "direction")
     angle = f"direction * {tau / directions}D"
     sweep = area.orderBy(F.expr(f"east * cos({angle}) + north * sin({angle})"), "station_id")
-    load_before = F.sum("load").over(sweep) - F.col("load") / 2
-    fair_share = F.sum("load").over(area) * F.expr("(crews div 2) / crews")
-    options = stations.withColumn("direction", F.expr(f"explode(sequence(0, {directions - 1}))"))
-    options = options.withColumn("near_side", load_before < fair_share)
-
-    # One bit per direction lets a single pass over the routes count the crossings of every cut.
-    side_bits = F.expr("bit_or(shiftleft(bigint(near_side), direction)) AS sides")
-    sided = options.groupBy(stations.columns).agg(side_bits)
-    crossings = (f"sum(trip_count * bit_get(origin.sides ^ destination.sides, {bit}))" for bit in range(directions))
-    best = (
-        _between(routes, sided)
-        .where("origin.town = destination.town AND origin.first_crew = destination.first_crew")
-        .groupBy("origin.town", "origin.first_crew")
-        .agg(F.expr(f"array({', '.join(crossings)}) AS crossings"))
-        .selectExpr(*_AREA, "int(array_position(crossings, array_min(crossings))) - 1 AS best")
+    cuts = materialize(
+        stations.withColumn("direction", each_direction)
+        .withColumns({"swept": F.sum("load").over(sweep), "crew_load": F.sum("load").over(area) / F.col("crews")})
+        .withColumn("is_near", F.expr("swept - load / 2 < crew_load * (crews div 2)"))
+    )
+    crossings = (
+        _between(routes.withColumn("direction", each_direction), cuts, also_on=["direction"])
+        .where(same_key("origin", "destination", _AREA))
+        .where("origin.is_near != destination.is_near")
+        .select("origin.town", "origin.first_crew", "direction", "trip_count")
+    )
+    # A heavy station on the line makes a cut unfair, and then another direction has to do.
+    scores = (
+        union_all([cuts, crossings])
+        .groupBy(*_AREA, "direction")
+        .agg(
+            F.expr("abs(try_divide(sum(if(is_near, load, 0)), max(crew_load)) - max(crews div 2)) AS unfairness"),
+            F.sum("trip_count").alias("crossings"),
+        )
     )
-    is_near = "bit_get(sides, coalesce(best, 0)) = 1"
+    best = earliest_per_key(scores, _AREA, [f"greatest(unfairness, {_FAIR_ENOUGH})", "crossings", "direction"])
     halves = {
-        "first_crew": F.expr(f"int(if({is_near}, first_crew, first_crew + crews div 2))"),
-        "crews": F.expr(f"int(if({is_near}, crews div 2, crews - crews div 2))"),
+        "first_crew": F.expr("int(if(is_near, first_crew, first_crew + crews div 2))"),
+        "crews": F.expr("int(if(is_near, crews div 2, crews - crews div 2))"),
     }
-    return lookup(sided, best, _AREA).withColumns(halves).select(stations.columns)
+    return cuts.join(best, [*_AREA, "direction"], "left_semi").withColumns(halves).select(stations.columns)
 
 
 def _adopted(areas: DataFrame, routes: DataFrame) -> DataFrame:

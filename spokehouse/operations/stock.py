@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.functions.numbers import percentage
-from spokehouse.functions.times import clock_seconds, epoch_seconds
+from spokehouse.functions.times import SECONDS_PER_DAY, clock, clock_seconds, epoch_seconds
 from spokehouse.operations.flows import flow_per_second
 from spokehouse.operators.joins import lookup
 from spokehouse.operators.ordered import SLICE, running_totals
+from spokehouse.sources.scratch import materialize
 from spokehouse.validation.verdicts import valid_only
 
 _OPENING_STOCK = "capacity div 2"
@@ -46,15 +47,18 @@ def availability(trips: DataFrame, stations: DataFrame, start: datetime, end: da
 def bounded_availability(trips: DataFrame, stations: DataFrame, start: datetime, end: datetime) -> DataFrame:
     """Availability with stock held between empty and full, counting the riders who met an empty or full station.
 
-    Such a stock depends on the whole order of events, yet the days can still be replayed in parallel. A day
-    shifts any opening stock by its net flow, and holds the result between what an empty and a full start
-    lead to. Chaining these three numbers per day gives each day's opening stock. Within a second, arrivals go first.
+    Such a stock depends on the whole order of events, yet the weeks can still be replayed in parallel. A week
+    shifts any opening stock by its net flow, and holds the result between what an empty and a full start lead
+    to. Chaining these three numbers per week gives each week's opening stock. Within a second, arrivals go first.
     """
-    days = (
-        lookup(_seconds(trips, start, end), _capacities(stations), "station_id", "inner")
-        .groupBy("station_id", "capacity", F.col(SLICE).alias("day"))
-        .agg(F.expr("sort_array(collect_list(struct(seconds_left, arrivals, departures)), false) AS events"))
-    )
+    extremes = {
+        name: F.expr(f"aggregate(events, {opening}, (stock, event) -> {_after('stock')})")
+        for name, opening in (("from_empty", "0L"), ("from_full", "capacity"))
+    }
+    events = F.expr("sort_array(collect_list(struct(seconds_left, arrivals, departures)), false) AS events")
+    weeks = _seconds(trips, start, end).groupBy("station_id", SLICE).agg(events, F.sum("net_flow").alias("shift"))
+    weeks = materialize(lookup(weeks, _capacities(stations), "station_id", "inner").withColumns(extremes))
+
     replay = f"""aggregate(
         events,
         struct(opening AS stock, 0L AS credit, 0L AS full_arrivals, 0L AS empty_departures),
@@ -65,7 +69,7 @@ def bounded_availability(trips: DataFrame, stations: DataFrame, start: datetime,
             was.empty_departures + greatest(event.departures - {_filled("was.stock")}, 0) AS empty_departures
         )
     )"""
-    replayed = days.join(_opening_stocks(days), ["station_id", "capacity", "day"]).withColumn("closing", F.expr(replay))
+    replayed = weeks.join(_opening_stocks(weeks), ["station_id", SLICE], "left").withColumn("closing", F.expr(replay))
     effects = replayed.groupBy("station_id").agg(
         *(F.sum(f"closing.{name}").alias(name) for name in ("credit", "full_arrivals", "empty_departures")),
         F.expr("sum(closing.stock - opening) AS stock_change"),
@@ -74,27 +78,33 @@ def bounded_availability(trips: DataFrame, stations: DataFrame, start: datetime,
     return outcome.select("station_id", "empty_departures", "full_arrivals", "available_seconds", "final_stock")
 
 
-def _opening_stocks(days: DataFrame) -> DataFrame:
-    effect = f"""struct(
-        day,
-        aggregate(events, 0L, (net, event) -> net + event.arrivals - event.departures) AS shift,
-        aggregate(events, 0L, (stock, event) -> {_after("stock")}) AS from_empty,
-        aggregate(events, capacity, (stock, event) -> {_after("stock")}) AS from_full
-    )"""
-    closing = "least(greatest(element_at(stocks, -1) + effect.shift, effect.from_empty), effect.from_full)"
-    chained = f"aggregate(effects, array({_OPENING_STOCK}), (stocks, effect) -> array_append(stocks, {closing}))"
+def availability_by_zone(per_station: DataFrame, stations: DataFrame, start: datetime, end: datetime) -> DataFrame:
+    """Roll ``bounded_availability`` up to each city zone, and to the network in the row with ``is_network``."""
+    zones = per_station.join(stations.select("station_id", "city_zone"), "station_id").rollup("city_zone")
+    totals = zones.agg(
+        (F.grouping("city_zone") == 1).alias("is_network"),
+        F.count("*").alias("stations"),
+        *(F.sum(name).alias(name) for name in ("empty_departures", "full_arrivals", "available_seconds")),
+    )
+    share = percentage("available_seconds", f"stations * {epoch_seconds(end) - epoch_seconds(start)}")
+    return totals.withColumn("availability_pct", share).drop("available_seconds")
+
+
+def _opening_stocks(weeks: DataFrame) -> DataFrame:
+    closing = "least(greatest(element_at(stocks, -1) + week.shift, week.from_empty), week.from_full)"
+    chained = f"aggregate(weeks, array({_OPENING_STOCK}), (stocks, week) -> array_append(stocks, {closing}))"
     return (
-        days.groupBy("station_id", "capacity")
-        .agg(F.expr(f"sort_array(collect_list({effect})) AS effects"))
-        .selectExpr("station_id", "capacity", f"inline(arrays_zip(effects.day, {chained})) AS (day, opening)")
+        weeks.groupBy("station_id", "capacity")
+        .agg(F.sort_array(F.collect_list(F.struct(SLICE, "shift", "from_empty", "from_full"))).alias("weeks"))
+        .selectExpr("station_id", f"inline(arrays_zip(weeks.{SLICE}, {chained})) AS ({SLICE}, opening)")
     )
 
 
 def _seconds(trips: DataFrame, start: datetime, end: datetime) -> DataFrame:
-    """The flow per second within the period, sliced by day."""
-    flow = flow_per_second(trips).withColumn("seconds_left", epoch_seconds(end) - clock_seconds("event_time"))
-    in_period = flow.where(F.col("seconds_left").between(1, epoch_seconds(end) - epoch_seconds(start)))
-    return in_period.withColumn(SLICE, F.expr("date(event_time)"))
+    """The flow per second within the period, sliced by week: 604,800 rows at most, however busy the station."""
+    flow = flow_per_second(trips).where((F.col("event_time") >= clock(start)) & (F.col("event_time") < clock(end)))
+    timed = flow.withColumn("seconds_left", epoch_seconds(end) - clock_seconds("event_time"))
+    return timed.withColumn(SLICE, F.expr(f"-seconds_left div {7 * SECONDS_PER_DAY}"))
 
 
 def _capacities(stations: DataFrame) -> DataFrame:

@@ -6,6 +6,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# What a value takes in a join's hash table, beyond its own bytes.
+_BYTES_PER_FIELD = 96
+
 
 def lookup(
     facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "left", condition: str = "true"
@@ -25,6 +28,17 @@ def lookup(
     return facts.join(dimension.withColumnsRenamed(renamed), F.expr(match), how).drop(*renamed.values())
 
 
+def broadcast_if_small(keys: DataFrame, max_bytes: int = 512 * 1024 * 1024) -> DataFrame:
+    """Measure a table of keys, and ask for a broadcast only if it fits in ``max_bytes`` of executor memory.
+
+    This is for a batch's keys against a huge table, where sparing that table a shuffle is worth a far
+    larger broadcast than the session's general limit allows. A batch beyond the limit gets the shuffle.
+    """
+    row_bytes = " + ".join(f"{_BYTES_PER_FIELD} + coalesce(octet_length(string({key})), 0)" for key in keys.columns)
+    (size,) = keys.agg(F.expr(f"sum({row_bytes})")).first()
+    return F.broadcast(keys) if (size or 0) <= max_bytes else keys
+
+
 def same_key(left: str, right: str, keys: Sequence[str]) -> Column:
     """The join condition between two aliased tables under which null matches null."""
     return F.expr(" AND ".join(f"{left}.{key} <=> {right}.{key}" for key in keys))

@@ -5,7 +5,7 @@ slice is summarised in one row per key; a window over these summaries works out
 from those before it; and the inheritance is put in front of the slice as a seed row. No window then
 spans more than one slice of rows, or one summary per slice.
 
-The ``SLICE`` column must never decrease along the order. A calendar day serves when there is at most
+The ``SLICE`` column must never decrease along the order. A calendar week serves when there is at most
 one row per second, and ``range_slices`` serves for any data.
 """
 

@@ -1 +1 @@
-"""The two jobs that a scheduler runs. Both can be stopped at any point and simply started again."""
+"""The jobs that a scheduler runs. Each can be stopped at any point and simply started again."""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.feeds import LOADED_AT, PARENT_FEEDS, RENTALS, Feed, Layer
-from spokehouse.functions.times import clock, instant
+from spokehouse.functions.times import as_utc, clock, epoch_seconds, instant
 from spokehouse.operators.joins import union_all
 from spokehouse.session import side_by_side
 from spokehouse.settings import DEFAULT_THRESHOLDS, Run, Thresholds
@@ -23,20 +23,21 @@ TABLE = TableSpec(
     validated_rows bigint, dq_failures bigint, orphan_rows bigint, status string, runtime_ms bigint""",
 )
 
+_RUN_NAME = "%Y%m%dT%H%M%S"
 
-def validate_and_log(
-    warehouse: Warehouse,
-    raw: Layer,
-    run: Run,
-    batch_id: int,
-    new_since: datetime | None,
-    limits: Thresholds = DEFAULT_THRESHOLDS,
-) -> None:
-    """Rebuild the four validated tables and append one log row for each, once per ``batch_id``.
 
-    Raw rows loaded from ``new_since`` on count as new. The counts are read from the stored tables, because
-    metrics observed during a write count twice when a stage is retried.
+def validate_and_log(warehouse: Warehouse, raw: Layer, run: Run, limits: Thresholds = DEFAULT_THRESHOLDS) -> None:
+    """Rebuild the four validated tables and append one log row for each. A run that is logged is not repeated.
+
+    Raw rows loaded since the previous logged run count as new. The counts are read from the stored tables,
+    because metrics observed during a write count twice when a stage is retried.
     """
+    log = warehouse.append_table(TABLE)
+    logged_times = [datetime.strptime(batch_id, _RUN_NAME) for batch_id in log.batch_ids()]
+    previous = max(logged_times, default=None)
+    if previous and epoch_seconds(previous) >= epoch_seconds(run.at):
+        return
+
     seen = raw.loaded_before(run.loaded_before)
     runtimes_ms = {}
 
@@ -53,12 +54,12 @@ def validate_and_log(
     tables[RENTALS] = store(RENTALS, validated_rentals(seen.rentals, tables, run.as_of, limits))
 
     entry = {
-        "batch_id": F.lit(batch_id),
+        "batch_id": F.lit(len(logged_times) + 1),
         "load_time": clock(run.at),
         "status": F.lit("SUCCESS"),
         "runtime_ms": F.create_map(*map(F.lit, chain(*runtimes_ms.items())))[F.col("entity")],
     }
-    warehouse.append_table(TABLE).append(_counts(seen, tables, new_since).withColumns(entry), f"{batch_id:010d}")
+    log.append(_counts(seen, tables, previous).withColumns(entry), as_utc(run.at).strftime(_RUN_NAME))
 
 
 def _counts(raw: Layer, validated: dict[Feed, DataFrame], new_since: datetime | None) -> DataFrame:

@@ -1,13 +1,22 @@
-"""Account for the rows that validation marks as invalid or drops."""
+"""Account for the rows that validation marks as invalid or drops, and that merges leave behind."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.feeds import FILE_NAME, STATIONS
+from spokehouse.functions.numbers import price_totals, rounded
 from spokehouse.functions.rules import all_fired, any_fired
 from spokehouse.operators.joins import lookup, union_all
+from spokehouse.operators.merge import table_changes
 from spokehouse.sources.tables import TableSpec
-from spokehouse.validation.rentals import DEFECTS, HAS_VALID_PARENTS, Parents, check_parents, latest_rentals
+from spokehouse.validation.rentals import (
+    DEFECTS,
+    HAS_VALID_PARENTS,
+    Parents,
+    check_parents,
+    latest_rentals,
+    with_parent_links,
+)
 from spokehouse.validation.verdicts import IS_VALID
 
 TABLE = TableSpec("audit/dq_exceptions", "entity string, record_key string, reason string")
@@ -21,14 +30,14 @@ BROKEN_LINKS = {
 }
 
 
-def list_exceptions(raw_rentals: DataFrame, parents: Parents) -> DataFrame:
-    """One row per invalid station, bike or rider, and one per rental and thing that is wrong with it."""
+def list_exceptions(latest: DataFrame, parents: Parents) -> DataFrame:
+    """One row per invalid station, bike or rider, and one per ``latest`` rental and thing that is wrong with it."""
     invalid_parents = (
         table.where(f"NOT {IS_VALID}").select(F.lit(feed.name), feed.key, "dq_reason").toDF(*TABLE.columns)
         for feed, table in parents.items()
     )
     known_ends = parents[STATIONS].selectExpr("station_id AS end_station_id", "true AS end_station_known")
-    checked = lookup(check_parents(latest_rentals(raw_rentals), parents), known_ends, "end_station_id")
+    checked = lookup(check_parents(latest, parents), known_ends, "end_station_id")
     problems = checked.select(F.lit("rentals"), "rental_id", F.explode(all_fired({**BROKEN_LINKS, **DEFECTS})))
     return union_all([*invalid_parents, problems.toDF(*TABLE.columns)])
 
@@ -42,3 +51,37 @@ def reconcile_files(raw_rentals: DataFrame, parents: Parents) -> DataFrame:
     delivered = raw_rentals.groupBy(FILE_NAME).agg(F.count("*").alias("raw_rows"))
     counts = delivered.join(by_fate, FILE_NAME, "left").fillna(0, list(fates))
     return counts.selectExpr(FILE_NAME, "raw_rows", f"raw_rows - ({' + '.join(fates)}) AS superseded_rows", *fates)
+
+
+def find_blocking_parents(raw_rentals: DataFrame, parents: Parents) -> DataFrame:
+    """Each id that rentals point at in vain, with the reason and what it keeps out: the list of what to repair first.
+
+    The ``reason`` is the parent's own defect, or NOT_DELIVERED if no record has that id.
+    """
+    verdicts = union_all(
+        table.selectExpr(f"'{feed.name}' AS entity", f"{feed.key} AS id", "dq_reason AS reason")
+        for feed, table in parents.items()
+    )
+    links = with_parent_links(latest_rentals(raw_rentals)).dropna(subset="id")
+    return (
+        lookup(links, verdicts, ["id", "entity"])
+        .fillna({"reason": "NOT_DELIVERED"})
+        .where("reason != 'OK'")
+        .groupBy("entity", F.col("id").alias("record_key"), "reason")
+        .agg(F.count("*").alias("blocked_rentals"), *price_totals())
+        .select("entity", "record_key", "reason", "blocked_rentals", rounded("price_sum").alias("blocked_revenue"))
+    )
+
+
+def find_drift(fact: DataFrame, rentals: DataFrame) -> DataFrame:
+    """Where the fact and the validated rentals disagree. Merges update only some columns and delete nothing.
+
+    ``drift`` is STALE for a row with ``stale_columns``, WITHDRAWN for one that validation no longer admits,
+    and UNMERGED for a rental that the fact lacks.
+    """
+    shared = [column for column in fact.columns if column in rentals.columns]
+    return table_changes(fact.select(shared), rentals.select(shared), ["rental_id"]).selectExpr(
+        "rental_id",
+        "CASE change_type WHEN 'UPDATE' THEN 'STALE' WHEN 'DELETE' THEN 'WITHDRAWN' ELSE 'UNMERGED' END AS drift",
+        "array_join(changed_columns, ',') AS stale_columns",
+    )

@@ -2,18 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spokehouse.curated.queries import merge_rentals_fact
 from spokehouse.feeds import RENTALS
 from spokehouse.quality import batches, exceptions, raw_feeds
 from spokehouse.settings import QUARTERLY_RUNS
 from spokehouse.sources.dataset import Dataset
 from spokehouse.sources.tables import Warehouse
 from spokehouse.validation.layer import ValidatedDataset
+from spokehouse.validation.rentals import latest_rentals
 
 
 def dq_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every quality failure and broken link, including the rentals that validation drops without a trace."""
     data, log = ValidatedDataset(spark, data_dir), Warehouse.temporary(spark).append_table(exceptions.TABLE)
-    log.append(exceptions.list_exceptions(data.raw(RENTALS), data.parents()))
+    log.append(exceptions.list_exceptions(latest_rentals(data.raw(RENTALS)), data.parents()))
     return log.read()
 
 
@@ -23,13 +25,22 @@ def rental_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return exceptions.reconcile_files(data.raw(RENTALS), data.parents())
 
 
+def blocking_parents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The missing or invalid riders, bikes and stations that keep rentals out, with the revenue at stake."""
+    data = ValidatedDataset(spark, data_dir)
+    return exceptions.find_blocking_parents(data.raw(RENTALS), data.parents())
+
+
+def fact_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of the half-yearly fact that no longer agree with the validated rentals, and in which columns."""
+    return exceptions.find_drift(merge_rentals_fact(spark, data_dir), ValidatedDataset(spark, data_dir).layer().rentals)
+
+
 def batch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts, failures and run time of each table in each of the quarterly validation runs."""
     raw, warehouse = Dataset(spark, data_dir).raw_layer(), Warehouse.temporary(spark)
-    new_since = None
-    for batch_id, run in enumerate(QUARTERLY_RUNS, start=1):
-        batches.validate_and_log(warehouse, raw, run, batch_id, new_since)
-        new_since = run.loaded_before
+    for run in QUARTERLY_RUNS:
+        batches.validate_and_log(warehouse, raw, run)
     return warehouse.append_table(batches.TABLE).read()
 
 

@@ -1,6 +1,8 @@
 """What the raw feeds deliver, before any row is chosen or dropped."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Collection
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.feeds import ARRIVAL_ORDER, FEEDS, FILE_NAME, LOADED_AT, ROW_NUMBER, Feed, Layer
@@ -27,22 +29,26 @@ def profile_columns(raw: Layer) -> DataFrame:
     """Missing, blank, distinct and unreadable values for every feed column.
 
     Values are counted before they are shuffled and examined, so each distinct text is parsed only once.
+    They travel with their column's number, which is much shorter than its name.
     """
-    cells = union_all(
-        raw.of(feed).unpivot(F.lit(f"raw_{feed.name}").alias("table_name"), list(feed.columns), "column_name", "text")
-        for feed in FEEDS
-    )
-    values = cells.groupBy("table_name", "column_name", "text").agg(F.count("*").alias("copies"))
-    # An empty table still gets a row for each of its columns.
-    names = ", ".join(f"('raw_{feed.name}', '{column}', 0L)" for feed in FEEDS for column in feed.columns)
-    columns = values.sparkSession.sql(f"VALUES {names} AS columns(table_name, column_name, copies)")
+    slots = [(feed, column) for feed in FEEDS for column in feed.columns]
+
+    def cells(feed: Feed) -> DataFrame:
+        pairs = ", ".join(f"{slots.index((feed, column))}, {column}" for column in feed.columns)
+        return raw.of(feed).selectExpr(f"stack({len(feed.columns)}, {pairs}) AS (slot, text)")
+
+    def holds(columns: Collection[str]) -> Column:
+        return F.col("slot").isin([slot for slot, (_, column) in enumerate(slots) if column in columns])
 
-    name = F.col("column_name")
-    checks = (F.when(name.isin(*typed), read("text").isNotNull()) for read, typed in TYPED_COLUMNS.items())
+    readable = F.coalesce(*(F.when(holds(typed), read("text").isNotNull()) for read, typed in TYPED_COLUMNS.items()))
+    values = union_all(map(cells, FEEDS)).groupBy("slot", "text").agg(F.count("*").alias("copies"))
+    # Even an empty table gets a row for each of its columns.
+    placeholders = values.sparkSession.range(len(slots), numPartitions=1).selectExpr("int(id) AS slot", "0L AS copies")
+    names = ", ".join(f"struct('raw_{feed.name}' AS table_name, '{column}' AS column_name)" for feed, column in slots)
     return (
-        union_all([values, columns])
-        .withColumn("readable", F.coalesce(*checks))
-        .groupBy("table_name", "column_name")
+        union_all([values, placeholders])
+        .withColumn("readable", readable)
+        .groupBy("slot")
         .agg(
             F.sum("copies").alias("row_count"),
             F.expr("sum(if(text IS NULL, copies, 0)) AS null_count"),
@@ -51,6 +57,8 @@ def profile_columns(raw: Layer) -> DataFrame:
             F.expr("bigint(max(length(text))) AS max_length"),
             F.expr("sum(int(NOT readable) * if(trim(text) != '', copies, 0)) AS unparseable_count"),
         )
+        .withColumn("name", F.expr(f"array({names})[slot]"))
+        .selectExpr("name.*", "* EXCEPT (slot, name)")
     )
 
 

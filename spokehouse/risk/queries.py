@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spokehouse.feeds import BIKES
 from spokehouse.risk import catalog, rings, rules, telemetry
 from spokehouse.sources.tables import Warehouse
 from spokehouse.validation.layer import ValidatedDataset
@@ -30,6 +31,12 @@ def zero_battery_starts(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.find_zero_battery_starts(data.trips(), data.bikes())
 
 
+def low_battery_starts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips on e-bikes whose last report in the week before showed a low battery."""
+    data = ValidatedDataset(spark, data_dir)
+    return telemetry.find_low_battery_starts(data.trips(), data.raw(BIKES))
+
+
 def device_reuse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips booked from a handset that three or more accounts have used."""
     return rules.find_device_reuse(ValidatedDataset(spark, data_dir).trips())

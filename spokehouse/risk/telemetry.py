@@ -3,13 +3,17 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.functions.times import seconds_between
+from spokehouse.feeds import ARRIVAL_ORDER, LOADED_AT
+from spokehouse.functions.times import each_day, seconds_between, utc_date
 from spokehouse.operations.routes import ROUTE
+from spokehouse.operators.dedup import latest_per_key
 from spokehouse.operators.intervals import overlapping_pairs
 from spokehouse.operators.joins import lookup
 from spokehouse.operators.medians import median_and_deviation
 from spokehouse.operators.nearest import nearest_site
+from spokehouse.settings import DEFAULT_THRESHOLDS, Thresholds
 from spokehouse.sources.scratch import materialize
+from spokehouse.validation.bikes import label_bikes
 from spokehouse.validation.stations import located
 
 QUANTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
@@ -46,6 +50,27 @@ def find_duration_outliers(trips: DataFrame, deviations: float = 5, min_trips: i
     return outliers.withColumnsRenamed({"median": "median_sec", "mad": "mad_sec"})
 
 
+def find_low_battery_starts(
+    trips: DataFrame, raw_bikes: DataFrame, max_age_days: int = 7, limits: Thresholds = DEFAULT_THRESHOLDS
+) -> DataFrame:
+    """Trips on an e-bike whose last report, loaded at most ``max_age_days`` before the day, showed a low battery.
+
+    Each day's last report is copied to the days on which it is the freshest, which turns the search for a
+    trip's report into an equi-join with one partner at most.
+    """
+    reports = label_bikes(raw_bikes).withColumn("reported_on", utc_date(LOADED_AT))
+    next_report = F.lead("reported_on").over(Window.partitionBy("bike_id").orderBy("reported_on"))
+    low_days = (
+        latest_per_key(reports, ["bike_id", "reported_on"], ARRIVAL_ORDER)
+        .withColumn("fresh_until", F.least(next_report, F.date_add("reported_on", max_age_days)))
+        .where(f"bike_type = 'EBIKE' AND battery_level < {limits.low_battery_pct}")
+        .withColumn("ride_date", each_day(F.date_add("reported_on", 1), "fresh_until"))
+        .select("bike_id", "ride_date", "reported_on", "battery_level")
+    )
+    starts = trips.selectExpr("rental_id", "bike_id", "start_time", "date(start_time) AS ride_date")
+    return lookup(starts, low_days, ["bike_id", "ride_date"], "inner").drop("ride_date")
+
+
 def station_quantiles(trips: DataFrame, rank_error: float = 0.001) -> DataFrame:
     """Percentiles of duration, distance and price per start station, from sketches that merge across tasks."""
 

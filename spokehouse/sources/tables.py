@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spokehouse.operators.dedup import latest_per_key
-from spokehouse.operators.joins import same_key
+from spokehouse.operators.joins import broadcast_if_small, same_key
 from spokehouse.sources.filesystem import FileSystem
 from spokehouse.sources.scratch import scratch_path
 
@@ -154,12 +154,13 @@ class KeyedTable(_Table):
     def rows_for(self, wanted: DataFrame) -> DataFrame:
         """The current rows that match ``wanted``, which holds some or all of the key columns.
 
-        The table is filtered before its versions are compared, so only matching rows are sorted.
+        The table is filtered at the scan, before its versions are compared, so only matching rows are shuffled.
         """
         live = self._live_folders()
         if not live:
             return self._empty()
         stored = self._scan(live, self._delta_schema)
+        wanted = broadcast_if_small(wanted)
         matches = stored.alias("a").join(wanted.alias("b"), same_key("a", "b", wanted.columns), "left_semi")
         return self._newest(matches) if len(live) > 1 else matches.drop("_version", "_deleted")
 

@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 
 from spokehouse.feeds import ARRIVAL_ORDER, ARRIVAL_TYPE, BIKES, STATIONS, USERS, Layer
 from spokehouse.operators.dedup import latest_per_key
-from spokehouse.operators.joins import lookup, union_all
+from spokehouse.operators.joins import broadcast_if_small, lookup, union_all
 from spokehouse.settings import DEFAULT_THRESHOLDS, Thresholds
 from spokehouse.sources.scratch import materialize
 from spokehouse.sources.tables import KeyedTable, TableSpec, Warehouse, WriteId
 from spokehouse.streaming.job import StreamJob
 from spokehouse.streaming.state import Ledger, ledger_entries
 from spokehouse.validation import bikes, stations, users
-from spokehouse.validation.rentals import HAS_VALID_PARENTS, PARENT_LINKS, check_parents
+from spokehouse.validation.rentals import HAS_VALID_PARENTS, PARENT_LINKS, check_parents, with_parent_links
 
 TABLE = TableSpec(
     "live/rental_admissions",
@@ -77,6 +77,4 @@ def _parent_verdicts(raw: Layer, as_of: datetime, limits: Thresholds) -> DataFra
 def _children_of_turned(table: KeyedTable, posted: DataFrame) -> DataFrame:
     """The stored rentals of the parents that a batch turned valid or invalid."""
     turned = posted.where("latest.dq_status != coalesce(replaced.dq_status, 'INVALID')").select("entity", "id")
-    links = ", ".join(f"'{feed.name}', {column}" for feed, (column, _) in PARENT_LINKS.items())
-    linked = table.read().selectExpr(*_LINKS, f"stack({len(PARENT_LINKS)}, {links}) AS (entity, id)")
-    return lookup(linked, turned, ["id", "entity"], "left_semi")
+    return lookup(with_parent_links(table.read()), broadcast_if_small(turned), ["id", "entity"], "left_semi")

@@ -5,7 +5,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokehouse.feeds import BIKES, FEEDS, FILE_NAME, LOADED_AT, RENTALS, ROW_NUMBER, USERS, Feed, Layer
+from spokehouse.feeds import BIKES, FEEDS, FILE_NAME, LOADED_AT, RENTALS, ROW_NUMBER, USERS, Feed, raw_streams
 from spokehouse.ingest.loaders import CSV_LOADERS
 from spokehouse.operators.joins import lookup, union_all
 from spokehouse.session import side_by_side
@@ -55,8 +55,7 @@ def stream_merge_then_flag(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_late_parents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each rental is admitted, or still waits for a valid rider, bike or station."""
     warehouse = Warehouse.temporary(spark)
-    streams = Layer(*(_stream(warehouse, feed) for feed in FEEDS))
-    _backfill(admission.admission_job(warehouse, streams, YEAR_END), data_dir, *FEEDS)
+    _backfill(admission.admission_job(warehouse, raw_streams(warehouse), YEAR_END), data_dir, *FEEDS)
     return admission.admissions(warehouse)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from spokehouse.feeds import ARRIVAL_ORDER
 from spokehouse.functions import parsing
 from spokehouse.functions.rules import Rules, any_fired, flags, standardize
-from spokehouse.functions.times import as_utc, instant
+from spokehouse.functions.times import date_literal, instant
 from spokehouse.operators.dedup import latest_per_key
 from spokehouse.settings import DEFAULT_THRESHOLDS, Thresholds
 from spokehouse.sources.tables import TableSpec
@@ -64,22 +64,22 @@ def validated_bikes(raw: DataFrame, as_of: datetime, limits: Thresholds = DEFAUL
     warnings = {
         "low_battery_flag": f"bike_type = 'EBIKE' AND battery_level < {limits.low_battery_pct}",
         "high_usage_flag": f"odometer_km > {limits.high_usage_km}",
-        "service_overdue_flag": health_faults(as_of, limits)["SERVICE"],
+        "service_overdue_flag": health_faults(date_literal(as_of), limits)["SERVICE"],
         "firmware_issue_flag": "coalesce(trim(firmware_version), '') = ''",
     }
     winners = latest_per_key(label_bikes(raw), TABLE.keys, PRECEDENCE)
     return winners.withColumns({**flags(warnings), "validated_at": instant(as_of)}).to(TABLE.schema)
 
 
-def health_faults(as_of: datetime, limits: Thresholds = DEFAULT_THRESHOLDS) -> Rules:
-    """What makes a bike unhealthy. An unknown battery level or service date is no fault."""
+def health_faults(day: str, limits: Thresholds = DEFAULT_THRESHOLDS) -> Rules:
+    """What makes a bike unhealthy on ``day``, a date in SQL. An unknown battery level or service date is no fault."""
     return {
         "STATUS": "status != 'ACTIVE'",
         "BATTERY": f"battery_level < {limits.healthy_battery_pct}",
-        "SERVICE": f"last_service_date < DATE '{as_utc(as_of).date()}' - {limits.service_interval_days}",
+        "SERVICE": f"last_service_date < {day} - {limits.service_interval_days}",
         "ODOMETER": f"odometer_km > {limits.healthy_odometer_km}",
     }
 
 
 def is_healthy(as_of: datetime, limits: Thresholds = DEFAULT_THRESHOLDS) -> Column:
-    return ~any_fired(health_faults(as_of, limits))
+    return ~any_fired(health_faults(date_literal(as_of), limits))

@@ -63,6 +63,11 @@ def rebuild_validated_layer(
     return Layer(*parents.values(), warehouse.store(rentals.TABLE, checked, write_id))
 
 
+def stored_layer(warehouse: Warehouse) -> Layer:
+    """The four validated tables as the last refresh left them."""
+    return Layer(*stored_parents(warehouse).values(), warehouse.keyed_table(rentals.TABLE).read())
+
+
 def stored_parents(warehouse: Warehouse) -> rentals.Parents:
     """The stations, bikes and riders as the last refresh left them."""
     tables = {feed: warehouse.keyed_table(VALIDATED_TABLES[feed]) for feed in PARENT_FEEDS}

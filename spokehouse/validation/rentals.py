@@ -108,6 +108,12 @@ def check_parents(rentals: DataFrame, parents: Parents) -> DataFrame:
     return rentals
 
 
+def with_parent_links(rentals: DataFrame) -> DataFrame:
+    """Each rental once per parent, with that parent's feed as ``entity`` and its ``id``."""
+    links = ", ".join(f"'{feed.name}', {column}" for feed, (column, _) in PARENT_LINKS.items())
+    return rentals.selectExpr("*", f"stack({len(PARENT_LINKS)}, {links}) AS (entity, id)")
+
+
 def validated_rentals(
     raw: DataFrame, parents: Parents, as_of: datetime, limits: Thresholds = DEFAULT_THRESHOLDS
 ) -> DataFrame:

@@ -1,36 +1,8 @@
 -- The validated bikes as each run sees them.
-WITH winners AS (
-    SELECT * FROM raw_bikes JOIN runs ON $utc(_load_timestamp) < horizon
-    QUALIFY row_number() OVER (
-        PARTITION BY run, bike_id ORDER BY $date(last_service_date) DESC NULLS LAST, $arrival(DESC)
-    ) = 1
-), typed AS (
-    SELECT run, bike_id,
-        coalesce(MAP {
-            'classic': 'CLASSIC', 'regular': 'CLASSIC', 'ebike': 'EBIKE', 'electric': 'EBIKE'
-        }[lower(trim(bike_type, ' '))], 'UNKNOWN') AS bike_type,
-        coalesce(MAP {
-            'available': 'ACTIVE', 'active': 'ACTIVE', 'in_service': 'ACTIVE',
-            'inactive': 'INACTIVE', 'out_of_service': 'INACTIVE', 'repair': 'INACTIVE'
-        }[lower(status)], 'UNKNOWN') AS status,
-        $date(purchase_date) AS purchase_date, $date(last_service_date) AS last_service_date,
-        if($number(odometer_km) < 0, NULL, $number(odometer_km)) AS odometer_km,
-        if($number(battery_level) NOT BETWEEN 0 AND 100, NULL, $number(battery_level)) AS battery_level,
-        firmware_version
-    FROM winners
-), judged AS (
-    SELECT *, coalesce(
-        if(bike_id IS NULL, 'MISSING_ID', NULL),
-        if(bike_type = 'UNKNOWN', 'INVALID_TYPE', NULL),
-        if(odometer_km IS NULL, 'INVALID_ODOMETER', NULL),
-        if(bike_type = 'EBIKE' AND battery_level IS NULL, 'INVALID_BATTERY', NULL),
-        if(last_service_date < purchase_date, 'INVALID_SERVICE_DATE', NULL)
-    ) AS defect
-    FROM typed
-)
-SELECT * EXCLUDE (defect), if(defect IS NULL, 'VALID', 'INVALID') AS dq_status, coalesce(defect, 'OK') AS dq_reason,
+SELECT * EXCLUDE (_metadata_filename, _metadata_file_row_number, _load_timestamp, run_at, horizon),
     if(bike_type = 'EBIKE' AND battery_level < 15, 1, 0) AS low_battery_flag,
     if(odometer_km > 50000, 1, 0) AS high_usage_flag,
     if(DATE '2026-01-01' - last_service_date > 180, 1, 0) AS service_overdue_flag,
     if(trim(firmware_version, ' ') != '', 0, 1) AS firmware_issue_flag
-FROM judged
+FROM bike_reports JOIN runs ON $utc(_load_timestamp) < horizon
+QUALIFY row_number() OVER (PARTITION BY run, bike_id ORDER BY last_service_date DESC NULLS LAST, $arrival(DESC)) = 1

@@ -5,6 +5,9 @@ import pytest
 from spokehouse.cli import STREAMS, main
 from spokehouse.curated import fact
 from spokehouse.feeds import RENTALS
+from spokehouse.governance.exports import export_table
+from spokehouse.kpis.dashboard import CUBE_TABLE
+from spokehouse.quality import batches, exceptions
 from spokehouse.streaming.fact import live_fact
 from tests.comparison import by_key, rows
 from tests.samples import land, land_plain_files, plain_line
@@ -31,10 +34,19 @@ def test_a_day_in_the_life_of_a_warehouse(spark, warehouse, tmp_path):
     main(["load", *at_home, *from_landing])
     land(folder, {"Rentals/new.ndjson": '{"rental_id": "R2", "user_id": "U1", "bike_id": "B1", "start_station_id": "S1"}'})
     main(["watch", *at_home, *from_landing, "--once"])
-    main(["incremental-refresh", *at_home])
+    main(["incremental-refresh", *at_home, "--audit"])
     main(["stream", *STREAMS, *at_home, "--once"])
     for table in (warehouse.keyed_table(fact.TABLE).read(), live_fact(warehouse)):
         assert by_key(table, "rental_id", "price") == {"R1": 12, "R2": None}
 
+    logged = by_key(warehouse.append_table(batches.TABLE).read(), "entity", "raw_rows")
+    assert logged == {"stations": 1, "bikes": 1, "users": 1, "rentals": 3}
+
+    for _ in range(2):
+        main(["reports", *at_home, "--roles", "ANALYST"])
+    assert rows(warehouse.append_table(exceptions.TABLE).read()) == [("rentals", "R2", "UNKNOWN_END_STATION")]
+    assert rows(warehouse.keyed_table(export_table("ANALYST")).read(), "rental_id") == [("R1",), ("R2",)]
+    assert rows(warehouse.keyed_table(CUBE_TABLE).read().where("rolled_up = 15"), "total_revenue") == [(12,)]
+
     main(["query", "kpi_avg_revenue", "--data", f"{warehouse.root}/raw", "--output", str(tmp_path / "report")])
     assert rows(spark.read.parquet(str(tmp_path / "report"))) == [(None, 1, None), ("app", 1, 12)]

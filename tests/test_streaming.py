@@ -4,7 +4,7 @@ from dataclasses import replace
 
 import pytest
 
-from spokehouse.feeds import BIKES, FEEDS, RENTALS, ROW_NUMBER, USERS, Layer
+from spokehouse.feeds import BIKES, FEEDS, RENTALS, ROW_NUMBER, USERS, raw_streams
 from spokehouse.sources.dataset import Dataset
 from spokehouse.streaming import admission, bursts, fact, fleet, totals, user_history
 from spokehouse.validation.layer import rebuild_parents, stored_parents
@@ -60,7 +60,7 @@ JOBS = {
 
 @pytest.fixture
 def streams(warehouse):
-    return Layer(*(warehouse.append_table(feed.raw_table).read_stream() for feed in FEEDS))
+    return raw_streams(warehouse)
 
 
 def deliver(warehouse, feed, *records):
