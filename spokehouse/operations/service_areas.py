@@ -159,12 +159,3 @@ def _halve(stations: DataFrame, routes: DataFrame, directions: int) -> DataFrame
         "crews": F.expr("int(if(is_near, crews div 2, crews - crews div 2))"),
     }
     return cuts.join(best, [*_AREA, "direction"], "left_semi").withColumns(halves).select(stations.columns)
-
-
-def _adopted(areas: DataFrame, routes: DataFrame) -> DataFrame:
-    """For each station outside the areas, the area that it exchanges the most trips with."""
-    both_ways = "stack(2, start_station_id, end_station_id, end_station_id, start_station_id) AS (station_id, partner)"
-    outside = lookup(routes.selectExpr(both_ways, "trip_count"), areas, "station_id", "left_anti")
-    partners = lookup(outside, areas.withColumnRenamed("station_id", "partner"), "partner", "inner")
-    ties = partners.groupBy("station_id", "area_id").agg(F.sum("trip_count").alias("trips"))
-    return earliest_per_key(ties, ["station_id"], ["-trips", "area_id"]).drop("trips")
