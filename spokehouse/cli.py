@@ -1,19 +1,25 @@
 """Run the warehouse's jobs and the named queries."""
 
 import argparse
+import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
+from pyspark.sql import DataFrame
+
 from spokehouse.catalog import named_queries
 from spokehouse.feeds import Layer, raw_streams, raw_tables
 from spokehouse.functions.times import utc_now
+from spokehouse.ingest import monitoring
 from spokehouse.ingest.loaders import CSV_LOADERS, JSON_LOADERS, catch_up
 from spokehouse.plans.full import refresh_fully
 from spokehouse.plans.incremental import refresh_incrementally
 from spokehouse.plans.reports import publish_reports
-from spokehouse.quality.batches import validate_and_log
+from spokehouse.plans.retention import superseded_folders
+from spokehouse.plans.scoring import score_trips, train_anomaly_model
+from spokehouse.plans.views import register_views
 from spokehouse.session import build_session, side_by_side
-from spokehouse.settings import Run
+from spokehouse.settings import DEFAULT_THRESHOLDS, Run, Thresholds
 from spokehouse.sources.landing import LandingFolder
 from spokehouse.sources.tables import Warehouse
 from spokehouse.streaming import admission, bursts, fact, fleet, totals, user_history
@@ -21,14 +27,14 @@ from spokehouse.streaming.auto_ingest import auto_ingest_job
 from spokehouse.streaming.job import DEFAULT_INTERVAL, StreamJob
 from spokehouse.validation.layer import stored_parents
 
-STREAMS: dict[str, Callable[[Warehouse, Layer], StreamJob]] = {
-    "fact": lambda warehouse, raw: fact.fact_job(warehouse, raw.rentals, lambda: stored_parents(warehouse)),
-    "admissions": lambda warehouse, raw: admission.admission_job(warehouse, raw, utc_now()),
-    "user-history": lambda warehouse, raw: user_history.user_history_job(warehouse, raw.users),
-    "fleet": lambda warehouse, raw: fleet.fleet_job(warehouse, raw.bikes),
-    "revenue": lambda warehouse, raw: totals.channel_revenue_job(warehouse, raw.rentals),
-    "hourly-flow": lambda warehouse, raw: totals.hourly_flow_job(warehouse, raw.rentals),
-    "bursts": lambda warehouse, raw: bursts.bursts_job(warehouse, raw.rentals),
+STREAMS: dict[str, Callable[[Warehouse, Layer, Thresholds], StreamJob]] = {
+    "fact": lambda home, raw, limits: fact.fact_job(home, raw.rentals, lambda: stored_parents(home), limits),
+    "admissions": lambda home, raw, limits: admission.admission_job(home, raw, utc_now(), limits),
+    "user-history": lambda home, raw, _: user_history.user_history_job(home, raw.users),
+    "fleet": lambda home, raw, _: fleet.fleet_job(home, raw.bikes),
+    "revenue": lambda home, raw, _: totals.channel_revenue_job(home, raw.rentals),
+    "hourly-flow": lambda home, raw, _: totals.hourly_flow_job(home, raw.rentals),
+    "bursts": lambda home, raw, limits: bursts.bursts_job(home, raw.rentals, limits),
 }
 
 
@@ -40,59 +46,100 @@ def list_queries(_: argparse.Namespace) -> None:
 
 def run_query(args: argparse.Namespace) -> None:
     """Run a named query on a data folder."""
-    result = named_queries()[args.name](build_session(), args.data)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(truncate=40)
+    _deliver(named_queries()[args.name](build_session(), args.data), args)
+
+
+def run_sql(args: argparse.Namespace) -> None:
+    """Run a SQL statement on the warehouse's tables and KPIs, as a role sees them."""
+    warehouse = _warehouse(args)
+    register_views(warehouse, args.role, args.as_of or utc_now(), _limits(args))
+    _deliver(warehouse.spark.sql(args.statement), args)
 
 
 def load(args: argparse.Namespace) -> None:
     """Load the landed CSV and JSON files that the raw tables lack."""
-    warehouse = _warehouse(args)
-    landing, now = LandingFolder(warehouse.spark, args.landing), utc_now()
+    warehouse, landing, now = _warehouse(args), _landing(args), utc_now()
     side_by_side(warehouse.spark, lambda loader: catch_up(warehouse, landing, loader, now), CSV_LOADERS + JSON_LOADERS)
 
 
 def watch(args: argparse.Namespace) -> None:
     """Load CSV and JSON files as they land."""
-    warehouse = _warehouse(args)
-    landing = LandingFolder(warehouse.spark, args.landing)
+    warehouse, landing = _warehouse(args), _landing(args)
     _run_streams([auto_ingest_job(warehouse, landing, loader) for loader in CSV_LOADERS + JSON_LOADERS], args)
 
 
+def status(args: argparse.Namespace) -> None:
+    """Show which files are loaded, and which CSV files are still pending."""
+    raw = raw_tables(_warehouse(args))
+    files = monitoring.load_status(monitoring.landed_lines(_landing(args), unless_in=raw), raw)
+    _deliver(files.orderBy(files.status.desc(), "file_path"), args)
+
+
+def refused(args: argparse.Namespace) -> None:
+    """Show the landed CSV records that the loaders refuse."""
+    _deliver(monitoring.refused_records(monitoring.landed_lines(_landing(args))), args)
+
+
 def full_refresh(args: argparse.Namespace) -> None:
     """Load new CSV files, rebuild all layers and publish the KPIs."""
-    warehouse = _warehouse(args)
-    kpis = refresh_fully(warehouse, LandingFolder(warehouse.spark, args.landing), args.as_of or utc_now())
-    kpis.orderBy("channel", "kpi", "metric").show(truncate=False)
+    kpis = refresh_fully(_warehouse(args), _landing(args), args.as_of or utc_now(), _limits(args))
+    _deliver(kpis.orderBy("channel", "kpi", "metric"), args)
 
 
 def incremental_refresh(args: argparse.Namespace) -> None:
-    """Revalidate the raw rows loaded before the as-of time, and merge the changed rentals into the fact."""
+    """Revalidate the raw rows loaded before the as-of time, and merge what changed into the fact and dimensions."""
     warehouse, at = _warehouse(args), args.as_of or utc_now()
     raw, run = raw_tables(warehouse), Run(at=at, as_of=at, loaded_before=at)
-    if args.audit:
-        validate_and_log(warehouse, raw, run)
-    refresh_incrementally(warehouse, raw, run)
+    refresh_incrementally(warehouse, raw, run, _limits(args), with_dimensions=True, with_audit=args.audit)
 
 
 def reports(args: argparse.Namespace) -> None:
     """Publish the risk findings, dashboard tables, quality exceptions and exports."""
-    publish_reports(_warehouse(args), args.roles)
+    publish_reports(_warehouse(args), args.roles, _limits(args))
+
+
+def train(args: argparse.Namespace) -> None:
+    """Fit the anomaly model to the source's suspect marks, and save it."""
+    train_anomaly_model(_warehouse(args), args.model)
+
+
+def score(args: argparse.Namespace) -> None:
+    """Store each trip's probability of being suspect, according to a saved model."""
+    score_trips(_warehouse(args), args.model, args.loaded_since)
 
 
 def stream(args: argparse.Namespace) -> None:
     """Keep live tables current from the raw tables."""
     warehouse = _warehouse(args)
     raw = raw_streams(warehouse)
-    _run_streams([STREAMS[name](warehouse, raw) for name in args.jobs], args)
+    _run_streams([STREAMS[name](warehouse, raw, _limits(args)) for name in args.jobs], args)
+
+
+def superseded(args: argparse.Namespace) -> None:
+    """List the folders of old table versions, for a retention job to remove."""
+    for folder in superseded_folders(_warehouse(args), args.keep):
+        print(folder)
 
 
 def _warehouse(args: argparse.Namespace) -> Warehouse:
     return Warehouse(build_session(), args.warehouse)
 
 
+def _landing(args: argparse.Namespace) -> LandingFolder:
+    return LandingFolder(build_session(), args.landing)
+
+
+def _limits(args: argparse.Namespace) -> Thresholds:
+    return Thresholds.from_file(args.thresholds) if args.thresholds else DEFAULT_THRESHOLDS
+
+
+def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(50, truncate=60)
+
+
 def _run_streams(jobs: Sequence[StreamJob], args: argparse.Namespace) -> None:
     spark = jobs[0].warehouse.spark
     if args.once:
@@ -103,40 +150,55 @@ def _run_streams(jobs: Sequence[StreamJob], args: argparse.Namespace) -> None:
     spark.streams.awaitAnyTermination()
 
 
-def _parser() -> argparse.ArgumentParser:
-    arguments = {
-        "name": {"choices": named_queries(), "metavar": "NAME", "help": "one of the names that `list` prints"},
-        "jobs": {"choices": STREAMS, "nargs": "+"},
-        "--data": {"required": True, "help": "folder of Parquet tables, such as a warehouse's raw folder"},
-        "--output": {"help": "new folder for the result; without it, the first rows are printed"},
-        "--warehouse": {"required": True, "help": "folder that holds the tables and stream checkpoints"},
-        "--landing": {"required": True, "help": "folder with Stations, Bikes, Users and Rentals in it"},
-        "--as-of": {"type": datetime.fromisoformat, "help": "ISO time, in UTC unless it has an offset; default: now"},
-        "--audit": {"action": "store_true", "help": "log each table's row counts, failures and run time"},
-        "--roles": {"nargs": "*", "default": (), "metavar": "ROLE", "help": "roles that get an export of the trips"},
-        "--interval": {"default": DEFAULT_INTERVAL, "help": "time between batches; default: %(default)s"},
-        "--once": {"action": "store_true", "help": "process what has arrived, then stop"},
-    }
-    commands = {
-        "list": (list_queries,),
-        "query": (run_query, "name", "--data", "--output"),
-        "load": (load, "--warehouse", "--landing"),
-        "watch": (watch, "--warehouse", "--landing", "--interval", "--once"),
-        "full-refresh": (full_refresh, "--warehouse", "--landing", "--as-of"),
-        "incremental-refresh": (incremental_refresh, "--warehouse", "--as-of", "--audit"),
-        "reports": (reports, "--warehouse", "--roles"),
-        "stream": (stream, "jobs", "--warehouse", "--interval", "--once"),
-    }
+ARGUMENTS = {
+    "name": {"choices": named_queries(), "metavar": "NAME", "help": "one of the names that `list` prints"},
+    "statement": {"help": "for example: SELECT * FROM kpi_fleet_health"},
+    "jobs": {"choices": STREAMS, "nargs": "+"},
+    "--data": {"required": True, "help": "folder of Parquet tables, such as a warehouse's raw folder"},
+    "--output": {"help": "new folder for the result; without it, the first rows are printed"},
+    "--warehouse": {"required": True, "help": "folder that holds the tables and stream checkpoints"},
+    "--landing": {"required": True, "help": "folder with Stations, Bikes, Users and Rentals in it"},
+    "--as-of": {"type": datetime.fromisoformat, "help": "ISO time, in UTC unless it has an offset; default: now"},
+    "--loaded-since": {"type": datetime.fromisoformat, "help": "ISO time; default: all trips"},
+    "--thresholds": {"metavar": "FILE", "help": "TOML file that overrides business thresholds by name"},
+    "--audit": {"action": "store_true", "help": "log each table's row counts, failures and run time"},
+    "--role": {"required": True, "help": "the role whose masks and row filters apply"},
+    "--roles": {"nargs": "*", "default": (), "metavar": "ROLE", "help": "roles that get an export of the trips"},
+    "--model": {"required": True, "help": "folder of the saved model"},
+    "--interval": {"default": DEFAULT_INTERVAL, "help": "time between batches; default: %(default)s"},
+    "--once": {"action": "store_true", "help": "process what has arrived, then stop"},
+    "--keep": {"type": int, "default": 3, "help": "snapshots to keep of each table; default: %(default)s"},
+}
+
+# Each command's function, followed by its arguments.
+COMMANDS = {
+    "list": (list_queries,),
+    "query": (run_query, "name", "--data", "--output"),
+    "sql": (run_sql, "statement", "--warehouse", "--role", "--as-of", "--thresholds", "--output"),
+    "load": (load, "--warehouse", "--landing"),
+    "watch": (watch, "--warehouse", "--landing", "--interval", "--once"),
+    "status": (status, "--warehouse", "--landing", "--output"),
+    "refused": (refused, "--landing", "--output"),
+    "full-refresh": (full_refresh, "--warehouse", "--landing", "--as-of", "--thresholds", "--output"),
+    "incremental-refresh": (incremental_refresh, "--warehouse", "--as-of", "--thresholds", "--audit"),
+    "reports": (reports, "--warehouse", "--roles", "--thresholds"),
+    "train": (train, "--warehouse", "--model"),
+    "score": (score, "--warehouse", "--model", "--loaded-since"),
+    "stream": (stream, "jobs", "--warehouse", "--thresholds", "--interval", "--once"),
+    "superseded": (superseded, "--warehouse", "--keep"),
+}
+
+
+def main(argv: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="spokehouse", description=__doc__)
-    subparsers = parser.add_subparsers(required=True)
-    for name, (handler, *flags) in commands.items():
+    subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
+    for name, (handler, *arguments) in COMMANDS.items():
         command = subparsers.add_parser(name, help=handler.__doc__, description=handler.__doc__)
         command.set_defaults(handler=handler)
-        for flag in flags:
-            command.add_argument(flag, **arguments[flag])
-    return parser
+        for argument in arguments:
+            command.add_argument(argument, **ARGUMENTS[argument])
+    args = parser.parse_args(argv)
 
-
-def main(argv: Sequence[str] | None = None) -> None:
-    args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("spokehouse").setLevel(logging.INFO)
     args.handler(args)

@@ -4,6 +4,7 @@ Each batch of a feed is named after the table version that it leads up to. The f
 stands without any other bookkeeping, and a capture that was stopped or skipped is made up by the next one.
 """
 
+from collections.abc import Iterator
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -11,12 +12,16 @@ from pyspark.sql import DataFrame
 from spokehouse.feeds import LOADED_AT, Feed
 from spokehouse.functions.times import clock
 from spokehouse.operators.merge import table_changes
-from spokehouse.sources.tables import TableSpec, Warehouse
+from spokehouse.sources.tables import KeyedTable, TableSpec, Warehouse
+from spokehouse.sources.versions import WriteId
 from spokehouse.validation.layer import VALIDATED_TABLES
 
 # These move with every rebuild or resend, and say nothing about the record.
 VOLATILE_COLUMNS = ("validated_at", LOADED_AT)
 
+# The name under which a table records how far it has followed its feed.
+WRITER = "changes"
+
 
 class ChangeFeed:
     """The append-only record of changes to one validated table."""
@@ -31,8 +36,20 @@ class ChangeFeed:
     def versions(self) -> list[int]:
         return [int(batch_id) for batch_id in self.table.batch_ids()]
 
-    def read_version(self, version: int) -> DataFrame:
-        return self.table.read_batch(_batch_id(version))
+    def base_folders(self) -> list[str]:
+        """The folders of the table version with which the next capture will compare."""
+        return self._source.folders_of(max(self.versions(), default=0))
+
+    def pending_for(self, target: KeyedTable) -> Iterator[tuple[WriteId, DataFrame]]:
+        """The inserts and updates of each batch that ``target`` has not taken in, oldest first.
+
+        Write each with its write id, which marks it as done. Curated tables never delete, so deletions are left out.
+        """
+        done = target.progress(WRITER)
+        for version in self.versions():
+            if version > done:
+                changes = self.table.read_batch(_batch_id(version))
+                yield WriteId(WRITER, version), changes.where("change_type != 'DELETE'")
 
     def record(self, before: DataFrame, after: DataFrame, version: int, at: datetime) -> None:
         """Append the difference between two states of the table, once per ``version``."""

@@ -9,7 +9,8 @@ from spokehouse.feeds import loaded_before
 from spokehouse.operators.joins import lookup
 from spokehouse.operators.merge import deferred_versions, new_versions
 from spokehouse.settings import Run
-from spokehouse.sources.tables import KeyedTable, TableSpec, WriteId
+from spokehouse.sources.tables import KeyedTable, TableSpec
+from spokehouse.sources.versions import WriteId
 from spokehouse.validation.users import validated_users
 
 BIKE_TABLE = TableSpec(

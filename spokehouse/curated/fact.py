@@ -10,7 +10,8 @@ from spokehouse.functions.rules import Rules, any_fired
 from spokehouse.functions.times import clock
 from spokehouse.operators.merge import merge
 from spokehouse.settings import DEFAULT_THRESHOLDS, Thresholds
-from spokehouse.sources.tables import KeyedTable, TableSpec, WriteId
+from spokehouse.sources.tables import KeyedTable, TableSpec
+from spokehouse.sources.versions import WriteId
 
 TABLE = TableSpec(
     "curated/rentals_fact",

@@ -4,6 +4,7 @@ A raw table's own lineage says which files it holds. A path found there is never
 loaded it and even if its content has changed, so loads can be repeated and resumed freely.
 """
 
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -17,12 +18,15 @@ from spokehouse.feeds import BIKES, FILE_NAME, LOADED_AT, RENTALS, ROW_NUMBER, S
 from spokehouse.functions.times import instant
 from spokehouse.ingest.csv_records import read_csv
 from spokehouse.ingest.json_records import read_json_arrays, read_ndjson
-from spokehouse.sources.landing import LandedFile, LandingFolder
+from spokehouse.operators.joins import rows_with_keys
+from spokehouse.sources.landing import LandedFile, LandingFolder, each_file
 from spokehouse.sources.scratch import scratch_scope
 from spokehouse.sources.tables import AppendTable, Warehouse
 
 FILES_PER_APPEND = 10_000
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Loader(ABC):
@@ -74,11 +78,17 @@ def with_lineage(records: DataFrame, loaded_at: datetime) -> DataFrame:
     return named.withColumn(LOADED_AT, instant(loaded_at))
 
 
+def not_yet_loaded(listing: DataFrame, raw: DataFrame) -> DataFrame:
+    """The listed files that ``raw`` lacks. Parquet's statistics spare it from reading the loads of other names."""
+    loaded = rows_with_keys(raw.select(F.col(FILE_NAME).alias("file_path")), listing.select("file_path"))
+    return listing.join(loaded.distinct(), "file_path", "left_anti")
+
+
 def load_listed(table: AppendTable, landing: LandingFolder, loader: Loader, listing: DataFrame, at: datetime) -> None:
     """Append those files of ``listing`` that the table does not hold yet. A file is never split over appends."""
-    loaded = table.read().selectExpr(f"{FILE_NAME} AS file_path").distinct()
-    pending = listing.join(loaded, "file_path", "left_anti").distinct().toLocalIterator()
-    while files := [LandedFile(*row) for row in islice(pending, FILES_PER_APPEND)]:
+    pending = each_file(not_yet_loaded(listing, table.read()) if table.batch_ids() else listing)
+    while files := list(islice(pending, FILES_PER_APPEND)):
+        _log.info("loading %d files from %s/%s", len(files), landing.root, loader.feed.folder)
         with scratch_scope(table.spark):
             table.append(with_lineage(loader.read(landing, files), at))
 

@@ -1,12 +1,18 @@
-"""What has landed, what has been loaded and what was refused, from the landing folder's line archive."""
+"""What has landed, what has been loaded and what was refused.
+
+The reports take a table of lines, with ``file_path``, ``line_no`` and ``line_text``. That is either the landing
+folder's line archive, or the folder itself as ``landed_lines`` reads it.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.feeds import FEEDS, FILE_NAME, LOADED_AT, Layer
 from spokehouse.ingest.csv_records import IS_NOT_EMPTY, with_refusal_reason
-from spokehouse.ingest.loaders import CSV_LOADERS, CsvLoader
+from spokehouse.ingest.lines import numbered_lines
+from spokehouse.ingest.loaders import CSV_LOADERS, CsvLoader, not_yet_loaded
 from spokehouse.operators.joins import lookup, union_all
+from spokehouse.sources.landing import LandingFolder, each_file
 from spokehouse.sources.tables import TableSpec
 
 QUARANTINE_TABLE = TableSpec(
@@ -19,6 +25,17 @@ def loader_name() -> Column:
     return F.coalesce(*(F.when(loader.takes("file_path"), loader.feed.name) for loader in CSV_LOADERS))
 
 
+def landed_lines(landing: LandingFolder, unless_in: Layer | None = None) -> DataFrame:
+    """The lines of the files that the CSV loaders take, leaving out the files that a raw layer holds already."""
+
+    def listing(loader: CsvLoader) -> DataFrame:
+        files = landing.listing(loader.feed.folder, loader.suffix)
+        return files if unless_in is None else not_yet_loaded(files, unless_in.of(loader.feed))
+
+    files = list(each_file(union_all(map(listing, CSV_LOADERS))))
+    return numbered_lines(landing.lines(files)).withColumnRenamed("line_number", "line_no")
+
+
 def landed_files(lines: DataFrame) -> DataFrame:
     """Each landed file with its size, its landing time and the loader that takes it."""
     files = lines.groupBy("file_path").agg(
@@ -31,14 +48,12 @@ def landed_files(lines: DataFrame) -> DataFrame:
 
 def load_status(lines: DataFrame, raw: Layer) -> DataFrame:
     """For each file that is loaded or due to be: whether it is, how often, and how much is still waiting."""
-    loads = (
-        union_all(
-            raw.of(feed).selectExpr(f"'{feed.name}' AS entity", f"{FILE_NAME} AS file_path", LOADED_AT) for feed in FEEDS
-        )
-        .groupBy("entity", "file_path", LOADED_AT)
-        .agg(F.count("*").alias("row_count"))
+    loaded_rows = union_all(
+        raw.of(feed).selectExpr(f"'{feed.name}' AS entity", f"{FILE_NAME} AS file_path", LOADED_AT) for feed in FEEDS
     )
-    due = landed_files(lines).where("loader IS NOT NULL").selectExpr("loader AS entity", "file_path", "line_count")
+    loads = loaded_rows.groupBy("entity", "file_path", LOADED_AT).agg(F.count("*").alias("row_count"))
+    landed = lines.groupBy("file_path").agg(F.count("*").alias("line_count"))
+    due = landed.withColumn("entity", loader_name()).dropna(subset="entity")
     return (
         union_all([loads, due])
         .groupBy("entity", "file_path")

@@ -18,7 +18,8 @@ IS_ANOMALY = "ultra_short_trip_flag = 1 OR unrealistic_speed_flag = 1"
 
 def anomaly_score(rentals: DataFrame, *groups: str) -> DataFrame:
     """The share of validated rentals that are ultra-short or unrealistically fast, overall or per group."""
-    counts = rentals.groupBy(*groups).agg(F.count_if(F.expr(IS_ANOMALY)).alias("anomalies"), F.count("*").alias("total"))
+    anomalies = F.count_if(F.expr(IS_ANOMALY)).alias("anomalies")
+    counts = rentals.groupBy(*groups).agg(anomalies, F.count("*").alias("total"))
     return counts.withColumn("anomaly_percentage", percentage("anomalies", "total"))
 
 

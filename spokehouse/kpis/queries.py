@@ -5,8 +5,8 @@ A fact that has had one load holds exactly the validated rentals, so those stand
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokehouse.feeds import BIKES
-from spokehouse.kpis import dashboard, headline
+from spokehouse.feeds import BIKES, RENTALS
+from spokehouse.kpis import dashboard, headline, revenue
 from spokehouse.settings import FIRST_DAY, LAST_DAY, YEAR_END
 from spokehouse.sources.tables import Warehouse
 from spokehouse.validation.layer import ValidatedDataset
@@ -67,3 +67,14 @@ def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue and anomaly totals for every slice by month, channel, city zone and bike type."""
     slices = dashboard.revenue_slices(ValidatedDataset(spark, data_dir).layer())
     return Warehouse.temporary(spark).store(dashboard.CUBE_TABLE, slices)
+
+
+def segment_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Riders, trips and revenue of corporate, student and private riders under each price plan."""
+    data = ValidatedDataset(spark, data_dir)
+    return revenue.revenue_by_segment(data.trips(), data.users())
+
+
+def revenue_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late and corrected rentals changed each month's revenue in the months that followed."""
+    return revenue.restatements(ValidatedDataset(spark, data_dir).raw(RENTALS))

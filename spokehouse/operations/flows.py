@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+TRIP_ENDS = ("start_station_id", "start_time", "end_station_id", "end_time")
+
 
 def station_events(trips: DataFrame, weight: str = "1") -> DataFrame:
     """Each trip as a departure and an arrival: ``station_id``, ``event_time``, ``departures`` and ``arrivals``.

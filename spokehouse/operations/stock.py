@@ -44,20 +44,21 @@ def availability(trips: DataFrame, stations: DataFrame, start: datetime, end: da
     )
 
 
-def bounded_availability(trips: DataFrame, stations: DataFrame, start: datetime, end: datetime) -> DataFrame:
+def bounded_availability(
+    trips: DataFrame, stations: DataFrame, start: datetime, end: datetime, events_per_run: int = 2_000
+) -> DataFrame:
     """Availability with stock held between empty and full, counting the riders who met an empty or full station.
 
-    Such a stock depends on the whole order of events, yet the weeks can still be replayed in parallel. A week
+    Such a stock depends on the whole order of events, yet short runs of them can be replayed in parallel. A run
     shifts any opening stock by its net flow, and holds the result between what an empty and a full start lead
-    to. Chaining these three numbers per week gives each week's opening stock. Within a second, arrivals go first.
+    to. Chaining these three numbers per run gives each run's opening stock. Within a second, arrivals go first.
     """
     extremes = {
         name: F.expr(f"aggregate(events, {opening}, (stock, event) -> {_after('stock')})")
         for name, opening in (("from_empty", "0L"), ("from_full", "capacity"))
     }
-    events = F.expr("sort_array(collect_list(struct(seconds_left, arrivals, departures)), false) AS events")
-    weeks = _seconds(trips, start, end).groupBy("station_id", SLICE).agg(events, F.sum("net_flow").alias("shift"))
-    weeks = materialize(lookup(weeks, _capacities(stations), "station_id", "inner").withColumns(extremes))
+    runs = _runs(_seconds(trips, start, end), events_per_run)
+    runs = materialize(lookup(runs, _capacities(stations), "station_id", "inner").withColumns(extremes))
 
     replay = f"""aggregate(
         events,
@@ -69,7 +70,7 @@ def bounded_availability(trips: DataFrame, stations: DataFrame, start: datetime,
             was.empty_departures + greatest(event.departures - {_filled("was.stock")}, 0) AS empty_departures
         )
     )"""
-    replayed = weeks.join(_opening_stocks(weeks), ["station_id", SLICE], "left").withColumn("closing", F.expr(replay))
+    replayed = runs.join(_opening_stocks(runs), ["station_id", "run"], "left").withColumn("closing", F.expr(replay))
     effects = replayed.groupBy("station_id").agg(
         *(F.sum(f"closing.{name}").alias(name) for name in ("credit", "full_arrivals", "empty_departures")),
         F.expr("sum(closing.stock - opening) AS stock_change"),
@@ -90,13 +91,29 @@ def availability_by_zone(per_station: DataFrame, stations: DataFrame, start: dat
     return totals.withColumn("availability_pct", share).drop("available_seconds")
 
 
-def _opening_stocks(weeks: DataFrame) -> DataFrame:
-    closing = "least(greatest(element_at(stocks, -1) + week.shift, week.from_empty), week.from_full)"
-    chained = f"aggregate(weeks, array({_OPENING_STOCK}), (stocks, week) -> array_append(stocks, {closing}))"
+def _runs(seconds: DataFrame, size: int) -> DataFrame:
+    """Cut each station's week into runs of at most ``size`` ``events`` in time order. ``run`` sorts the runs."""
+    place = F.row_number().over(Window.partitionBy("station_id", SLICE).orderBy("event_time")) - 1
     return (
-        weeks.groupBy("station_id", "capacity")
-        .agg(F.sort_array(F.collect_list(F.struct(SLICE, "shift", "from_empty", "from_full"))).alias("weeks"))
-        .selectExpr("station_id", f"inline(arrays_zip(weeks.{SLICE}, {chained})) AS ({SLICE}, opening)")
+        seconds.withColumn("part", F.floor(place / size))
+        .groupBy("station_id", SLICE, "part")
+        .agg(
+            F.min("event_time").alias("run"),
+            F.expr("sort_array(collect_list(struct(seconds_left, arrivals, departures)), false) AS events"),
+            F.sum("net_flow").alias("shift"),
+        )
+        .drop(SLICE, "part")
+    )
+
+
+def _opening_stocks(runs: DataFrame) -> DataFrame:
+    """A station's list of runs is bounded by the period's length, whatever its number of trips."""
+    closing = "least(greatest(element_at(stocks, -1) + next.shift, next.from_empty), next.from_full)"
+    chained = f"aggregate(runs, array({_OPENING_STOCK}), (stocks, next) -> array_append(stocks, {closing}))"
+    return (
+        runs.groupBy("station_id", "capacity")
+        .agg(F.sort_array(F.collect_list(F.struct("run", "shift", "from_empty", "from_full"))).alias("runs"))
+        .selectExpr("station_id", f"inline(arrays_zip(runs.run, {chained})) AS (run, opening)")
     )
 
 

@@ -2,10 +2,14 @@
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Sparing a huge table its shuffle is worth a far larger broadcast than the session's general limit allows.
+MAX_BROADCAST_KEY_BYTES = 128 * 1024 * 1024
+
 # What a value takes in a join's hash table, beyond its own bytes.
 _BYTES_PER_FIELD = 96
 
@@ -28,15 +32,24 @@ def lookup(
     return facts.join(dimension.withColumnsRenamed(renamed), F.expr(match), how).drop(*renamed.values())
 
 
-def broadcast_if_small(keys: DataFrame, max_bytes: int = 512 * 1024 * 1024) -> DataFrame:
-    """Measure a table of keys, and ask for a broadcast only if it fits in ``max_bytes`` of executor memory.
+def rows_with_keys(table: DataFrame, keys: DataFrame, max_bytes: int = MAX_BROADCAST_KEY_BYTES) -> DataFrame:
+    """The rows of a huge ``table`` that match one of a batch's ``keys``, where null matches null.
 
-    This is for a batch's keys against a huge table, where sparing that table a shuffle is worth a far
-    larger broadcast than the session's general limit allows. A batch beyond the limit gets the shuffle.
+    The keys are measured first. Their range goes down to the scan, and since ids rise with time, that skips
+    the history older than the batch's oldest correction. If they fit in ``max_bytes`` they are broadcast,
+    so the rest is filtered where it is read. A larger batch gets a shuffle join.
     """
-    row_bytes = " + ".join(f"{_BYTES_PER_FIELD} + coalesce(octet_length(string({key})), 0)" for key in keys.columns)
-    (size,) = keys.agg(F.expr(f"sum({row_bytes})")).first()
-    return F.broadcast(keys) if (size or 0) <= max_bytes else keys
+    sizes = (_BYTES_PER_FIELD + F.expr(f"coalesce(octet_length(string({key})), 0)") for key in keys.columns)
+    spans = (F.expr(f"struct(string(min({key})), string(max({key})), any({key} IS NULL))") for key in keys.columns)
+    total_bytes, *ranges = keys.agg(F.sum(reduce(add, sizes)), *spans).first()
+    if total_bytes is None:
+        return table.limit(0)
+
+    for (key, kind), (lowest, highest, has_null) in zip(keys.dtypes, ranges):
+        in_range = F.col(key).between(F.lit(lowest).cast(kind), F.lit(highest).cast(kind))
+        table = table.where(in_range | F.col(key).isNull() if has_null else in_range)
+    wanted = F.broadcast(keys.distinct()) if total_bytes <= max_bytes else keys.distinct()
+    return table.alias("stored").join(wanted.alias("wanted"), same_key("stored", "wanted", keys.columns), "left_semi")
 
 
 def same_key(left: str, right: str, keys: Sequence[str]) -> Column:

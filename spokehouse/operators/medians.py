@@ -13,19 +13,27 @@ from spokehouse.operators.joins import lookup
 from spokehouse.operators.ordered import range_slices, running_totals
 
 
-def median_and_deviation(rows: DataFrame, keys: Sequence[str], column: str, min_rows: int = 1) -> DataFrame:
-    """``median`` and ``mad``, the median absolute deviation, for each group of at least ``min_rows`` values.
+def median(rows: DataFrame, keys: Sequence[str], column: str, min_rows: int = 1) -> DataFrame:
+    """``size`` and ``median`` for each group of at least ``min_rows`` values.
 
     Neither the keys nor the column may be null. The median of an even count is the mean of the middle two.
     """
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("size")).where(f"size >= {min_rows}")
-    counts = rows.groupBy(*keys, F.col(column).cast("double").alias("value")).agg(F.count("*").alias("weight"))
-    values = range_slices(lookup(counts, sizes, keys, "inner"), keys, ["value"])
+    return _middle(_counted_values(rows, keys, column, min_rows), [*keys, "size"], "median")
 
+
+def median_and_deviation(rows: DataFrame, keys: Sequence[str], column: str, min_rows: int = 1) -> DataFrame:
+    """The same ``median``, and ``mad``, the median absolute deviation from it."""
+    values = _counted_values(rows, keys, column, min_rows)
     centred = lookup(values, _middle(values, keys, "median"), keys).withColumn("value", F.expr("abs(value - median)"))
     return _middle(range_slices(centred, keys, ["value"]), [*keys, "median"], "mad")
 
 
+def _counted_values(rows: DataFrame, keys: Sequence[str], column: str, min_rows: int) -> DataFrame:
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("size")).where(f"size >= {min_rows}")
+    counts = rows.groupBy(*keys, F.col(column).cast("double").alias("value")).agg(F.count("*").alias("weight"))
+    return range_slices(lookup(counts, sizes, keys, "inner"), keys, ["value"])
+
+
 def _middle(values: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     counted = running_totals(values, keys, ["value"], {"so_far": "weight"})
     at_middle = counted.where("size BETWEEN 2 * (so_far - weight) AND 2 * so_far")

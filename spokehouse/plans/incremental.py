@@ -1,36 +1,67 @@
-"""The incremental refresh: revalidate, capture what changed, and merge only that into the fact."""
+"""The incremental refresh: revalidate, capture what changed, and merge only that into the star schema."""
 
 from pyspark.sql import functions as F
 
-from spokehouse.curated import fact
-from spokehouse.curated.changes import ChangeFeed
-from spokehouse.feeds import RENTALS, Layer
+from spokehouse.curated import dimensions, fact
+from spokehouse.curated.changes import WRITER, ChangeFeed
+from spokehouse.feeds import BIKES, PARENT_FEEDS, RENTALS, STATIONS, USERS, Layer
+from spokehouse.quality.batches import validate_and_log
+from spokehouse.session import side_by_side
 from spokehouse.settings import DEFAULT_THRESHOLDS, Run, Thresholds
-from spokehouse.sources.tables import Warehouse, WriteId
+from spokehouse.sources.tables import Warehouse
 from spokehouse.validation.layer import rebuild_validated_layer
 
-_WRITER = "changes"
 
+def refresh_incrementally(
+    warehouse: Warehouse,
+    raw: Layer,
+    run: Run,
+    limits: Thresholds = DEFAULT_THRESHOLDS,
+    with_dimensions: bool = False,
+    with_audit: bool = False,
+) -> None:
+    """Do one run. Each step finds out from its own table what is left to do, so a run can be repeated.
 
-def refresh_incrementally(warehouse: Warehouse, raw: Layer, run: Run, limits: Thresholds = DEFAULT_THRESHOLDS) -> None:
-    """Do one run. Each step finds out from its own table what is left to do, so a run can be repeated."""
-    rebuild_validated_layer(warehouse, raw.loaded_before(run.loaded_before), run.as_of, limits, run.write_id)
-    ChangeFeed(warehouse, RENTALS).capture(run.at)
-    merge_pending_changes(warehouse, limits)
+    The rentals fact is always brought up to date, and ``with_dimensions`` the three dimensions are too.
+    ``with_audit`` logs each validated table's row counts, failures and run time.
+    """
+    feeds = [ChangeFeed(warehouse, feed) for feed in (RENTALS, *(PARENT_FEEDS if with_dimensions else ()))]
 
+    def capture() -> None:
+        side_by_side(warehouse.spark, lambda feed: feed.capture(run.at), feeds)
 
-def merge_pending_changes(warehouse: Warehouse, limits: Thresholds = DEFAULT_THRESHOLDS) -> None:
-    """Merge each captured batch of rental changes that the fact has not seen, oldest first, flagging anomalies.
+    # A full refresh captures nothing. Without this first capture, undoing one of its changes would go unnoticed.
+    capture()
+    if with_audit:
+        validate_and_log(warehouse, raw, run, limits)
+    else:
+        rebuild_validated_layer(warehouse, raw.loaded_before(run.loaded_before), run.as_of, limits, run.write_id)
+    capture()
+    merge_rental_changes(warehouse, limits)
+    if with_dimensions:
+        merge_dimension_changes(warehouse, run)
 
-    The fact keeps a rental that has left the validated layer, so deletions are not passed on.
-    """
-    feed, table = ChangeFeed(warehouse, RENTALS), warehouse.keyed_table(fact.TABLE)
-    merged, history = table.progress(_WRITER), table.versions()
-    if history and history[-1].write_id != WriteId(_WRITER, merged):
+
+def merge_rental_changes(warehouse: Warehouse, limits: Thresholds = DEFAULT_THRESHOLDS) -> None:
+    """Merge the captured rental changes that the fact has not seen, flagging anomalies in the same write."""
+    table = warehouse.keyed_table(fact.TABLE)
+    if table.changed_since_last_write_of(WRITER):
         # Another job, such as a bulk load, has written rows that the rules have not seen.
         fact.flag_stored_anomalies(table, limits)
-    for version in feed.versions():
-        if version > merged:
-            changes = feed.read_version(version).where("change_type != 'DELETE'")
-            rows = fact.as_fact_rows(changes, F.col("captured_at"))
-            fact.merge_then_flag(table, rows, WriteId(_WRITER, version), limits=limits)
+    for write_id, changes in ChangeFeed(warehouse, RENTALS).pending_for(table):
+        fact.merge_then_flag(table, fact.as_fact_rows(changes, F.col("captured_at")), write_id, limits=limits)
+
+
+def merge_dimension_changes(warehouse: Warehouse, run: Run) -> None:
+    """Upsert the changed bikes and stations, and open a version on the run's day for each rider who needs one."""
+    for feed, spec, as_dimension in (
+        (BIKES, dimensions.BIKE_TABLE, dimensions.bike_dimension),
+        (STATIONS, dimensions.STATION_TABLE, dimensions.station_dimension),
+    ):
+        table = warehouse.keyed_table(spec)
+        for write_id, changes in ChangeFeed(warehouse, feed).pending_for(table):
+            table.upsert(as_dimension(changes), write_id)
+
+    riders = warehouse.keyed_table(dimensions.USER_TABLE)
+    for write_id, changes in ChangeFeed(warehouse, USERS).pending_for(riders):
+        dimensions.merge_user_versions(riders, changes, run.day, write_id)

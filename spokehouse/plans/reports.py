@@ -25,8 +25,8 @@ def publish_reports(warehouse: Warehouse, roles: Sequence[str] = (), limits: Thr
     with scratch_scope(warehouse.spark):
         latest = materialize(rentals.latest_rentals(warehouse.append_table(RENTALS.raw_table).read()))
         trips = latest.dropna(subset="rental_id")
-        assessed = catalog.assess_trips(trips, validated.bikes, validated.stations, limits)
-        warehouse.keyed_table(catalog.TABLE).replace(catalog.findings(assessed))
+        evidence = catalog.gather_evidence(trips, validated.stations)
+        warehouse.keyed_table(catalog.TABLE).replace(catalog.list_findings(evidence, validated.bikes, limits))
         warehouse.keyed_table(dashboard.CUBE_TABLE).replace(dashboard.revenue_slices(validated))
         warehouse.keyed_table(sketches.TABLE).replace(sketches.daily_summaries(trips))
         warehouse.append_table(exceptions.TABLE).append(exceptions.list_exceptions(latest, parents), refresh)

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spokehouse.curated.queries import merge_rentals_fact
 from spokehouse.feeds import RENTALS
-from spokehouse.quality import batches, exceptions, raw_feeds
-from spokehouse.settings import QUARTERLY_RUNS
+from spokehouse.quality import batches, exceptions, positions, raw_feeds
+from spokehouse.settings import FIRST_DAY, LAST_DAY, QUARTERLY_RUNS
 from spokehouse.sources.dataset import Dataset
 from spokehouse.sources.tables import Warehouse
 from spokehouse.validation.layer import ValidatedDataset
@@ -40,7 +40,7 @@ def batch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts, failures and run time of each table in each of the quarterly validation runs."""
     raw, warehouse = Dataset(spark, data_dir).raw_layer(), Warehouse.temporary(spark)
     for run in QUARTERLY_RUNS:
-        batches.validate_and_log(warehouse, raw, run)
+        batches.validate_and_log(warehouse, raw, run, publish=False)
     return warehouse.append_table(batches.TABLE).read()
 
 
@@ -59,6 +59,17 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw_feeds.arrival_delays(Dataset(spark, data_dir).raw(RENTALS))
 
 
+def feed_volume_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each feed's daily row count, with an alert for days that are missing, thin or swollen."""
+    return raw_feeds.daily_volumes(Dataset(spark, data_dir).raw_layer(), FIRST_DAY, LAST_DAY)
+
+
+def misplaced_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stations whose listed coordinates are wrong, with the position that the trips' GPS gives."""
+    data = ValidatedDataset(spark, data_dir)
+    return positions.find_misplaced_stations(data.trips(), data.stations())
+
+
 def normalize_times_utc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw rental row's start and end as instants, however they were written."""
     return raw_feeds.times_in_utc(Dataset(spark, data_dir).raw(RENTALS))

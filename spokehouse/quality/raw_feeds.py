@@ -1,13 +1,15 @@
 """What the raw feeds deliver, before any row is chosen or dropped."""
 
 from collections.abc import Collection
+from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokehouse.feeds import ARRIVAL_ORDER, FEEDS, FILE_NAME, LOADED_AT, ROW_NUMBER, Feed, Layer
 from spokehouse.functions import parsing
-from spokehouse.functions.times import utc_date
+from spokehouse.functions.rules import first_fired
+from spokehouse.functions.times import each_day, utc_date
 from spokehouse.operators.dedup import earliest_per_key
 from spokehouse.operators.joins import union_all
 
@@ -107,6 +109,35 @@ def arrival_delays(raw_rentals: DataFrame, late_days: int = 1, very_late_days: i
     )
 
 
+def daily_volumes(
+    raw: Layer, first_day: date, last_day: date, lookback_days: int = 28, factor: float = 3, min_usual: int = 10
+) -> DataFrame:
+    """Each feed's rows per load day, with an ``alert`` if that is far from the median of the days before.
+
+    A day is LOW or HIGH when it is off by more than ``factor``, and MISSING without any rows. A feed that usually
+    sends fewer than ``min_usual`` rows is too irregular to miss. The window spans one row per day.
+    """
+    since = first_day - timedelta(days=lookback_days)
+    loads = union_all(raw.of(feed).select(F.lit(feed.name).alias("entity"), LOADED_AT) for feed in FEEDS)
+    entities = loads.sparkSession.range(1).select(F.explode(F.lit([feed.name for feed in FEEDS])).alias("entity"))
+    calendar = entities.withColumn("load_date", each_day(F.lit(since), F.lit(last_day)))
+    days_before = Window.partitionBy("entity").orderBy("load_date").rowsBetween(-lookback_days, -1)
+    alerts = {
+        "MISSING": f"usual_rows >= {min_usual} AND row_count = 0",
+        "LOW": f"usual_rows >= {min_usual} AND row_count * {factor} < usual_rows",
+        "HIGH": f"row_count > {factor} * greatest(usual_rows, {min_usual})",
+    }
+    return (
+        union_all([loads.withColumn("load_date", utc_date(LOADED_AT)), calendar])
+        .where(F.col("load_date").between(since, last_day))
+        .groupBy("entity", "load_date")
+        .agg(F.count(LOADED_AT).alias("row_count"))
+        .withColumn("usual_rows", F.percentile("row_count", 0.5).over(days_before))
+        .where(F.col("load_date") >= first_day)
+        .withColumn("alert", first_fired(alerts, "NONE"))
+    )
+
+
 def times_in_utc(raw_rentals: DataFrame, local_zone: str = LOCAL_ZONE) -> DataFrame:
     """The instants at which each raw rental row starts and ends. Times without an offset are in ``local_zone``."""
     instants = raw_rentals.select(

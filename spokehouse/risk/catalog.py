@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.functions.numbers import percentage
-from spokehouse.functions.rules import all_fired, standardize
-from spokehouse.operators.joins import lookup
+from spokehouse.operators.joins import lookup, union_all
 from spokehouse.operators.ordered import range_slices, running_totals
 from spokehouse.risk import rules
 from spokehouse.settings import DEFAULT_THRESHOLDS, Thresholds
@@ -19,59 +18,57 @@ TABLE = TableSpec(
     keys=("rental_id", "rule_name"),
 )
 
-# The rules of each severity, gravest first.
+# Each rule's severity, gravest first.
 SEVERITIES = {
-    "HIGH": ("repeated_short_trips", "gps_mismatch"),
-    "MED": ("unrealistic_speed", "zero_battery_starts", "device_reuse"),
-    "LOW": ("outside_geofence",),
+    "repeated_short_trips": "HIGH",
+    "gps_mismatch": "HIGH",
+    "unrealistic_speed": "MED",
+    "zero_battery_starts": "MED",
+    "device_reuse": "MED",
+    "outside_geofence": "LOW",
 }
+ANY_RULE = "any_rule"
 
 
-def assess_trips(
-    trips: DataFrame, bikes: DataFrame, stations: DataFrame, limits: Thresholds = DEFAULT_THRESHOLDS
-) -> DataFrame:
-    """Every trip with ``fired``, the names of the rules that catch it.
-
-    The trips are deduplicated once, and each rule adds its evidence to the same rows.
-    """
+def gather_evidence(trips: DataFrame, stations: DataFrame) -> DataFrame:
+    """All that the rules need to know about each trip. It is stored, so trips are deduplicated once for all six."""
     measured = rules.with_station_offsets(trips, stations, "start", "end").withColumn("speed_kmh", speed_kmh())
-    identity = ["rental_id", "user_id", "start_time", "source_mark"]
-    signals = ["bike_id", "device_info", "duration_sec", "speed_kmh", "start_offset_km", "end_offset_km"]
-    trips = materialize(measured.select(*identity, *signals))
+    identity = ["rental_id", "user_id", "bike_id", "device_info", "start_time", "source_mark"]
+    return materialize(measured.select(*identity, "duration_sec", "speed_kmh", "start_offset_km", "end_offset_km"))
 
-    evidence = lookup(trips, rules.repeat_counts(rules.short_trips(trips, limits), limits), ["user_id", "start_time"])
-    evidence = lookup(evidence, rules.shared_handsets(trips, limits), "device_info")
-    evidence = lookup(evidence, rules.empty_ebikes(bikes).withColumn("battery_empty", F.lit(True)), "bike_id")
-    tests = {
-        "repeated_short_trips": f"short_trips_24h IS NOT NULL AND duration_sec < {limits.short_trip_sec}",
-        "gps_mismatch": rules.is_gps_mismatch(limits),
-        "unrealistic_speed": f"speed_kmh > {limits.unrealistic_speed_kmh}",
-        "zero_battery_starts": "battery_empty",
-        "device_reuse": "account_count IS NOT NULL",
-        "outside_geofence": rules.is_outside_geofence(limits),
-    }
-    return evidence.select(*identity, all_fired(tests).alias("fired"))
 
+def list_findings(evidence: DataFrame, bikes: DataFrame, limits: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+    """One row per trip and rule that catches it, with the rule's severity and the source's own mark.
 
-def findings(assessed: DataFrame) -> DataFrame:
-    """One row per trip and rule that catches it, with the rule's severity."""
-    listed = assessed.withColumn("rule_name", F.explode("fired"))
-    return listed.withColumn("severity", standardize("rule_name", SEVERITIES, "LOW")).to(TABLE.schema)
+    Each rule filters at the scan, so a join sees only the trips that its rule could catch.
+    """
+    short, by_handset = rules.short_trips(evidence, limits), evidence.where(rules.IS_HANDSET)
+    caught = {
+        "repeated_short_trips": rules.keep_repeated(short, limits),
+        "gps_mismatch": evidence.where(rules.is_gps_mismatch(limits)),
+        "unrealistic_speed": evidence.where(F.col("speed_kmh") > limits.unrealistic_speed_kmh),
+        "zero_battery_starts": rules.keep_on_empty_ebikes(evidence, bikes),
+        "device_reuse": rules.keep_on_shared_handsets(by_handset, limits),
+        "outside_geofence": evidence.where(rules.is_outside_geofence(limits)),
+    }
+    labelled = (
+        caught[rule].withColumns({"rule_name": F.lit(rule), "severity": F.lit(severity)})
+        for rule, severity in SEVERITIES.items()
+    )
+    return union_all(trips.select(*TABLE.columns, "source_mark") for trips in labelled)
 
 
-def rank_riders(assessed: DataFrame) -> DataFrame:
+def rank_riders(findings: DataFrame) -> DataFrame:
     """Rank riders by their findings, the graver ones counting first. Tied riders share a rank.
 
     Riders are never sorted: a rank follows from how many riders have each higher tally.
     """
-    tallies = {
-        f"{severity.lower()}_findings": F.size(F.array_intersect("fired", F.lit(list(names))))
-        for severity, names in SEVERITIES.items()
-    }
+    tallies = {f"{level.lower()}_findings": F.count_if(F.col("severity") == level) for level in SEVERITIES.values()}
+    flagged_trips = F.count_distinct("rental_id").alias("flagged_trips")
     riders = materialize(
-        assessed.where("user_id IS NOT NULL AND size(fired) > 0")
+        findings.dropna(subset="user_id")
         .groupBy("user_id")
-        .agg(*(F.sum(count).alias(name) for name, count in tallies.items()), F.count("*").alias("flagged_trips"))
+        .agg(*(count.alias(name) for name, count in tallies.items()), flagged_trips)
     )
     gravest_first = {f"minus_{name}": -F.col(name) for name in tallies}
     ties = riders.groupBy(*tallies).agg(F.count("*").alias("riders")).withColumns(gravest_first)
@@ -80,24 +77,23 @@ def rank_riders(assessed: DataFrame) -> DataFrame:
     return lookup(riders, counted.selectExpr(*tallies, "riders_so_far - riders + 1 AS risk_rank"), list(tallies))
 
 
-def scorecard(assessed: DataFrame) -> DataFrame:
+def scorecard(findings: DataFrame, evidence: DataFrame) -> DataFrame:
     """Precision and recall of each rule, and of all together, against the source's own suspect mark."""
-    tests = {name: f"array_contains(fired, '{name}')" for names in SEVERITIES.values() for name in names}
-    tests["any_rule"] = "size(fired) > 0"
+    counts_for = F.explode(F.array("rule_name", F.lit(ANY_RULE))).alias("rule_name")
+    hits = findings.select(counts_for, "rental_id", "source_mark").distinct()
+    every_rule = findings.sparkSession.range(1).select(F.explode(F.lit([*SEVERITIES, ANY_RULE])).alias("rule_name"))
     counts = (
-        F.expr(
-            f"""struct(
-                count_if({fires}) AS fired_trips,
-                count_if({fires} AND source_mark) AS confirmed_trips,
-                count_if({fires} AND NOT source_mark) AS cleared_trips
-            ) AS {name}"""
+        union_all([hits, every_rule])
+        .groupBy("rule_name")
+        .agg(
+            F.count("rental_id").alias("fired_trips"),
+            F.count_if("source_mark").alias("confirmed_trips"),
+            F.count_if(~F.col("source_mark")).alias("cleared_trips"),
         )
-        for name, fires in tests.items()
-    )
-    totals = assessed.agg(F.count_if("source_mark").alias("marked_trips"), *counts)
-    return totals.unpivot("marked_trips", list(tests), "rule_name", "counts").select(
-        "rule_name",
-        "counts.*",
-        percentage("counts.confirmed_trips", "counts.confirmed_trips + counts.cleared_trips").alias("precision_pct"),
-        percentage("counts.confirmed_trips", "marked_trips").alias("recall_pct"),
+        .withColumn("marked_trips", evidence.agg(F.count_if("source_mark")).scalar())
     )
+    quality = {
+        "precision_pct": percentage("confirmed_trips", "confirmed_trips + cleared_trips"),
+        "recall_pct": percentage("confirmed_trips", "marked_trips"),
+    }
+    return counts.withColumns(quality).drop("marked_trips")

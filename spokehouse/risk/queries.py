@@ -44,17 +44,19 @@ def device_reuse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def anomaly_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every finding of the six risk rules, with its severity."""
-    return Warehouse.temporary(spark).store(catalog.TABLE, catalog.findings(_assessed(spark, data_dir)))
+    return Warehouse.temporary(spark).store(catalog.TABLE, _findings(spark, data_dir))
 
 
 def rider_risk_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Riders ranked by the number and severity of their findings."""
-    return catalog.rank_riders(_assessed(spark, data_dir))
+    return catalog.rank_riders(_findings(spark, data_dir))
 
 
 def anomaly_rule_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision and recall of each risk rule against the source's own suspect mark."""
-    return catalog.scorecard(_assessed(spark, data_dir))
+    data = ValidatedDataset(spark, data_dir)
+    evidence = catalog.gather_evidence(data.trips(), data.stations())
+    return catalog.scorecard(catalog.list_findings(evidence, data.bikes()), evidence)
 
 
 def nearest_start_station(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,6 +70,12 @@ def overlapping_bike_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return telemetry.find_double_bookings(ValidatedDataset(spark, data_dir).trips())
 
 
+def impossible_rider_travel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips that start farther from the rider's previous start than anyone could travel, a sign of a shared account."""
+    data = ValidatedDataset(spark, data_dir)
+    return telemetry.find_impossible_travel(data.trips(), data.stations())
+
+
 def route_duration_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips whose duration is far from the median of their route."""
     return telemetry.find_duration_outliers(ValidatedDataset(spark, data_dir).trips())
@@ -84,6 +92,6 @@ def account_rings(spark: SparkSession, data_dir: str) -> DataFrame:
     return rings.find_account_rings(data.trips(), data.users())
 
 
-def _assessed(spark: SparkSession, data_dir: str) -> DataFrame:
+def _findings(spark: SparkSession, data_dir: str) -> DataFrame:
     data = ValidatedDataset(spark, data_dir)
-    return catalog.assess_trips(data.trips(), data.bikes(), data.stations())
+    return catalog.list_findings(catalog.gather_evidence(data.trips(), data.stations()), data.bikes())

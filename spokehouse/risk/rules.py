@@ -18,8 +18,8 @@ def short_trips(trips: DataFrame, limits: Thresholds) -> DataFrame:
     return trips.where(f"duration_sec < {limits.short_trip_sec} AND user_id IS NOT NULL AND start_time IS NOT NULL")
 
 
-def repeat_counts(short: DataFrame, limits: Thresholds) -> DataFrame:
-    """``short_trips_24h`` for each rider and start time with two or more short trips in the window up to it.
+def keep_repeated(short: DataFrame, limits: Thresholds) -> DataFrame:
+    """The short trips with another by the same rider in the window up to them, and their count ``short_trips_24h``.
 
     Trips are first counted per second. Each count then goes to its own window-long period and to the next,
     so however often one account rides, a task never sorts more than two periods' worth of seconds. The
@@ -36,22 +36,25 @@ def repeat_counts(short: DataFrame, limits: Thresholds) -> DataFrame:
     timeline = Window.partitionBy("user_id", "period").orderBy("second")
     so_far = F.sum("trips").over(timeline)
     expired = F.sum("trips").over(timeline.rangeBetween(Window.unboundedPreceding, -span - 1))
-    return (
+    repeats = (
         per_second.withColumn("short_trips_24h", so_far - F.coalesce(expired, F.lit(0)))
         .where("period = own_period AND short_trips_24h >= 2")
         .select("user_id", "start_time", "short_trips_24h")
     )
+    return lookup(short, repeats, ["user_id", "start_time"], "inner")
 
 
-def shared_handsets(trips: DataFrame, limits: Thresholds) -> DataFrame:
-    """``device_info`` and ``account_count`` of the handsets that suspiciously many accounts have used."""
-    accounts = trips.where(IS_HANDSET).groupBy("device_info").agg(F.count_distinct("user_id").alias("account_count"))
-    return accounts.where(f"account_count >= {limits.shared_handset_accounts}")
+def keep_on_shared_handsets(by_handset: DataFrame, limits: Thresholds) -> DataFrame:
+    """The trips of the handsets that suspiciously many accounts have used, with that ``account_count``."""
+    handsets = by_handset.groupBy("device_info").agg(F.count_distinct("user_id").alias("account_count"))
+    shared = handsets.where(F.col("account_count") >= limits.shared_handset_accounts)
+    return lookup(by_handset, shared, "device_info", "inner")
 
 
-def empty_ebikes(bikes: DataFrame) -> DataFrame:
-    """The e-bikes whose validated battery level is zero. That one level stands for all of a bike's trips."""
-    return bikes.where("bike_type = 'EBIKE' AND battery_level = 0").select("bike_id")
+def keep_on_empty_ebikes(trips: DataFrame, bikes: DataFrame) -> DataFrame:
+    """The trips of e-bikes whose validated battery level is zero. That one level stands for all of a bike's trips."""
+    empty = bikes.where("bike_type = 'EBIKE' AND battery_level = 0").select("bike_id")
+    return lookup(trips, empty, "bike_id", "left_semi")
 
 
 def with_station_offsets(trips: DataFrame, stations: DataFrame, *ends: str) -> DataFrame:
@@ -73,7 +76,7 @@ def is_outside_geofence(limits: Thresholds) -> str:
 
 def find_repeated_short_trips(trips: DataFrame, limits: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     short = materialize(short_trips(trips, limits).select("rental_id", "user_id", "start_time", "duration_sec"))
-    return lookup(short, repeat_counts(short, limits), ["user_id", "start_time"], "inner")
+    return keep_repeated(short, limits)
 
 
 def find_gps_mismatches(trips: DataFrame, stations: DataFrame, limits: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
@@ -89,10 +92,9 @@ def find_starts_outside_geofence(
 
 
 def find_zero_battery_starts(trips: DataFrame, bikes: DataFrame) -> DataFrame:
-    starts = trips.select("rental_id", "bike_id", "user_id", "start_time")
-    return lookup(starts, empty_ebikes(bikes), "bike_id", "left_semi")
+    return keep_on_empty_ebikes(trips.select("rental_id", "bike_id", "user_id", "start_time"), bikes)
 
 
 def find_device_reuse(trips: DataFrame, limits: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     by_handset = materialize(trips.where(IS_HANDSET).select("rental_id", "user_id", "device_info"))
-    return lookup(by_handset, shared_handsets(by_handset, limits), "device_info", "inner")
+    return keep_on_shared_handsets(by_handset, limits)

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokehouse.feeds import ARRIVAL_ORDER, LOADED_AT
+from spokehouse.functions.geo import distance_km
 from spokehouse.functions.times import each_day, seconds_between, utc_date
 from spokehouse.operations.routes import ROUTE
 from spokehouse.operators.dedup import latest_per_key
@@ -11,6 +12,7 @@ from spokehouse.operators.intervals import overlapping_pairs
 from spokehouse.operators.joins import lookup
 from spokehouse.operators.medians import median_and_deviation
 from spokehouse.operators.nearest import nearest_site
+from spokehouse.operators.ordered import range_slices, with_previous
 from spokehouse.settings import DEFAULT_THRESHOLDS, Thresholds
 from spokehouse.sources.scratch import materialize
 from spokehouse.validation.bikes import label_bikes
@@ -42,6 +44,28 @@ def find_double_bookings(trips: DataFrame) -> DataFrame:
     )
 
 
+def find_impossible_travel(trips: DataFrame, stations: DataFrame, limits: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+    """Trips that start too far from the same rider's previous start for one person to have made both.
+
+    Stations within the GPS tolerance of each other never count, so renting for a friend next door passes.
+    """
+    order, places = ["start_time", "rental_id"], ["start_station_id", "position"]
+    positions = located(stations).selectExpr("station_id AS start_station_id", "position")
+    starts = lookup(trips.dropna(subset=["user_id", "start_time"]), positions, "start_station_id", "inner")
+    sliced = range_slices(starts.select("user_id", *order, *places), ["user_id"], order)
+    hops = with_previous(sliced, ["user_id"], order, places).select(
+        "rental_id",
+        "user_id",
+        F.col("previous.rental_id").alias("previous_rental_id"),
+        F.col("previous.start_station_id").alias("from_station_id"),
+        F.col("start_station_id").alias("to_station_id"),
+        seconds_between("previous.start_time", "start_time").alias("gap_sec"),
+        distance_km("previous.position", "position").alias("apart_km"),
+    )
+    reachable_km = F.greatest(F.col("gap_sec") / 3600 * limits.rider_travel_kmh, F.lit(limits.gps_mismatch_km))
+    return hops.where(F.col("apart_km") > reachable_km)
+
+
 def find_duration_outliers(trips: DataFrame, deviations: float = 5, min_trips: int = 10) -> DataFrame:
     """Trips more than ``deviations`` median absolute deviations from their route's median duration."""
     timed = materialize(trips.select("rental_id", *ROUTE, "duration_sec").dropna().where("duration_sec > 0"))

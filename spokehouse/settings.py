@@ -1,10 +1,13 @@
 """Business thresholds, and the calendar of runs."""
 
-from dataclasses import dataclass
+import tomllib
+from dataclasses import dataclass, fields
 from datetime import date, datetime
+from pathlib import Path
+from typing import Self
 
 from spokehouse.functions.times import as_utc, epoch_seconds
-from spokehouse.sources.tables import WriteId
+from spokehouse.sources.versions import WriteId
 
 
 @dataclass(frozen=True)
@@ -36,6 +39,16 @@ class Thresholds:
     gps_mismatch_km: float = 1
     geofence_m: float = 200
     shared_handset_accounts: int = 3
+    rider_travel_kmh: float = 120
+
+    @classmethod
+    def from_file(cls, path: str) -> Self:
+        """The defaults, overridden by the ``name = number`` lines of a TOML file."""
+        overrides = tomllib.loads(Path(path).read_text(encoding="utf-8"))
+        allowed = {field.name: (int, field.type) for field in fields(cls)}
+        if wrong := [name for name, value in overrides.items() if type(value) not in allowed.get(name, ())]:
+            raise ValueError(f"{path}: unknown thresholds, or values of the wrong kind: {', '.join(wrong)}")
+        return cls(**overrides)
 
 
 @dataclass(frozen=True)

@@ -15,7 +15,8 @@ def restore_landing_folder(lines: DataFrame, root: str, lines_per_piece: int = 1
     """
     spark = lines.sparkSession
     files = FileSystem(spark, root)
-    tagged = lines.withColumns({"file_id": F.sha1("file_path"), "piece": F.expr(f"(line_no - 1) div {lines_per_piece}")})
+    piece = F.expr(f"(line_no - 1) div {lines_per_piece}")
+    tagged = lines.withColumns({"file_id": F.sha1("file_path"), "piece": piece})
     names = tagged.select("file_id", "file_path").distinct().select("file_id", _name_on_disk("file_path"))
 
     with TemporaryFolder(spark, root) as staging:

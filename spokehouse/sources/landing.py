@@ -1,7 +1,7 @@
 """The landing folder, where the source systems drop their files."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -78,6 +78,11 @@ class LandingFolder:
         return (_percent_decoded(name) if self.escaped_names else name).alias("file_path")
 
 
+def each_file(listing: DataFrame) -> Iterator[LandedFile]:
+    """The files of a listing, to be handed to a reader. Only their names leave the executors."""
+    return (LandedFile(*row) for row in listing.distinct().toLocalIterator())
+
+
 def _file_url() -> Column:
     return F.regexp_replace("_metadata.file_path", _PIECE_SUFFIX, "")
 

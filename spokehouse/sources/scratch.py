@@ -53,5 +53,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     needs, and Spark decides whether to broadcast the result from its size on disk.
     """
     path = scratch_path(rows.sparkSession, "rows")
-    rows.write.parquet(path)
+    # Dictionaries slow the write down, and make a table look far smaller than it is once broadcast.
+    rows.write.option("parquet.enable.dictionary", False).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep a batch on the executors while the block reads it several times. A part that is lost is recomputed."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

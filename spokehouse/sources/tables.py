@@ -5,11 +5,11 @@ as it was. Nothing is overwritten or removed. Like Spark's own checkpoints, this
 folder renames and on one writer per table at a time.
 """
 
-from __future__ import annotations
-
+import logging
+import posixpath
 from dataclasses import dataclass
 from functools import cache
-from typing import NamedTuple
+from typing import Self
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,10 +17,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spokehouse.operators.dedup import latest_per_key
-from spokehouse.operators.joins import broadcast_if_small, same_key
+from spokehouse.operators.joins import rows_with_keys, same_key
 from spokehouse.sources.filesystem import FileSystem
 from spokehouse.sources.scratch import scratch_path
+from spokehouse.sources.versions import Version, VersionedFolder, WriteId
 
+_log = logging.getLogger(__name__)
 _parse_schema = cache(StructType.fromDDL)
 
 
@@ -41,70 +43,31 @@ class TableSpec:
         return self.schema.fieldNames()
 
 
-class WriteId(NamedTuple):
-    """A writer's name and a number that rises with each of its writes. A repeated number is ignored."""
-
-    writer: str
-    number: int
-
-
-class Version(NamedTuple):
-    """A finished write to a keyed table. All of this is spelled out in its folder's name."""
-
-    number: int
-    is_snapshot: bool
-    write_id: WriteId | None
-
-    @property
-    def name(self) -> str:
-        kind = "snapshot" if self.is_snapshot else "delta"
-        return ".".join(map(str, (f"{self.number:010d}", kind, *(self.write_id or ()))))
-
-    @classmethod
-    def from_name(cls, name: str) -> Version:
-        number, kind, *write_id = name.split(".")
-        return cls(int(number), kind == "snapshot", WriteId(write_id[0], int(write_id[1])) if write_id else None)
-
+class AppendTable:
+    """A table that only grows, by one ``batch=<id>`` folder per append. Any Parquet reader can read it."""
 
-class _Table:
     def __init__(self, spark: SparkSession, root: str, spec: TableSpec):
         self.spark = spark
         self.spec = spec
         self.path = f"{root}/{spec.path}"
         self._files = FileSystem(spark, root)
 
-    def _publish(self, rows: DataFrame, name: str) -> None:
-        unfinished = f"{self.path}/_unfinished-{uuid4().hex}"
-        rows.write.parquet(unfinished)
-        self._files.rename(unfinished, f"{self.path}/{name}")
-
-    def _scan(self, names: list[str], schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in names))
-
-    def _empty(self) -> DataFrame:
-        # The limit tells the optimizer that there are no rows, so a first merge needs no join.
-        return self._scan([], self.spec.schema).limit(0)
-
-
-class AppendTable(_Table):
-    """A table that only grows, by one ``batch=<id>`` folder per append. Any Parquet reader can read it."""
-
     def batch_ids(self) -> list[str]:
         return [name.removeprefix("batch=") for name in self._files.names(self.path)]
 
     def append(self, rows: DataFrame, batch_id: str | None = None) -> None:
         """Add ``rows``, unless a batch with this id is there already."""
-        name = f"batch={batch_id or uuid4()}"
-        if not self._files.exists(f"{self.path}/{name}"):
-            self._publish(rows.to(self.spec.schema), name)
+        folder = f"{self.path}/batch={batch_id or uuid4()}"
+        if not self._files.exists(folder):
+            _publish(self._files, rows.to(self.spec.schema), folder)
 
     def read(self) -> DataFrame:
         if not self._files.exists(self.path):
-            return self._empty()
+            return _scan(self.spark, [], self.spec.schema)
         return self.spark.read.schema(self.spec.schema).parquet(self.path, recursiveFileLookup=True)
 
     def read_batch(self, batch_id: str) -> DataFrame:
-        return self._scan([f"batch={batch_id}"], self.spec.schema)
+        return _scan(self.spark, [f"{self.path}/batch={batch_id}"], self.spec.schema)
 
     def read_stream(self, max_files_per_batch: int = 10_000) -> DataFrame:
         """The table's past and future rows as a stream."""
@@ -113,7 +76,7 @@ class AppendTable(_Table):
         return reader.parquet(self.path, recursiveFileLookup=True)
 
 
-class KeyedTable(_Table):
+class KeyedTable(VersionedFolder):
     """A table with one row per key, where null is a key like any other.
 
     It consists of its latest snapshot and the deltas written since. An upsert writes only the rows that
@@ -121,58 +84,43 @@ class KeyedTable(_Table):
     """
 
     def __init__(self, spark: SparkSession, root: str, spec: TableSpec, max_deltas: int = 100):
-        super().__init__(spark, root, spec)
+        super().__init__(FileSystem(spark, root), f"{root}/{spec.path}")
+        self.spark = spark
+        self.spec = spec
         self.max_deltas = max_deltas
         self._delta_schema = _parse_schema(f"{spec.ddl}, _version bigint, _deleted boolean")
 
-    def versions(self) -> list[Version]:
-        return [Version.from_name(name) for name in self._files.names(self.path)]
-
-    def progress(self, writer: str) -> int:
-        """The number of the writer's last write, or -1 if there was none."""
-        writes = (version.write_id for version in self.versions() if version.write_id)
-        return max((write.number for write in writes if write.writer == writer), default=-1)
-
-    def has_applied(self, write_id: WriteId | None) -> bool:
-        """Whether this write, or a later one by the same writer, is in the table."""
-        return write_id is not None and self.progress(write_id.writer) >= write_id.number
-
     def read(self, version: int | None = None) -> DataFrame:
         """The current rows, or those of an earlier version. Version 0 is the empty table."""
-        live = self._live_folders(version)
-        if version and version not in (Version.from_name(name).number for name in live):
-            raise FileNotFoundError(f"{self.path} has no version {version}")
-        if not live:
-            return self._empty()
-        snapshot = self._scan(live[:1], self.spec.schema)
-        if len(live) == 1:
+        folders = self.folders_of(version)
+        snapshot = _scan(self.spark, folders[:1], self.spec.schema)
+        if len(folders) <= 1:
             return snapshot
-        deltas = self._scan(live[1:], self._delta_schema)
-        untouched = snapshot.alias("a").join(deltas.alias("b"), same_key("a", "b", self.spec.keys), "left_anti")
-        return untouched.unionByName(self._newest(deltas))
+        deltas = _scan(self.spark, folders[1:], self._delta_schema)
+        rewritten = same_key("snapshot", "deltas", self.spec.keys)
+        untouched = snapshot.alias("snapshot").join(deltas.alias("deltas"), rewritten, "left_anti")
+        return untouched.unionByName(self._newest(deltas, folder_count=len(folders) - 1))
 
     def rows_for(self, wanted: DataFrame) -> DataFrame:
-        """The current rows that match ``wanted``, which holds some or all of the key columns.
+        """The current rows that match ``wanted``, which holds some or all of the key columns and is read twice.
 
         The table is filtered at the scan, before its versions are compared, so only matching rows are shuffled.
         """
-        live = self._live_folders()
-        if not live:
-            return self._empty()
-        stored = self._scan(live, self._delta_schema)
-        wanted = broadcast_if_small(wanted)
-        matches = stored.alias("a").join(wanted.alias("b"), same_key("a", "b", wanted.columns), "left_semi")
-        return self._newest(matches) if len(live) > 1 else matches.drop("_version", "_deleted")
+        folders = self.folders_of()
+        if not folders:
+            return self.read()
+        matches = rows_with_keys(_scan(self.spark, folders, self._delta_schema), wanted)
+        return self._newest(matches, folder_count=len(folders))
 
     def written_by(self, write_id: WriteId) -> DataFrame:
         """The rows that one finished write stored."""
-        names = [version.name for version in self.versions() if version.write_id == write_id]
-        return self._without_deleted(self._scan(names, self._delta_schema))
+        folders = [f"{self.path}/{version.name}" for version in self.versions() if version.write_id == write_id]
+        return _without_deleted(_scan(self.spark, folders, self._delta_schema))
 
     def replace(self, rows: DataFrame, write_id: WriteId | None = None) -> None:
         """Make ``rows`` the table's whole content."""
         if not self.has_applied(write_id):
-            self._publish(rows.to(self.spec.schema), Version(self.latest_version() + 1, True, write_id).name)
+            self._add(Version(self.latest_version() + 1, True, write_id), rows.to(self.spec.schema))
 
     def upsert(self, rows: DataFrame, write_id: WriteId | None = None, delete_when: str = "false") -> None:
         """Store ``rows``, at most one per key. A row that meets ``delete_when`` removes its key instead."""
@@ -181,38 +129,18 @@ class KeyedTable(_Table):
         number = self.latest_version() + 1
         marked = rows.withColumns({"_version": F.lit(number), "_deleted": F.expr(delete_when)})
         if number == 1:
-            self.replace(self._without_deleted(marked), write_id)
+            self.replace(_without_deleted(marked), write_id)
             return
-        self._publish(marked.to(self._delta_schema), Version(number, False, write_id).name)
-        if len(self._live_folders()) > self.max_deltas:
+        self._add(Version(number, False, write_id), marked.to(self._delta_schema))
+        if len(self.folders_of()) > self.max_deltas:
             self.replace(self.read())
 
-    def latest_version(self) -> int:
-        return max((version.number for version in self.versions()), default=0)
-
-    def superseded(self, keep_snapshots: int = 3) -> list[str]:
-        """The folders that a retention job may remove. Each writer's last one stays, as it records its progress."""
-        versions = self.versions()
-        kept = [version.number for version in versions if version.is_snapshot][-keep_snapshots:]
-        last_writes = {version.write_id.writer: version for version in versions if version.write_id}
-        old = (version for version in versions if version.number < kept[0] and version not in last_writes.values())
-        return [f"{self.path}/{version.name}" for version in old]
-
-    def _live_folders(self, up_to: int | None = None) -> list[str]:
-        """The folders that make up a version: a snapshot, then the deltas after it."""
-        live = []
-        for version in self.versions():
-            if up_to is None or version.number <= up_to:
-                live = [version.name] if version.is_snapshot else [*live, version.name]
-        return live
+    def _add(self, version: Version, rows: DataFrame) -> None:
+        _publish(self._files, rows, f"{self.path}/{version.name}")
 
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        # Snapshots store no _version, and null ranks below every delta.
-        return self._without_deleted(latest_per_key(rows, self.spec.keys, ["_version"]))
-
-    @staticmethod
-    def _without_deleted(rows: DataFrame) -> DataFrame:
-        return rows.where("_deleted IS NOT TRUE").drop("_version", "_deleted")
+    def _newest(self, rows: DataFrame, folder_count: int) -> DataFrame:
+        """Each key's last written row. Snapshots store no ``_version``, and null ranks below every delta."""
+        return _without_deleted(latest_per_key(rows, self.spec.keys, ["_version"]) if folder_count > 1 else rows)
 
 
 @dataclass(frozen=True)
@@ -223,7 +151,7 @@ class Warehouse:
     root: str
 
     @classmethod
-    def temporary(cls, spark: SparkSession) -> Warehouse:
+    def temporary(cls, spark: SparkSession) -> Self:
         """An empty warehouse in shared scratch space."""
         return cls(spark, scratch_path(spark, "warehouse"))
 
@@ -241,3 +169,20 @@ class Warehouse:
 
     def checkpoint(self, stream_name: str) -> str:
         return f"{self.root}/checkpoints/{stream_name}"
+
+
+def _publish(files: FileSystem, rows: DataFrame, folder: str) -> None:
+    unfinished = f"{posixpath.dirname(folder)}/_unfinished-{uuid4().hex}"
+    rows.write.parquet(unfinished)
+    files.rename(unfinished, folder)
+    _log.info("published %s", folder)
+
+
+def _scan(spark: SparkSession, folders: list[str], schema: StructType) -> DataFrame:
+    rows = spark.read.schema(schema).parquet(*folders)
+    # The limit tells the optimizer that there are no rows, so a first merge needs no join.
+    return rows if folders else rows.limit(0)
+
+
+def _without_deleted(rows: DataFrame) -> DataFrame:
+    return rows.where("_deleted IS NOT TRUE").drop("_version", "_deleted")

@@ -9,16 +9,17 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.feeds import ARRIVAL_ORDER, ARRIVAL_TYPE, BIKES, STATIONS, USERS, Layer
+from spokehouse.feeds import ARRIVAL_ORDER, ARRIVAL_TYPE, BIKES, PARENT_FEEDS, STATIONS, USERS, Layer
 from spokehouse.operators.dedup import latest_per_key
-from spokehouse.operators.joins import broadcast_if_small, lookup, union_all
+from spokehouse.operators.joins import rows_with_keys, union_all
 from spokehouse.settings import DEFAULT_THRESHOLDS, Thresholds
 from spokehouse.sources.scratch import materialize
-from spokehouse.sources.tables import KeyedTable, TableSpec, Warehouse, WriteId
+from spokehouse.sources.tables import KeyedTable, TableSpec, Warehouse
+from spokehouse.sources.versions import WriteId
 from spokehouse.streaming.job import StreamJob
 from spokehouse.streaming.state import Ledger, ledger_entries
 from spokehouse.validation import bikes, stations, users
-from spokehouse.validation.rentals import HAS_VALID_PARENTS, PARENT_LINKS, check_parents, with_parent_links
+from spokehouse.validation.rentals import HAS_VALID_PARENTS, Parents, check_parents, with_parent_links
 
 TABLE = TableSpec(
     "live/rental_admissions",
@@ -27,7 +28,10 @@ TABLE = TableSpec(
     keys=("rental_id",),
 )
 
-_LINKS = ["rental_id", "user_id", "bike_id", "start_station_id", "arrival"]
+# The rental columns that the job reads.
+INPUT = ("rental_id", "user_id", "bike_id", "start_station_id")
+
+_LINKS = [*INPUT, "arrival"]
 
 
 def admission_job(
@@ -44,14 +48,8 @@ def admission_job(
         arrived = batch.dropna(subset="rental_id").select(_LINKS)
         known = [table.rows_for(arrived.select("rental_id")), _children_of_turned(table, posted)]
         due = latest_per_key(union_all([arrived, *known]).select(_LINKS), TABLE.keys, ["arrival"])
-
-        standing = ledger.table.read()
-        parents = {
-            feed: standing.where(f"entity = '{feed.name}'").selectExpr(f"id AS {feed.key}", "latest.dq_status")
-            for feed in PARENT_LINKS
-        }
         admission = F.expr(f"if({HAS_VALID_PARENTS}, 'ADMITTED', 'WAITING')")
-        table.upsert(check_parents(due, parents).withColumn("admission", admission), write_id)
+        table.upsert(check_parents(due, _standing_parents(ledger)).withColumn("admission", admission), write_id)
 
     return StreamJob(warehouse, "rental_admissions", union_all([verdicts, rentals]), admit)
 
@@ -77,4 +75,13 @@ def _parent_verdicts(raw: Layer, as_of: datetime, limits: Thresholds) -> DataFra
 def _children_of_turned(table: KeyedTable, posted: DataFrame) -> DataFrame:
     """The stored rentals of the parents that a batch turned valid or invalid."""
     turned = posted.where("latest.dq_status != coalesce(replaced.dq_status, 'INVALID')").select("entity", "id")
-    return lookup(with_parent_links(table.read()), broadcast_if_small(turned), ["id", "entity"], "left_semi")
+    return rows_with_keys(with_parent_links(table.read()), turned)
+
+
+def _standing_parents(ledger: Ledger) -> Parents:
+    """Each parent's verdict over everything read so far."""
+    standing = ledger.table.read()
+    return {
+        feed: standing.where(F.col("entity") == feed.name).selectExpr(f"id AS {feed.key}", "latest.dq_status")
+        for feed in PARENT_FEEDS
+    }

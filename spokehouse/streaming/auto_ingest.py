@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame
 from spokehouse.functions.times import utc_now
 from spokehouse.ingest.loaders import Loader, load_listed
 from spokehouse.sources.landing import LandingFolder
-from spokehouse.sources.tables import Warehouse, WriteId
+from spokehouse.sources.tables import Warehouse
+from spokehouse.sources.versions import WriteId
 from spokehouse.streaming.job import StreamJob
 
 

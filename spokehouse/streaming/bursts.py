@@ -7,7 +7,8 @@ from spokehouse.functions.times import clock_seconds, seconds_between
 from spokehouse.operators.joins import lookup
 from spokehouse.risk.rules import short_trips
 from spokehouse.settings import DEFAULT_THRESHOLDS, Thresholds
-from spokehouse.sources.tables import TableSpec, Warehouse, WriteId
+from spokehouse.sources.tables import TableSpec, Warehouse
+from spokehouse.sources.versions import WriteId
 from spokehouse.streaming.job import StreamJob
 from spokehouse.streaming.state import replace_groups
 from spokehouse.validation.rentals import typed_rentals
@@ -23,6 +24,9 @@ _EVENTS = TableSpec(
     keys=("user_id", "rental_id", "start_time"),
 )
 
+# The feed columns that the job reads.
+INPUT = ("rental_id", "user_id", "start_time", "duration_sec")
+
 
 def bursts_job(warehouse: Warehouse, raw_rentals: DataFrame, limits: Thresholds = DEFAULT_THRESHOLDS) -> StreamJob:
     """Keep every short trip ever reported, and derive the alerts of the riders in a batch anew.

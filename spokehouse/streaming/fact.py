@@ -9,8 +9,10 @@ from spokehouse.curated import fact
 from spokehouse.feeds import ARRIVAL_ORDER, ARRIVAL_TYPE, LOADED_AT
 from spokehouse.functions.rules import any_fired
 from spokehouse.functions.times import utc_clock
+from spokehouse.operations.flows import TRIP_ENDS
 from spokehouse.settings import DEFAULT_THRESHOLDS, Thresholds
-from spokehouse.sources.tables import TableSpec, Warehouse, WriteId
+from spokehouse.sources.tables import TableSpec, Warehouse
+from spokehouse.sources.versions import WriteId
 from spokehouse.streaming.job import StreamJob
 from spokehouse.streaming.state import fold_into
 from spokehouse.validation.rentals import Parents, label_rentals, require_valid_parents, typed_rentals
@@ -22,6 +24,9 @@ TABLE = TableSpec(
     keys=fact.TABLE.keys,
 )
 
+# The feed columns that the job reads.
+INPUT = ("rental_id", "user_id", "bike_id", *TRIP_ENDS, "duration_sec", "distance_km", "price", "channel")
+
 
 def fact_job(
     warehouse: Warehouse,

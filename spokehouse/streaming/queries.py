@@ -1,11 +1,13 @@
 """Named queries that take a data folder's whole history through a streaming job and return its final table."""
 
+from collections.abc import Sequence
 from datetime import datetime, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokehouse.feeds import BIKES, FEEDS, FILE_NAME, LOADED_AT, RENTALS, ROW_NUMBER, USERS, Feed, raw_streams
+from spokehouse.feeds import ARRIVAL_ORDER, BIKES, FEEDS, FILE_NAME, LOADED_AT, RENTALS, ROW_NUMBER, USERS, Feed, Layer
 from spokehouse.ingest.loaders import CSV_LOADERS
 from spokehouse.operators.joins import lookup, union_all
 from spokehouse.session import side_by_side
@@ -17,11 +19,12 @@ from spokehouse.sources.scratch import scratch_path
 from spokehouse.sources.tables import Warehouse
 from spokehouse.streaming import admission, bursts, fact, fleet, totals, user_history
 from spokehouse.streaming.auto_ingest import auto_ingest_job
-from spokehouse.streaming.backfill import backfill, periods
 from spokehouse.streaming.job import StreamJob
+from spokehouse.streaming.replay import periods, replay
 from spokehouse.validation.layer import rebuild_parents
 
-BACKFILL_CUTS = (JULY_RUN.at, OCTOBER_RUN.at)
+# The history arrives in three batches, divided at these load times, and the job is stopped after each.
+CUTS = (JULY_RUN.at, OCTOBER_RUN.at)
 
 
 def stream_auto_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,58 +49,55 @@ def stream_auto_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_merge_then_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact after merging every delivered rental version, with anomalies flagged after each change."""
-    warehouse = Warehouse.temporary(spark)
-    parents = rebuild_parents(warehouse, Dataset(spark, data_dir).raw_layer(), YEAR_END)
-    _backfill(fact.fact_job(warehouse, _stream(warehouse, RENTALS), lambda: parents), data_dir, RENTALS)
+    data, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
+    parents = rebuild_parents(warehouse, data.raw_layer(), YEAR_END)
+    replay(partial(fact.fact_job, warehouse, parents=lambda: parents), [_rentals(data, fact.INPUT)], CUTS)
     return fact.live_fact(warehouse)
 
 
 def stream_late_parents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each rental is admitted, or still waits for a valid rider, bike or station."""
-    warehouse = Warehouse.temporary(spark)
-    _backfill(admission.admission_job(warehouse, raw_streams(warehouse), YEAR_END), data_dir, *FEEDS)
+    data, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
+    history = data.raw_layer()._replace(rentals=_rentals(data, admission.INPUT))
+    replay(lambda *streams: admission.admission_job(warehouse, Layer(*streams), YEAR_END), history, CUTS)
     return admission.admissions(warehouse)
 
 
 def stream_user_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The day-accurate versions of each rider's email and city."""
-    warehouse = Warehouse.temporary(spark)
-    _backfill(user_history.user_history_job(warehouse, _stream(warehouse, USERS)), data_dir, USERS)
+    data, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
+    replay(partial(user_history.user_history_job, warehouse), [data.raw(USERS)], CUTS)
     return warehouse.keyed_table(user_history.TABLE).read()
 
 
 def stream_fleet_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bike's current state and health."""
-    warehouse = Warehouse.temporary(spark)
-    _backfill(fleet.fleet_job(warehouse, _stream(warehouse, BIKES)), data_dir, BIKES)
+    data, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
+    replay(partial(fleet.fleet_job, warehouse), [data.raw(BIKES)], CUTS)
     return fleet.fleet_state(warehouse, YEAR_END)
 
 
 def stream_channel_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily revenue per channel, kept right through late, repeated and corrected rentals."""
-    warehouse = Warehouse.temporary(spark)
-    _backfill(totals.channel_revenue_job(warehouse, _stream(warehouse, RENTALS)), data_dir, RENTALS)
+    data, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
+    replay(partial(totals.channel_revenue_job, warehouse), [_rentals(data, totals.REVENUE_INPUT)], CUTS)
     return totals.channel_revenue(warehouse)
 
 
 def stream_station_hourly_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Departures and arrivals per station and hour, kept right through corrections."""
-    warehouse = Warehouse.temporary(spark)
-    _backfill(totals.hourly_flow_job(warehouse, _stream(warehouse, RENTALS)), data_dir, RENTALS)
+    data, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
+    replay(partial(totals.hourly_flow_job, warehouse), [_rentals(data, totals.FLOW_INPUT)], CUTS)
     return warehouse.keyed_table(totals.FLOW_TABLE).read()
 
 
 def stream_short_trip_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert for each burst of a rider's trips under two minutes."""
-    warehouse = Warehouse.temporary(spark)
-    _backfill(bursts.bursts_job(warehouse, _stream(warehouse, RENTALS)), data_dir, RENTALS)
+    data, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
+    replay(partial(bursts.bursts_job, warehouse), [_rentals(data, bursts.INPUT)], CUTS)
     return warehouse.keyed_table(bursts.TABLE).read()
 
 
-def _stream(warehouse: Warehouse, feed: Feed) -> DataFrame:
-    return warehouse.append_table(feed.raw_table).read_stream()
-
-
-def _backfill(job: StreamJob, data_dir: str, *feeds: Feed) -> None:
-    data = Dataset(job.warehouse.spark, data_dir)
-    backfill(job, {feed: data.raw(feed) for feed in feeds}, BACKFILL_CUTS)
+def _rentals(data: Dataset, columns: Sequence[str]) -> DataFrame:
+    """All raw rentals with their lineage, but only the columns that a job reads: a replay writes what it delivers."""
+    return data.raw(RENTALS).select(*columns, *ARRIVAL_ORDER)

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from spokehouse.curated.dimensions import USER_TABLE, VERSIONED_COLUMNS
 from spokehouse.feeds import LOADED_AT
 from spokehouse.functions.times import utc_date
-from spokehouse.sources.tables import TableSpec, Warehouse, WriteId
+from spokehouse.sources.tables import TableSpec, Warehouse
+from spokehouse.sources.versions import WriteId
 from spokehouse.streaming.job import StreamJob
 from spokehouse.streaming.state import Ledger, ledger_entries, replace_groups
 from spokehouse.validation import users

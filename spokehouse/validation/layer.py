@@ -8,7 +8,8 @@ from spokehouse.feeds import BIKES, PARENT_FEEDS, RENTALS, STATIONS, USERS, Feed
 from spokehouse.session import side_by_side
 from spokehouse.settings import DEFAULT_THRESHOLDS, YEAR_END, Thresholds
 from spokehouse.sources.dataset import Dataset
-from spokehouse.sources.tables import Warehouse, WriteId
+from spokehouse.sources.tables import Warehouse
+from spokehouse.sources.versions import WriteId
 from spokehouse.validation import bikes, rentals, stations, users
 
 VALIDATED_TABLES = {STATIONS: stations.TABLE, BIKES: bikes.TABLE, USERS: users.TABLE, RENTALS: rentals.TABLE}

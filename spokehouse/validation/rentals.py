@@ -28,6 +28,19 @@ TABLE = TableSpec(
     keys=("rental_id",),
 )
 
+# For each typed column, the raw column that it is read from and how. The source's own suspect mark is renamed
+# to keep it apart from the fact's is_flagged.
+TYPED_COLUMNS = {
+    "start_time": ("start_time", parsing.clock_time),
+    "end_time": ("end_time", parsing.clock_time),
+    "duration_sec": ("duration_sec", parsing.whole_number),
+    "distance_km": ("distance_km", parsing.number),
+    "price": ("price", parsing.number),
+    "start_point": ("start_gps", parsing.point),
+    "end_point": ("end_gps", parsing.point),
+    "source_mark": ("is_flagged", parsing.boolean),
+}
+
 # Why a rental is invalid. Missing values and negative prices, which are refunds, pass.
 DEFECTS = {
     "END_BEFORE_START": "end_time < start_time",
@@ -47,20 +60,8 @@ Parents = dict[Feed, DataFrame]
 
 
 def typed_rentals(raw: DataFrame) -> DataFrame:
-    """Type every delivered version, keeping its lineage. Works on streams too.
-
-    The source's own suspect mark becomes ``source_mark``, to keep it apart from the fact's ``is_flagged``.
-    """
-    typed = {
-        "start_time": parsing.clock_time("start_time"),
-        "end_time": parsing.clock_time("end_time"),
-        "duration_sec": parsing.whole_number("duration_sec"),
-        "distance_km": parsing.number("distance_km"),
-        "price": parsing.number("price"),
-        "start_point": parsing.point("start_gps"),
-        "end_point": parsing.point("end_gps"),
-        "source_mark": parsing.boolean("is_flagged"),
-    }
+    """Type every delivered version, keeping its lineage. Works on streams, and on any selection of raw columns."""
+    typed = {name: read(source) for name, (source, read) in TYPED_COLUMNS.items() if source in raw.columns}
     return raw.withColumns(typed).drop("is_flagged")
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from spokehouse.definitions import definition_sql
 
 # Trigonometry differs between engines in the last digits. Every other double must match exactly.
-APPROXIMATE_COLUMNS = ("start_offset_km", "end_offset_km", "offset_m", "distance_m")
+APPROXIMATE_COLUMNS = ("start_offset_km", "end_offset_km", "offset_m", "distance_m", "apart_km")
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:

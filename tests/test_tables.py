@@ -8,7 +8,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from spokehouse.sources.scratch import materialize, scratch_scope, shared_root
-from spokehouse.sources.tables import KeyedTable, TableSpec, WriteId
+from spokehouse.sources.tables import KeyedTable, TableSpec
+from spokehouse.sources.versions import WriteId
 from tests.comparison import by_key, rows
 
 SPEC = TableSpec("things", "key string, value int", keys=("key",))
