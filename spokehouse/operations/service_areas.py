@@ -14,7 +14,7 @@ from math import tau
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokehouse.operations.flows import flow_per_day
+from spokehouse.operations.flows import TRIP_ENDS, flow_per_day
 from spokehouse.operations.routes import ROUTE, route_counts
 from spokehouse.operators.components import connected_components
 from spokehouse.operators.dedup import earliest_per_key
@@ -43,20 +43,14 @@ def service_areas(
     ``load_ratio`` of each other. A station without a credible position is placed among the stations that it
     exchanges trips with. If it has no such trips either, its area is null.
     """
-    trips = materialize(trips.select(*ROUTE, "start_time", "end_time"))
+    trips = materialize(trips.select(*TRIP_ENDS))
     routes = materialize(route_counts(trips))
     loads = flow_per_day(trips).groupBy("station_id").agg(F.expr("sum(abs(net_flow)) AS load"))
     listed = stations.select("station_id", "latitude", "longitude").dropna(subset="station_id")
     listed = materialize(listed.join(loads, "station_id", "left").fillna({"load": 0}))
 
-    placed = materialize(_in_served_towns(located(listed), routes, town_gap_km))
-    placed = listed.select("station_id", "load").join(placed.unionByName(_placed_by_trips(placed, routes)), "station_id")
-    placed = materialize(_with_crews(materialize(placed), max_crews, load_ratio))
-    most_crews = placed.agg(F.max("crews")).first()[0] or 1
-    for _ in range((most_crews - 1).bit_length()):
-        placed = _halve(placed, routes, directions)
-
-    areas = materialize(placed.selectExpr("station_id", "format_string('%s/%d', town, first_crew) AS area_id"))
+    staffed = materialize(_with_crews(_in_towns(listed, routes, town_gap_km), max_crews, load_ratio))
+    areas = _one_area_per_crew(staffed, routes, directions)
     departures = (
         _between(routes, areas, "left")
         .groupBy(F.col("start_station_id").alias("station_id"))
@@ -81,6 +75,13 @@ def _between(routes: DataFrame, stations: DataFrame, how: str = "inner", also_on
     return routes
 
 
+def _in_towns(stations: DataFrame, routes: DataFrame, gap_km: float) -> DataFrame:
+    """The stations that their coordinates, or failing those their trips, put in a town."""
+    mapped = materialize(_in_served_towns(located(stations), routes, gap_km))
+    placed = mapped.unionByName(_placed_by_trips(mapped, routes))
+    return materialize(stations.select("station_id", "load").join(placed, "station_id"))
+
+
 def _in_served_towns(stations: DataFrame, routes: DataFrame, gap_km: float) -> DataFrame:
     """Each station's ``town``, and its place ``east`` and ``north`` on a flat map of it.
 
@@ -109,7 +110,7 @@ def _placed_by_trips(placed: DataFrame, routes: DataFrame) -> DataFrame:
     partners = lookup(unplaced, placed.withColumnRenamed("station_id", "partner"), "partner", "inner")
     centre = (F.expr(f"sum({axis} * trip_count) / sum(trip_count) AS {axis}") for axis in ("east", "north"))
     towns = partners.groupBy("station_id", "town").agg(*centre, F.sum("trip_count").alias("trips"))
-    return earliest_per_key(towns, ["station_id"], ["-trips", "town"]).drop("trips")
+    return earliest_per_key(towns, ["station_id"], ["trips DESC", "town"]).drop("trips")
 
 
 def _with_crews(stations: DataFrame, max_crews: int, load_ratio: float) -> DataFrame:
@@ -127,6 +128,13 @@ def _with_crews(stations: DataFrame, max_crews: int, load_ratio: float) -> DataF
     return lookup(stations, staffed, "town")
 
 
+def _one_area_per_crew(stations: DataFrame, routes: DataFrame, directions: int) -> DataFrame:
+    most_crews = stations.agg(F.max("crews")).first()[0] or 1
+    for _ in range((most_crews - 1).bit_length()):
+        stations = _halve(stations, routes, directions)
+    return materialize(stations.selectExpr("station_id", "format_string('%s/%d', town, first_crew) AS area_id"))
+
+
 def _halve(stations: DataFrame, routes: DataFrame, directions: int) -> DataFrame:
     """Split every area that has several crews in two, by the best of the straight cuts."""
     each_direction = F.expr(f"explode(sequence(0, {directions - 1}))")

@@ -2,26 +2,26 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 
-def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], count: int, rank: str) -> DataFrame:
-    """The first ``count`` rows of each key, numbered from 1 in the column ``rank``. Null keys form one group.
+def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int, rank: str) -> DataFrame:
+    """The first ``count`` rows of each key by the SQL sort terms in ``order``, numbered from 1 in the column ``rank``.
 
     Spark plans a filter on ``row_number`` as a group limit on both sides of the shuffle. Each map task
     thus sends at most ``count`` rows per key, and a key that holds most of the table costs no more than
     any other. Unlike ``max_by`` over a struct, this also lets unused columns be pruned at the scan.
+    Null keys form one group.
     """
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn(rank, place).where(f"{rank} <= {count}")
+    place = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)})"
+    return rows.selectExpr("*", f"{place} AS {rank}").where(f"{rank} <= {count}")
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row of each key that sorts highest by the ``order`` expressions; null sorts lowest."""
-    return top_per_key(rows, keys, [F.expr(term).desc() for term in order], 1, "_place").drop("_place")
+    return earliest_per_key(rows, keys, [f"{term} DESC" for term in order])
 
 
 def earliest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The row of each key that sorts lowest by the ``order`` expressions."""
-    return top_per_key(rows, keys, [F.expr(term) for term in order], 1, "_place").drop("_place")
+    """The row of each key that sorts first by the ``order`` terms."""
+    return top_per_key(rows, keys, order, 1, "_place").drop("_place")

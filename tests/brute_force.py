@@ -9,7 +9,8 @@ import pandas as pd
 
 def great_circle_km(a: tuple[float, float], b: tuple[float, float]) -> float:
     (lat_a, lon_a), (lat_b, lon_b) = map(radians, a), map(radians, b)
-    return 2 * 6371 * asin(sqrt(sin((lat_b - lat_a) / 2) ** 2 + cos(lat_a) * cos(lat_b) * sin((lon_b - lon_a) / 2) ** 2))
+    haversine = sin((lat_b - lat_a) / 2) ** 2 + cos(lat_a) * cos(lat_b) * sin((lon_b - lon_a) / 2) ** 2
+    return 2 * 6371 * asin(sqrt(haversine))
 
 
 def solve_pagerank(weights: Mapping[tuple[str, str], int], damping: float) -> dict[str, float]:

@@ -1,13 +1,17 @@
 """The command line, from landed files to a report."""
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from spokehouse.cli import STREAMS, main
 from spokehouse.curated import fact
-from spokehouse.feeds import RENTALS
+from spokehouse.feeds import RENTALS, USERS
 from spokehouse.governance.exports import export_table
+from spokehouse.governance.policies import ADMIN_ROLE, MASK
 from spokehouse.kpis.dashboard import CUBE_TABLE
+from spokehouse.plans.scoring import SCORE_TABLE
 from spokehouse.quality import batches, exceptions
+from spokehouse.settings import Thresholds
 from spokehouse.streaming.fact import live_fact
 from tests.comparison import by_key, rows
 from tests.samples import land, land_plain_files, plain_line
@@ -32,7 +36,8 @@ def test_a_day_in_the_life_of_a_warehouse(spark, warehouse, tmp_path):
 
     land(folder, {"Rentals/correction.csv": f"header\n{plain_line(RENTALS, price='12')}\n"})
     main(["load", *at_home, *from_landing])
-    land(folder, {"Rentals/new.ndjson": '{"rental_id": "R2", "user_id": "U1", "bike_id": "B1", "start_station_id": "S1"}'})
+    new_rental = '{"rental_id": "R2", "user_id": "U1", "bike_id": "B1", "start_station_id": "S1"}'
+    land(folder, {"Rentals/new.ndjson": new_rental})
     main(["watch", *at_home, *from_landing, "--once"])
     main(["incremental-refresh", *at_home, "--audit"])
     main(["stream", *STREAMS, *at_home, "--once"])
@@ -50,3 +55,69 @@ def test_a_day_in_the_life_of_a_warehouse(spark, warehouse, tmp_path):
 
     main(["query", "kpi_avg_revenue", "--data", f"{warehouse.root}/raw", "--output", str(tmp_path / "report")])
     assert rows(spark.read.parquet(str(tmp_path / "report"))) == [(None, 1, None), ("app", 1, 12)]
+
+
+@pytest.fixture
+def output_of(spark, tmp_path_factory):
+    def run(*arguments):
+        folder = str(tmp_path_factory.mktemp("output") / "result")
+        main([*arguments, "--output", folder])
+        return spark.read.parquet(folder)
+
+    return run
+
+
+@pytest.fixture
+def refreshed(warehouse, tmp_path):
+    """The arguments that name a warehouse with one rental in it."""
+    at_home = ["--warehouse", warehouse.root]
+    main(["full-refresh", *at_home, "--landing", land_plain_files(tmp_path / "landing"), "--as-of", "2025-03-02"])
+    return at_home
+
+
+def test_sql_shows_each_role_only_what_it_may_see(refreshed, output_of):
+    def emails(table, role):
+        return rows(output_of("sql", f"SELECT email FROM {table}", *refreshed, "--role", role))
+
+    assert emails("raw_users", ADMIN_ROLE) == [("ada@example.test",)]
+    assert emails("dim_users", "Velmora") == [(MASK,)]
+    assert emails("dim_users", "ANALYST") == []
+    with pytest.raises(AnalysisException):
+        emails("raw_users", "Velmora")
+
+
+def test_a_file_overrides_thresholds(refreshed, output_of, tmp_path):
+    (tmp_path / "strict.toml").write_text("healthy_battery_pct = 80.5\n")
+    question = ["sql", "FROM kpi_fleet_health", *refreshed, "--role", "ANALYST", "--as-of", "2026-01-01"]
+    assert rows(output_of(*question), "healthy_bikes") == [(1,)]
+    assert rows(output_of(*question, "--thresholds", str(tmp_path / "strict.toml")), "healthy_bikes") == [(0,)]
+
+
+@pytest.mark.parametrize("line", ["no_such_limit = 1", "active_days = 1.5", "geofence_m = '200'", "active_days = true"])
+def test_a_mistaken_threshold_is_refused(tmp_path, line):
+    (tmp_path / "limits.toml").write_text(line)
+    with pytest.raises(ValueError, match=line.split()[0]):
+        Thresholds.from_file(str(tmp_path / "limits.toml"))
+
+
+def test_a_rejected_file_stays_pending_and_its_records_are_listed(refreshed, output_of, tmp_path):
+    # The cut-off record is made up for the test.
+    broken = {"Users/broken.csv": f"header\n\n{plain_line(USERS)}\ncut,off\n"}
+    from_landing = ["--landing", land(tmp_path / "landing", broken)]
+    main(["load", *refreshed, *from_landing])
+    files = output_of("status", *refreshed, *from_landing).where("entity = 'users'")
+    assert rows(files, "file_path", "status", "rows_loaded", "pending_lines") == [
+        ("Users/broken.csv", "PENDING", 0, 4),
+        ("Users/plain.csv", "LOADED", 1, 0),
+    ]
+    assert rows(output_of("refused", *from_landing), "line_no", "reason") == [(3, "FILE_REJECTED"), (4, "MALFORMED")]
+
+
+def test_a_saved_model_scores_only_the_later_load(refreshed, warehouse, tmp_path):
+    model = ["--model", str(tmp_path / "model")]
+    main(["train", *refreshed, *model])
+    later = land(tmp_path / "landing", {"Rentals/later.csv": f"header\n{plain_line(RENTALS, rental_id='R2')}\n"})
+    main(["load", *refreshed, "--landing", later])
+    main(["score", *refreshed, *model, "--loaded-since", "2025-03-03"])
+    ((rental_id, probability),) = rows(warehouse.keyed_table(SCORE_TABLE).read(), "rental_id", "probability")
+    assert rental_id == "R2" and 0 < probability < 1

@@ -6,14 +6,15 @@ import pytest
 
 from spokehouse.curated import audit, dimensions, fact
 from spokehouse.curated.changes import ChangeFeed
-from spokehouse.feeds import FEEDS, RENTALS
+from spokehouse.feeds import FEEDS, RENTALS, STATIONS, raw_tables
 from spokehouse.plans.full import refresh_fully
 from spokehouse.plans.incremental import refresh_incrementally
+from spokehouse.plans.retention import superseded_folders
 from spokehouse.settings import APRIL_RUN, JULY_RUN, OCTOBER_RUN
 from spokehouse.sources.landing import LandingFolder
 from spokehouse.validation.layer import VALIDATED_TABLES, validated_layer
 from tests.comparison import by_key, rows
-from tests.samples import NEW_YEAR, land_plain_files, raw_layer
+from tests.samples import NEW_YEAR, land, land_plain_files, plain_line, raw, raw_layer
 
 DAYS = [date(2025, 1, day) for day in (1, 2, 3)]
 
@@ -133,6 +134,47 @@ def test_an_incremental_run_flags_rows_that_a_bulk_load_left(spark, warehouse):
     assert by_key(table.read(), "rental_id", "is_flagged") == {"bulk": True, "R1": False}
 
 
+def test_an_incremental_run_undoes_a_correction_that_a_full_refresh_merged(spark, warehouse, tmp_path):
+    for feed in FEEDS:
+        warehouse.append_table(feed.raw_table).append(raw(spark, feed, {}))
+    refresh_incrementally(warehouse, raw_tables(warehouse), APRIL_RUN)
+    correction = land(tmp_path / "landing", {"Rentals/wrong.csv": f"header\n{plain_line(RENTALS, price='99')}\n"})
+    refresh_fully(warehouse, LandingFolder(spark, correction), datetime(2025, 5, 1))
+    table = warehouse.keyed_table(fact.TABLE)
+    assert rows(table.read(), "price") == [(99,)]
+
+    warehouse.append_table(RENTALS.raw_table).append(raw(spark, RENTALS, {"loaded": "2025-06-01"}))
+    refresh_incrementally(warehouse, raw_tables(warehouse), JULY_RUN)
+    assert rows(table.read(), "price") == [(10,)]
+
+
+def test_the_dimensions_follow_their_change_feeds_through_a_stop(spark, warehouse, history, stop_before_publishing):
+    history = history._replace(stations=raw(spark, STATIONS, {}, {"status": "inactive", "loaded": "2025-05-01"}))
+    refresh_incrementally(warehouse, history, APRIL_RUN, with_dimensions=True)
+    stop_before_publishing("curated/dim_stations")
+    with pytest.raises(RuntimeError, match="stopped"):
+        refresh_incrementally(warehouse, history, JULY_RUN, with_dimensions=True)
+    for _ in range(2):
+        refresh_incrementally(warehouse, history, JULY_RUN, with_dimensions=True)
+
+    assert rows(warehouse.keyed_table(dimensions.BIKE_TABLE).read(), "bike_id") == [("B1",), ("late",)]
+    assert rows(warehouse.keyed_table(dimensions.STATION_TABLE).read(), "is_active") == [(False,)]
+    assert rows(warehouse.keyed_table(dimensions.USER_TABLE).read(), "user_id", "start_date", "end_date") == [
+        ("U1", APRIL_RUN.day, None),
+        ("U2", APRIL_RUN.day, JULY_RUN.day),
+        ("U2", JULY_RUN.day, None),
+    ]
+
+
+def test_retention_spares_the_version_that_a_change_feed_continues_from(spark, warehouse):
+    table, rentals = warehouse.keyed_table(VALIDATED_TABLES[RENTALS]), validated_rentals(spark, {})
+    table.replace(rentals)
+    ChangeFeed(warehouse, RENTALS).capture(NEW_YEAR)
+    for _ in range(2):
+        table.replace(rentals)
+    assert superseded_folders(warehouse, keep_snapshots=1) == table.folders_of(2)
+
+
 def test_a_repeated_full_refresh_only_adds_to_the_audit_log(spark, warehouse, tmp_path):
     landing = LandingFolder(spark, land_plain_files(tmp_path / "landing"))
     tables = [

@@ -23,8 +23,12 @@ def outcome(request):
     data_dir, session = request.getfixturevalue(request.param), request.getfixturevalue(SESSIONS[request.param])
     cases = (item.callspec.params for item in request.session.items if "outcome" in item.fixturenames)
     names = [case["name"] for case in cases if case["outcome"] == request.param]
+
+    def run(name):
+        return QUERIES[name](session, data_dir).toArrow()
+
     pool = ThreadPoolExecutor(6)
-    yield data_dir, {name: pool.submit(lambda query: query(session, data_dir).toArrow(), QUERIES[name]) for name in names}
+    yield data_dir, {name: pool.submit(run, name) for name in names}
     pool.shutdown(cancel_futures=True)
 
 

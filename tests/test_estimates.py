@@ -40,7 +40,9 @@ def test_active_riders_are_within_five_percent(spark, data_dir):
 
 def test_daily_summaries_answer_any_range_for_many_riders(spark):
     trips = spark.range(300_000).selectExpr(
-        "string(id div 3) AS user_id", "make_timestamp_ntz(2025, 1, 1 + id % 3, 0, 0, 0) AS start_time", "'app' AS channel"
+        "string(id div 3) AS user_id",
+        "make_timestamp_ntz(2025, 1, 1 + id % 3, 0, 0, 0) AS start_time",
+        "'app' AS channel",
     )
     ((_, trip_count, riders),) = riders_between(daily_summaries(trips), date(2025, 1, 2), date(2025, 1, 9)).collect()
     assert (trip_count, riders) == (200_000, pytest.approx(100_000, rel=0.03))

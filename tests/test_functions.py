@@ -11,7 +11,9 @@ from spokehouse.functions import geo, numbers, parsing, rules, times
 from tests.comparison import by_key
 from tests.samples import utc
 
-NOT_NUMBERS = dict.fromkeys([None, "", "NaN", "Infinity", "1e3", "1,5", ".5", "5.", "3 km", "7\n", "\t7", "٣", "1" * 19])
+NOT_NUMBERS = dict.fromkeys(
+    [None, "", "NaN", "Infinity", "1e3", "1,5", ".5", "5.", "3 km", "7\n", "\t7", "٣", "1" * 19]
+)
 NOON = datetime(2025, 3, 9, 12)
 
 READINGS = {

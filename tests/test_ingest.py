@@ -86,8 +86,9 @@ def test_an_ndjson_line_must_be_exactly_one_object(spark, tmp_path):
 def test_json_arrays_agree_with_the_standard_parser(strained, tmp_path, whole_file_bytes):
     luck = random.Random(0)
     objects = [{"price": f'{n} ]}}, "[{{\\', "extra": [{"a": []}, 1], "channel": None} for n in range(300)]
-    texts = [json.dumps(objects, indent=1), json.dumps(objects[:3]), "[]", "{}", "[[{}]]", "[{}]]", "[{}] [{}]", "[{},]"]
-    texts += ["[,{}]", "[{} {}]", "[{},,{}]", "[{}, 1]", "[{}, null]", '{"all": [{}]}', "[{}}", "[{]]", "[{}] x", "\n[{}]\n"]
+    texts = [json.dumps(objects, indent=1), json.dumps(objects[:3]), "\n[{}]\n"]
+    texts += ["[]", "{}", "[[{}]]", "[{}]]", "[{}] [{}]", "[{},]", "[,{}]", "[{} {}]", "[{},,{}]"]
+    texts += ["[{}, 1]", "[{}, null]", '{"all": [{}]}', "[{}}", "[{]]", "[{}] x"]
     for _ in range(60):
         text = json.dumps(objects[:2], indent=luck.choice([None, 0]))
         place = luck.randrange(len(text))

@@ -4,6 +4,7 @@ import itertools
 import random
 import statistics
 from collections import Counter
+from datetime import datetime
 
 import numpy as np
 import pytest
@@ -14,7 +15,8 @@ from pyspark.sql import functions as F
 
 from spokehouse.operators.components import connected_components
 from spokehouse.operators.intervals import overlapping_pairs
-from spokehouse.operators.medians import median_and_deviation
+from spokehouse.operators.joins import rows_with_keys
+from spokehouse.operators.medians import median, median_and_deviation
 from spokehouse.operators.merge import merge, table_changes
 from spokehouse.operators.nearest import nearest_site
 from spokehouse.operators.ordered import SLICE, range_slices, running_totals, with_previous
@@ -47,8 +49,20 @@ def test_changes_lead_from_one_snapshot_to_the_other_and_merges_keep_every_key(s
     assert by_key(merge(old, new, ["key"], ["value"]), "key", "value") == before | after
 
 
+@pytest.mark.parametrize("max_bytes", [0, 10**6], ids=["shuffled", "broadcast"])
+@pytest.mark.parametrize("batch_size", [0, 1, 9])
+def test_a_batch_finds_exactly_the_rows_of_its_keys(strained, luck, max_bytes, batch_size):
+    # The second time does not exist on the clocks of the session's zone.
+    times = [None, datetime(2025, 3, 9, 2, 30), datetime(1969, 12, 31, 23, 59, 59), datetime(2025, 11, 2, 1, 30)]
+    stored = list(itertools.product([None, "", "a", "B", "é", "😀"], times))
+    batch = [*stored[: min(batch_size, 1)], *luck.choices(stored, k=batch_size - 1)]
+    table, keys = (strained.createDataFrame(pairs, "id string, at timestamp_ntz") for pairs in (stored, batch))
+    assert Counter(rows(rows_with_keys(table, keys, max_bytes))) == Counter(set(batch))
+
+
 def test_sliced_scans_equal_plain_windows(strained, luck):
-    data = [(luck.choice(["hot", "hot", "hot", "a", "z", None]), turn, luck.choice([None, -2, 5])) for turn in range(300)]
+    keys = ["hot", "hot", "hot", "a", "z", None]
+    data = [(luck.choice(keys), turn, luck.choice([None, -2, 5])) for turn in range(300)]
     table = strained.createDataFrame(data, "key string, turn int, amount int")
     sliced = range_slices(table, ["key"], ["turn"])
     assert sliced.where("key = 'hot'").select(SLICE).distinct().count() > 1
@@ -82,6 +96,7 @@ def test_medians_equal_the_standard_library(strained, luck):
     medians = {key: statistics.median(values) for key, values in groups.items() if len(values) >= 2}
     expected = [(key, mid, statistics.median(abs(n - mid) for n in groups[key])) for key, mid in medians.items()]
     assert rows(median_and_deviation(table, ["key"], "n", min_rows=2)) == sorted(expected)
+    assert by_key(median(table, ["key"], "n", min_rows=2), "key", "median") == medians
 
 
 def test_nearest_sites_equal_a_full_search_at_the_poles_and_the_date_line(strained, luck):
@@ -107,13 +122,14 @@ def test_components_of_a_long_chain_a_hub_and_a_loop(strained, luck):
     chain = luck.sample(range(100, 160), 60)
     edges = [*itertools.pairwise(chain), *((299, leaf) for leaf in range(200, 299)), (1, 2), (2, 1), (7, 7)]
     found = connected_components(strained.createDataFrame(edges, "a int, b int"))
-    assert by_key(found, "node", "component") == dict.fromkeys(chain, 100) | dict.fromkeys(range(200, 300), 200) | {1: 1, 2: 1}
+    expected = dict.fromkeys(chain, 100) | dict.fromkeys(range(200, 300), 200) | {1: 1, 2: 1}
+    assert by_key(found, "node", "component") == expected
 
 
 @pytest.mark.parametrize(("damping", "edges_per_block"), [(0.85, 1000), (0.2, 20)], ids=["one block", "several blocks"])
 def test_pagerank_solves_its_equation(spark, luck, damping, edges_per_block):
     weights = Counter((f"n{luck.randint(0, 6)}", f"n{luck.randint(0, 9)}") for _ in range(90))
-    edges = spark.createDataFrame([(*ends, n) for ends, n in weights.items()], "source string, target string, weight long")
+    edges = spark.createDataFrame([(*ends, n) for ends, n in weights.items()], ["source", "target", "weight"])
     found = pagerank(edges, damping, tolerance=1e-7, edges_per_block=edges_per_block)
     assert by_key(found, "node", "score") == pytest.approx(solve_pagerank(weights, damping), abs=1e-6)
 

@@ -7,7 +7,7 @@ import pytest
 from spokehouse.feeds import RENTALS
 from spokehouse.kpis.queries import kpi_avg_revenue, kpi_rider_engagement
 from spokehouse.operators.dedup import latest_per_key
-from spokehouse.operators.joins import lookup
+from spokehouse.operators.joins import lookup, rows_with_keys
 from spokehouse.settings import JULY_RUN
 from spokehouse.sources.dataset import Dataset
 from spokehouse.streaming.job import StreamJob
@@ -44,6 +44,14 @@ def test_a_lookup_splits_a_hot_key_where_a_plain_join_does_not(spark, plan_of):
         assert ("skew=true" in plan_of(totals)) == is_split
 
 
+@pytest.mark.parametrize(("max_bytes", "join"), [(10**6, "BroadcastHashJoin"), (10, "SortMergeJoin")])
+def test_a_batch_narrows_the_scan_and_is_broadcast_only_if_small(strained, usual_data, plan_of, max_bytes, join):
+    keys = strained.createDataFrame([("TR-7",), ("TR-9",)], "rental_id string")
+    plan = plan_of(rows_with_keys(Dataset(strained, usual_data).raw(RENTALS), keys, max_bytes))
+    assert "GreaterThanOrEqual(rental_id,TR-7), LessThanOrEqual(rental_id,TR-9)" in plan
+    assert join in plan
+
+
 def test_a_kpi_reads_only_the_columns_it_needs(spark, usual_data, plan_of):
     scans = " ".join(re.findall("ReadSchema: .*", plan_of(kpi_avg_revenue(spark, usual_data))))
     assert "price" in scans

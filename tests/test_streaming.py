@@ -103,7 +103,7 @@ def test_a_rental_waits_is_admitted_and_waits_again(warehouse, streams):
 def test_a_late_trip_joins_two_bursts(warehouse, streams):
     job, alerts = bursts.bursts_job(warehouse, streams.rentals), warehouse.keyed_table(bursts.TABLE)
     for days, expected in (((1, 2, 4, 5), [(2,), (2,)]), ((3,), [(5,)])):
-        trips = ({"rental_id": f"R{day}", "duration_sec": "9", "start_time": f"2025-03-0{day} 08:00:00"} for day in days)
+        trips = ({"rental_id": f"R{n}", "duration_sec": "9", "start_time": f"2025-03-0{n} 08:00:00"} for n in days)
         deliver(warehouse, RENTALS, *trips)
         job.drain()
         assert rows(alerts.read(), "trip_count") == expected
