@@ -65,9 +65,15 @@ def merge_then_flag(
     update: Collection[str] = CORRECTED_COLUMNS,
     limits: Thresholds = DEFAULT_THRESHOLDS,
 ) -> None:
-    """Upsert new and corrected fact rows and apply the anomaly rules to them, writing only those rows."""
-    merged = merge(fact.rows_for(changed.select(*TABLE.keys)), changed, TABLE.keys, update)
-    fact.upsert(flag_anomalies(merged, limits), write_id)
+    """Upsert new and corrected fact rows and apply the anomaly rules. Of a large fact, only those rows are written."""
+
+    def merged_into(stored: DataFrame) -> DataFrame:
+        return flag_anomalies(merge(stored, changed, TABLE.keys, update), limits)
+
+    if fact.is_small():
+        fact.replace(merged_into(fact.read()), write_id)
+    else:
+        fact.upsert(merged_into(fact.rows_for(changed.select(*TABLE.keys))), write_id)
 
 
 def flag_stored_anomalies(fact: KeyedTable, limits: Thresholds = DEFAULT_THRESHOLDS) -> None:

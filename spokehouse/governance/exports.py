@@ -5,14 +5,11 @@ from urllib.parse import quote
 
 from pyspark.sql import DataFrame
 
-from spokehouse.governance.policies import mask_columns
+from spokehouse.governance.policies import ADMIN_ROLE, mask_columns
 from spokehouse.operators.joins import lookup
-from spokehouse.session import side_by_side
-from spokehouse.sources.scratch import materialize, scratch_scope
 from spokehouse.sources.tables import TableSpec, Warehouse
 
 PERSONAL_COLUMNS = ("email", "phone", "start_gps", "end_gps")
-OPEN_COLUMNS = ("rental_id", "user_id", "start_station_id", "start_time")
 
 
 def export_table(role: str) -> TableSpec:
@@ -28,12 +25,12 @@ def export_table(role: str) -> TableSpec:
 def export_trips(
     warehouse: Warehouse, trips: DataFrame, users: DataFrame, roles: Sequence[str]
 ) -> dict[str, DataFrame]:
-    """Write one export per role and return them. Masking comes first, so clear values never reach a masked folder."""
-    with scratch_scope(warehouse.spark):
-        with_contacts = lookup(trips, users.select("user_id", "email", "phone"), "user_id")
-        clear = materialize(with_contacts.select(*OPEN_COLUMNS, *PERSONAL_COLUMNS))
-
-        def export(role: str) -> DataFrame:
-            return warehouse.store(export_table(role), mask_columns(clear, role, PERSONAL_COLUMNS))
-
-        return dict(zip(roles, side_by_side(warehouse.spark, export, roles)))
+    """Write one export per role and return them.
+
+    The administrator's comes first, and each further one is masked from the one before. So the trips are joined
+    once, and clear values are written nowhere but in the administrator's folder.
+    """
+    rows, exports = lookup(trips, users.select("user_id", "email", "phone"), "user_id"), {}
+    for role in sorted(roles, key=lambda name: name != ADMIN_ROLE):
+        rows = exports[role] = warehouse.store(export_table(role), mask_columns(rows, role, PERSONAL_COLUMNS))
+    return exports

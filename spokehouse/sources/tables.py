@@ -9,6 +9,7 @@ import logging
 import posixpath
 from dataclasses import dataclass
 from functools import cache
+from itertools import accumulate
 from typing import Self
 from uuid import uuid4
 
@@ -22,6 +23,9 @@ from spokehouse.sources.filesystem import FileSystem
 from spokehouse.sources.scratch import scratch_path
 from spokehouse.sources.versions import Version, VersionedFolder, WriteId
 
+# Up to about this size, rewriting a table takes less time than finding a batch's rows in it.
+SMALL_TABLE_BYTES = 16 * 1024 * 1024
+
 _log = logging.getLogger(__name__)
 _parse_schema = cache(StructType.fromDDL)
 
@@ -90,6 +94,11 @@ class KeyedTable(VersionedFolder):
         self.max_deltas = max_deltas
         self._delta_schema = _parse_schema(f"{spec.ddl}, _version bigint, _deleted boolean")
 
+    def is_small(self) -> bool:
+        """Whether a batch does better to rewrite the whole table than to look up its keys and add a delta."""
+        sizes_so_far = accumulate(map(self._files.size_bytes, self.folders_of()))
+        return all(size <= SMALL_TABLE_BYTES for size in sizes_so_far)
+
     def read(self, version: int | None = None) -> DataFrame:
         """The current rows, or those of an earlier version. Version 0 is the empty table."""
         folders = self.folders_of(version)

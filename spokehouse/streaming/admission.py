@@ -4,6 +4,7 @@ A stream-static join would lose a rental that comes before its parents. Here eac
 checked again whenever one of its parents becomes valid or invalid.
 """
 
+from collections.abc import Iterable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -13,7 +14,7 @@ from spokehouse.feeds import ARRIVAL_ORDER, ARRIVAL_TYPE, BIKES, PARENT_FEEDS, S
 from spokehouse.operators.dedup import latest_per_key
 from spokehouse.operators.joins import rows_with_keys, union_all
 from spokehouse.settings import DEFAULT_THRESHOLDS, Thresholds
-from spokehouse.sources.scratch import materialize
+from spokehouse.sources.scratch import cached
 from spokehouse.sources.tables import KeyedTable, TableSpec, Warehouse
 from spokehouse.sources.versions import WriteId
 from spokehouse.streaming.job import StreamJob
@@ -43,13 +44,14 @@ def admission_job(
     ledger, table = Ledger(warehouse, "parent_verdicts", verdicts), warehouse.keyed_table(TABLE)
 
     def admit(batch: DataFrame, write_id: WriteId) -> None:
-        batch = materialize(batch)
-        posted = ledger.post(batch.dropna(subset="entity").select(verdicts.columns), write_id)
-        arrived = batch.dropna(subset="rental_id").select(_LINKS)
-        known = [table.rows_for(arrived.select("rental_id")), _children_of_turned(table, posted)]
-        due = latest_per_key(union_all([arrived, *known]).select(_LINKS), TABLE.keys, ["arrival"])
-        admission = F.expr(f"if({HAS_VALID_PARENTS}, 'ADMITTED', 'WAITING')")
-        table.upsert(check_parents(due, _standing_parents(ledger)).withColumn("admission", admission), write_id)
+        with cached(batch):
+            posted = ledger.post(batch.dropna(subset="entity").select(verdicts.columns), write_id)
+            arrived, parents = batch.dropna(subset="rental_id").select(_LINKS), _standing_parents(ledger)
+            if table.is_small():
+                table.replace(_checked([arrived, table.read()], parents), write_id)
+            else:
+                affected = [table.rows_for(arrived.select("rental_id")), _children_of_turned(table, posted)]
+                table.upsert(_checked([arrived, *affected], parents), write_id)
 
     return StreamJob(warehouse, "rental_admissions", union_all([verdicts, rentals]), admit)
 
@@ -72,6 +74,13 @@ def _parent_verdicts(raw: Layer, as_of: datetime, limits: Thresholds) -> DataFra
     return entries.dropna(subset="id")
 
 
+def _checked(versions: Iterable[DataFrame], parents: Parents) -> DataFrame:
+    """The last-arrived of each rental's versions, with the state of its parents and its ``admission``."""
+    latest = latest_per_key(union_all(rows.select(_LINKS) for rows in versions), TABLE.keys, ["arrival"])
+    admission = F.when(F.expr(HAS_VALID_PARENTS), "ADMITTED").otherwise("WAITING")
+    return check_parents(latest, parents).withColumn("admission", admission)
+
+
 def _children_of_turned(table: KeyedTable, posted: DataFrame) -> DataFrame:
     """The stored rentals of the parents that a batch turned valid or invalid."""
     turned = posted.where("latest.dq_status != coalesce(replaced.dq_status, 'INVALID')").select("entity", "id")

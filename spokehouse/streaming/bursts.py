@@ -1,5 +1,7 @@
 """Alerts for riders who take one short trip after another."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from spokehouse.settings import DEFAULT_THRESHOLDS, Thresholds
 from spokehouse.sources.tables import TableSpec, Warehouse
 from spokehouse.sources.versions import WriteId
 from spokehouse.streaming.job import StreamJob
-from spokehouse.streaming.state import replace_groups
+from spokehouse.streaming.state import fold_into, rederive
 from spokehouse.validation.rentals import typed_rentals
 
 TABLE = TableSpec(
@@ -33,13 +35,11 @@ def bursts_job(warehouse: Warehouse, raw_rentals: DataFrame, limits: Thresholds
 
     A late trip can thus join two bursts into one. A correction withdraws nothing: the short trip was reported.
     """
-    events = warehouse.keyed_table(_EVENTS)
+    events, alerts = warehouse.keyed_table(_EVENTS), warehouse.keyed_table(TABLE)
 
     def update(batch: DataFrame, write_id: WriteId) -> None:
-        events.upsert(batch.distinct(), write_id)
-        riders = events.written_by(write_id).select("user_id").distinct()
-        alerts = find_bursts(events.rows_for(riders), limits.repeat_window_sec)
-        replace_groups(warehouse.keyed_table(TABLE), riders, alerts, write_id)
+        fold_into(events, batch, lambda rows: rows.select(*_EVENTS.keys).distinct(), write_id)
+        rederive(alerts, events, "user_id", partial(find_bursts, gap_sec=limits.repeat_window_sec), write_id)
 
     short = short_trips(typed_rentals(raw_rentals.dropna(subset="rental_id")), limits).select(*_EVENTS.keys)
     return StreamJob(warehouse, "short_trip_bursts", short, update)

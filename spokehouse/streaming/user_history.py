@@ -9,7 +9,7 @@ from spokehouse.functions.times import utc_date
 from spokehouse.sources.tables import TableSpec, Warehouse
 from spokehouse.sources.versions import WriteId
 from spokehouse.streaming.job import StreamJob
-from spokehouse.streaming.state import Ledger, ledger_entries, replace_groups
+from spokehouse.streaming.state import Ledger, ledger_entries, rederive
 from spokehouse.validation import users
 
 TABLE = TableSpec("live/dim_users", USER_TABLE.ddl, USER_TABLE.keys)
@@ -25,8 +25,8 @@ def user_history_job(warehouse: Warehouse, raw_users: DataFrame) -> StreamJob:
     ledger = Ledger(warehouse, "daily_profiles", entries)
 
     def update(batch: DataFrame, write_id: WriteId) -> None:
-        riders = ledger.post(batch, write_id).select("user_id").distinct()
-        replace_groups(warehouse.keyed_table(TABLE), riders, _versions(ledger.table.rows_for(riders)), write_id)
+        ledger.post(batch, write_id)
+        rederive(warehouse.keyed_table(TABLE), ledger.table, "user_id", _versions, write_id)
 
     return StreamJob(warehouse, "user_history", entries, update)
 

@@ -92,6 +92,7 @@ def history(spark):
     )
 
 
+@pytest.mark.usefixtures("large_tables")
 @pytest.mark.parametrize("stopped_at", ["validated/rentals", "changes/rentals", "curated/rentals_fact"])
 def test_an_incremental_run_can_be_stopped_anywhere_and_repeated(
     warehouse, history, stop_before_publishing, stopped_at

@@ -1,16 +1,22 @@
-"""The streaming jobs, fed out of order and stopped in the middle of a batch."""
+"""The streaming jobs, fed out of order and stopped in the middle of a batch.
+
+Their tables count as large here. The named queries take the same jobs through the rewriting of small tables.
+"""
 
 from dataclasses import replace
 
 import pytest
 
 from spokehouse.feeds import BIKES, FEEDS, RENTALS, ROW_NUMBER, USERS, raw_streams
+from spokehouse.sources import tables
 from spokehouse.sources.dataset import Dataset
 from spokehouse.streaming import admission, bursts, fact, fleet, totals, user_history
 from spokehouse.validation.layer import rebuild_parents, stored_parents
 from tests.comparison import assert_same_rows, defined, rows
 from tests.samples import NEW_YEAR, raw
 
+pytestmark = pytest.mark.usefixtures("large_tables")
+
 # For each job: the feeds it reads, the table it writes last, how to set it up and how to read its result.
 JOBS = {
     "stream_merge_then_flag": (
@@ -123,3 +129,22 @@ def test_a_running_job_moves_corrected_revenue_and_survives_a_lost_checkpoint(wa
     deliver(warehouse, RENTALS, {"rental_id": "R2", "channel": "kiosk", "loaded": "2025-03-01"})
     replace(job, name="fresh_checkpoint").drain()
     assert rows(totals.channel_revenue(warehouse), "channel", "total_rentals", "total_revenue") == [("kiosk", 2, 11.01)]
+
+
+@pytest.mark.parametrize("name", ["stream_channel_revenue", "stream_user_history"])
+def test_a_job_goes_on_when_its_tables_stop_being_small(
+    spark, warehouse, streams, messy_data, stop_before_publishing, monkeypatch, name
+):
+    (feed,), last_table, set_up, result = JOBS[name]
+    job, history = set_up(warehouse, streams), Dataset(spark, messy_data).raw(feed)
+    for part, small_bytes in enumerate((10**9, 10**9, 0)):
+        monkeypatch.setattr(tables, "SMALL_TABLE_BYTES", small_bytes)
+        warehouse.append_table(feed.raw_table).append(history.where(f"{ROW_NUMBER} % 3 = {part}"))
+        if part == 1:
+            stop_before_publishing(last_table.path)
+            with pytest.raises(Exception, match="stopped before publishing"):
+                job.drain()
+        else:
+            job.drain()
+    assert [version.is_snapshot for version in warehouse.keyed_table(last_table).versions()] == [True, False, False]
+    assert_same_rows(result(warehouse).toArrow(), defined(messy_data, name))
