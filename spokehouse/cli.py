@@ -22,12 +22,13 @@ from spokehouse.session import build_session, side_by_side
 from spokehouse.settings import DEFAULT_THRESHOLDS, Run, Thresholds
 from spokehouse.sources.landing import LandingFolder
 from spokehouse.sources.tables import Warehouse
-from spokehouse.streaming import admission, bursts, fact, fleet, totals, user_history
+from spokehouse.streaming import admission, bursts, fact, fleet, refresh, totals, user_history
 from spokehouse.streaming.auto_ingest import auto_ingest_job
 from spokehouse.streaming.job import DEFAULT_INTERVAL, StreamJob
 from spokehouse.validation.layer import stored_parents
 
 STREAMS: dict[str, Callable[[Warehouse, Layer, Thresholds], StreamJob]] = {
+    "refresh": lambda home, raw, limits: refresh.refresh_job(home, raw, utc_now(), limits),
     "fact": lambda home, raw, limits: fact.fact_job(home, raw.rentals, lambda: stored_parents(home), limits),
     "admissions": lambda home, raw, limits: admission.admission_job(home, raw, utc_now(), limits),
     "user-history": lambda home, raw, _: user_history.user_history_job(home, raw.users),

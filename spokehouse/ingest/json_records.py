@@ -20,6 +20,7 @@ WHOLE_FILE_BYTES = 8 * 1024 * 1024
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _WHITESPACE = " \t\r\n"
+_FRACTION = r"-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?(?:[eE][+-]?\d++)?"
 
 # A bracket, a stretch of text up to the next bracket outside strings, or a quote that is never closed.
 _TOKEN = r'[\[\]{}]|(?:"(?:[^"\\]++|\\.)*+"|[^\[\]{}"]++)++|"'
@@ -51,6 +52,12 @@ def _stripped(column: str) -> Column:
     return F.btrim(column, F.lit(_WHITESPACE))
 
 
+def _with_fractions_quoted(objects: Column, feed: Feed) -> Column:
+    """Keep the feed's fractional numbers as written. The parser would turn 0.0005 into 5.0E-4."""
+    key = rf'[{{,]\s*+"(?:{"|".join(feed.columns)})"\s*+:\s*+'
+    return F.regexp_replace(objects, f"({key})({_FRACTION})", '$1"$2"')
+
+
 def _with_records(rows: DataFrame, objects: Column, feed: Feed) -> DataFrame:
     """Add ``records``, parsed from comma-separated JSON objects; null if the text is anything else.
 
@@ -58,7 +65,7 @@ def _with_records(rows: DataFrame, objects: Column, feed: Feed) -> DataFrame:
     behind the text: if the parser gets as far as that, it has accepted everything before it.
     """
     marker = uuid4().hex
-    document = F.concat(F.lit("["), objects, F.lit(f',{{"_marker":"{marker}"}}]'))
+    document = F.concat(F.lit("["), _with_fractions_quoted(objects, feed), F.lit(f',{{"_marker":"{marker}"}}]'))
     parsed = F.from_json(document, f"array<struct<{feed.record_schema}, _marker string>>", _STRICT)
     complete = f"try_element_at(parsed, -1)._marker = '{marker}' AND forall(parsed, record -> record IS NOT NULL)"
     # Filters cannot move through a generator, which keeps them from repeating the parse.

@@ -1,6 +1,6 @@
 """Jobs that keep tables current as raw rows arrive.
 
 Rentals come months late and are corrected later still, so there is no watermark that could drop a row. Which
-version wins follows from the rows' own lineage and never from when they are read. Every result is therefore
+version wins follows from the rows' own lineage and never from when they are read. The live tables are therefore
 the same for any reading order, batch size and number of restarts.
 """

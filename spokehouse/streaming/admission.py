@@ -4,23 +4,21 @@ A stream-static join would lose a rental that comes before its parents. Here eac
 checked again whenever one of its parents becomes valid or invalid.
 """
 
-from collections.abc import Iterable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.feeds import ARRIVAL_ORDER, ARRIVAL_TYPE, BIKES, PARENT_FEEDS, STATIONS, USERS, Layer
+from spokehouse.feeds import ARRIVAL_ORDER, ARRIVAL_TYPE, Layer
 from spokehouse.operators.dedup import latest_per_key
-from spokehouse.operators.joins import rows_with_keys, union_all
+from spokehouse.operators.joins import union_all
 from spokehouse.settings import DEFAULT_THRESHOLDS, Thresholds
 from spokehouse.sources.scratch import cached
-from spokehouse.sources.tables import KeyedTable, TableSpec, Warehouse
+from spokehouse.sources.tables import TableSpec, Warehouse
 from spokehouse.sources.versions import WriteId
 from spokehouse.streaming.job import StreamJob
-from spokehouse.streaming.state import Ledger, ledger_entries
-from spokehouse.validation import bikes, stations, users
-from spokehouse.validation.rentals import HAS_VALID_PARENTS, Parents, check_parents, with_parent_links
+from spokehouse.streaming.parents import ParentLedger
+from spokehouse.validation.rentals import HAS_VALID_PARENTS, check_parents
 
 TABLE = TableSpec(
     "live/rental_admissions",
@@ -32,65 +30,30 @@ TABLE = TableSpec(
 # The rental columns that the job reads.
 INPUT = ("rental_id", "user_id", "bike_id", "start_station_id")
 
-_LINKS = [*INPUT, "arrival"]
-
 
 def admission_job(
     warehouse: Warehouse, raw: Layer, as_of: datetime, limits: Thresholds = DEFAULT_THRESHOLDS
 ) -> StreamJob:
-    """Follow all four raw streams in one query, so that a rental and its parent can never pass each other unseen."""
-    verdicts = _parent_verdicts(raw, as_of, limits)
-    rentals = raw.rentals.dropna(subset="rental_id").withColumn("arrival", F.struct(*ARRIVAL_ORDER)).select(_LINKS)
-    ledger, table = Ledger(warehouse, "parent_verdicts", verdicts), warehouse.keyed_table(TABLE)
+    """Keep each rental's admission current from the four raw streams."""
+    parents, table = ParentLedger(warehouse, "admission_parents", raw, as_of, limits), warehouse.keyed_table(TABLE)
+    links = raw.rentals.dropna(subset="rental_id").select(*INPUT, F.struct(*ARRIVAL_ORDER).alias("arrival"))
+
+    def checked(*versions: DataFrame) -> DataFrame:
+        latest = latest_per_key(union_all(versions).select(links.columns), TABLE.keys, ["arrival"])
+        admission = F.when(F.expr(HAS_VALID_PARENTS), "ADMITTED").otherwise("WAITING")
+        return check_parents(latest, parents.standing()).withColumn("admission", admission)
 
     def admit(batch: DataFrame, write_id: WriteId) -> None:
         with cached(batch):
-            posted = ledger.post(batch.dropna(subset="entity").select(verdicts.columns), write_id)
-            arrived, parents = batch.dropna(subset="rental_id").select(_LINKS), _standing_parents(ledger)
+            arrived = parents.post(batch, write_id)
             if table.is_small():
-                table.replace(_checked([arrived, table.read()], parents), write_id)
+                table.replace(checked(arrived, table.read()), write_id)
             else:
-                affected = [table.rows_for(arrived.select("rental_id")), _children_of_turned(table, posted)]
-                table.upsert(_checked([arrived, *affected], parents), write_id)
+                earlier = table.rows_for(arrived.select("rental_id"))
+                table.upsert(checked(arrived, earlier, parents.children_of_turned(table.read(), write_id)), write_id)
 
-    return StreamJob(warehouse, "rental_admissions", union_all([verdicts, rentals]), admit)
+    return StreamJob(warehouse, "rental_admissions", parents.alongside(links), admit)
 
 
 def admissions(warehouse: Warehouse) -> DataFrame:
     return warehouse.keyed_table(TABLE).read().select("rental_id", "user_ok", "bike_ok", "station_ok", "admission")
-
-
-def _parent_verdicts(raw: Layer, as_of: datetime, limits: Thresholds) -> DataFrame:
-    # Only stations rank undated records first. A constant in that place gives all three the same shape.
-    labelled = {
-        STATIONS: (stations.label_stations(raw.stations), stations.PRECEDENCE),
-        BIKES: (bikes.label_bikes(raw.bikes), ("false", *bikes.PRECEDENCE)),
-        USERS: (users.label_users(raw.users, as_of, limits), ("false", *users.PRECEDENCE)),
-    }
-    entries = union_all(
-        ledger_entries(rows, [f"'{feed.name}' AS entity", f"{feed.key} AS id"], precedence, ["dq_status"])
-        for feed, (rows, precedence) in labelled.items()
-    )
-    return entries.dropna(subset="id")
-
-
-def _checked(versions: Iterable[DataFrame], parents: Parents) -> DataFrame:
-    """The last-arrived of each rental's versions, with the state of its parents and its ``admission``."""
-    latest = latest_per_key(union_all(rows.select(_LINKS) for rows in versions), TABLE.keys, ["arrival"])
-    admission = F.when(F.expr(HAS_VALID_PARENTS), "ADMITTED").otherwise("WAITING")
-    return check_parents(latest, parents).withColumn("admission", admission)
-
-
-def _children_of_turned(table: KeyedTable, posted: DataFrame) -> DataFrame:
-    """The stored rentals of the parents that a batch turned valid or invalid."""
-    turned = posted.where("latest.dq_status != coalesce(replaced.dq_status, 'INVALID')").select("entity", "id")
-    return rows_with_keys(with_parent_links(table.read()), turned)
-
-
-def _standing_parents(ledger: Ledger) -> Parents:
-    """Each parent's verdict over everything read so far."""
-    standing = ledger.table.read()
-    return {
-        feed: standing.where(F.col("entity") == feed.name).selectExpr(f"id AS {feed.key}", "latest.dq_status")
-        for feed in PARENT_FEEDS
-    }

@@ -7,17 +7,18 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokehouse.curated.fact import TABLE as CURATED_FACT
 from spokehouse.feeds import ARRIVAL_ORDER, BIKES, FEEDS, FILE_NAME, LOADED_AT, RENTALS, ROW_NUMBER, USERS, Feed, Layer
 from spokehouse.ingest.loaders import CSV_LOADERS
 from spokehouse.operators.joins import lookup, union_all
 from spokehouse.session import side_by_side
-from spokehouse.settings import JULY_RUN, OCTOBER_RUN, YEAR_END
+from spokehouse.settings import JULY_RUN, OCTOBER_RUN, QUARTERLY_RUNS, YEAR_END
 from spokehouse.sources.archive import restore_landing_folder
 from spokehouse.sources.dataset import Dataset
 from spokehouse.sources.landing import LandingFolder
 from spokehouse.sources.scratch import scratch_path
 from spokehouse.sources.tables import Warehouse
-from spokehouse.streaming import admission, bursts, fact, fleet, totals, user_history
+from spokehouse.streaming import admission, bursts, fact, fleet, refresh, totals, user_history
 from spokehouse.streaming.auto_ingest import auto_ingest_job
 from spokehouse.streaming.job import StreamJob
 from spokehouse.streaming.replay import periods, replay
@@ -63,6 +64,15 @@ def stream_late_parents(spark: SparkSession, data_dir: str) -> DataFrame:
     return admission.admissions(warehouse)
 
 
+def stream_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact that the quarterly incremental runs give, less their times, built without revalidating any history."""
+    data, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
+    history = data.raw_layer()._replace(rentals=_rentals(data, fact.INPUT))
+    quarters = [run.loaded_before for run in QUARTERLY_RUNS if run.loaded_before]
+    replay(lambda *streams: refresh.refresh_job(warehouse, Layer(*streams), YEAR_END), history, quarters)
+    return warehouse.keyed_table(CURATED_FACT).read().drop("ingestion_ts")
+
+
 def stream_user_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The day-accurate versions of each rider's email and city."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)

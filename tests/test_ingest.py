@@ -82,6 +82,14 @@ def test_an_ndjson_line_must_be_exactly_one_object(spark, tmp_path):
     assert rows(loaded, ROW_NUMBER, "price", "channel") == [(1, " é", "true"), (11, "42", None)]
 
 
+def test_json_numbers_keep_their_spelling_and_malformed_ones_stay_malformed(spark, tmp_path):
+    numbers = ["0.0005", "24.50", "-12345678.9", "1E+3", "7"]
+    lookalike = json.dumps('{"price": 1.50, "price": 2.50}')
+    lines = [f'{{"channel": {lookalike} , "price" : {text}}}' for text in (*numbers, "1.", "01.5", "1.5.5", "1e")]
+    loaded = load(spark, tmp_path, loaders.RENTAL_NDJSON, {"Rentals/a.ndjson": "\n".join(lines)})
+    assert rows(loaded, "price", "channel") == sorted((text, json.loads(lookalike)) for text in numbers)
+
+
 @pytest.mark.parametrize("whole_file_bytes", [0, 10**9], ids=["cut into elements", "parsed whole"])
 def test_json_arrays_agree_with_the_standard_parser(strained, tmp_path, whole_file_bytes):
     luck = random.Random(0)

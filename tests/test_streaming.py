@@ -7,10 +7,11 @@ from dataclasses import replace
 
 import pytest
 
-from spokehouse.feeds import BIKES, FEEDS, RENTALS, ROW_NUMBER, USERS, raw_streams
+from spokehouse.curated.fact import TABLE as CURATED_FACT
+from spokehouse.feeds import BIKES, FEEDS, RENTALS, ROW_NUMBER, STATIONS, USERS, raw_streams
 from spokehouse.sources import tables
 from spokehouse.sources.dataset import Dataset
-from spokehouse.streaming import admission, bursts, fact, fleet, totals, user_history
+from spokehouse.streaming import admission, bursts, fact, fleet, refresh, totals, user_history
 from spokehouse.validation.layer import rebuild_parents, stored_parents
 from tests.comparison import assert_same_rows, defined, rows
 from tests.samples import NEW_YEAR, raw
@@ -106,6 +107,27 @@ def test_a_rental_waits_is_admitted_and_waits_again(warehouse, streams):
         assert rows(admission.admissions(warehouse)) == [("R1", *expected)]
 
 
+def test_the_refresh_stream_merges_a_waiting_rental_once_and_ignores_a_stale_version(
+    warehouse, streams, stop_before_publishing
+):
+    job = refresh.refresh_job(warehouse, streams, NEW_YEAR)
+    merged, waiting = map(warehouse.keyed_table, (CURATED_FACT, refresh.WAITING_TABLE))
+    for feed in (STATIONS, BIKES, USERS):
+        deliver(warehouse, feed, {})
+    deliver(warehouse, RENTALS, {}, {"rental_id": None, "bike_id": "late", "duration_sec": "5"})
+    job.drain()
+    assert (rows(merged.read(), "rental_id"), rows(waiting.read(), "rental_id")) == ([("R1",)], [(None,)])
+
+    deliver(warehouse, BIKES, {"bike_id": "late", "loaded": "2025-02-01"})
+    deliver(warehouse, RENTALS, {"price": "99", "loaded": "2024-12-01"})
+    stop_before_publishing(refresh.WAITING_TABLE.path)
+    with pytest.raises(Exception, match="stopped before publishing"):
+        job.drain()
+    job.drain()
+    assert rows(merged.read(), "rental_id", "price", "is_flagged") == [(None, 10, True), ("R1", 10, False)]
+    assert waiting.read().isEmpty() and merged.latest_version() == 2
+
+
 def test_a_late_trip_joins_two_bursts(warehouse, streams):
     job, alerts = bursts.bursts_job(warehouse, streams.rentals), warehouse.keyed_table(bursts.TABLE)
     for days, expected in (((1, 2, 4, 5), [(2,), (2,)]), ((3,), [(5,)])):
