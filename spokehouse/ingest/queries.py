@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from spokehouse.feeds import USERS
 from spokehouse.ingest import loaders, monitoring
 from spokehouse.settings import YEAR_END
-from spokehouse.sources.archive import restore_landing_folder
+from spokehouse.sources.archive import temporarily_restored
 from spokehouse.sources.dataset import Dataset
-from spokehouse.sources.scratch import scratch_path
 from spokehouse.sources.tables import Warehouse
 
 
@@ -70,5 +69,5 @@ def ingest_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def _load(warehouse: Warehouse, data_dir: str, loader: loaders.Loader) -> DataFrame:
     archive = Dataset(warehouse.spark, data_dir).landing_lines()
     lines = archive.where(F.col("file_path").startswith(f"{loader.feed.folder}/"))
-    landing = restore_landing_folder(lines, scratch_path(warehouse.spark, "landing"))
-    return loaders.catch_up(warehouse, landing, loader, YEAR_END)
+    with temporarily_restored(lines) as landing:
+        return loaders.catch_up(warehouse, landing, loader, YEAR_END)

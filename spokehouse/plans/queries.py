@@ -11,9 +11,8 @@ from spokehouse.plans.full import refresh_fully
 from spokehouse.plans.incremental import refresh_incrementally
 from spokehouse.session import side_by_side
 from spokehouse.settings import QUARTERLY_RUNS, YEAR_END
-from spokehouse.sources.archive import restore_landing_folder
+from spokehouse.sources.archive import temporarily_restored
 from spokehouse.sources.dataset import Dataset
-from spokehouse.sources.scratch import scratch_path
 from spokehouse.sources.tables import Warehouse
 
 
@@ -21,8 +20,8 @@ def full_refresh(spark: SparkSession, data_dir: str, as_of: datetime = YEAR_END)
     """The five KPIs as one long table, after adding the landed files to the raw tables and rebuilding all layers."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
     side_by_side(spark, lambda feed: import_history(warehouse, feed, data.raw(feed)), FEEDS)
-    landing = restore_landing_folder(data.landing_lines(), scratch_path(spark, "landing"))
-    return refresh_fully(warehouse, landing, as_of)
+    with temporarily_restored(data.landing_lines()) as landing:
+        return refresh_fully(warehouse, landing, as_of)
 
 
 def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,13 +65,17 @@ def profile_columns(raw: Layer) -> DataFrame:
 
 
 def repeated_keys(raw: Layer) -> DataFrame:
-    """Each key that arrived more than once, with its number of rows and of differing versions."""
+    """Each key that arrived more than once, with its number of rows and of differing versions.
+
+    Versions are told apart by their SHA-256 digests, so the records themselves are not shuffled.
+    """
 
     def repeated_in(feed: Feed) -> DataFrame:
+        digest = F.unhex(F.sha2(F.to_json(F.array(*feed.columns)), 256))
         versions = (
             raw.of(feed)
             .dropna(subset=feed.key)
-            .groupBy(*feed.columns)
+            .groupBy(feed.key, digest)
             .agg(F.count("*").alias("copies"), F.min(LOADED_AT).alias("first"), F.max(LOADED_AT).alias("last"))
         )
         return versions.groupBy(F.lit(feed.name).alias("entity"), F.col(feed.key).alias("record_key")).agg(

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spokehouse.feeds import BIKES
 from spokehouse.risk import catalog, rings, rules, telemetry
+from spokehouse.sources.scratch import scratch_scope
 from spokehouse.sources.tables import Warehouse
 from spokehouse.validation.layer import ValidatedDataset
 
@@ -44,7 +45,9 @@ def device_reuse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def anomaly_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every finding of the six risk rules, with its severity."""
-    return Warehouse.temporary(spark).store(catalog.TABLE, _findings(spark, data_dir))
+    warehouse = Warehouse.temporary(spark)
+    with scratch_scope(spark):
+        return warehouse.store(catalog.TABLE, _findings(spark, data_dir))
 
 
 def rider_risk_ranking(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,14 @@
 """Restore a landing folder from its line archive, so that past deliveries can be loaded again."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.sources.filesystem import FileSystem, TemporaryFolder
 from spokehouse.sources.landing import PIECE_NAME, LandingFolder
+from spokehouse.sources.scratch import scratch_path, scratch_scope
 
 
 def restore_landing_folder(lines: DataFrame, root: str, lines_per_piece: int = 100_000) -> LandingFolder:
@@ -27,6 +31,13 @@ def restore_landing_folder(lines: DataFrame, root: str, lines_per_piece: int = 1
     return LandingFolder(spark, root, escaped_names=True)
 
 
+@contextmanager
+def temporarily_restored(lines: DataFrame) -> Iterator[LandingFolder]:
+    """The archived files as a landing folder in scratch space, which is freed when the block ends."""
+    with scratch_scope(lines.sparkSession):
+        yield restore_landing_folder(lines, scratch_path(lines.sparkSession, "landing"))
+
+
 def _assemble(files: FileSystem, staging: str, file_id: str) -> str:
     """The path of a file's only piece, or of a new folder that holds its pieces in order."""
     written = f"{staging}/text/file_id={file_id}"

@@ -10,17 +10,18 @@ from spokehouse.sources.filesystem import FileSystem
 from spokehouse.sources.tables import Warehouse
 from tests.samples import MessyData, write_dataset
 
+SESSION_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.driver.memory": "6g",
+    "spark.ui.showConsoleProgress": "false",
+    # Thousands of tiny jobs never repay the JVM's optimizing compiler.
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+}
+
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    settings = {
-        "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "6g",
-        "spark.ui.showConsoleProgress": "false",
-        # Thousands of tiny jobs never repay the JVM's optimizing compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
-    }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*]", SESSION_SETTINGS)
     session.sparkContext.setLogLevel("OFF")
     return session
 
