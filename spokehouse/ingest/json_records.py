@@ -123,5 +123,5 @@ def _array_elements(lines: DataFrame) -> DataFrame:
     framed = F.expr(f"every({in_place}) AND count_if(depth < 1) = 1 AND sum(step) = 0 AS ok")
     framed_files = tokens.groupBy("file_path").agg(framed).where("ok")
     inside = lookup(tokens.where("depth > 1 OR opens = 1"), framed_files, "file_path", "left_semi")
-    text = F.expr("array_join(sort_array(collect_list(struct(position, token))).token, '') AS text")
+    text = F.expr(f"array_join(sort_array(collect_list(struct({SLICE}, position, token))).token, '') AS text")
     return inside.groupBy("file_path", "record_number").agg(text)

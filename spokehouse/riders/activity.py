@@ -1,16 +1,19 @@
 """Dormancy and retention. Trips are reduced per rider before any join, so frequent riders cause no skew."""
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokehouse.functions.numbers import percentage
+from spokehouse.functions.rules import first_fired
 from spokehouse.functions.times import clock, month_start
 from spokehouse.operators.joins import lookup
 from spokehouse.settings import DEFAULT_THRESHOLDS, Thresholds
 from spokehouse.validation.verdicts import valid_only
 
+LIFECYCLE_STAGES = ("new", "retained", "returned", "lapsed")
+
 
 def classify_riders(
     trips: DataFrame, users: DataFrame, as_of: datetime, limits: Thresholds = DEFAULT_THRESHOLDS
@@ -47,3 +50,30 @@ def cohort_retention(trips: DataFrame, users: DataFrame) -> DataFrame:
         "active_riders",
         percentage("active_riders", "cohort_size").alias("retention_pct"),
     )
+
+
+def monthly_lifecycle(trips: DataFrame, first_day: date, last_day: date) -> DataFrame:
+    """Why the number of active riders moved from each month to the next.
+
+    An active rider is new, retained from the month before, or returned after a gap. One who rode in the month
+    before but not in this one has lapsed. The window spans one row per rider and month.
+    """
+    timeline = Window.partitionBy("user_id").orderBy("month")
+    months = (
+        trips.select("user_id", month_start("start_time").alias("month"))
+        .dropna()
+        .distinct()
+        .withColumns({"earlier": F.lag("month").over(timeline), "later": F.lead("month").over(timeline)})
+    )
+    stage = first_fired({"new": "earlier IS NULL", "retained": "earlier = add_months(month, -1)"}, "returned")
+    staged = months.withColumn("active_as", stage).selectExpr(
+        """stack(2, month, active_as, add_months(month, 1), if(later = add_months(month, 1), NULL, 'lapsed'))
+        AS (month_start, stage)"""
+    )
+    counts = (F.count_if(F.col("stage") == name).alias(f"{name}_riders") for name in LIFECYCLE_STAGES)
+    return (
+        staged.dropna()
+        .where(F.col("month_start").between(first_day.replace(day=1), last_day))
+        .groupBy("month_start")
+        .agg(F.count_if(F.col("stage") != "lapsed").alias("active_riders"), *counts)
+    )

@@ -20,6 +20,11 @@ def rider_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.cohort_retention(data.trips(), data.users())
 
 
+def rider_lifecycle_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's new, retained, returned and lapsed riders."""
+    return activity.monthly_lifecycle(ValidatedDataset(spark, data_dir).trips(), FIRST_DAY, LAST_DAY)
+
+
 def approx_active_riders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated riders in the trailing 30 days for each day and channel, from stored daily summaries."""
     summaries = sketches.daily_summaries(ValidatedDataset(spark, data_dir).trips())

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.functions.numbers import percentage
+from spokehouse.functions.times import month_start
 from spokehouse.operators.joins import lookup, union_all
 from spokehouse.operators.ordered import range_slices, running_totals
 from spokehouse.risk import rules
@@ -18,7 +19,8 @@ TABLE = TableSpec(
     keys=("rental_id", "rule_name"),
 )
 
-# Each rule's severity, gravest first.
+# The levels of severity, gravest first, and each rule's level.
+LEVELS = ["HIGH", "MED", "LOW"]
 SEVERITIES = {
     "repeated_short_trips": "HIGH",
     "gps_mismatch": "HIGH",
@@ -63,7 +65,7 @@ def rank_riders(findings: DataFrame) -> DataFrame:
 
     Riders are never sorted: a rank follows from how many riders have each higher tally.
     """
-    tallies = {f"{level.lower()}_findings": F.count_if(F.col("severity") == level) for level in SEVERITIES.values()}
+    tallies = {f"{level.lower()}_findings": F.count_if(F.col("severity") == level) for level in LEVELS}
     flagged_trips = F.count_distinct("rental_id").alias("flagged_trips")
     riders = materialize(
         findings.dropna(subset="user_id")
@@ -77,6 +79,22 @@ def rank_riders(findings: DataFrame) -> DataFrame:
     return lookup(riders, counted.selectExpr(*tallies, "riders_so_far - riders + 1 AS risk_rank"), list(tallies))
 
 
+def monthly_risk(findings: DataFrame, evidence: DataFrame) -> DataFrame:
+    """For each month, the trips by their gravest finding, and the share of all trips for which that is HIGH."""
+    gravest = F.min(F.array_position(F.lit(LEVELS), F.col("severity"))).alias("gravest")
+    flagged = findings.groupBy("rental_id", "start_time").agg(gravest)
+    by_level = (
+        F.count_if(F.col("gravest") == place).alias(f"{level.lower()}_risk_trips")
+        for place, level in enumerate(LEVELS, start=1)
+    )
+    counts = (
+        union_all([evidence.select("start_time", F.lit(1).alias("trip_count")), flagged])
+        .groupBy(month_start("start_time").alias("month_start"))
+        .agg(F.sum("trip_count").alias("trip_count"), *by_level)
+    )
+    return counts.withColumn("high_risk_pct", percentage("high_risk_trips", "trip_count"))
+
+
 def scorecard(findings: DataFrame, evidence: DataFrame) -> DataFrame:
     """Precision and recall of each rule, and of all together, against the source's own suspect mark."""
     counts_for = F.explode(F.array("rule_name", F.lit(ANY_RULE))).alias("rule_name")

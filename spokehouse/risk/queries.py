@@ -47,19 +47,24 @@ def anomaly_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every finding of the six risk rules, with its severity."""
     warehouse = Warehouse.temporary(spark)
     with scratch_scope(spark):
-        return warehouse.store(catalog.TABLE, _findings(spark, data_dir))
+        findings, _ = _findings_and_evidence(spark, data_dir)
+        return warehouse.store(catalog.TABLE, findings)
 
 
 def rider_risk_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Riders ranked by the number and severity of their findings."""
-    return catalog.rank_riders(_findings(spark, data_dir))
+    findings, _ = _findings_and_evidence(spark, data_dir)
+    return catalog.rank_riders(findings)
 
 
 def anomaly_rule_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision and recall of each risk rule against the source's own suspect mark."""
-    data = ValidatedDataset(spark, data_dir)
-    evidence = catalog.gather_evidence(data.trips(), data.stations())
-    return catalog.scorecard(catalog.list_findings(evidence, data.bikes()), evidence)
+    return catalog.scorecard(*_findings_and_evidence(spark, data_dir))
+
+
+def risk_score_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of high-risk trips under all six rules, month by month."""
+    return catalog.monthly_risk(*_findings_and_evidence(spark, data_dir))
 
 
 def nearest_start_station(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,6 +100,7 @@ def account_rings(spark: SparkSession, data_dir: str) -> DataFrame:
     return rings.find_account_rings(data.trips(), data.users())
 
 
-def _findings(spark: SparkSession, data_dir: str) -> DataFrame:
+def _findings_and_evidence(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     data = ValidatedDataset(spark, data_dir)
-    return catalog.list_findings(catalog.gather_evidence(data.trips(), data.stations()), data.bikes())
+    evidence = catalog.gather_evidence(data.trips(), data.stations())
+    return catalog.list_findings(evidence, data.bikes()), evidence

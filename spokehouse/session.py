@@ -22,10 +22,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.icu.caseMappings.enabled": "false",
     # Recording the Python call site takes ten extra JVM calls for every Column operation.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Every run and batch generates the same few hundred classes. These let it reuse them, already compiled.
+    # Runs and batches generate the same code again and again. These let them reuse more of it, already compiled.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
-    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
 }
 

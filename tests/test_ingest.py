@@ -136,6 +136,15 @@ def test_a_file_in_pieces_loads_as_one(strained, tmp_path):
     assert rows(loaded, FILE_NAME, ROW_NUMBER, "bike_id") == [("Bikes/long.csv", n, str(n)) for n in range(1, 50)]
 
 
+def test_json_elements_survive_being_cut_between_pieces(strained, tmp_path):
+    # Spark reads the largest pieces first, and here those are the last ones.
+    objects = [{"rental_id": str(n), "channel": "x" * 50 * n, "price": "1"} for n in range(1, 9)]
+    archive = strained.createDataFrame(archive_table({"Rentals/a.json": json.dumps(objects, indent=1).splitlines()}))
+    landing = restore_landing_folder(archive, str(tmp_path / "landing"), lines_per_piece=7)
+    loaded = read_json_arrays(landing, listed(landing, "Rentals"), RENTALS)
+    assert rows(loaded, "record_number", "rental_id") == [(n, str(n)) for n in range(1, 9)]
+
+
 def test_a_watcher_loads_each_file_once_across_stops_and_catch_ups(spark, warehouse, tmp_path, stop_before_publishing):
     folder, text = tmp_path / "landing", f"header\n{plain_line(BIKES)}\n"
     landing = LandingFolder(spark, str(folder))
