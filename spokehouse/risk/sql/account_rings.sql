@@ -4,11 +4,17 @@ WITH RECURSIVE holders AS (
     UNION
     SELECT user_id, 'handset ' || device_info
     FROM trips JOIN validate_users USING (user_id) WHERE device_info LIKE '%#%'
+), spokes AS (
+    SELECT user_id, max(user_id) OVER (PARTITION BY identifier) AS other FROM holders WHERE identifier IS NOT NULL
 ), links AS (
-    SELECT DISTINCT a.user_id, b.user_id AS other FROM holders a JOIN holders b USING (identifier)
-), reachable AS (
-    SELECT * FROM links
-    UNION
-    SELECT r.user_id, l.other FROM reachable r JOIN links l ON l.user_id = r.other
+    SELECT unnest([user_id, other]) AS sender, unnest([other, user_id]) AS receiver FROM spokes
+), smallest(user_id, ring_id) USING KEY (user_id) AS (
+    -- Each account passes on the smallest id it has heard of, until nobody hears of a smaller one.
+    SELECT DISTINCT sender, sender FROM links
+    UNION ALL
+    SELECT receiver, min(news.ring_id)
+    FROM smallest news JOIN links ON sender = news.user_id JOIN recurring.smallest known ON known.user_id = receiver
+    WHERE news.ring_id < known.ring_id
+    GROUP BY receiver
 )
-SELECT user_id, min(other) AS ring_id, count(*) AS ring_size FROM reachable GROUP BY user_id HAVING count(*) > 1
+SELECT *, count(*) OVER (PARTITION BY ring_id) AS ring_size FROM smallest QUALIFY ring_size > 1
