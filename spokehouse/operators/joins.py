@@ -2,7 +2,6 @@
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
-from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,17 +38,14 @@ def rows_with_keys(table: DataFrame, keys: DataFrame, max_bytes: int = MAX_BROAD
     the history older than the batch's oldest correction. If they fit in ``max_bytes`` they are broadcast,
     so the rest is filtered where it is read. A larger batch gets a shuffle join.
     """
-    sizes = (_BYTES_PER_FIELD + F.expr(f"coalesce(octet_length(string({key})), 0)") for key in keys.columns)
-    spans = (F.expr(f"struct(string(min({key})), string(max({key})), any({key} IS NULL))") for key in keys.columns)
-    total_bytes, *ranges = keys.agg(F.sum(reduce(add, sizes)), *spans).first()
-    if total_bytes is None:
-        return table.limit(0)
+    in_range, wanted = _measure(keys, max_bytes)
+    return _join_on_keys(table.where(in_range), wanted, "left_semi")
 
-    for (key, kind), (lowest, highest, has_null) in zip(keys.dtypes, ranges):
-        in_range = F.col(key).between(F.lit(lowest).cast(kind), F.lit(highest).cast(kind))
-        table = table.where(in_range | F.col(key).isNull() if has_null else in_range)
-    wanted = F.broadcast(keys.distinct()) if total_bytes <= max_bytes else keys.distinct()
-    return table.alias("stored").join(wanted.alias("wanted"), same_key("stored", "wanted", keys.columns), "left_semi")
+
+def rows_without_keys(table: DataFrame, keys: DataFrame, max_bytes: int = MAX_BROADCAST_KEY_BYTES) -> DataFrame:
+    """The rows that ``rows_with_keys`` leaves out. Those outside the keys' range are never shuffled."""
+    in_range, unwanted = _measure(keys, max_bytes)
+    return table.where(~in_range).unionByName(_join_on_keys(table.where(in_range), unwanted, "left_anti"))
 
 
 def same_key(left: str, right: str, keys: Sequence[str]) -> Column:
@@ -60,3 +56,23 @@ def same_key(left: str, right: str, keys: Sequence[str]) -> Column:
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of all tables, matched by column name. A column that a table lacks is null in its rows."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
+
+
+def _measure(keys: DataFrame, max_bytes: int) -> tuple[Column, DataFrame]:
+    """A test for the keys' range that is never null, and the distinct keys, marked for broadcast if they fit."""
+    row_bytes = " + ".join(f"{_BYTES_PER_FIELD} + coalesce(octet_length(string({key})), 0)" for key in keys.columns)
+    spans = (F.expr(f"struct(string(min({key})), string(max({key})), any({key} IS NULL))") for key in keys.columns)
+    total_bytes, *ranges = keys.agg(F.expr(f"sum({row_bytes})"), *spans).first()
+    if total_bytes is None:
+        return F.lit(False), keys
+
+    in_range = F.lit(True)
+    for (key, kind), (lowest, highest, has_null) in zip(keys.dtypes, ranges):
+        value = F.col(key)
+        between = False if lowest is None else value.between(F.lit(lowest).cast(kind), F.lit(highest).cast(kind))
+        in_range &= (value.isNull() | between) if has_null else (value.isNotNull() & between)
+    return in_range, F.broadcast(keys.distinct()) if total_bytes <= max_bytes else keys.distinct()
+
+
+def _join_on_keys(table: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    return table.alias("stored").join(keys.alias("given"), same_key("stored", "given", keys.columns), how)

@@ -46,6 +46,11 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scope_folder.reset(token)
 
 
+def write_scratch(rows: DataFrame, path: str) -> None:
+    """Write Parquet without dictionaries. They take time, and make a table look far smaller than it is in memory."""
+    rows.write.option("parquet.enable.dictionary", False).parquet(path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and read them back from Parquet.
 
@@ -53,8 +58,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     needs, and Spark decides whether to broadcast the result from its size on disk.
     """
     path = scratch_path(rows.sparkSession, "rows")
-    # Dictionaries slow the write down, and make a table look far smaller than it is once broadcast.
-    rows.write.option("parquet.enable.dictionary", False).parquet(path)
+    write_scratch(rows, path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

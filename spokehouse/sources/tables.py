@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spokehouse.operators.dedup import latest_per_key
-from spokehouse.operators.joins import rows_with_keys, same_key
+from spokehouse.operators.joins import rows_with_keys, rows_without_keys
 from spokehouse.sources.filesystem import FileSystem
 from spokehouse.sources.scratch import scratch_path
 from spokehouse.sources.versions import Version, VersionedFolder, WriteId
@@ -95,7 +95,7 @@ class KeyedTable(VersionedFolder):
         self._delta_schema = _parse_schema(f"{spec.ddl}, _version bigint, _deleted boolean")
 
     def is_small(self) -> bool:
-        """Whether a batch does better to rewrite the whole table than to look up its keys and add a delta."""
+        """Whether it is quicker to shuffle or rewrite the whole table than to look up keys in it."""
         sizes_so_far = accumulate(map(self._files.size_bytes, self.folders_of()))
         return all(size <= SMALL_TABLE_BYTES for size in sizes_so_far)
 
@@ -105,9 +105,10 @@ class KeyedTable(VersionedFolder):
         snapshot = _scan(self.spark, folders[:1], self.spec.schema)
         if len(folders) <= 1:
             return snapshot
+        if self.is_small():
+            return self._newest(_scan(self.spark, folders, self._delta_schema), folder_count=len(folders))
         deltas = _scan(self.spark, folders[1:], self._delta_schema)
-        rewritten = same_key("snapshot", "deltas", self.spec.keys)
-        untouched = snapshot.alias("snapshot").join(deltas.alias("deltas"), rewritten, "left_anti")
+        untouched = rows_without_keys(snapshot, deltas.select(*self.spec.keys))
         return untouched.unionByName(self._newest(deltas, folder_count=len(folders) - 1))
 
     def rows_for(self, wanted: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.operators.components import connected_components
 from spokehouse.operators.intervals import overlapping_pairs
-from spokehouse.operators.joins import rows_with_keys
+from spokehouse.operators.joins import rows_with_keys, rows_without_keys
 from spokehouse.operators.medians import median, median_and_deviation
 from spokehouse.operators.merge import merge, table_changes
 from spokehouse.operators.nearest import nearest_site
@@ -58,6 +58,7 @@ def test_a_batch_finds_exactly_the_rows_of_its_keys(strained, luck, max_bytes, b
     batch = [*stored[: min(batch_size, 1)], *luck.choices(stored, k=batch_size - 1)]
     table, keys = (strained.createDataFrame(pairs, "id string, at timestamp_ntz") for pairs in (stored, batch))
     assert Counter(rows(rows_with_keys(table, keys, max_bytes))) == Counter(set(batch))
+    assert Counter(rows(rows_without_keys(table, keys, max_bytes))) == Counter(set(stored) - set(batch))
 
 
 def test_sliced_scans_equal_plain_windows(strained, luck):

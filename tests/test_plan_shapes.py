@@ -10,8 +10,10 @@ from spokehouse.operators.dedup import latest_per_key
 from spokehouse.operators.joins import lookup, rows_with_keys
 from spokehouse.settings import JULY_RUN
 from spokehouse.sources.dataset import Dataset
+from spokehouse.sources.tables import TableSpec
 from spokehouse.streaming.job import StreamJob
 from spokehouse.validation.layer import validated_layer
+from tests.comparison import rows
 from tests.samples import raw
 
 
@@ -52,6 +54,15 @@ def test_a_batch_narrows_the_scan_and_is_broadcast_only_if_small(strained, usual
     assert join in plan
 
 
+@pytest.mark.usefixtures("large_tables")
+def test_reading_a_large_table_joins_only_the_range_that_its_deltas_touch(spark, warehouse, plan_of):
+    table = warehouse.keyed_table(TableSpec("numbers", "id bigint", keys=("id",)))
+    table.replace(spark.range(100))
+    table.upsert(spark.range(90, 110), delete_when="id = 95")
+    assert "Or(IsNull(id),Or(LessThan(id,90),GreaterThan(id,109)))" in plan_of(table.read())
+    assert rows(table.read()) == [(number,) for number in range(110) if number != 95]
+
+
 def test_a_kpi_reads_only_the_columns_it_needs(spark, usual_data, plan_of):
     scans = " ".join(re.findall("ReadSchema: .*", plan_of(kpi_avg_revenue(spark, usual_data))))
     assert "price" in scans
