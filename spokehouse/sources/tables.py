@@ -100,7 +100,10 @@ class KeyedTable(VersionedFolder):
         return all(size <= SMALL_TABLE_BYTES for size in sizes_so_far)
 
     def read(self, version: int | None = None) -> DataFrame:
-        """The current rows, or those of an earlier version. Version 0 is the empty table."""
+        """The current rows, or those of an earlier version. Version 0 is the empty table.
+
+        For a large table with deltas, this first measures their keys, so as to join as little of it as possible.
+        """
         folders = self.folders_of(version)
         snapshot = _scan(self.spark, folders[:1], self.spec.schema)
         if len(folders) <= 1:
