@@ -22,10 +22,11 @@ from spokehouse.sources.scratch import materialize
 
 # Tags, and words in a class, id or role, that mark what surrounds an article; then words that mark the article.
 FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-FURNITURE_NAMES = SILENT_NAMES | frozenset(
+COMMENT_NAMES = frozenset("comment comments reply replies discussion".split())
+FURNITURE_NAMES = (SILENT_NAMES | COMMENT_NAMES).union(
     """nav navbar navigation menu breadcrumb breadcrumbs pagination header masthead topbar banner footer contentinfo
     copyright sidebar aside complementary widget related share social notice cookie cookies consent popup modal dialog
-    newsletter subscribe signup login search adverts promo sponsor comment comments reply replies""".split()
+    newsletter subscribe signup login search adverts promo sponsor""".split()
 )
 CONTENT_NAMES = frozenset("article content entry main post story".split())
 
@@ -120,24 +121,24 @@ def _marked_content(page: Outline) -> tuple[set[int], bool]:
     def size(blocks: Iterable[int]) -> int:
         return sum(len(page.blocks[block]) for block in blocks)
 
-    def holds(outer: Element, inner: list[Element]) -> bool:
-        return any(outer.start <= element.start < outer.end for element in inner[:1])
-
     def wraps_page(element: Element) -> bool:
         """Layouts are named after what they make room for, and some sites put the whole page in a form."""
-        has_headline = element.tag in ("div", "form", "section", "article") and holds(element, tagged["h1"])
+        if element.names & COMMENT_NAMES and element.tag != "article":
+            return False
+        has_headline = element.tag in ("div", "form", "section", "article") and any(map(element.holds, headlines[:1]))
         has_most = has_headline and 2 * size(range(element.start, element.end)) > size(everything)
-        return has_most or holds(element, tagged["main"])
+        return has_most or element.tag == "main" or any(map(element.holds, mains[:1]))
 
     everything = set(range(len(page.blocks)))
-    tagged = {tag: [element for element in page.elements if element.tag == tag] for tag in ("article", "main", "h1")}
+    articles, mains, headlines = ([one for one in page.elements if one.tag == tag] for tag in ("article", "main", "h1"))
     marked = (element for element in page.elements if element.tag in FURNITURE_TAGS or element.names & FURNITURE_NAMES)
     prose = everything - _blocks(element for element in marked if not wraps_page(element))
 
-    for tag in ("article", "main"):
-        if inside := _blocks(one for one in tagged[tag] if not prose.isdisjoint(range(one.start, one.end))):
-            # The headline belongs to the article even where it stands in the article's own header.
-            return inside & (prose | _blocks(tagged["h1"])), True
+    for containers in (articles, mains):
+        if inside := _blocks(one for one in containers if not prose.isdisjoint(range(one.start, one.end))):
+            # A headline above the text belongs to it, even where it stands in the article's own header.
+            opening = min(inside & prose)
+            return inside & (prose | _blocks(one for one in headlines if one.start < opening)), True
     prose = {block for block in prose if not page.mostly_links[block]}
     named = prose & _blocks(element for element in page.elements if element.names & CONTENT_NAMES)
     return (named, True) if 2 * size(named) > size(prose) else (prose, False)

@@ -47,15 +47,19 @@ _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 @dataclass
 class Element:
-    """An element that covers the blocks from ``start`` to before ``end``. ``names`` come from its class, id and role."""
+    """An element around the blocks from ``start`` to before ``end``. ``names`` come from its class, id and role."""
 
     tag: str
     names: frozenset[str]
     start: int
     end: int = 0
+    depth: int = 0
     digest: int = 0
     children: list["Element"] = field(default_factory=list)
 
+    def holds(self, other: "Element") -> bool:
+        return self.depth < other.depth and self.start <= other.start < self.end
+
 
 class Outline:
     """A page's ``blocks`` in order, whether each is ``mostly_links``, and the ``elements`` around them.
@@ -97,7 +101,7 @@ class Outline:
         while is_block and self._open_blocks[-1].tag in IMPLIED_ENDS.get(tag, ("p",)):
             self._close_through(self._open_blocks[-1].tag)
         names = _names(attributes) if attributes and tag not in ("html", "body") else frozenset()
-        element = Element(tag, names, len(self.blocks))
+        element = Element(tag, names, len(self.blocks), depth=len(self._open))
         self._open.append(element)
         self._open_tags[tag] += 1
         if is_block:

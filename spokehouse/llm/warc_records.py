@@ -65,7 +65,7 @@ def _read_record(stream: BinaryIO) -> Record:
     headers, values = defaultdict(list), []
     while line := stream.readline().decode(errors="replace").rstrip():
         if line[0] in " \t":
-            values[-1] += " " + line.lstrip()
+            values[-1] = f"{values[-1]} {line.lstrip()}".lstrip()
         else:
             name, _, value = line.partition(":")
             values = headers[name.lower()]
