@@ -10,14 +10,17 @@ from pyspark.sql import DataFrame
 from spokehouse.catalog import named_queries
 from spokehouse.feeds import Layer, raw_streams, raw_tables
 from spokehouse.functions.times import utc_now
+from spokehouse.governance.policies import GRANT_TABLE
 from spokehouse.ingest import monitoring
 from spokehouse.ingest.loaders import CSV_LOADERS, JSON_LOADERS, catch_up
+from spokehouse.kpis.headline import as_metrics
 from spokehouse.plans.full import refresh_fully
 from spokehouse.plans.incremental import refresh_incrementally
 from spokehouse.plans.reports import publish_reports
 from spokehouse.plans.retention import superseded_folders
+from spokehouse.plans.retraction import retract
 from spokehouse.plans.scoring import score_trips, train_anomaly_model
-from spokehouse.plans.views import register_views
+from spokehouse.plans.views import register_views, serve_roles
 from spokehouse.session import build_session, side_by_side
 from spokehouse.settings import DEFAULT_THRESHOLDS, Run, Thresholds
 from spokehouse.sources.landing import LandingFolder
@@ -27,6 +30,8 @@ from spokehouse.streaming.auto_ingest import auto_ingest_job
 from spokehouse.streaming.job import DEFAULT_INTERVAL, StreamJob
 from spokehouse.validation.layer import stored_parents
 
+LOADERS = CSV_LOADERS + JSON_LOADERS
+
 STREAMS: dict[str, Callable[[Warehouse, Layer, Thresholds], StreamJob]] = {
     "refresh": lambda home, raw, limits: refresh.refresh_job(home, raw, utc_now(), limits),
     "fact": lambda home, raw, limits: fact.fact_job(home, raw.rentals, lambda: stored_parents(home), limits),
@@ -60,25 +65,46 @@ def run_sql(args: argparse.Namespace) -> None:
 def load(args: argparse.Namespace) -> None:
     """Load the landed CSV and JSON files that the raw tables lack."""
     warehouse, landing, now = _warehouse(args), _landing(args), utc_now()
-    side_by_side(warehouse.spark, lambda loader: catch_up(warehouse, landing, loader, now), CSV_LOADERS + JSON_LOADERS)
+    side_by_side(warehouse.spark, lambda loader: catch_up(warehouse, landing, loader, now), LOADERS)
 
 
 def watch(args: argparse.Namespace) -> None:
     """Load CSV and JSON files as they land."""
     warehouse, landing = _warehouse(args), _landing(args)
-    _run_streams([auto_ingest_job(warehouse, landing, loader) for loader in CSV_LOADERS + JSON_LOADERS], args)
+    _run_streams([auto_ingest_job(warehouse, landing, loader) for loader in LOADERS], args)
 
 
 def status(args: argparse.Namespace) -> None:
-    """Show which files are loaded, and which CSV files are still pending."""
-    raw = raw_tables(_warehouse(args))
-    files = monitoring.load_status(monitoring.landed_lines(_landing(args), unless_in=raw), raw)
+    """Show which files are loaded, and which are still pending."""
+    warehouse = _warehouse(args)
+    lines = monitoring.landed_lines(_landing(args), LOADERS, unless_in=warehouse)
+    files = monitoring.load_status(lines, raw_tables(warehouse), LOADERS)
     _deliver(files.orderBy(files.status.desc(), "file_path"), args)
 
 
 def refused(args: argparse.Namespace) -> None:
-    """Show the landed CSV records that the loaders refuse."""
-    _deliver(monitoring.refused_records(monitoring.landed_lines(_landing(args))), args)
+    """Show the landed CSV records and JSON lines that the loaders refuse."""
+    landing = _landing(args)
+    lines = monitoring.landed_lines(landing, LOADERS)
+    _deliver(monitoring.refused_records(lines).union(monitoring.judge_json_files(lines, landing)[1]), args)
+
+
+def retract_loads(args: argparse.Namespace) -> None:
+    """Take the loads of a period back out of the raw tables, the validated tables and the fact."""
+    _deliver(retract(_warehouse(args), args.since, args.until, args.as_of or utc_now(), _limits(args)), args)
+
+
+def grant(args: argparse.Namespace) -> None:
+    """Replace the list of the regions and city zones whose rentals each role may see."""
+    warehouse = _warehouse(args)
+    warehouse.store(GRANT_TABLE, warehouse.spark.read.parquet(args.grants))
+
+
+def serve(args: argparse.Namespace) -> None:
+    """Export a role's rentals, and show its KPIs."""
+    warehouse = _warehouse(args)
+    kpis = serve_roles(warehouse, raw_tables(warehouse), [args.role], args.as_of or utc_now(), _limits(args))
+    _deliver(as_metrics(kpis[args.role]), args)
 
 
 def full_refresh(args: argparse.Namespace) -> None:
@@ -160,15 +186,18 @@ ARGUMENTS = {
     "--warehouse": {"required": True, "help": "folder that holds the tables and stream checkpoints"},
     "--landing": {"required": True, "help": "folder with Stations, Bikes, Users and Rentals in it"},
     "--as-of": {"type": datetime.fromisoformat, "help": "ISO time, in UTC unless it has an offset; default: now"},
+    "--since": {"type": datetime.fromisoformat, "required": True, "help": "ISO time of the first bad load"},
+    "--until": {"type": datetime.fromisoformat, "required": True, "help": "ISO time from which loads were good again"},
+    "--grants": {"required": True, "help": "Parquet table of role_name, grant_kind and grant_value"},
     "--loaded-since": {"type": datetime.fromisoformat, "help": "ISO time; default: all trips"},
     "--thresholds": {"metavar": "FILE", "help": "TOML file that overrides business thresholds by name"},
     "--audit": {"action": "store_true", "help": "log each table's row counts, failures and run time"},
     "--role": {"required": True, "help": "the role whose masks and row filters apply"},
-    "--roles": {"nargs": "*", "default": (), "metavar": "ROLE", "help": "roles that get an export of the trips"},
+    "--roles": {"nargs": "*", "default": (), "metavar": "ROLE", "help": "roles that get an export of their trips"},
     "--model": {"required": True, "help": "folder of the saved model"},
     "--interval": {"default": DEFAULT_INTERVAL, "help": "time between batches; default: %(default)s"},
     "--once": {"action": "store_true", "help": "process what has arrived, then stop"},
-    "--keep": {"type": int, "default": 3, "help": "snapshots to keep of each table; default: %(default)s"},
+    "--keep": {"type": int, "default": 3, "help": "versions to keep of each table; default: %(default)s"},
 }
 
 # Each command's function, followed by its arguments.
@@ -183,6 +212,9 @@ COMMANDS = {
     "full-refresh": (full_refresh, "--warehouse", "--landing", "--as-of", "--thresholds", "--output"),
     "incremental-refresh": (incremental_refresh, "--warehouse", "--as-of", "--thresholds", "--audit"),
     "reports": (reports, "--warehouse", "--roles", "--thresholds"),
+    "grant": (grant, "--warehouse", "--grants"),
+    "serve": (serve, "--warehouse", "--role", "--as-of", "--thresholds", "--output"),
+    "retract": (retract_loads, "--warehouse", "--since", "--until", "--as-of", "--thresholds", "--output"),
     "train": (train, "--warehouse", "--model"),
     "score": (score, "--warehouse", "--model", "--loaded-since"),
     "stream": (stream, "jobs", "--warehouse", "--thresholds", "--interval", "--once"),

@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame
 
 from spokehouse.feeds import LOADED_AT, Feed
 from spokehouse.functions.times import clock
-from spokehouse.operators.merge import table_changes
+from spokehouse.operators.joins import KeySet
+from spokehouse.operators.merge import differing_keys, table_changes
+from spokehouse.sources.scratch import materialize, scratch_scope
 from spokehouse.sources.tables import KeyedTable, TableSpec, Warehouse
 from spokehouse.sources.versions import WriteId
 from spokehouse.validation.layer import VALIDATED_TABLES
@@ -38,7 +40,7 @@ class ChangeFeed:
 
     def base_folders(self) -> list[str]:
         """The folders of the table version with which the next capture will compare."""
-        return self._source.folders_of(max(self.versions(), default=0))
+        return list(self._source.partitions(max(self.versions(), default=0)).values())
 
     def pending_for(self, target: KeyedTable) -> Iterator[tuple[WriteId, DataFrame]]:
         """The inserts and updates of each batch that ``target`` has not taken in, oldest first.
@@ -48,8 +50,11 @@ class ChangeFeed:
         done = target.progress(WRITER)
         for version in self.versions():
             if version > done:
-                changes = self.table.read_batch(_batch_id(version))
-                yield WriteId(WRITER, version), changes.where("change_type != 'DELETE'")
+                yield WriteId(WRITER, version), self.leading_to(version).where("change_type != 'DELETE'")
+
+    def leading_to(self, version: int) -> DataFrame:
+        """The changes between the capture before and one version of the table."""
+        return self.table.read_batches(_batch_id(version))
 
     def record(self, before: DataFrame, after: DataFrame, version: int, at: datetime) -> None:
         """Append the difference between two states of the table, once per ``version``."""
@@ -57,10 +62,19 @@ class ChangeFeed:
         self.table.append(changes.withColumn("captured_at", clock(at)), _batch_id(version))
 
     def capture(self, at: datetime) -> None:
-        """Append whatever has changed in the stored table since the last capture."""
+        """Append whatever has changed in the stored table since the last capture.
+
+        Only keys and digests of the two versions are shuffled. Whole rows are fetched for the keys that differ.
+        """
         captured, latest = max(self.versions(), default=0), self._source.latest_version()
         if latest > captured:
-            self.record(self._source.read(captured), self._source.read(latest), latest, at)
+            states = self._source.read(captured), self._source.read(latest)
+            before, after = (state.drop(*VOLATILE_COLUMNS) for state in states)
+            with scratch_scope(self.table.spark):
+                if captured:
+                    differing = KeySet(materialize(differing_keys(before, after, self._source.spec.keys)))
+                    before, after = differing.among(before), differing.among(after)
+                self.record(before, after, latest, at)
 
 
 def _batch_id(version: int) -> str:

@@ -9,7 +9,7 @@ from spokehouse.feeds import loaded_before
 from spokehouse.operators.joins import lookup
 from spokehouse.operators.merge import deferred_versions, new_versions
 from spokehouse.settings import Run
-from spokehouse.sources.tables import KeyedTable, TableSpec
+from spokehouse.sources.tables import KeyedTable, TableSpec, by_month
 from spokehouse.sources.versions import WriteId
 from spokehouse.validation.users import validated_users
 
@@ -27,6 +27,8 @@ USER_TABLE = TableSpec(
     "curated/dim_users",
     "user_id string, email string, city string, start_date date, end_date date, is_current boolean",
     keys=("user_id", "start_date"),
+    # Current versions share one partition, and the months of closed ones are never touched again.
+    partitioning=by_month("end_month", "end_date"),
 )
 
 # A change in one of these starts a new version of the rider.
@@ -54,13 +56,14 @@ def station_dimension(stations: DataFrame) -> DataFrame:
 def merge_user_versions(
     dimension: KeyedTable, users: DataFrame, day: date, write_id: WriteId | None = None, deferred: bool = False
 ) -> None:
-    """Merge the validated riders into the stored dimension, writing only the versions that open or close.
+    """Merge the validated riders into the stored dimension.
 
     With ``deferred``, a successor opens one run after its predecessor closed. Repeating such a merge does
     change the table, so give it a ``write_id``.
     """
     versions = deferred_versions if deferred else new_versions
-    dimension.upsert(versions(dimension.read().where("is_current"), users, "user_id", VERSIONED_COLUMNS, day), write_id)
+    current = dimension.scan().where("end_month = 'none'")
+    dimension.upsert(versions(current, users, "user_id", VERSIONED_COLUMNS, day), write_id)
 
 
 def replay_user_versions(dimension: KeyedTable, raw: DataFrame, runs: Iterable[Run], deferred: bool = False) -> None:

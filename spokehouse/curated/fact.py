@@ -10,9 +10,12 @@ from spokehouse.functions.rules import Rules, any_fired
 from spokehouse.functions.times import clock
 from spokehouse.operators.merge import merge
 from spokehouse.settings import DEFAULT_THRESHOLDS, Thresholds
-from spokehouse.sources.tables import KeyedTable, TableSpec
+from spokehouse.sources.tables import KeyedTable, TableSpec, by_month
 from spokehouse.sources.versions import WriteId
 
+# No merge changes a start time, so a row never leaves its partition.
+START_MONTH = "start_month"
+
 TABLE = TableSpec(
     "curated/rentals_fact",
     """rental_id string, user_id string, bike_id string, start_station_id string, end_station_id string,
@@ -20,6 +23,7 @@ TABLE = TableSpec(
     channel string, speed_kmh double, ultra_short_trip_flag int, unrealistic_speed_flag int, dq_status string,
     ingestion_ts timestamp_ntz, is_flagged boolean""",
     keys=("rental_id",),
+    partitioning=by_month(START_MONTH, "start_time"),
 )
 
 # What a known rental takes from a correction, and from a bulk load. Ids, times and channel never change.
@@ -54,28 +58,32 @@ def flag_anomalies(rows: DataFrame, limits: Thresholds = DEFAULT_THRESHOLDS) ->
 
 
 def load_fact(fact: KeyedTable, rentals: DataFrame, at: datetime, write_id: WriteId | None = None) -> None:
-    """Upsert the whole validated table. Nearly every row gets a new ``ingestion_ts``, so a snapshot is written."""
+    """Upsert the whole validated table. Nearly every row gets a new ``ingestion_ts``, so all are rewritten."""
     fact.replace(merge(fact.read(), as_fact_rows(rentals, clock(at)), TABLE.keys, RELOADED_COLUMNS), write_id)
 
 
 def merge_then_flag(
     fact: KeyedTable,
     changed: DataFrame,
-    write_id: WriteId | None = None,
+    write_id: WriteId,
     update: Collection[str] = CORRECTED_COLUMNS,
     limits: Thresholds = DEFAULT_THRESHOLDS,
 ) -> None:
-    """Upsert new and corrected fact rows and apply the anomaly rules. Of a large fact, only those rows are written."""
+    """Upsert new and corrected fact rows in one write, after which the anomaly rules hold for every row.
+
+    As a rule that rewrites only the months of those rows. But another job, such as a bulk load, may have written rows
+    that the rules have not seen, and then they are applied to all.
+    """
 
     def merged_into(stored: DataFrame) -> DataFrame:
         return flag_anomalies(merge(stored, changed, TABLE.keys, update), limits)
 
-    if fact.is_small():
+    if fact.changed_since_last_write_of(write_id.writer):
         fact.replace(merged_into(fact.read()), write_id)
     else:
-        fact.upsert(merged_into(fact.rows_for(changed.select(*TABLE.keys))), write_id)
+        fact.update(changed.select(*TABLE.keys), merged_into, write_id)
 
 
 def flag_stored_anomalies(fact: KeyedTable, limits: Thresholds = DEFAULT_THRESHOLDS) -> None:
-    """Apply the anomaly rules to the whole fact, writing only the rows that gain a flag."""
-    fact.upsert(flag_anomalies(fact.read().where("NOT is_flagged"), limits).where("is_flagged"))
+    """Apply the anomaly rules to the whole fact."""
+    fact.replace(flag_anomalies(fact.read(), limits))

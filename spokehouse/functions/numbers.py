@@ -1,19 +1,44 @@
 """Exact money and percentages.
 
 A sum of doubles depends on the order in which partitions finish, and can round a half cent either way.
-Prices are therefore added as decimals, and become doubles again only after rounding.
+Prices are therefore added as decimals, and become doubles again only after rounding. No one decimal type holds both
+the largest sum and the finest fraction, so an *amount* keeps its whole and fractional parts apart.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-EXACT_TYPE = "decimal(31, 12)"
-TOTAL_TYPE = "decimal(38, 12)"
+AMOUNT_TYPE = "struct<whole decimal(34, 0), fraction decimal(38, 24)>"
 
+_TOTAL_TYPE = "decimal(38, 12)"
 
-def exact(column: str) -> Column:
-    """A parsed number as the decimal it was written as, to twelve places."""
-    return F.expr(f"cast({column} AS {EXACT_TYPE})")
+
+def amount(number: str) -> str:
+    """A parsed number as the decimal it was written as. From 1 upwards, a double has no more than 16 places."""
+    coarse, fine = f"cast({number} AS decimal(38, 18))", "decimal(28, 24)"
+    fraction = f"if(abs({number}) < 1, cast({number} AS {fine}), cast({coarse} % 1 AS {fine}))"
+    return f"named_struct('whole', cast({coarse} DIV 1 AS decimal(24, 0)), 'fraction', {fraction})"
+
+
+def amount_sum(amounts: str) -> Column:
+    """The exact sum of amounts, as an aggregate. Without any, its parts are null."""
+    return F.expr(f"cast(struct(sum({amounts}.whole), sum({amounts}.fraction)) AS {AMOUNT_TYPE})")
+
+
+def money(total: str) -> Column:
+    """An amount rounded to two places, halves away from zero."""
+    return rounded(_thousandths(total))
+
+
+def money_per(total: str, count: str) -> Column:
+    """An amount divided by a count and rounded like ``money``; null when the count is zero."""
+    return rounded_ratio(_thousandths(total), count)
+
+
+def _thousandths(total: str) -> str:
+    """An amount cut towards zero at three places, which no rounding to two can tell from the amount itself."""
+    floor = f"cast(floor({total}.fraction, 3) AS decimal(17, 3))"
+    return f"({total}.whole + {floor} + if({total}.whole + {floor} < 0 AND {total}.fraction != {floor}, 0.001, 0))"
 
 
 def rounded(total: str) -> Column:
@@ -27,7 +52,7 @@ def rounded_ratio(total: str, count: str) -> Column:
     Decimal division itself rounds, which could lift a quotient onto a half. Taking the remainder off
     first cuts the quotient to three places, so the division is exact and only one rounding happens.
     """
-    dividend, divisor = f"cast({total} AS {TOTAL_TYPE})", f"nullif({count}, 0)"
+    dividend, divisor = f"cast({total} AS {_TOTAL_TYPE})", f"nullif({count}, 0)"
     return rounded(f"({dividend} - {dividend} % ({divisor} * 0.001)) / {divisor}")
 
 
@@ -38,4 +63,4 @@ def percentage(part: str, whole: str) -> Column:
 
 def price_totals(column: str = "price") -> list[Column]:
     """The aggregates ``price_sum`` and ``price_count``, from which revenue and mean price follow."""
-    return [F.sum(exact(column)).alias("price_sum"), F.count(column).alias("price_count")]
+    return [amount_sum(amount(column)).alias("price_sum"), F.count(column).alias("price_count")]

@@ -5,8 +5,11 @@ from urllib.parse import quote
 
 from pyspark.sql import DataFrame
 
-from spokehouse.governance.policies import ADMIN_ROLE, mask_columns
+from spokehouse.feeds import Layer
+from spokehouse.governance.policies import ADMIN_ROLE, GRANT_TABLE, granted_to, mask_columns, with_places
 from spokehouse.operators.joins import lookup
+from spokehouse.session import side_by_side
+from spokehouse.sources.scratch import cached
 from spokehouse.sources.tables import TableSpec, Warehouse
 
 PERSONAL_COLUMNS = ("email", "phone", "start_gps", "end_gps")
@@ -25,7 +28,7 @@ def export_table(role: str) -> TableSpec:
 def export_trips(
     warehouse: Warehouse, trips: DataFrame, users: DataFrame, roles: Sequence[str]
 ) -> dict[str, DataFrame]:
-    """Write one export per role and return them.
+    """Write one export of all ``trips`` per role and return them.
 
     The administrator's comes first, and each further one is masked from the one before. So the trips are joined
     once, and clear values are written nowhere but in the administrator's folder.
@@ -34,3 +37,19 @@ def export_trips(
     for role in sorted(roles, key=lambda name: name != ADMIN_ROLE):
         rows = exports[role] = warehouse.store(export_table(role), mask_columns(rows, role, PERSONAL_COLUMNS))
     return exports
+
+
+def export_granted_trips(
+    warehouse: Warehouse, trips: DataFrame, validated: Layer, roles: Sequence[str]
+) -> dict[str, DataFrame]:
+    """Write and return each role's export of the trips that the warehouse's grants give it, masked for that role."""
+    grants = warehouse.keyed_table(GRANT_TABLE).read()
+    placed = with_places(trips, validated.users, validated.stations, "email", "phone")
+    # Cached and not written to scratch space, where others might read the clear values.
+    with cached(placed.select(*export_table(ADMIN_ROLE).columns, "region", "city_zone")) as rows:
+
+        def export(role: str) -> DataFrame:
+            own = granted_to(rows, grants, role)
+            return warehouse.store(export_table(role), mask_columns(own, role, PERSONAL_COLUMNS))
+
+        return dict(zip(roles, side_by_side(warehouse.spark, export, roles)))

@@ -6,11 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.operators.joins import lookup
+from spokehouse.sources.dataset import ROLE_GRANTS_SCHEMA
+from spokehouse.sources.tables import TableSpec
 
 # The one role that may read personal data, and the text that all others see in its place.
 ADMIN_ROLE = "ACCOUNTADMIN"
 MASK = "***MASKED***"
 
+# Which regions and city zones each role may see the rentals of. A role without grants sees none.
+GRANT_TABLE = TableSpec("curated/role_grants", ROLE_GRANTS_SCHEMA)
+
 
 def mask_columns(rows: DataFrame, role: str, columns: Sequence[str]) -> DataFrame:
     """Hide ``columns`` from all but the administrator. Nulls are masked too, as absence also tells something."""
@@ -27,6 +32,21 @@ def riders_as_seen_by(dimension: DataFrame, role: str, exempt_roles: Collection[
     return mask_columns(rows_for_role(dimension, role, "city", exempt_roles), role, ["email"])
 
 
+def with_places(trips: DataFrame, users: DataFrame, stations: DataFrame, *rider_columns: str) -> DataFrame:
+    """Add what grants are about, the rider's ``region`` and the start station's ``city_zone``."""
+    zones = stations.selectExpr("station_id AS start_station_id", "city_zone")
+    riders = users.select("user_id", "region", *rider_columns)
+    return lookup(lookup(trips, zones, "start_station_id"), riders, "user_id")
+
+
+def granted_to(placed: DataFrame, grants: DataFrame, role: str) -> DataFrame:
+    """The rows of ``with_places`` that one role may see, each once. No role is exempt."""
+    for kind in ("region", "city_zone"):
+        own = grants.where((F.col("role_name") == role) & (F.col("grant_kind") == kind))
+        placed = lookup(placed, own.selectExpr(f"grant_value AS {kind}", f"true AS has_{kind}").distinct(), kind)
+    return placed.where("has_region OR has_city_zone").drop("has_region", "has_city_zone")
+
+
 def trips_by_grant(trips: DataFrame, users: DataFrame, stations: DataFrame, grants: DataFrame) -> DataFrame:
     """One row per role and trip that it may see, through the rider's region or the start station's city zone.
 
@@ -34,8 +54,7 @@ def trips_by_grant(trips: DataFrame, users: DataFrame, stations: DataFrame, gran
     the size of the trips, needs no shuffle to remove repeats.
     """
     grants = grants.dropna().distinct()
-    zones = stations.selectExpr("station_id AS start_station_id", "city_zone")
-    placed = lookup(lookup(trips, zones, "start_station_id"), users.select("user_id", "region"), "user_id")
+    placed = with_places(trips, users, stations)
     claims = placed.selectExpr("*", "stack(2, 'region', region, 'city_zone', city_zone) AS (grant_kind, grant_value)")
     granted = lookup(claims, grants, ["grant_value", "grant_kind"], "inner")
     regions = grants.where("grant_kind = 'region'").selectExpr("role_name", "grant_value AS region")

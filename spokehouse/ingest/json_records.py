@@ -4,13 +4,13 @@ Keys bind to the feed's columns by exact name. A value that is not a string is k
 """
 
 from collections.abc import Sequence
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.feeds import Feed
-from spokehouse.ingest.lines import numbered_lines, with_read_position
+from spokehouse.ingest.json_objects import parse_objects
+from spokehouse.ingest.lines import numbered_lines
 from spokehouse.operators.joins import lookup, union_all
 from spokehouse.operators.ordered import SLICE, running_totals
 from spokehouse.sources.landing import LandedFile, LandingFolder
@@ -18,19 +18,17 @@ from spokehouse.sources.scratch import materialize
 
 WHOLE_FILE_BYTES = 8 * 1024 * 1024
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_WHITESPACE = " \t\r\n"
-_FRACTION = r"-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?(?:[eE][+-]?\d++)?"
+WHITESPACE = " \t\r\n"
 
-# A bracket, a stretch of text up to the next bracket outside strings, or a quote that is never closed.
-_TOKEN = r'[\[\]{}]|(?:"(?:[^"\\]++|\\.)*+"|[^\[\]{}"]++)++|"'
+# A bracket, or a stretch of text up to the next bracket outside strings. Its last string may be cut off.
+_TOKEN = r'(?s)[\[\]{}]|(?:"(?:[^"\\]++|\\.?)*+"?|[^\[\]{}"]++)++'
 
 
 def read_ndjson(landing: LandingFolder, files: Sequence[LandedFile], feed: Feed) -> DataFrame:
     """One record per line that is exactly one JSON object. Other lines, unless blank, keep their numbers."""
-    lines = numbered_lines(landing.lines(files).where(_stripped("line_text") != ""))
-    parsed = _with_single_record(lines, "line_text", feed).where("record IS NOT NULL")
-    return parsed.selectExpr("file_path", "line_number AS record_number", "record.*")
+    lines = numbered_lines(landing.lines(files).where(stripped("line_text") != ""))
+    parsed = lines.withColumn("record", single_record(F.col("line_text"), feed)).dropna(subset="record")
+    return parsed.select("file_path", F.col("line_number").alias("record_number"), *_fields(feed))
 
 
 def read_json_arrays(
@@ -38,77 +36,75 @@ def read_json_arrays(
 ) -> DataFrame:
     """One record per element of each file that is one array of objects. Any other file gives no rows.
 
-    A small file is parsed in one go. A larger one is cut into its elements first, so no task has to hold it.
+    A small file is parsed in one go. A larger one is cut into its elements first, so no task has to hold it, even if
+    it is all on one line.
     """
     small = {file for file in files if file.size_bytes is not None and file.size_bytes <= whole_file_bytes}
     large = [file for file in files if file not in small]
     records = [_parse_whole(landing.whole_texts(sorted(small)), feed)]
     if large:
-        records.append(_parse_elements(_array_elements(landing.lines(large)), feed))
+        records.append(_parse_elements(_array_elements(_tokens(landing.stretches(large, "}"))), feed))
     return union_all(records)
 
 
-def _stripped(column: str) -> Column:
-    return F.btrim(column, F.lit(_WHITESPACE))
+def stripped(column: Column | str) -> Column:
+    return F.btrim(column, F.lit(WHITESPACE))
 
 
-def _with_fractions_quoted(objects: Column, feed: Feed) -> Column:
-    """Keep the feed's fractional numbers as written. The parser would turn 0.0005 into 5.0E-4."""
-    key = rf'[{{,]\s*+"(?:{"|".join(feed.columns)})"\s*+:\s*+'
-    return F.regexp_replace(objects, f"({key})({_FRACTION})", '$1"$2"')
+def without_byte_order_mark(column: str) -> Column:
+    return F.when(F.col(column).startswith("﻿"), F.substr(column, F.lit(2))).otherwise(F.col(column))
 
 
-def _with_records(rows: DataFrame, objects: Column, feed: Feed) -> DataFrame:
-    """Add ``records``, parsed from comma-separated JSON objects; null if the text is anything else.
-
-    ``from_json`` ignores whatever follows the first complete value. A marker object is therefore put
-    behind the text: if the parser gets as far as that, it has accepted everything before it.
-    """
-    marker = uuid4().hex
-    document = F.concat(F.lit("["), _with_fractions_quoted(objects, feed), F.lit(f',{{"_marker":"{marker}"}}]'))
-    parsed = F.from_json(document, f"array<struct<{feed.record_schema}, _marker string>>", _STRICT)
-    complete = f"try_element_at(parsed, -1)._marker = '{marker}' AND forall(parsed, record -> record IS NOT NULL)"
-    # Filters cannot move through a generator, which keeps them from repeating the parse.
-    return (
-        rows.withColumn("parsed", F.explode(F.array(parsed)))
-        .withColumn("records", F.expr(f"if({complete}, slice(parsed, 1, size(parsed) - 1), NULL)"))
-        .drop("parsed")
-    )
+def single_record(text: Column, feed: Feed) -> Column:
+    """The values of the feed's columns; null unless the text is exactly one object."""
+    records = F.array(parse_objects(F.concat(F.lit("["), text, F.lit("]")), feed.columns))
+    return F.get(F.flatten(F.filter(records, lambda found: F.size(found) == 1)), 0)
 
 
-def _with_single_record(rows: DataFrame, column: str, feed: Feed) -> DataFrame:
-    """Replace a text column by ``record``, which is null unless the text is exactly one object."""
-    record = F.expr("if(size(records) = 1, records[0], NULL)").dropFields("_marker")
-    return _with_records(rows, F.col(column), feed).withColumn("record", record).drop("records", column)
+def _fields(feed: Feed) -> list[Column]:
+    return [F.expr(f"record[{place}] AS {name}") for place, name in enumerate(feed.columns)]
 
 
 def _parse_whole(texts: DataFrame, feed: Feed) -> DataFrame:
-    bracketed = rf"(?s)\A\uFEFF?[{_WHITESPACE}]*\[(.*)\][{_WHITESPACE}]*\z"
-    parsed = _with_records(texts, F.regexp_extract("text", bracketed, 1), feed)
+    parsed = texts.select("file_path", parse_objects(without_byte_order_mark("text"), feed.columns).alias("records"))
     elements = parsed.select("file_path", F.posexplode("records").alias("index", "record"))
-    return elements.selectExpr("file_path", "index + 1L AS record_number", "record.*").drop("_marker")
+    return elements.select("file_path", F.expr("index + 1L AS record_number"), *_fields(feed))
 
 
 def _parse_elements(elements: DataFrame, feed: Feed) -> DataFrame:
-    parsed = materialize(_with_single_record(elements, "text", feed))
+    parsed = materialize(elements.withColumn("record", single_record(F.col("text"), feed)).drop("text"))
     intact = parsed.groupBy("file_path").agg(F.expr("every(record IS NOT NULL) AS ok")).where("ok")
-    return lookup(parsed, intact, "file_path", "left_semi").select("file_path", "record_number", "record.*")
+    return lookup(parsed, intact, "file_path", "left_semi").select("file_path", "record_number", *_fields(feed))
 
 
-def _array_elements(lines: DataFrame) -> DataFrame:
-    """``file_path``, ``record_number`` and ``text`` of each element of the files shaped like ``[{..}, {..}]``.
+def _tokens(stretches: DataFrame) -> DataFrame:
+    """Cut stretches of text that end at a closing brace into tokens, each with its ``step`` in nesting depth.
 
-    A JSON string cannot span lines, so each line can be cut at its brackets on its own. A running total
-    of the brackets then gives the nesting depth, and one of the braces at depth 1 the element's number.
+    A brace may stand inside a string. The number of quotes before a stretch tells whether it begins in one.
     """
-    cut = F.explode(F.regexp_extract_all(F.concat("line_text", F.lit("\n")), F.lit(_TOKEN), 0))
-    tokens = lines.select("file_path", SLICE, cut.alias("token")).where(_stripped("token") != "")
-    step = F.expr("CASE WHEN token IN ('[', '{') THEN 1 WHEN token IN (']', '}') THEN -1 ELSE 0 END")
-    tokens = with_read_position(tokens.withColumn("step", step))
+    quotes = F.regexp_count(F.regexp_replace("text", r"(?s)\\.", ""), F.lit('"'))
+    counted = stretches.withColumn("quotes", quotes)
+    counted = running_totals(counted, ["file_path"], ["position"], {"quotes_so_far": "quotes"})
+    counted = counted.withColumn("reopened", F.expr("int((quotes_so_far - quotes) % 2)"))
+    cut = F.posexplode(F.regexp_extract_all(F.expr("""repeat('"', reopened) || text"""), F.lit(_TOKEN), 0))
+    tokens = counted.select("file_path", SLICE, "position", "reopened", cut.alias("index", "token"))
+    return tokens.where(stripped("token") != "").selectExpr(
+        "file_path",
+        SLICE,
+        "struct(position, index) AS position",
+        "if(index = 0, substr(token, reopened + 1), token) AS token",
+        "CASE WHEN token IN ('[', '{') THEN 1 WHEN token IN (']', '}') THEN -1 ELSE 0 END AS step",
+    )
 
+
+def _array_elements(tokens: DataFrame) -> DataFrame:
+    """``file_path``, ``record_number`` and ``text`` of each element of the files shaped like ``[{..}, {..}]``.
+
+    A running total of the brackets gives the nesting depth, and one of the braces at depth 1 the element's number.
+    """
     tokens = running_totals(tokens, ["file_path"], ["position"], {"depth_after": "step"})
     tokens = tokens.withColumn("depth", F.expr("depth_after - step"))
-    frame = F.when(F.col("depth") == 1, _stripped("token"))
+    frame = F.when(F.col("depth") == 1, stripped("token"))
     marks = {"opens": frame.eqNullSafe("{").cast("int"), "separates": frame.eqNullSafe(",").cast("int")}
     tokens = materialize(tokens.withColumns(marks))
     tokens = running_totals(tokens, ["file_path"], ["position"], {"record_number": "opens", "commas": "separates"})

@@ -9,7 +9,6 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
-from itertools import islice
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,12 +17,11 @@ from spokehouse.feeds import BIKES, FILE_NAME, LOADED_AT, RENTALS, ROW_NUMBER, S
 from spokehouse.functions.times import instant
 from spokehouse.ingest.csv_records import read_csv
 from spokehouse.ingest.json_records import read_json_arrays, read_ndjson
-from spokehouse.operators.joins import rows_with_keys
-from spokehouse.sources.landing import LandedFile, LandingFolder, each_file
+from spokehouse.operators.joins import union_all
+from spokehouse.sources.landing import LandedFile, LandingFolder, in_lots
 from spokehouse.sources.scratch import scratch_scope
-from spokehouse.sources.tables import AppendTable, Warehouse
-
-FILES_PER_APPEND = 10_000
+from spokehouse.sources.tables import TableSpec, Warehouse
+from spokehouse.sources.versions import WriteId
 
 _log = logging.getLogger(__name__)
 
@@ -78,26 +76,38 @@ def with_lineage(records: DataFrame, loaded_at: datetime) -> DataFrame:
     return named.withColumn(LOADED_AT, instant(loaded_at))
 
 
-def not_yet_loaded(listing: DataFrame, raw: DataFrame) -> DataFrame:
-    """The listed files that ``raw`` lacks. Parquet's statistics spare it from reading the loads of other names."""
-    loaded = rows_with_keys(raw.select(F.col(FILE_NAME).alias("file_path")), listing.select("file_path"))
-    return listing.join(loaded.distinct(), "file_path", "left_anti")
+def loaded_files(warehouse: Warehouse, feed: Feed) -> DataFrame:
+    """The ``file_path`` of all that a raw table has taken in.
+
+    The paths are kept in a small table. It first catches up with the lineage of the appends that it has not seen, so no
+    other append is listed or read, and a stop can never leave the two at odds.
+    """
+    raw = warehouse.append_table(feed.raw_table)
+    known = warehouse.keyed_table(TableSpec(f"state/loaded_{feed.name}", "batch_id string, file_path string"))
+    batch_ids = raw.batch_ids()
+    progress = WriteId("appends", len(batch_ids))
+    if batch_ids and not known.has_applied(progress):
+        seen = {row.batch_id for row in known.read().select("batch_id").dropna().collect()}
+        unseen = [batch_id for batch_id in batch_ids if batch_id not in seen]
+        paths = raw.read_batches(*unseen).select(F.col(FILE_NAME).alias("file_path")).distinct()
+        marks = warehouse.spark.range(1).select(F.explode(F.split(F.lit("/".join(unseen)), "/")).alias("batch_id"))
+        known.replace(union_all([known.read(), paths, marks]).hint("rebalance"), progress)
+    return known.read().select("file_path")
 
 
-def load_listed(table: AppendTable, landing: LandingFolder, loader: Loader, listing: DataFrame, at: datetime) -> None:
-    """Append those files of ``listing`` that the table does not hold yet. A file is never split over appends."""
-    pending = each_file(not_yet_loaded(listing, table.read()) if table.batch_ids() else listing)
-    while files := list(islice(pending, FILES_PER_APPEND)):
+def load_listed(warehouse: Warehouse, landing: LandingFolder, loader: Loader, listing: DataFrame, at: datetime) -> None:
+    """Append those files of ``listing`` that are not loaded yet. A file is never split over appends."""
+    table = warehouse.append_table(loader.feed.raw_table)
+    for files in in_lots(listing.join(loaded_files(warehouse, loader.feed), "file_path", "left_anti")):
         _log.info("loading %d files from %s/%s", len(files), landing.root, loader.feed.folder)
         with scratch_scope(table.spark):
-            table.append(with_lineage(loader.read(landing, files), at))
+            table.append(with_lineage(loader.read(landing, files), at), unless_empty=True)
 
 
 def catch_up(warehouse: Warehouse, landing: LandingFolder, loader: Loader, at: datetime) -> DataFrame:
     """Load everything that has landed for ``loader`` and is not loaded yet, and return the whole raw table."""
-    table = warehouse.append_table(loader.feed.raw_table)
-    load_listed(table, landing, loader, landing.listing(loader.feed.folder, loader.suffix), at)
-    return table.read()
+    load_listed(warehouse, landing, loader, landing.listing(loader.feed.folder, loader.suffix), at)
+    return warehouse.append_table(loader.feed.raw_table).read()
 
 
 def import_history(warehouse: Warehouse, feed: Feed, raw: DataFrame) -> None:

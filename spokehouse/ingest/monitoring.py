@@ -4,36 +4,40 @@ The reports take a table of lines, with ``file_path``, ``line_no`` and ``line_te
 folder's line archive, or the folder itself as ``landed_lines`` reads it.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.feeds import FEEDS, FILE_NAME, LOADED_AT, Layer
+from spokehouse.feeds import FEEDS, FILE_NAME, LOADED_AT, RENTALS, Layer
 from spokehouse.ingest.csv_records import IS_NOT_EMPTY, with_refusal_reason
+from spokehouse.ingest.json_records import WHITESPACE, single_record, stripped, without_byte_order_mark
 from spokehouse.ingest.lines import numbered_lines
-from spokehouse.ingest.loaders import CSV_LOADERS, CsvLoader, not_yet_loaded
+from spokehouse.ingest.loaders import CSV_LOADERS, RENTAL_JSON_ARRAY, RENTAL_NDJSON, CsvLoader, Loader, loaded_files
 from spokehouse.operators.joins import lookup, union_all
-from spokehouse.sources.landing import LandingFolder, each_file
-from spokehouse.sources.tables import TableSpec
+from spokehouse.sources.landing import LandingFolder, in_lots
+from spokehouse.sources.scratch import materialize
+from spokehouse.sources.tables import TableSpec, Warehouse
 
 QUARANTINE_TABLE = TableSpec(
     "audit/refused_records", "file_path string, line_no bigint, entity string, reason string, line_text string"
 )
 
 
-def loader_name() -> Column:
-    """The feed whose CSV loader takes ``file_path``, or null."""
-    return F.coalesce(*(F.when(loader.takes("file_path"), loader.feed.name) for loader in CSV_LOADERS))
+def loader_name(loaders: Sequence[Loader] = CSV_LOADERS) -> Column:
+    """The feed whose loader takes ``file_path``, or null."""
+    return F.coalesce(*(F.when(loader.takes("file_path"), loader.feed.name) for loader in loaders))
 
 
-def landed_lines(landing: LandingFolder, unless_in: Layer | None = None) -> DataFrame:
-    """The lines of the files that the CSV loaders take, leaving out the files that a raw layer holds already."""
+def landed_lines(landing: LandingFolder, loaders: Sequence[Loader], unless_in: Warehouse | None = None) -> DataFrame:
+    """The lines of the files that ``loaders`` take, leaving out the files that a warehouse holds already."""
 
-    def listing(loader: CsvLoader) -> DataFrame:
+    def listing(loader: Loader) -> DataFrame:
         files = landing.listing(loader.feed.folder, loader.suffix)
-        return files if unless_in is None else not_yet_loaded(files, unless_in.of(loader.feed))
+        return files.join(loaded_files(unless_in, loader.feed), "file_path", "left_anti") if unless_in else files
 
-    files = list(each_file(union_all(map(listing, CSV_LOADERS))))
-    return numbered_lines(landing.lines(files)).withColumnRenamed("line_number", "line_no")
+    lots = [numbered_lines(landing.lines(files)) for files in in_lots(union_all(map(listing, loaders)))]
+    return union_all(lots or [numbered_lines(landing.lines([]))]).withColumnRenamed("line_number", "line_no")
 
 
 def landed_files(lines: DataFrame) -> DataFrame:
@@ -46,14 +50,14 @@ def landed_files(lines: DataFrame) -> DataFrame:
     return files.withColumn("loader", loader_name())
 
 
-def load_status(lines: DataFrame, raw: Layer) -> DataFrame:
+def load_status(lines: DataFrame, raw: Layer, loaders: Sequence[Loader] = CSV_LOADERS) -> DataFrame:
     """For each file that is loaded or due to be: whether it is, how often, and how much is still waiting."""
     loaded_rows = union_all(
         raw.of(feed).selectExpr(f"'{feed.name}' AS entity", f"{FILE_NAME} AS file_path", LOADED_AT) for feed in FEEDS
     )
     loads = loaded_rows.groupBy("entity", "file_path", LOADED_AT).agg(F.count("*").alias("row_count"))
     landed = lines.groupBy("file_path").agg(F.count("*").alias("line_count"))
-    due = landed.withColumn("entity", loader_name()).dropna(subset="entity")
+    due = landed.withColumn("entity", loader_name(loaders)).dropna(subset="entity")
     return (
         union_all([loads, due])
         .groupBy("entity", "file_path")
@@ -78,3 +82,42 @@ def refused_records(lines: DataFrame) -> DataFrame:
         return refused.withColumn("entity", F.lit(loader.feed.name))
 
     return union_all(map(refused_by, CSV_LOADERS)).to(QUARANTINE_TABLE.schema)
+
+
+def judge_json_files(lines: DataFrame, landing: LandingFolder) -> tuple[DataFrame, DataFrame]:
+    """Each JSON file's ``status``, ``rows_loaded`` and ``lines_refused``, and the refused lines for the quarantine.
+
+    ``lines`` are those of ``landing``. An NDJSON line is refused alone, and a damaged array with all its lines.
+    """
+    text = F.when(F.col("line_no") == 1, without_byte_order_mark("line_text")).otherwise(F.col("line_text"))
+    ndjson = lines.where(RENTAL_NDJSON.takes("file_path")).withColumn("loads", single_record(text, RENTALS).isNotNull())
+    is_malformed = ~F.col("loads") & (stripped(text) != "")
+    ndjson = materialize(ndjson.withColumn("line_text", F.when(is_malformed, F.col("line_text"))))
+    by_line = ndjson.groupBy("file_path").agg(
+        F.count_if("loads").alias("rows_loaded"), F.count("line_text").alias("lines_refused")
+    )
+
+    arrays = lines.where(RENTAL_JSON_ARRAY.takes("file_path"))
+    lots = in_lots(landing.listing(RENTALS.folder, RENTAL_JSON_ARRAY.suffix))
+    elements = [materialize(RENTAL_JSON_ARRAY.read(landing, files).groupBy("file_path").count()) for files in lots]
+    bare = arrays.withColumns({"bare": F.translate(text, WHITESPACE, ""), "count": F.lit(0)})
+    is_empty_array = """sum(length(bare)) = 2
+        AND max(if(bare IN ('[', '[]'), line_no, NULL)) <= max(if(bare IN (']', '[]'), line_no, NULL))"""
+    by_file = union_all([bare, *elements]).groupBy("file_path").agg(
+        F.sum("count").alias("rows_loaded"),
+        F.expr(f"if(sum(count) > 0 OR ({is_empty_array}), 0, count(line_no)) AS lines_refused"),
+    )
+
+    status = "if(lines_refused > 0, if(rows_loaded > 0, 'PARTIAL', 'REJECTED'), if(rows_loaded > 0, 'LOADED', 'EMPTY'))"
+    files = materialize(by_line.unionByName(by_file).withColumn("status", F.expr(status)))
+    rejected = lookup(arrays, files.where("status = 'REJECTED'"), "file_path", "left_semi")
+    refused = {"MALFORMED": ndjson.dropna(subset="line_text"), "FILE_REJECTED": rejected}
+    quarantine = union_all(rows.withColumn("reason", F.lit(reason)) for reason, rows in refused.items())
+    return files, quarantine.withColumn("entity", F.lit(RENTALS.name)).to(QUARANTINE_TABLE.schema)
+
+
+def json_report(files: DataFrame, refused: DataFrame) -> DataFrame:
+    """One row per JSON file and one per malformed NDJSON line, each with its file's totals."""
+    malformed = refused.where("reason = 'MALFORMED'").withColumnRenamed("reason", "status")
+    rows = union_all([files, lookup(malformed, files.drop("status"), "file_path")])
+    return rows.select("file_path", "line_no", "status", "rows_loaded", "lines_refused", "line_text")

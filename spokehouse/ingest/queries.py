@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from spokehouse.feeds import USERS
 from spokehouse.ingest import loaders, monitoring
 from spokehouse.settings import YEAR_END
-from spokehouse.sources.archive import temporarily_restored
+from spokehouse.sources.archive import restore_landing_folder, temporarily_restored
 from spokehouse.sources.dataset import Dataset
+from spokehouse.sources.scratch import scratch_path
 from spokehouse.sources.tables import Warehouse
 
 
@@ -66,6 +67,17 @@ def ingest_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine.read()
 
 
+def json_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The load status of every landed JSON file, and the NDJSON lines that are refused."""
+    archive = Dataset(spark, data_dir).landing_lines()
+    arrays = archive.where(loaders.RENTAL_JSON_ARRAY.takes("file_path"))
+    landing = restore_landing_folder(arrays, scratch_path(spark, "landing"))
+    files, refused = monitoring.judge_json_files(archive, landing)
+    quarantine = Warehouse.temporary(spark).append_table(monitoring.QUARANTINE_TABLE)
+    quarantine.append(refused)
+    return monitoring.json_report(files, quarantine.read())
+
+
 def _load(warehouse: Warehouse, data_dir: str, loader: loaders.Loader) -> DataFrame:
     archive = Dataset(warehouse.spark, data_dir).landing_lines()
     lines = archive.where(F.col("file_path").startswith(f"{loader.feed.folder}/"))

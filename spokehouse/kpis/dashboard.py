@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokehouse.feeds import LOADED_AT, Layer
-from spokehouse.functions.numbers import percentage, price_totals, rounded, rounded_ratio
+from spokehouse.functions.numbers import amount_sum, money, money_per, percentage, price_totals
 from spokehouse.functions.rules import any_fired
 from spokehouse.functions.times import each_day, month_start, utc_date
 from spokehouse.kpis.headline import IS_ANOMALY, anomaly_score
@@ -116,7 +116,8 @@ def revenue_slices(validated: Layer) -> DataFrame:
         .groupBy(*CUBE_DIMENSIONS)
         .agg(F.count("*").alias("total_rentals"), F.count_if(F.expr(IS_ANOMALY)).alias("anomalies"), *price_totals())
     )
-    measures = [F.sum(column).alias(column) for column in cells.columns if column not in CUBE_DIMENSIONS]
+    measures = [F.sum(column).alias(column) for column in ("total_rentals", "anomalies", "price_count")]
+    measures.append(amount_sum("price_sum").alias("price_sum"))
     slices = cells.cube(*CUBE_DIMENSIONS).agg(F.grouping_id().alias("rolled_up"), *measures)
-    revenue = {"total_revenue": rounded("price_sum"), "avg_revenue": rounded_ratio("price_sum", "price_count")}
+    revenue = {"total_revenue": money("price_sum"), "avg_revenue": money_per("price_sum", "price_count")}
     return slices.withColumns(revenue).to(CUBE_TABLE.schema)

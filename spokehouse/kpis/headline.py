@@ -5,9 +5,10 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spokehouse.curated.fact import START_MONTH
 from spokehouse.feeds import Layer
-from spokehouse.functions.numbers import percentage, price_totals, rounded, rounded_ratio
-from spokehouse.functions.times import clock
+from spokehouse.functions.numbers import money, money_per, percentage, price_totals
+from spokehouse.functions.times import as_utc, clock
 from spokehouse.operators.joins import union_all
 from spokehouse.settings import DEFAULT_THRESHOLDS, Thresholds
 from spokehouse.validation.bikes import is_healthy
@@ -26,7 +27,7 @@ def anomaly_score(rentals: DataFrame, *groups: str) -> DataFrame:
 def average_revenue(rentals: DataFrame) -> DataFrame:
     """Rentals and mean price per channel, invalid rentals included."""
     return _channel_totals(rentals).select(
-        "channel", "total_rentals", rounded_ratio("price_sum", "price_count").alias("avg_revenue")
+        "channel", "total_rentals", money_per("price_sum", "price_count").alias("avg_revenue")
     )
 
 
@@ -35,8 +36,8 @@ def revenue_by_channel(fact: DataFrame) -> DataFrame:
     return _channel_totals(valid_only(fact)).select(
         "channel",
         "total_rentals",
-        rounded_ratio("price_sum", "price_count").alias("avg_rental_revenue"),
-        rounded("price_sum").alias("total_revenue"),
+        money_per("price_sum", "price_count").alias("avg_rental_revenue"),
+        money("price_sum").alias("total_revenue"),
     )
 
 
@@ -45,9 +46,13 @@ def rider_engagement(
 ) -> DataFrame:
     """Riders with a recent rental, as a percentage of the valid riders.
 
-    The fact keeps the rentals of riders who have since turned invalid, so the ratio can pass 100.
+    The fact keeps the rentals of riders who have since turned invalid, so the ratio can pass 100. Of a stored fact with
+    its partition column, only the last months are read.
     """
-    recent = fact.where(F.col("start_time") >= clock(as_of - timedelta(days=limits.active_days)))
+    since = as_utc(as_of) - timedelta(days=limits.active_days)
+    recent = fact.where(F.col("start_time") >= clock(since))
+    if START_MONTH in fact.columns:
+        recent = recent.where(F.col(START_MONTH) >= f"{since:%Y-%m}")
     active = recent.agg(F.count_distinct("user_id").alias("active_count"))
     registered = valid_only(users).agg(F.count("*").alias("total_count"))
     counts = union_all([active, registered]).agg(*(F.max(name).alias(name) for name in ("active_count", "total_count")))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokehouse.feeds import ARRIVAL_ORDER, LOADED_AT
-from spokehouse.functions.numbers import exact, price_totals, rounded, rounded_ratio
+from spokehouse.functions.numbers import amount, amount_sum, money, money_per, price_totals
 from spokehouse.functions.rules import first_fired
 from spokehouse.functions.times import month_start, utc_date
 from spokehouse.operators.dedup import latest_per_key
@@ -23,16 +23,17 @@ def revenue_by_segment(trips: DataFrame, users: DataFrame) -> DataFrame:
     """
     segments = valid_only(users).select("user_id", first_fired(SEGMENTS, "PRIVATE").alias("segment"))
     per_rider = trips.groupBy("user_id", "plan_type").agg(F.count("*").alias("trip_count"), *price_totals())
-    sums = (F.sum(name).alias(name) for name in ("trip_count", "price_sum", "price_count"))
+    sums = [F.sum(name).alias(name) for name in ("trip_count", "price_count")]
+    sums.append(amount_sum("price_sum").alias("price_sum"))
     totals = lookup(per_rider, segments, "user_id", "inner").groupBy("segment", "plan_type")
     return totals.agg(F.count("*").alias("rider_count"), *sums).select(
         "segment",
         "plan_type",
         "rider_count",
         "trip_count",
-        rounded("price_sum").alias("total_revenue"),
-        rounded_ratio("price_sum", "price_count").alias("revenue_per_trip"),
-        rounded_ratio("price_sum", "rider_count").alias("revenue_per_rider"),
+        money("price_sum").alias("total_revenue"),
+        money_per("price_sum", "price_count").alias("revenue_per_trip"),
+        money_per("price_sum", "rider_count").alias("revenue_per_rider"),
     )
 
 
@@ -54,15 +55,16 @@ def restatements(raw_rentals: DataFrame) -> DataFrame:
         .selectExpr("load_month", "stack(2, 1, sale, -1, replaced) AS (sign, entry)")
         .where("entry IS NOT NULL")
         .groupBy("entry.ride_month", "load_month")
-        .agg(F.sum("sign").alias("rental_change"), F.sum(exact("sign * coalesce(entry.price, 0)")).alias("price_sum"))
-        .where("rental_change != 0 OR price_sum != 0")
+        .agg(F.sum("sign").alias("rental_change"), amount_sum(amount("sign * nvl(entry.price, 0)")).alias("price_sum"))
+        .where("rental_change != 0 OR double(price_sum.whole) != -double(price_sum.fraction)")
     )
     so_far = Window.partitionBy("ride_month").orderBy("load_month")
-    return changes.withColumn("price_sum_so_far", F.sum("price_sum").over(so_far)).select(
+    parts_so_far = (F.sum(f"price_sum.{part}").over(so_far).alias(part) for part in ("whole", "fraction"))
+    return changes.withColumn("price_sum_so_far", F.struct(*parts_so_far)).select(
         "ride_month",
         "load_month",
         "rental_change",
-        rounded("price_sum").alias("revenue_change"),
+        money("price_sum").alias("revenue_change"),
         F.sum("rental_change").over(so_far).alias("rentals_to_date"),
-        rounded("price_sum_so_far").alias("revenue_to_date"),
+        money("price_sum_so_far").alias("revenue_to_date"),
     )

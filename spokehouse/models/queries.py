@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.functions.times import clock
-from spokehouse.models import anomaly
+from spokehouse.models import anomaly, fares
 from spokehouse.models.demand import forecast_departures
 from spokehouse.models.dormancy import predict_dormancy
 from spokehouse.models.usage import cluster_stations
@@ -24,6 +24,14 @@ def anomaly_probability_model(spark: SparkSession, data_dir: str, model_path: st
     return anomaly.score(model, signals.where(~is_earlier))
 
 
+def fare_audit_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each last-quarter trip's price against the one expected from the tariff of the trips before."""
+    data = ValidatedDataset(spark, data_dir)
+    trips = materialize(fares.priced_trips(data.trips(), data.bikes()))
+    is_earlier = F.col("start_time") < clock(OCTOBER_RUN.at)
+    return fares.audit_fares(trips.where(~is_earlier), fares.fit_tariffs(trips.where(is_earlier)))
+
+
 def rider_dormancy_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each rider's probability of taking no ride in the year's last 30 days."""
     cutoff = YEAR_END - timedelta(days=DEFAULT_THRESHOLDS.active_days)

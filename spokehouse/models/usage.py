@@ -32,9 +32,9 @@ def cluster_stations(trips: DataFrame, clusters: int = 4) -> DataFrame:
 
     features = array_to_vector(F.col("profile"))
     kmeans = KMeans(k=clusters, weightCol="stations", predictionCol="cluster_id", tol=1e-12, maxIter=300)
-    # An unlucky start can leave a cluster empty.
+    # An unlucky start can leave a cluster empty, or take too long to settle.
     for seed in _SEEDS:
         model = kmeans.setSeed(seed).fit(distinct.withColumn("features", features))
-        if all(model.summary.clusterSizes):
-            break
-    return model.transform(profiles.withColumn("features", features)).drop("features")
+        if all(model.summary.clusterSizes) and model.summary.numIter < kmeans.getMaxIter():
+            return model.transform(profiles.withColumn("features", features)).drop("features")
+    raise RuntimeError(f"k-means did not settle on {clusters} clusters from any of {len(_SEEDS)} starts")

@@ -5,7 +5,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.functions.numbers import exact
 from spokehouse.functions.rules import all_fired
 from spokehouse.functions.times import date_literal, seconds_between
 from spokehouse.operators.joins import lookup
@@ -23,7 +22,7 @@ def service_worklist(
     due = valid_only(bikes).where(~is_healthy(as_of, limits)).select("bike_id", faults, "last_service_date")
 
     since_service = F.expr("last_service_date IS NULL OR date(start_time) > last_service_date")
-    ridden_km = F.when(since_service & (F.col("distance_km") > 0), exact("distance_km"))
+    ridden_km = F.when(since_service & (F.col("distance_km") > 0), F.col("distance_km").cast("decimal(31, 12)"))
     use = (
         lookup(trips.where("start_time IS NOT NULL"), due, "bike_id", "inner")
         .groupBy("bike_id")

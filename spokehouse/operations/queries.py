@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spokehouse.operations import fleet, flows, routes, stock
 from spokehouse.operations.rebalancing import plan_nightly_moves
 from spokehouse.operations.service_areas import service_areas
+from spokehouse.operations.utilization import daily_utilization
 from spokehouse.settings import YEAR_END, YEAR_START
 from spokehouse.validation.layer import ValidatedDataset
 
@@ -60,6 +61,12 @@ def bike_service_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
     return fleet.service_worklist(data.bikes(), data.trips(), YEAR_END)
 
 
+def fleet_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day and city zone, how many bikes were out, for how long, and how many at once at the peak."""
+    data = ValidatedDataset(spark, data_dir)
+    return daily_utilization(data.trips(), data.stations())
+
+
 def bike_relocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where bikes moved between trips, which shows rebalancing done or rentals missing."""
     return fleet.relocations(ValidatedDataset(spark, data_dir).trips())

@@ -32,7 +32,6 @@ _FAIR_ENOUGH = 0.1
 def service_areas(
     trips: DataFrame,
     stations: DataFrame,
-    max_crews: int = 64,
     load_ratio: float = 1.5,
     town_gap_km: float = 10,
     directions: int = 12,
@@ -49,7 +48,7 @@ def service_areas(
     listed = stations.select("station_id", "latitude", "longitude").dropna(subset="station_id")
     listed = materialize(listed.join(loads, "station_id", "left").fillna({"load": 0}))
 
-    staffed = materialize(_with_crews(_in_towns(listed, routes, town_gap_km), max_crews, load_ratio))
+    staffed = materialize(_with_crews(_in_towns(listed, routes, town_gap_km), load_ratio))
     areas = _one_area_per_crew(staffed, routes, directions)
     departures = (
         _between(routes, areas, "left")
@@ -113,13 +112,13 @@ def _placed_by_trips(placed: DataFrame, routes: DataFrame) -> DataFrame:
     return earliest_per_key(towns, ["station_id"], ["trips DESC", "town"]).drop("trips")
 
 
-def _with_crews(stations: DataFrame, max_crews: int, load_ratio: float) -> DataFrame:
-    """Make each town one area, with all the town's ``crews``."""
+def _with_crews(stations: DataFrame, load_ratio: float) -> DataFrame:
+    """Make each town one area, with all the town's ``crews``. Budgets of up to one crew per station are tried."""
     budgets = (
         stations.groupBy("town")
         .agg(F.sum("load").alias("town_load"))
-        .withColumn("share", F.try_divide("town_load", stations.agg(F.sum("load")).scalar()))
-        .withColumn("budget", F.expr(f"explode(sequence(1, {max_crews}))"))
+        .withColumn("share", F.nullifzero(F.try_divide("town_load", stations.agg(F.sum("load")).scalar())))
+        .withColumn("budget", F.expr(f"explode(sequence(1, {max(stations.count(), 1)}))"))
         .withColumn("crews", F.expr("greatest(int(round(budget * share)), 1)"))
     )
     unfairness = F.expr(f"greatest(try_divide(max(share / crews), min(share / crews)), {load_ratio}D) AS unfairness")

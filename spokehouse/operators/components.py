@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.operators.joins import lookup
-from spokehouse.sources.scratch import materialize
+from spokehouse.sources.scratch import LoopState
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -18,9 +18,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ``edges`` has the columns ``a`` and ``b``.
     """
     links = edges.where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
-    links = materialize(links.distinct())
+    state = LoopState(edges.sparkSession)
+    links = state.advance(links.distinct())
     while not _only_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+        links = state.advance(_small_star(_large_star(links)))
     return links.selectExpr("explode(array(high, low)) AS node", "low AS component").distinct()
 
 

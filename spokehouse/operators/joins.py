@@ -31,21 +31,23 @@ def lookup(
     return facts.join(dimension.withColumnsRenamed(renamed), F.expr(match), how).drop(*renamed.values())
 
 
-def rows_with_keys(table: DataFrame, keys: DataFrame, max_bytes: int = MAX_BROADCAST_KEY_BYTES) -> DataFrame:
-    """The rows of a huge ``table`` that match one of a batch's ``keys``, where null matches null.
+class KeySet:
+    """A batch's keys, for finding their rows in a huge table. Null matches null.
 
     The keys are measured first. Their range goes down to the scan, and since ids rise with time, that skips
     the history older than the batch's oldest correction. If they fit in ``max_bytes`` they are broadcast,
     so the rest is filtered where it is read. A larger batch gets a shuffle join.
     """
-    in_range, wanted = _measure(keys, max_bytes)
-    return _join_on_keys(table.where(in_range), wanted, "left_semi")
 
+    def __init__(self, keys: DataFrame, max_bytes: int = MAX_BROADCAST_KEY_BYTES):
+        self._in_range, self._keys = _measure(keys, max_bytes)
 
-def rows_without_keys(table: DataFrame, keys: DataFrame, max_bytes: int = MAX_BROADCAST_KEY_BYTES) -> DataFrame:
-    """The rows that ``rows_with_keys`` leaves out. Those outside the keys' range are never shuffled."""
-    in_range, unwanted = _measure(keys, max_bytes)
-    return table.where(~in_range).unionByName(_join_on_keys(table.where(in_range), unwanted, "left_anti"))
+    def among(self, table: DataFrame) -> DataFrame:
+        """The rows of ``table`` whose key is among these."""
+        return _join_on_keys(table.where(self._in_range), self._keys, "left_semi")
+
+    def not_among(self, table: DataFrame) -> DataFrame:
+        return _join_on_keys(table, self._keys, "left_anti")
 
 
 def same_key(left: str, right: str, keys: Sequence[str]) -> Column:

@@ -26,13 +26,13 @@ def merge(target: DataFrame, source: DataFrame, keys: Sequence[str], update: Col
     return _paired(target, source, keys, "full").selectExpr(*map(merged, target.columns))
 
 
-def table_changes(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per key that differs between two snapshots.
+def table_changes(before: DataFrame, after: DataFrame, keys: Sequence[str], ignore: Collection[str] = ()) -> DataFrame:
+    """One row per key that differs between two snapshots, in a column other than those to ``ignore``.
 
     ``change_type`` is INSERT, UPDATE or DELETE. The row has the new values, or the old ones if it was
     deleted. For an update, ``changed_columns`` lists the columns that differ, sorted by name.
     """
-    differences = {column: f"NOT old.{column} <=> new.{column}" for column in sorted(after.columns)}
+    differences = {column: f"NOT old.{column} <=> new.{column}" for column in sorted({*after.columns} - {*ignore})}
     kinds = {
         "INSERT": "old._present IS NULL",
         "DELETE": "new._present IS NULL",
@@ -47,6 +47,16 @@ def table_changes(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> D
     return changes.where("change_type != 'NONE'")
 
 
+def differing_keys(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys that ``table_changes`` reports, found from a 64-bit digest of each row."""
+    # The hash skips nulls, so without the marks a value could move to a neighbouring column unseen.
+    values = (part for column in after.columns for part in (F.isnull(column), column))
+    digest = F.xxhash64(*values).alias("digest")
+    paired = _paired(before.select(*keys, digest), after.select(*keys, digest), keys, "full")
+    either = (F.coalesce(f"new.{key}", f"old.{key}").alias(key) for key in keys)
+    return paired.where("NOT old.digest <=> new.digest").select(*either)
+
+
 def new_versions(current: DataFrame, source: DataFrame, key: str, tracked: Sequence[str], day: date) -> DataFrame:
     """The rows to upsert, by key and ``start_date``, to bring a type 2 dimension up to ``source``.
 

@@ -1,68 +1,66 @@
-"""Weighted PageRank by block Jacobi iteration.
+"""Weighted PageRank by joins, with extrapolation.
 
-With uniform jumps, the scores are proportional to the solution of ``x = 1 + damping * P'x``, in which nodes
-without outgoing edges need no special case. Every node starts with one unit of mass and passes the damped part
-on along its edges. The nodes are hashed into blocks of bounded size. In one pass, each block lets the mass
-circulate among its own nodes until it has died down, and a join then carries what left a block to the others.
-A graph of any size needs no more passes than power iteration, and one that fits a block needs a single pass.
+With uniform jumps, the scores are proportional to the solution of ``x = 1 + damping * P'x``, in which nodes without
+outgoing edges need no special case. A step passes the residual along the edges with one join and one sum. On a graph
+of nearly separate clusters, such as cities, plain steps converge slowly. So after every few, the scores move by the
+combination of their residuals that leaves the least (restarted GMRES). Only their dot products reach the driver.
 """
 
-from collections.abc import Callable
-from math import ceil
+from itertools import combinations_with_replacement
+from math import inf
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.operators.joins import lookup
-from spokehouse.sources.scratch import materialize
+from spokehouse.operators.joins import lookup, union_all
+from spokehouse.sources.scratch import LoopState, materialize
 
 
-def pagerank(
-    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12, edges_per_block: int = 1_000_000
-) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10, steps_per_pass: int = 10) -> DataFrame:
     """``node``, ``weight_in``, ``weight_out`` and ``score`` for edges with a ``source``, ``target`` and ``weight``.
 
-    Nodes are strings. The scores add up to 1, and their errors add up to a small multiple of ``tolerance``.
+    The scores add up to 1, and the relative error of each is at most about twice ``tolerance``.
     """
     edges = materialize(edges)
-    blocks = max(1, ceil(edges.count() / edges_per_block))
     ends = edges.selectExpr("stack(2, source, 0L, weight, target, weight, 0L) AS (node, weight_in, weight_out)")
-    nodes = ends.groupBy("node").agg(*(F.sum(name).alias(name) for name in ("weight_in", "weight_out")))
-
-    def block_of(column: str) -> str:
-        return f"pmod(xxhash64({column}), {blocks})"
-
-    moves = lookup(edges, nodes.selectExpr("node AS source", "weight_out"), "source").selectExpr(
-        "source", "target", f"{damping}D * weight / weight_out AS share", f"{block_of('source')} AS block"
+    nodes = materialize(ends.groupBy("node").agg(*(F.sum(name).alias(name) for name in ("weight_in", "weight_out"))))
+    shares = lookup(edges, nodes.selectExpr("node AS source", "weight_out"), "source").selectExpr(
+        "source AS node", "target", f"{damping}D * weight / weight_out AS share", "0D AS own"
     )
-    moves = materialize(moves)
-    inside, across = (moves.where(f"block {relation} {block_of('target')}") for relation in ("=", "!="))
+    # A node's edge to itself carries its earlier columns along, so that the steps form a chain without branches.
+    moves = materialize(union_all([shares, nodes.selectExpr("node", "node AS target", "0D AS share", "1D AS own")]))
 
-    state = nodes.selectExpr("node", "0D AS mass", "1D AS arriving")
-    while True:
-        by_block = state.withColumn("block", F.expr(block_of("node"))).groupBy("block").cogroup(inside.groupBy("block"))
-        settled = materialize(by_block.applyInPandas(_circulate(tolerance), "node string, mass double, gained double"))
-        leaving = lookup(across, settled.selectExpr("node AS source", "gained"), "source")
-        arriving = leaving.groupBy(F.col("target").alias("node")).agg(F.expr("sum(share * gained) AS arriving"))
-        state = settled.select("node", "mass").join(arriving, "node", "left").fillna({"arriving": 0.0})
-        total, pending = state.agg(F.sum("mass"), F.sum("arriving")).first()
-        if not pending or pending <= tolerance * total:
-            scores = settled.select("node", (F.col("mass") / F.lit(total)).alias("score"))
-            return nodes.join(scores, "node")
+    def step(state: DataFrame, new_column: str) -> DataFrame:
+        carried = (f"sum(own * {name}) AS {name}" for name in state.columns[1:])
+        arriving = lookup(moves, state, "node", "inner").groupBy(F.col("target").alias("node"))
+        return arriving.agg(*map(F.expr, (*carried, new_column)))
 
+    passes, state = LoopState(edges.sparkSession), nodes.selectExpr("node", f"1 / (1 - {damping}D) AS mass")
+    promised, extrapolate = inf, True
+    while True:
+        state = step(state, "1 + sum((share - own) * mass) AS r0")
+        for number in range(steps_per_pass):
+            state = step(state, f"sum(share * r{number}) AS r{number + 1}")
+        state = passes.advance(state)
+        weights = _best_weights(state, steps_per_pass) if extrapolate else np.ones(steps_per_pass)
+        gain = " + ".join(f"{weight}D * r{n}" for n, weight in enumerate(weights))
+        settled = " + ".join(f"{weight}D * (r{n} - r{n + 1})" for n, weight in enumerate(weights))
+        state = state.selectExpr("node", f"mass + {gain} AS mass", f"abs(r0 - ({settled})) AS left")
+        total, worst, left = state.agg(F.sum("mass"), F.max("left"), F.sum("left")).first()
+        if not worst or worst <= tolerance:
+            return nodes.join(state.select("node", (F.col("mass") / F.lit(total)).alias("score")), "node")
+        # Plain steps are sure to converge at this rate. Extrapolation that falls behind it is given up.
+        promised, extrapolate = left * damping**steps_per_pass, extrapolate and left <= promised
+        state = state.drop("left")
 
-def _circulate(tolerance: float) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
-    def settle_block(nodes: pd.DataFrame, moves: pd.DataFrame) -> pd.DataFrame:
-        index = pd.Index(nodes["node"])
-        sources, targets = index.get_indexer(moves["source"]), index.get_indexer(moves["target"])
-        shares = moves["share"].to_numpy(float)
-        moving = nodes["arriving"].to_numpy(float)
-        gained = moving.copy()
-        while moving.sum() > tolerance * gained.sum():
-            moving = np.bincount(targets, moving[sources] * shares, len(index))
-            gained += moving
-        return pd.DataFrame({"node": nodes["node"], "mass": nodes["mass"] + gained, "gained": gained})
 
-    return settle_block
+def _best_weights(state: DataFrame, steps: int) -> np.ndarray:
+    """The multiples of the residuals ``r0``, ``r1``, ... that, added to the scores, leave the smallest residual."""
+    pairs = list(combinations_with_replacement(range(steps + 1), 2))
+    products = F.expr(f"posexplode(array({', '.join(f'r{a} * r{b}' for a, b in pairs)}))")
+    gram = np.zeros((steps + 1, steps + 1))
+    for place, product in state.select(products).groupBy("pos").sum("col").collect():
+        gram[pairs[place]] = gram[pairs[place][::-1]] = product
+    differences = np.eye(steps, steps + 1) - np.eye(steps, steps + 1, 1)
+    return 1 + np.linalg.lstsq(differences @ gram @ differences.T, differences @ gram[-1], rcond=1e-14)[0]

@@ -4,72 +4,37 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.functions.geo import EARTH_RADIUS_KM, cartesian_km
-from spokehouse.operators.joins import union_all
-from spokehouse.sources.scratch import materialize
 
 
-def plan_transport(balances: DataFrame, keys: Sequence[str], places_per_tile: int = 400) -> DataFrame:
-    """Moves that carry, in each group, the lesser of its total surplus and its total deficit.
+def plan_transport(balances: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The shortest moves that carry, in each group, the lesser of its total surplus and its total deficit.
 
     ``balances`` has the ``keys``, a ``place``, its ``position`` and a whole-number ``balance``. A move has the
-    keys, an ``amount``, and the structs ``giver`` and ``taker`` with place and position.
-
-    A group with up to ``places_per_tile`` givers and as many takers gets the shortest plan there is. A larger
-    one is cut into bands of that size, each planned on its own, and what they leave is planned in further passes.
+    keys, an ``amount``, and the structs ``giver`` and ``taker`` with place and position. A group is solved whole by
+    one task. It has one row per place, so the map bounds its size, whatever the traffic.
     """
-    plans = []
-    while True:
-        tiled = materialize(_tiled(balances.where("balance != 0"), keys, places_per_tile))
-        moves, divided = _plan_tiles(tiled, keys), tiled.where("tiles > 1")
-        if divided.isEmpty():
-            return union_all([*plans, moves])
-        plans.append(materialize(moves))
-        balances = _left_over(divided, plans[-1], keys)
-
-
-def _tiled(balances: DataFrame, keys: Sequence[str], places_per_tile: int) -> DataFrame:
-    """Deal givers and takers into the same number of bands from south to north. The first band has both."""
-    gives = F.col("balance") > 0
-    group, side = Window.partitionBy(*keys), Window.partitionBy(*keys, gives)
-    return (
-        balances.withColumns({"givers": F.count_if(gives).over(group), "takers": F.count_if(~gives).over(group)})
-        .where("givers > 0 AND takers > 0")
-        .withColumn("tiles", F.expr(f"ceil(greatest(givers, takers) / {places_per_tile})"))
-        .withColumn("rank", F.row_number().over(side.orderBy("position", "place")) - 1)
-        .withColumn("tile", F.expr("rank * tiles div if(balance > 0, givers, takers)"))
-        .select(*keys, "place", "position", "balance", "tiles", "tile")
-    )
-
-
-def _plan_tiles(tiled: DataFrame, keys: Sequence[str]) -> DataFrame:
     member = F.struct(F.struct("place", "position").alias("site"), "balance", "x", "y", "z")
     # Planning costs far more than the rows' size suggests, so adaptive execution must not merge these partitions.
-    partitions = int(tiled.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tiles = (
-        tiled.repartition(partitions, *keys, "tile")
+    partitions = int(balances.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    groups = (
+        balances.where("balance != 0")
+        .repartition(partitions, *keys)
         .withColumns(cartesian_km("position"))
-        .groupBy(*keys, "tile")
+        .groupBy(*keys)
         .agg(F.sort_array(F.collect_list(member)).alias("members"))
     )
     plan = F.pandas_udf(_plan_each, "array<array<bigint>>")("members.balance", "members.x", "members.y", "members.z")
-    return tiles.withColumn("move", F.explode(plan)).selectExpr(
+    return groups.withColumn("move", F.explode(plan)).selectExpr(
         *keys, "members[move[0]].site AS giver", "members[move[1]].site AS taker", "move[2] AS amount"
     )
 
 
-def _left_over(balances: DataFrame, moves: DataFrame, keys: Sequence[str]) -> DataFrame:
-    ends = moves.selectExpr(*keys, "stack(2, giver.place, amount, taker.place, -amount) AS (place, settled)")
-    settled = ends.groupBy(*keys, "place").agg(F.sum("settled").alias("settled"))
-    remaining = balances.join(settled, [*keys, "place"], "left")
-    return remaining.selectExpr(*keys, "place", "position", "balance - coalesce(settled, 0) AS balance")
-
-
 def _plan_each(balances: pd.Series, xs: pd.Series, ys: pd.Series, zs: pd.Series) -> pd.Series:
-    """For each tile, its moves as rows of giver index, taker index and amount."""
+    """For each group, its moves as rows of giver index, taker index and amount."""
     diameter, plans = 2 * EARTH_RADIUS_KM, []
     for balance, *coordinates in zip(balances, xs, ys, zs):
         givers, takers = np.flatnonzero(balance > 0), np.flatnonzero(balance < 0)

@@ -32,7 +32,7 @@ def refresh_fully(
     raw = Layer(*side_by_side(spark, lambda loader: catch_up(warehouse, landing, loader, as_of), CSV_LOADERS))
     validated = rebuild_validated_layer(warehouse, raw, as_of, limits)
     side_by_side(spark, lambda step: step(warehouse, validated, as_of), (_load_fact, _load_dimensions))
-    kpis = register_kpi_views(validated, warehouse.keyed_table(fact.TABLE).read(), as_of, limits)
+    kpis = register_kpi_views(validated, warehouse.keyed_table(fact.TABLE).scan(), as_of, limits)
     return warehouse.store(KPI_TABLE, as_metrics(kpis))
 
 

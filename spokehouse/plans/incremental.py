@@ -3,7 +3,8 @@
 from pyspark.sql import functions as F
 
 from spokehouse.curated import dimensions, fact
-from spokehouse.curated.changes import WRITER, ChangeFeed
+from spokehouse.curated.changes import ChangeFeed
+from spokehouse.curated.tasks import TaskLog
 from spokehouse.feeds import BIKES, PARENT_FEEDS, RENTALS, STATIONS, USERS, Layer
 from spokehouse.quality.batches import validate_and_log
 from spokehouse.session import side_by_side
@@ -23,9 +24,10 @@ def refresh_incrementally(
     """Do one run. Each step finds out from its own table what is left to do, so a run can be repeated.
 
     The rentals fact is always brought up to date, and ``with_dimensions`` the three dimensions are too.
-    ``with_audit`` logs each validated table's row counts, failures and run time.
+    The tasks on the rentals are always logged, and ``with_audit`` so is the validation of each table.
     """
     feeds = [ChangeFeed(warehouse, feed) for feed in (RENTALS, *(PARENT_FEEDS if with_dimensions else ()))]
+    tasks = TaskLog(warehouse)
 
     def capture() -> None:
         side_by_side(warehouse.spark, lambda feed: feed.capture(run.at), feeds)
@@ -36,8 +38,11 @@ def refresh_incrementally(
         validate_and_log(warehouse, raw, run, limits)
     else:
         rebuild_validated_layer(warehouse, raw.loaded_before(run.loaded_before), run.as_of, limits, run.write_id)
-    capture()
-    merge_rental_changes(warehouse, limits)
+    with tasks.timing("capture"):
+        capture()
+    with tasks.timing("merge", "flag"):
+        merge_rental_changes(warehouse, limits)
+    tasks.log_run(run)
     if with_dimensions:
         merge_dimension_changes(warehouse, run)
 
@@ -45,9 +50,6 @@ def refresh_incrementally(
 def merge_rental_changes(warehouse: Warehouse, limits: Thresholds = DEFAULT_THRESHOLDS) -> None:
     """Merge the captured rental changes that the fact has not seen, flagging anomalies in the same write."""
     table = warehouse.keyed_table(fact.TABLE)
-    if table.changed_since_last_write_of(WRITER):
-        # Another job, such as a bulk load, has written rows that the rules have not seen.
-        fact.flag_stored_anomalies(table, limits)
     for write_id, changes in ChangeFeed(warehouse, RENTALS).pending_for(table):
         fact.merge_then_flag(table, fact.as_fact_rows(changes, F.col("captured_at")), write_id, limits=limits)
 

@@ -3,17 +3,26 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from spokehouse.curated import fact
-from spokehouse.feeds import FEEDS
+from spokehouse.curated import fact, tasks
+from spokehouse.feeds import FEEDS, Layer, raw_tables
+from spokehouse.functions.times import clock
+from spokehouse.governance.policies import ADMIN_ROLE, GRANT_TABLE
 from spokehouse.ingest.loaders import import_history
+from spokehouse.kpis.headline import as_metrics
+from spokehouse.operators.joins import union_all
 from spokehouse.plans.full import refresh_fully
 from spokehouse.plans.incremental import refresh_incrementally
+from spokehouse.plans.retraction import retract
+from spokehouse.plans.views import serve_roles
 from spokehouse.session import side_by_side
 from spokehouse.settings import QUARTERLY_RUNS, YEAR_END
 from spokehouse.sources.archive import temporarily_restored
 from spokehouse.sources.dataset import Dataset
+from spokehouse.sources.scratch import materialize
 from spokehouse.sources.tables import Warehouse
+from spokehouse.validation.layer import rebuild_validated_layer
 
 
 def full_refresh(spark: SparkSession, data_dir: str, as_of: datetime = YEAR_END) -> DataFrame:
@@ -26,7 +35,45 @@ def full_refresh(spark: SparkSession, data_dir: str, as_of: datetime = YEAR_END)
 
 def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rentals fact after an incremental refresh at the end of each quarter."""
+    return _refreshed_quarterly(spark, data_dir).keyed_table(fact.TABLE).read()
+
+
+def refresh_task_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows changed, quality failures and run time of the capture, merge and flag task of each quarterly refresh."""
+    return _refreshed_quarterly(spark, data_dir).append_table(tasks.TABLE).read()
+
+
+def retract_loads(
+    spark: SparkSession, data_dir: str, since: datetime = datetime(2025, 10, 1), until: datetime = datetime(2025, 10, 8)
+) -> DataFrame:
+    """The repairs that the fact needs when the loads of the first week of October are taken back."""
+    data, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
+    side_by_side(spark, lambda feed: import_history(warehouse, feed, data.raw(feed)), FEEDS)
+    _load_once(warehouse, raw_tables(warehouse))
+    return retract(warehouse, since, until, YEAR_END)
+
+
+def serve_reports_by_role(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five KPIs of every role as one long table, each over the rentals that its grants let it see."""
+    data, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
+    _load_once(warehouse, data.raw_layer())
+    grantees = warehouse.store(GRANT_TABLE, data.role_grants()).select("role_name").dropna().distinct().collect()
+    roles = sorted({ADMIN_ROLE, *(row.role_name for row in grantees)})
+    kpis = serve_roles(warehouse, data.raw_layer(), roles, YEAR_END)
+
+    def report(role: str) -> DataFrame:
+        return materialize(as_metrics(kpis[role]).select(F.lit(role).alias("role_name"), "*"))
+
+    return union_all(side_by_side(spark, report, roles))
+
+
+def _refreshed_quarterly(spark: SparkSession, data_dir: str) -> Warehouse:
     raw, warehouse = Dataset(spark, data_dir).raw_layer(), Warehouse.temporary(spark)
     for run in QUARTERLY_RUNS:
         refresh_incrementally(warehouse, raw, run)
-    return warehouse.keyed_table(fact.TABLE).read()
+    return warehouse
+
+
+def _load_once(warehouse: Warehouse, raw: Layer) -> None:
+    rentals = rebuild_validated_layer(warehouse, raw, YEAR_END).rentals
+    warehouse.keyed_table(fact.TABLE).replace(fact.flag_anomalies(fact.as_fact_rows(rentals, clock(YEAR_END))))

@@ -12,17 +12,18 @@ from spokehouse.sources.versions import VersionedFolder
 KEYED_AREAS = ("validated", "curated", "exports", "live", "state")
 
 
-def superseded_folders(warehouse: Warehouse, keep_snapshots: int = 3) -> list[str]:
-    """The folders before each table's last ``keep_snapshots`` snapshots, unless a change feed continues from them."""
+def superseded_folders(warehouse: Warehouse, keep_versions: int = 3) -> list[str]:
+    """The folders that no table's last ``keep_versions`` versions read, unless a change feed continues from them."""
     files = FileSystem(warehouse.spark, warehouse.root)
     needed = {folder for feed in FEEDS for folder in ChangeFeed(warehouse, feed).base_folders()}
+    needed |= {folder.rpartition("/")[0] for folder in needed}
     tables = (table for area in KEYED_AREAS for table in _tables_under(files, f"{warehouse.root}/{area}"))
-    return [folder for table in tables for folder in table.superseded(keep_snapshots) if folder not in needed]
+    return [folder for table in tables for folder in table.superseded(keep_versions) if folder not in needed]
 
 
 def _tables_under(files: FileSystem, folder: str) -> Iterator[VersionedFolder]:
     names = files.names(folder)
-    if any(name.partition(".")[0].isdigit() for name in names):
+    if any(name.startswith("write=") for name in names):
         yield VersionedFolder(files, folder)
     else:
         for name in names:

@@ -1,15 +1,19 @@
-"""The warehouse as views of a session, for SQL clients and dashboards."""
+"""The warehouse as each role may see it: views of a session for SQL clients and dashboards, and exports."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from datetime import datetime
 
-from spokehouse.curated import audit, dimensions, fact
-from spokehouse.feeds import FEEDS, raw_tables
-from spokehouse.governance.policies import ADMIN_ROLE, riders_as_seen_by
+from pyspark.sql import DataFrame
+
+from spokehouse.curated import audit, dimensions, fact, tasks
+from spokehouse.feeds import FEEDS, Layer, raw_tables
+from spokehouse.governance.exports import export_granted_trips
+from spokehouse.governance.policies import ADMIN_ROLE, GRANT_TABLE, granted_to, riders_as_seen_by, with_places
 from spokehouse.kpis.headline import register_kpi_views
 from spokehouse.settings import DEFAULT_THRESHOLDS, Thresholds
 from spokehouse.sources.tables import Warehouse
 from spokehouse.validation.layer import stored_layer
+from spokehouse.validation.rentals import latest_trips
 
 
 def register_views(
@@ -19,24 +23,58 @@ def register_views(
     limits: Thresholds = DEFAULT_THRESHOLDS,
     exempt_roles: Collection[str] = (),
 ) -> list[str]:
-    """Make the star schema, the audit log and the KPIs queryable by name as ``role`` sees them, and list the names.
+    """Make the star schema, the audit logs and the KPIs queryable by name as ``role`` sees them, and list the names.
 
-    The raw and validated layers hold personal data in the clear, so only the administrator gets views of those.
+    Every table of rentals, and so every KPI over one, holds only what the role is granted. The raw and validated
+    layers hold personal data in the clear, so only the administrator gets views of those.
     """
-    validated, rentals = stored_layer(warehouse), warehouse.keyed_table(fact.TABLE).read()
+    raw, validated = raw_tables(warehouse), stored_layer(warehouse)
+    placed = with_places(latest_trips(raw.rentals), validated.users, validated.stations)
+    visible = granted_to(placed, warehouse.keyed_table(GRANT_TABLE).read(), role)
+    kpis = _register_rentals(validated, warehouse.keyed_table(fact.TABLE).scan(), visible, as_of, limits)
     views = {
-        "rentals_fact": rentals,
         "dim_users": riders_as_seen_by(warehouse.keyed_table(dimensions.USER_TABLE).read(), role, exempt_roles),
         "dim_bikes": warehouse.keyed_table(dimensions.BIKE_TABLE).read(),
         "dim_stations": warehouse.keyed_table(dimensions.STATION_TABLE).read(),
         "audit_log": warehouse.append_table(audit.TABLE).read(),
+        "refresh_tasks": warehouse.append_table(tasks.TABLE).read(),
     }
-    for prefix, layer in (("raw", raw_tables(warehouse)), ("validated", validated)):
-        for feed in FEEDS:
-            if role == ADMIN_ROLE:
-                views[f"{prefix}_{feed.name}"] = layer.of(feed)
-            else:
-                warehouse.spark.catalog.dropTempView(f"{prefix}_{feed.name}")
+    if role == ADMIN_ROLE:
+        for prefix, layer in (("raw", raw), ("validated", validated)):
+            granted = layer._replace(rentals=_only(layer.rentals, visible))
+            views |= {f"{prefix}_{feed.name}": granted.of(feed) for feed in FEEDS}
     for name, rows in views.items():
         rows.createOrReplaceTempView(name)
-    return [*views, *register_kpi_views(validated, rentals, as_of, limits)]
+    return ["rentals_fact", *views, *kpis]
+
+
+def serve_roles(
+    warehouse: Warehouse, raw: Layer, roles: Sequence[str], as_of: datetime, limits: Thresholds = DEFAULT_THRESHOLDS
+) -> dict[str, dict[str, DataFrame]]:
+    """Write each role's export of its own rentals, and return its five KPIs over them.
+
+    A session serves one role at a time, so ``rentals``, ``rentals_fact`` and the KPIs end as views of the last one.
+    The stored tables are neither filtered nor masked.
+    """
+    validated, stored_fact = stored_layer(warehouse), warehouse.keyed_table(fact.TABLE).scan()
+    kpis = {}
+    for role, export in export_granted_trips(warehouse, latest_trips(raw.rentals), validated, roles).items():
+        kpis[role] = _register_rentals(validated, stored_fact, export, as_of, limits)
+        export.createOrReplaceTempView("rentals")
+    return kpis
+
+
+def _register_rentals(
+    validated: Layer, stored_fact: DataFrame, visible: DataFrame, as_of: datetime, limits: Thresholds
+) -> dict[str, DataFrame]:
+    """Register the fact and the KPIs over the ``visible`` rentals, and drop what another role may have left."""
+    layers = (f"{prefix}_{feed.name}" for prefix in ("raw", "validated") for feed in FEEDS)
+    for name in ("rentals", "dim_users", *layers):
+        visible.sparkSession.catalog.dropTempView(name)
+    own_fact = _only(stored_fact, visible)
+    own_fact.createOrReplaceTempView("rentals_fact")
+    return register_kpi_views(validated._replace(rentals=_only(validated.rentals, visible)), own_fact, as_of, limits)
+
+
+def _only(rentals: DataFrame, visible: DataFrame) -> DataFrame:
+    return rentals.join(visible.select("rental_id"), "rental_id", "left_semi")

@@ -12,7 +12,6 @@ from spokehouse.functions.times import as_utc, clock, epoch_seconds, instant
 from spokehouse.operators.joins import union_all
 from spokehouse.session import side_by_side
 from spokehouse.settings import DEFAULT_THRESHOLDS, Run, Thresholds
-from spokehouse.sources.scratch import materialize, scratch_scope
 from spokehouse.sources.tables import TableSpec, Warehouse
 from spokehouse.validation.layer import VALIDATED_TABLES, validated_parent
 from spokehouse.validation.rentals import validated_rentals
@@ -27,14 +26,11 @@ TABLE = TableSpec(
 _RUN_NAME = "%Y%m%dT%H%M%S"
 
 
-def validate_and_log(
-    warehouse: Warehouse, raw: Layer, run: Run, limits: Thresholds = DEFAULT_THRESHOLDS, publish: bool = True
-) -> None:
+def validate_and_log(warehouse: Warehouse, raw: Layer, run: Run, limits: Thresholds = DEFAULT_THRESHOLDS) -> None:
     """Rebuild the four validated tables and append one log row for each. A run that is logged is not repeated.
 
-    Without ``publish`` the stored tables are left alone and only the verdicts are computed, which is enough to
-    audit a past run. Raw rows loaded since the previous logged run count as new. The counts are read from what
-    was written, because metrics observed during a write count twice when a stage is retried.
+    Raw rows loaded since the previous logged run count as new. The counts are read from what was written, because
+    metrics observed during a write count twice when a stage is retried.
     """
     log = warehouse.append_table(TABLE)
     logged_times = [datetime.strptime(batch_id, _RUN_NAME) for batch_id in log.batch_ids()]
@@ -47,26 +43,22 @@ def validate_and_log(
 
     def validate(feed: Feed, rows: DataFrame) -> DataFrame:
         started = time.monotonic()
-        if publish:
-            written = warehouse.store(VALIDATED_TABLES[feed], rows, run.write_id)
-        else:
-            written = materialize(rows.select(feed.key, "dq_status"))
+        written = warehouse.store(VALIDATED_TABLES[feed], rows, run.write_id)
         runtimes_ms[feed.name] = int(1000 * (time.monotonic() - started))
         return written
 
     def validate_parent(feed: Feed) -> DataFrame:
         return validate(feed, validated_parent(feed, seen.of(feed), run.as_of, limits))
 
-    with scratch_scope(warehouse.spark):
-        tables = dict(zip(PARENT_FEEDS, side_by_side(warehouse.spark, validate_parent, PARENT_FEEDS)))
-        tables[RENTALS] = validate(RENTALS, validated_rentals(seen.rentals, tables, run.as_of, limits))
-        entry = {
-            "batch_id": F.lit(len(logged_times) + 1),
-            "load_time": clock(run.at),
-            "status": F.lit("SUCCESS"),
-            "runtime_ms": F.create_map(*map(F.lit, chain(*runtimes_ms.items())))[F.col("entity")],
-        }
-        log.append(_counts(seen, tables, previous).withColumns(entry), as_utc(run.at).strftime(_RUN_NAME))
+    tables = dict(zip(PARENT_FEEDS, side_by_side(warehouse.spark, validate_parent, PARENT_FEEDS)))
+    tables[RENTALS] = validate(RENTALS, validated_rentals(seen.rentals, tables, run.as_of, limits))
+    entry = {
+        "batch_id": F.lit(len(logged_times) + 1),
+        "load_time": clock(run.at),
+        "status": F.lit("SUCCESS"),
+        "runtime_ms": F.create_map(*map(F.lit, chain(*runtimes_ms.items())))[F.col("entity")],
+    }
+    log.append(_counts(seen, tables, previous).withColumns(entry), as_utc(run.at).strftime(_RUN_NAME))
 
 
 def _counts(raw: Layer, validated: dict[Feed, DataFrame], new_since: datetime | None) -> DataFrame:

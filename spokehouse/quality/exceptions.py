@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.feeds import FILE_NAME, STATIONS
-from spokehouse.functions.numbers import price_totals, rounded
+from spokehouse.functions.numbers import money, price_totals
 from spokehouse.functions.rules import all_fired, any_fired
 from spokehouse.operators.joins import lookup, union_all
 from spokehouse.operators.merge import table_changes
@@ -56,20 +56,20 @@ def reconcile_files(raw_rentals: DataFrame, parents: Parents) -> DataFrame:
 def find_blocking_parents(raw_rentals: DataFrame, parents: Parents) -> DataFrame:
     """Each id that rentals point at in vain, with the reason and what it keeps out: the list of what to repair first.
 
-    The ``reason`` is the parent's own defect, or NOT_DELIVERED if no record has that id.
+    The ``reason`` is the parent's own defect, NOT_DELIVERED if no record has that id, or NOT_NAMED if it is null.
     """
     verdicts = union_all(
         table.selectExpr(f"'{feed.name}' AS entity", f"{feed.key} AS id", "dq_reason AS reason")
         for feed, table in parents.items()
     )
-    links = with_parent_links(latest_rentals(raw_rentals)).dropna(subset="id")
+    links = with_parent_links(latest_rentals(raw_rentals))
     return (
         lookup(links, verdicts, ["id", "entity"])
-        .fillna({"reason": "NOT_DELIVERED"})
+        .withColumn("reason", F.expr("coalesce(reason, if(id IS NULL, 'NOT_NAMED', 'NOT_DELIVERED'))"))
         .where("reason != 'OK'")
         .groupBy("entity", F.col("id").alias("record_key"), "reason")
         .agg(F.count("*").alias("blocked_rentals"), *price_totals())
-        .select("entity", "record_key", "reason", "blocked_rentals", rounded("price_sum").alias("blocked_revenue"))
+        .select("entity", "record_key", "reason", "blocked_rentals", money("price_sum").alias("blocked_revenue"))
     )
 
 

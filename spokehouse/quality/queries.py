@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spokehouse.curated.queries import merge_rentals_fact
 from spokehouse.feeds import RENTALS
-from spokehouse.quality import batches, exceptions, positions, raw_feeds
-from spokehouse.settings import FIRST_DAY, LAST_DAY, QUARTERLY_RUNS
+from spokehouse.quality import batches, exceptions, lineage, positions, raw_feeds
+from spokehouse.settings import FIRST_DAY, LAST_DAY, QUARTERLY_RUNS, YEAR_END
 from spokehouse.sources.dataset import Dataset
 from spokehouse.sources.tables import Warehouse
 from spokehouse.validation.layer import ValidatedDataset
@@ -25,6 +25,11 @@ def rental_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return exceptions.reconcile_files(data.raw(RENTALS), data.parents())
 
 
+def rental_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The source file, row and load of every validated rental and of its rider, bike and start station."""
+    return lineage.trace_rentals(Dataset(spark, data_dir).raw_layer(), YEAR_END)
+
+
 def blocking_parents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The missing or invalid riders, bikes and stations that keep rentals out, with the revenue at stake."""
     data = ValidatedDataset(spark, data_dir)
@@ -40,7 +45,7 @@ def batch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts, failures and run time of each table in each of the quarterly validation runs."""
     raw, warehouse = Dataset(spark, data_dir).raw_layer(), Warehouse.temporary(spark)
     for run in QUARTERLY_RUNS:
-        batches.validate_and_log(warehouse, raw, run, publish=False)
+        batches.validate_and_log(warehouse, raw, run)
     return warehouse.append_table(batches.TABLE).read()
 
 

@@ -114,18 +114,27 @@ def arrival_delays(raw_rentals: DataFrame, late_days: int = 1, very_late_days: i
 
 
 def daily_volumes(
-    raw: Layer, first_day: date, last_day: date, lookback_days: int = 28, factor: float = 3, min_usual: int = 10
+    raw: Layer,
+    first_day: date,
+    last_day: date,
+    lookback_days: int = 28,
+    min_history_days: int = 7,
+    factor: float = 3,
+    min_usual: int = 10,
 ) -> DataFrame:
     """Each feed's rows per load day, with an ``alert`` if that is far from the median of the days before.
 
     A day is LOW or HIGH when it is off by more than ``factor``, and MISSING without any rows. A feed that usually
-    sends fewer than ``min_usual`` rows is too irregular to miss. The window spans one row per day.
+    sends fewer than ``min_usual`` rows is too irregular to miss. Days before a feed's first load do not count, and
+    until it has ``min_history_days`` there is no usual count and no alert. The windows span one row per day.
     """
     since = first_day - timedelta(days=lookback_days)
     loads = union_all(raw.of(feed).select(F.lit(feed.name).alias("entity"), LOADED_AT) for feed in FEEDS)
     entities = loads.sparkSession.range(1).select(F.explode(F.lit([feed.name for feed in FEEDS])).alias("entity"))
     calendar = entities.withColumn("load_date", each_day(F.lit(since), F.lit(last_day)))
-    days_before = Window.partitionBy("entity").orderBy("load_date").rowsBetween(-lookback_days, -1)
+    timeline = Window.partitionBy("entity").orderBy("load_date")
+    days_before = timeline.rowsBetween(-lookback_days, -1)
+    has_history = F.count("history").over(days_before) >= min(min_history_days, lookback_days)
     alerts = {
         "MISSING": f"usual_rows >= {min_usual} AND row_count = 0",
         "LOW": f"usual_rows >= {min_usual} AND row_count * {factor} < usual_rows",
@@ -133,11 +142,12 @@ def daily_volumes(
     }
     return (
         union_all([loads.withColumn("load_date", utc_date(LOADED_AT)), calendar])
-        .where(F.col("load_date").between(since, last_day))
         .groupBy("entity", "load_date")
         .agg(F.count(LOADED_AT).alias("row_count"))
-        .withColumn("usual_rows", F.percentile("row_count", 0.5).over(days_before))
-        .where(F.col("load_date") >= first_day)
+        .withColumn("history", F.when(F.sum("row_count").over(timeline) > 0, F.col("row_count")))
+        .withColumn("usual_rows", F.when(has_history, F.percentile("history", 0.5).over(days_before)))
+        .where(F.col("load_date").between(first_day, last_day))
+        .drop("history")
         .withColumn("alert", first_fired(alerts, "NONE"))
     )
 

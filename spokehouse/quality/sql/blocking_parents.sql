@@ -7,8 +7,8 @@ WITH links AS (
     SELECT 'stations', start_station_id, dq_reason, price
     FROM latest_rentals LEFT JOIN validate_stations ON station_id = start_station_id
 )
-SELECT entity, record_key, coalesce(dq_reason, 'NOT_DELIVERED') AS reason, count(*) AS blocked_rentals,
-    $total(price) AS blocked_revenue
+SELECT entity, record_key, coalesce(dq_reason, if(record_key IS NULL, 'NOT_NAMED', 'NOT_DELIVERED')) AS reason,
+    count(*) AS blocked_rentals, $total(price) AS blocked_revenue
 FROM links
-WHERE record_key IS NOT NULL AND reason != 'OK'
+WHERE reason != 'OK'
 GROUP BY ALL

@@ -47,12 +47,14 @@ def find_double_bookings(trips: DataFrame) -> DataFrame:
 def find_impossible_travel(trips: DataFrame, stations: DataFrame, limits: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """Trips that start too far from the same rider's previous start for one person to have made both.
 
-    Stations within the GPS tolerance of each other never count, so renting for a friend next door passes.
+    Stations within the GPS tolerance of each other never count, so renting for a friend next door passes. A start
+    counts only if its own GPS fix confirms the station, so a wrongly listed or wrongly recorded one raises no alarm.
     """
     order, places = ["start_time", "rental_id"], ["start_station_id", "position"]
     positions = located(stations).selectExpr("station_id AS start_station_id", "position")
     starts = lookup(trips.dropna(subset=["user_id", "start_time"]), positions, "start_station_id", "inner")
-    sliced = range_slices(starts.select("user_id", *order, *places), ["user_id"], order)
+    confirmed = starts.where(distance_km("start_point", "position") <= limits.gps_mismatch_km)
+    sliced = range_slices(confirmed.select("user_id", *order, *places), ["user_id"], order)
     hops = with_previous(sliced, ["user_id"], order, places).select(
         "rental_id",
         "user_id",

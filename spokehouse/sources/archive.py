@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.sources.filesystem import FileSystem, TemporaryFolder
-from spokehouse.sources.landing import PIECE_NAME, LandingFolder
+from spokehouse.sources.landing import NAME_BREAK, PIECE_NAME, LandingFolder
 from spokehouse.sources.scratch import scratch_path, scratch_scope
 
 
@@ -51,7 +51,10 @@ def _assemble(files: FileSystem, staging: str, file_id: str) -> str:
 
 
 def _name_on_disk(column: str) -> Column:
-    """Percent-encode whatever would let an archived path leave the folder, be hidden or be misread."""
+    """Percent-encode whatever would let an archived path leave the folder, be hidden or be misread.
+
+    That includes all but ASCII, which a JVM can misread under some locales. Names that grow too long are broken.
+    """
     edits = {
         r"\+": " ",
         r"\*": "%2A",
@@ -59,6 +62,7 @@ def _name_on_disk(column: str) -> Column:
         r"(?<=^|/)\.": "%2E",
         r"(?<=^|/)_|_$": "%5F",
         r"(?i)\.(?=(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)$)": "%2E",
+        r"([^/]{200})(?=[^/])": f"$1{NAME_BREAK}",
     }
     name = F.url_encode(column)
     for pattern, replacement in edits.items():

@@ -1,16 +1,25 @@
-"""Folder operations on whichever file system Spark is configured for. No file content passes through here."""
+"""Folder operations on whichever file system Spark is configured for."""
 
 import posixpath
+import re
+from collections.abc import Iterator
+from functools import cache, partial
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 
+def without_wildcards(path: str) -> str:
+    """``path`` with the characters escaped that Spark and Hadoop would expand."""
+    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)
+
+
 class FileSystem:
     """The Hadoop file system that holds ``location``."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._java = cache(partial(getattr, spark._jvm))
+        self._path = self._java("org.apache.hadoop.fs.Path")
         self._fs = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def url(self, path: str) -> str:
@@ -22,10 +31,31 @@ class FileSystem:
 
     def names(self, folder: str) -> list[str]:
         """The entries of ``folder`` that Spark does not treat as hidden, sorted; none if it is missing."""
-        if not self.exists(folder):
-            return []
-        names = (status.getPath().getName() for status in self._fs.listStatus(self._path(folder)))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return self.glob(folder, "[^_.]*")
+
+    def glob(self, folder: str, pattern: str) -> list[str]:
+        """The paths that match ``pattern``, relative to ``folder`` and sorted. They leave the JVM as one string."""
+        matches = self._fs.globStatus(self._path(f"{without_wildcards(folder)}/{pattern}"))
+        as_paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
+        paths = self._java("scala.Predef").genericWrapArray(as_paths).mkString("\0")
+        return sorted("/".join(path.split("/")[-1 - pattern.count("/") :]) for path in paths.split("\0") if path)
+
+    def has_match(self, folder: str, pattern: str) -> bool:
+        return len(self._fs.globStatus(self._path(f"{without_wildcards(folder)}/{pattern}"))) > 0
+
+    def files_under(self, path: str) -> Iterator[str]:
+        """``path`` if it is a file, or else the files at any depth in it, hidden ones included."""
+        if self._fs.getFileStatus(self._path(path)).isFile():
+            yield path
+        else:
+            for name in self.glob(path, "*"):
+                yield from self.files_under(f"{path}/{name}")
+
+    def copy(self, source: str, target: str) -> None:
+        """Stream a file to a path on any file system."""
+        source, target, settings = self._path(source), self._path(target), self._fs.getConf()
+        copy = self._java("org.apache.hadoop.fs.FileUtil").copy
+        copy(self._fs, source, target.getFileSystem(settings), target, False, settings)
 
     def size_bytes(self, folder: str) -> int:
         return self._fs.getContentSummary(self._path(folder)).getLength()
@@ -45,15 +75,18 @@ class FileSystem:
 class TemporaryFolder(FileSystem):
     """A new, uniquely named folder under ``parent``: the only kind of path the library ever removes."""
 
-    def __init__(self, spark: SparkSession, parent: str):
+    def __init__(self, spark: SparkSession, parent: str, label: str = "spokehouse"):
         super().__init__(spark, parent)
-        self.path = f"{parent}/spokehouse-{uuid4().hex}"
+        self.path = f"{parent}/{label}-{uuid4().hex}"
         self.make_folder(self.path)
 
     def __enter__(self) -> str:
         return self.path
 
     def __exit__(self, *_) -> None:
+        self.remove()
+
+    def remove(self) -> None:
         self._fs.delete(self._path(self.path), True)
 
     def until_exit(self) -> str:

@@ -1,25 +1,35 @@
 """The landing folder, where the source systems drop their files."""
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import count, islice, takewhile
 from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokehouse.operators.joins import lookup, union_all
 from spokehouse.operators.ordered import SLICE
-from spokehouse.sources.filesystem import FileSystem
+from spokehouse.sources.filesystem import FileSystem, without_wildcards
+from spokehouse.sources.scratch import materialize, scratch_path
+
+FILES_AT_ONCE = 10_000
 
 # A very long file may land as a folder of its name, with its lines in pieces that are numbered like this.
 PIECE_NAME = "piece-{:010d}"
 _PIECE_SUFFIX = r"/piece-[0-9]{10}\z"
 
+# An escaped name that is too long for a file system continues in a subfolder after this mark.
+NAME_BREAK = "+/+"
+
+_HIDDEN = re.compile(r"(?<![^/])[_.]")
 _LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_FILE_SCHEMA = "file_path string, url string, size_bytes bigint"
 
 
 class LandedFile(NamedTuple):
-    """A file as it is known to lineage, its URL, and its size, which is None if it came in pieces."""
+    """A file as it is known to lineage, its URL, and its size, which is None if it is not known."""
 
     file_path: str
     url: str
@@ -29,8 +39,9 @@ class LandedFile(NamedTuple):
 class LandingFolder:
     """Lists and reads the files under ``root``, which are known by their path relative to it.
 
-    As everywhere in Spark, names that start with a dot or an underscore are hidden, which lets an upload
-    finish unseen. Set ``escaped_names`` if the names on disk are percent-encoded.
+    Spark's file sources pass over names that start with a dot or an underscore. Such files are therefore listed
+    separately and read from a copy in scratch space. Set ``escaped_names`` if the names on disk are percent-encoded,
+    in which case none is hidden.
     """
 
     def __init__(self, spark: SparkSession, root: str, escaped_names: bool = False):
@@ -44,29 +55,74 @@ class LandingFolder:
         """The files in ``folder`` and its subfolders that end in ``suffix``, as ``LandedFile`` columns."""
         location = f"{self.root}/{folder}"
         reader = self.spark.read.format("binaryFile").schema(_LISTING_SCHEMA).option("recursiveFileLookup", True)
-        return self._describe(reader.load([location] if self._files.exists(location) else []), suffix)
+        visible = self._describe(reader.load([location] if self._files.exists(location) else []), suffix)
+        return self.with_hidden_files(visible, folder, suffix)
+
+    def watch(self, folder: str, suffix: str = "") -> DataFrame:
+        """The visible files as a stream, in which each appears once, however old its modification time.
 
-    def watch(self, folder: str, suffix: str = "", max_files_per_batch: int = 10_000) -> DataFrame:
-        """The same listing as a stream, in which each file appears once, however old its modification time."""
+        Every trigger gives a batch, even an empty one, so that its reader can look for hidden files too.
+        """
         location = f"{self.root}/{folder}"
         self._files.make_folder(location)
         reader = self.spark.readStream.format("binaryFile").schema(_LISTING_SCHEMA)
-        reader = reader.options(recursiveFileLookup=True, maxFilesPerTrigger=max_files_per_batch, maxFileAge="36500d")
-        return self._describe(reader.load(location), suffix)
+        files = self._describe(reader.load(location, recursiveFileLookup=True, maxFileAge="36500d"), suffix)
+        ticks = self.spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1, numPartitions=1)
+        return union_all([files, ticks.where("value < 0").select()])
+
+    def with_hidden_files(self, listing: DataFrame, folder: str, suffix: str = "") -> DataFrame:
+        """``listing`` plus the files with a hidden name, or under one."""
+        paths = (path for path in self._hidden_paths(f"{self.root}/{folder}") if path.endswith(suffix))
+        files = (LandedFile(path[len(self.root) + 1 :], self._files.url(path), None) for path in paths)
+        lots = (self.spark.createDataFrame(lot, _FILE_SCHEMA) for lot in _lots(files))
+        return union_all([listing, *map(materialize, lots)])
 
     def lines(self, files: Sequence[LandedFile]) -> DataFrame:
         """``file_path`` and ``line_text`` of every line, with any carriage return.
 
         Large files are read by many tasks. ``SLICE`` orders the parts, and within one the lines come in order.
         """
-        text = self.spark.read.text(_locations(files), lineSep="\n")
-        part = F.struct("_metadata.file_name", "_metadata.file_block_start")
-        return text.select(self._file_path(), part.alias(SLICE), F.col("value").alias("line_text"))
+        return self._read(files, lineSep="\n").selectExpr("file_path", SLICE, "value AS line_text")
+
+    def stretches(self, files: Sequence[LandedFile], delimiter: str) -> DataFrame:
+        """``file_path``, ``SLICE``, ``position`` and ``text`` of files that are cut after each one-byte ``delimiter``.
+
+        The reader drops delimiters. Whether a file ended with one shows in its size.
+        """
+        read = materialize(self._read(files, lineSep=delimiter).withColumn("position", F.monotonically_increasing_id()))
+        read, place = read.withColumn("piece", F.col(f"{SLICE}.file_name")), F.struct(SLICE, "position")
+        ends = read.groupBy("file_path", "piece").agg(
+            F.max(place).alias("last"), F.expr("sum(octet_length(value) + 1L) = max(file_size) AS is_closed")
+        )
+        ending = F.when(F.col("is_closed") | (place != F.col("last")), delimiter).otherwise("")
+        text = F.concat("value", ending).alias("text")
+        return lookup(read, ends, ["file_path", "piece"]).select("file_path", SLICE, "position", text)
 
     def whole_texts(self, files: Sequence[LandedFile]) -> DataFrame:
         """``file_path`` and ``text`` of files that are small enough to be one value each."""
-        text = self.spark.read.text(_locations(files), wholetext=True)
-        return text.select(self._file_path(), F.col("value").alias("text"))
+        return self._read(files, wholetext=True).selectExpr("file_path", "value AS text")
+
+    def _read(self, files: Sequence[LandedFile], **options) -> DataFrame:
+        hidden = {file for file in files if _HIDDEN.search(file.url, len(self._root_url))}
+        locations = [without_wildcards(unquote(file.url)) for file in files if file not in hidden]
+        part = F.struct("_metadata.file_name", "_metadata.file_block_start").alias(SLICE)
+        text = self.spark.read.text(locations, **options)
+        text = text.select(self._file_path(), part, "_metadata.file_size", "value")
+        if not hidden:
+            return text
+        copies, copied = LandingFolder(self.spark, scratch_path(self.spark, "unhidden"), escaped_names=True), []
+        for file in hidden:
+            name = _HIDDEN.sub(lambda first: f"%{ord(first[0]):X}", file.file_path.replace("%", "%25"))
+            self._files.copy(unquote(file.url), copy := f"{copies.root}/{name.replace('+', '%2B')}")
+            copied.append(file._replace(url=copies._files.url(copy)))
+        return text.union(copies._read(copied, **options))
+
+    def _hidden_paths(self, location: str) -> Iterator[str]:
+        depths = () if self.escaped_names else ("*/" * depth for depth in count())
+        for parents in takewhile(lambda parents: self._files.has_match(location, f"{parents}*"), depths):
+            for name in self._files.glob(location, f"{parents}[_.]*"):
+                if len(_HIDDEN.findall(name)) == 1:
+                    yield from self._files.files_under(f"{location}/{name}")
 
     def _describe(self, listed: DataFrame, suffix: str) -> DataFrame:
         size = F.when(~F.col("_metadata.file_path").rlike(_PIECE_SUFFIX), F.col("length"))
@@ -75,12 +131,20 @@ class LandingFolder:
 
     def _file_path(self) -> Column:
         name = _percent_decoded(F.substr(_file_url(), F.lit(len(self._root_url) + 2)))
-        return (_percent_decoded(name) if self.escaped_names else name).alias("file_path")
+        if self.escaped_names:
+            name = _percent_decoded(F.replace(name, F.lit(NAME_BREAK)))
+        return name.alias("file_path")
+
 
+def in_lots(listing: DataFrame) -> Iterator[list[LandedFile]]:
+    """The files of a listing, to be handed to a reader. Only their names leave the executors, a lot at a time."""
+    return _lots(LandedFile(*row) for row in listing.dropDuplicates(["file_path"]).toLocalIterator())
 
-def each_file(listing: DataFrame) -> Iterator[LandedFile]:
-    """The files of a listing, to be handed to a reader. Only their names leave the executors."""
-    return (LandedFile(*row) for row in listing.distinct().toLocalIterator())
+
+def _lots(files: Iterable[LandedFile]) -> Iterator[list[LandedFile]]:
+    files = iter(files)
+    while lot := list(islice(files, FILES_AT_ONCE)):
+        yield lot
 
 
 def _file_url() -> Column:
@@ -90,8 +154,3 @@ def _file_url() -> Column:
 def _percent_decoded(text: Column) -> Column:
     # url_decode follows HTML forms, where a plus sign stands for a space.
     return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
-
-
-def _locations(files: Sequence[LandedFile]) -> list[str]:
-    # Spark expands wildcards in the paths it is given.
-    return [re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", unquote(file.url)) for file in files]

@@ -19,7 +19,7 @@ def shared_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
-    if spark.sparkContext.master.startswith("local"):
+    if spark.sparkContext.master.partition("[")[0] == "local":
         return tempfile.gettempdir()
     raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
 
@@ -57,7 +57,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts lineage, as a checkpoint does. In addition, each later reader scans only the columns it
     needs, and Spark decides whether to broadcast the result from its size on disk.
     """
-    path = scratch_path(rows.sparkSession, "rows")
+    return _stored(rows, scratch_path(rows.sparkSession, "rows"))
+
+
+class LoopState:
+    """Materializes each pass of an iteration, and frees the pass before it."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark, self._parent, self._folder = spark, scratch_path(spark, "loop"), None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        previous, self._folder = self._folder, TemporaryFolder(self._spark, self._parent)
+        stored = _stored(rows, f"{self._folder.path}/rows")
+        if previous:
+            previous.remove()
+        return stored
+
+
+def _stored(rows: DataFrame, path: str) -> DataFrame:
     write_scratch(rows, path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

@@ -1,42 +1,54 @@
-"""Appends and upserts on plain Parquet folders.
+"""Tables as plain Parquet folders.
 
-A write goes to a hidden folder that is renamed once it is complete, so a stopped job leaves the table
-as it was. Nothing is overwritten or removed. Like Spark's own checkpoints, this relies on atomic
-folder renames and on one writer per table at a time.
+A write goes to a hidden folder that is renamed once it is complete, so a stopped job leaves the table as it was, and
+its name holds an id that makes a repeat harmless. No data is overwritten or removed. Like Spark's own checkpoints, this
+relies on atomic folder renames and on one writer per table at a time.
 """
 
 import logging
-import posixpath
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from functools import cache
-from itertools import accumulate
-from typing import Self
+from typing import NamedTuple, Self
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from spokehouse.operators.dedup import latest_per_key
-from spokehouse.operators.joins import rows_with_keys, rows_without_keys
-from spokehouse.sources.filesystem import FileSystem
-from spokehouse.sources.scratch import scratch_path
+from spokehouse.operators.joins import KeySet
+from spokehouse.sources.filesystem import FileSystem, TemporaryFolder
+from spokehouse.sources.scratch import cached, scratch_path
 from spokehouse.sources.versions import Version, VersionedFolder, WriteId
 
-# Up to about this size, rewriting a table takes less time than finding a batch's rows in it.
-SMALL_TABLE_BYTES = 16 * 1024 * 1024
-
 _log = logging.getLogger(__name__)
 _parse_schema = cache(StructType.fromDDL)
 
 
+class Partitioning(NamedTuple):
+    """A partition column, and the SQL expression that gives its text. It must be fit for a folder name."""
+
+    column: str = "part"
+    expression: str = "'all'"
+
+
+def by_month(column: str, day: str) -> Partitioning:
+    """One partition, such as ``2025-03``, for each month of a date or clock reading, and ``none`` for nulls."""
+    return Partitioning(column, f"coalesce(left(string(date({day})), 7), 'none')")
+
+
+def by_load_month(loaded_at: str) -> Partitioning:
+    return by_month("load_month", f"date_from_unix_date(int(unix_seconds({loaded_at}) DIV 86400))")
+
+
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's place under the warehouse root, its declared schema and, if it is keyed, its key."""
+    """A table's place under the warehouse root, its declared schema and, if it is keyed, its key and partitions."""
 
     path: str
     ddl: str
     keys: tuple[str, ...] = ()
+    partitioning: Partitioning = Partitioning()
 
     @property
     def schema(self) -> StructType:
@@ -48,7 +60,7 @@ class TableSpec:
 
 
 class AppendTable:
-    """A table that only grows, by one ``batch=<id>`` folder per append. Any Parquet reader can read it."""
+    """A table that grows by one ``batch=<id>`` folder per append. Any Parquet reader can read it."""
 
     def __init__(self, spark: SparkSession, root: str, spec: TableSpec):
         self.spark = spark
@@ -59,101 +71,137 @@ class AppendTable:
     def batch_ids(self) -> list[str]:
         return [name.removeprefix("batch=") for name in self._files.names(self.path)]
 
-    def append(self, rows: DataFrame, batch_id: str | None = None) -> None:
+    def append(self, rows: DataFrame, batch_id: str | None = None, unless_empty: bool = False) -> None:
         """Add ``rows``, unless a batch with this id is there already."""
-        folder = f"{self.path}/batch={batch_id or uuid4()}"
-        if not self._files.exists(folder):
-            _publish(self._files, rows.to(self.spec.schema), folder)
+        self._publish(rows, f"batch={batch_id or uuid4()}", unless_empty)
 
     def read(self) -> DataFrame:
-        if not self._files.exists(self.path):
-            return _scan(self.spark, [], self.spec.schema)
-        return self.spark.read.schema(self.spec.schema).parquet(self.path, recursiveFileLookup=True)
+        return self._scan([self.path] if self._files.exists(self.path) else [])
 
-    def read_batch(self, batch_id: str) -> DataFrame:
-        return _scan(self.spark, [f"{self.path}/batch={batch_id}"], self.spec.schema)
+    def read_batches(self, *batch_ids: str) -> DataFrame:
+        return self._scan([f"{self.path}/batch={batch_id}" for batch_id in batch_ids])
 
-    def read_stream(self, max_files_per_batch: int = 10_000) -> DataFrame:
-        """The table's past and future rows as a stream."""
+    def read_stream(self) -> DataFrame:
+        """The table's past and future rows as a stream. A batch holds all the appends made since the last one."""
         self._files.make_folder(self.path)
-        reader = self.spark.readStream.schema(self.spec.schema).option("maxFilesPerTrigger", max_files_per_batch)
-        return reader.parquet(self.path, recursiveFileLookup=True)
+        return self.spark.readStream.schema(self.spec.schema).parquet(self.path, recursiveFileLookup=True)
+
+    def retract(self, is_bad: Column) -> None:
+        """Rewrite the batches that hold bad rows without them. The originals stay, as hidden ``_retracted`` folders.
+
+        The corrected copy is complete before the original makes way for it, so a repeat finishes what was stopped.
+        """
+        in_folder = F.regexp_extract("_metadata.file_path", r"/batch=([^/]+)/[^/]+$", 1)
+        for (batch_id,) in self.read().where(is_bad).select(in_folder).distinct().collect():
+            self._publish(self.read_batches(batch_id).where(~is_bad.eqNullSafe(True)), f"_corrected-{batch_id}")
+        for name in self._files.glob(self.path, "_corrected-*"):
+            batch_id = name.removeprefix("_corrected-")
+            batch = f"{self.path}/batch={batch_id}"
+            if self._files.exists(batch):
+                self._files.rename(batch, f"{self.path}/_retracted-{batch_id}-{uuid4().hex}")
+            self._files.rename(f"{self.path}/{name}", batch)
+
+    def _publish(self, rows: DataFrame, name: str, unless_empty: bool = False) -> None:
+        if self._files.exists(f"{self.path}/{name}"):
+            return
+        with TemporaryFolder(self.spark, self.path, "_unfinished") as unfinished:
+            rows.to(self.spec.schema).write.parquet(written := f"{unfinished}/rows")
+            if not (unless_empty and self._scan([written]).isEmpty()):
+                _finish(self._files, written, f"{self.path}/{name}")
+
+    def _scan(self, folders: list[str]) -> DataFrame:
+        return self.spark.read.schema(self.spec.schema).parquet(*folders, recursiveFileLookup=True)
 
 
 class KeyedTable(VersionedFolder):
     """A table with one row per key, where null is a key like any other.
 
-    It consists of its latest snapshot and the deltas written since. An upsert writes only the rows that
-    it changes, and after ``max_deltas`` of them a new snapshot folds them in.
+    A write replaces whole partitions, and the table is the newest copy of each. Reading it is a plain scan.
     """
 
-    def __init__(self, spark: SparkSession, root: str, spec: TableSpec, max_deltas: int = 100):
+    def __init__(self, spark: SparkSession, root: str, spec: TableSpec):
         super().__init__(FileSystem(spark, root), f"{root}/{spec.path}")
         self.spark = spark
         self.spec = spec
-        self.max_deltas = max_deltas
-        self._delta_schema = _parse_schema(f"{spec.ddl}, _version bigint, _deleted boolean")
-
-    def is_small(self) -> bool:
-        """Whether it is quicker to shuffle or rewrite the whole table than to look up keys in it."""
-        sizes_so_far = accumulate(map(self._files.size_bytes, self.folders_of()))
-        return all(size <= SMALL_TABLE_BYTES for size in sizes_so_far)
 
     def read(self, version: int | None = None) -> DataFrame:
-        """The current rows, or those of an earlier version. Version 0 is the empty table.
+        """The current rows, or those after an earlier write. Version 0 is the empty table."""
+        return self._rows(self.partitions(version).values())
 
-        For a large table with deltas, this first measures their keys, so as to join as little of it as possible.
-        """
-        folders = self.folders_of(version)
-        snapshot = _scan(self.spark, folders[:1], self.spec.schema)
-        if len(folders) <= 1:
-            return snapshot
-        if self.is_small():
-            return self._newest(_scan(self.spark, folders, self._delta_schema), folder_count=len(folders))
-        deltas = _scan(self.spark, folders[1:], self._delta_schema)
-        untouched = rows_without_keys(snapshot, deltas.select(*self.spec.keys))
-        return untouched.unionByName(self._newest(deltas, folder_count=len(folders) - 1))
+    def scan(self) -> DataFrame:
+        """The current rows with their partition column, on which a filter skips folders."""
+        return self._scan(self.partitions().values())
 
     def rows_for(self, wanted: DataFrame) -> DataFrame:
-        """The current rows that match ``wanted``, which holds some or all of the key columns and is read twice.
-
-        The table is filtered at the scan, before its versions are compared, so only matching rows are shuffled.
-        """
-        folders = self.folders_of()
-        if not folders:
-            return self.read()
-        matches = rows_with_keys(_scan(self.spark, folders, self._delta_schema), wanted)
-        return self._newest(matches, folder_count=len(folders))
+        """The current rows that match ``wanted``, which holds some or all of the key columns and is read thrice."""
+        keys, stored = KeySet(wanted), self.partitions()
+        return keys.among(self._rows([stored[name] for name in self._holding(keys, stored)]))
 
     def written_by(self, write_id: WriteId) -> DataFrame:
-        """The rows that one finished write stored."""
-        folders = [f"{self.path}/{version.name}" for version in self.versions() if version.write_id == write_id]
-        return _without_deleted(_scan(self.spark, folders, self._delta_schema))
+        """The rows of the partitions that one finished write stored."""
+        writes = (f"{self.path}/{version.name}" for version in self.versions() if version.write_id == write_id)
+        return self._rows([f"{write}/{name}" for write in writes for name in self._files.names(write)])
 
     def replace(self, rows: DataFrame, write_id: WriteId | None = None) -> None:
         """Make ``rows`` the table's whole content."""
         if not self.has_applied(write_id):
-            self._add(Version(self.latest_version() + 1, True, write_id), rows.to(self.spec.schema))
+            unfinished = _unfinished(self.path)
+            self._write(rows, unfinished)
+            _finish(self._files, unfinished, f"{self.path}/{Version(self.latest_version() + 1, True, write_id).name}")
 
-    def upsert(self, rows: DataFrame, write_id: WriteId | None = None, delete_when: str = "false") -> None:
-        """Store ``rows``, at most one per key. A row that meets ``delete_when`` removes its key instead."""
+    def update(
+        self, wanted: DataFrame, change: Callable[[DataFrame], DataFrame], write_id: WriteId | None = None
+    ) -> None:
+        """Put ``change(rows)`` in place of the rows that ``rows_for(wanted)`` gives. Rows that it leaves out go.
+
+        Only the partitions that lose or gain a row are rewritten, and their other rows are copied without a shuffle.
+        """
         if self.has_applied(write_id):
             return
-        number = self.latest_version() + 1
-        marked = rows.withColumns({"_version": F.lit(number), "_deleted": F.expr(delete_when)})
-        if number == 1:
-            self.replace(_without_deleted(marked), write_id)
-            return
-        self._add(Version(number, False, write_id), marked.to(self._delta_schema))
-        if len(self.folders_of()) > self.max_deltas:
-            self.replace(self.read())
-
-    def _add(self, version: Version, rows: DataFrame) -> None:
-        _publish(self._files, rows, f"{self.path}/{version.name}")
+        stored = self.partitions()
+        if not stored:
+            return self.replace(change(self.read()), write_id)
+        keys, unfinished = KeySet(wanted), _unfinished(self.path)
+        losing = self._holding(keys, stored)
+        self._write(change(keys.among(self._rows([stored[name] for name in losing]))), unfinished)
+        touched = losing | (stored.keys() & self._files.names(unfinished))
+        self._write(keys.not_among(self._rows([stored[name] for name in touched])), unfinished, is_clustered=True)
+        for name in touched:
+            # A partition that has lost all its rows needs an empty folder to stand in front of its old one.
+            self._files.make_folder(f"{unfinished}/{name}")
+        _finish(self._files, unfinished, f"{self.path}/{Version(self.latest_version() + 1, False, write_id).name}")
 
-    def _newest(self, rows: DataFrame, folder_count: int) -> DataFrame:
-        """Each key's last written row. Snapshots store no ``_version``, and null ranks below every delta."""
-        return _without_deleted(latest_per_key(rows, self.spec.keys, ["_version"]) if folder_count > 1 else rows)
+    def upsert(self, rows: DataFrame, write_id: WriteId | None = None, delete_when: str = "false") -> None:
+        """Store ``rows``, at most one per key. A row that meets ``delete_when`` removes its key instead."""
+        with cached(rows):
+            self.update(rows.select(*self.spec.keys), lambda _: rows.where(f"({delete_when}) IS NOT TRUE"), write_id)
+
+    def _holding(self, keys: KeySet, stored: dict[str, str]) -> set[str]:
+        """The partitions that hold any of the keys, found by a scan of the key columns alone."""
+        if len(stored) <= 1:
+            return set(stored)
+        column = self.spec.partitioning.column
+        found = keys.among(self._scan(stored.values())).select(column).distinct()
+        return {f"{column}={value}" for (value,) in found.collect()}
+
+    def _write(self, rows: DataFrame, folder: str, is_clustered: bool = False) -> None:
+        column, expression = self.spec.partitioning
+        rows = rows.to(self.spec.schema)
+        if self.spec.partitioning == Partitioning():
+            rows.write.parquet(f"{folder}/{column}=all", "append")
+        else:
+            rows = rows.withColumn(column, F.expr(expression))
+            (rows if is_clustered else rows.hint("rebalance", column)).write.parquet(folder, "append", column)
+
+    def _scan(self, folders: Collection[str]) -> DataFrame:
+        schema = _parse_schema(f"{self.spec.ddl}, write string, {self.spec.partitioning.column} string")
+        reader = self.spark.read.schema(schema)
+        # The limit tells the optimizer that there are no rows, so a first merge needs no join.
+        rows = reader.option("basePath", self.path).parquet(*folders) if folders else reader.parquet().limit(0)
+        return rows.drop("write")
+
+    def _rows(self, folders: Collection[str]) -> DataFrame:
+        return self._scan(folders).drop(self.spec.partitioning.column)
 
 
 @dataclass(frozen=True)
@@ -184,18 +232,10 @@ class Warehouse:
         return f"{self.root}/checkpoints/{stream_name}"
 
 
-def _publish(files: FileSystem, rows: DataFrame, folder: str) -> None:
-    unfinished = f"{posixpath.dirname(folder)}/_unfinished-{uuid4().hex}"
-    rows.write.parquet(unfinished)
-    files.rename(unfinished, folder)
-    _log.info("published %s", folder)
-
-
-def _scan(spark: SparkSession, folders: list[str], schema: StructType) -> DataFrame:
-    rows = spark.read.schema(schema).parquet(*folders)
-    # The limit tells the optimizer that there are no rows, so a first merge needs no join.
-    return rows if folders else rows.limit(0)
+def _unfinished(table: str) -> str:
+    return f"{table}/_unfinished-{uuid4().hex}"
 
 
-def _without_deleted(rows: DataFrame) -> DataFrame:
-    return rows.where("_deleted IS NOT TRUE").drop("_version", "_deleted")
+def _finish(files: FileSystem, unfinished: str, folder: str) -> None:
+    files.rename(unfinished, folder)
+    _log.info("published %s", folder)

@@ -1,4 +1,4 @@
-"""The history of a keyed table, which is nothing but the names of its folders."""
+"""The writes to a keyed table, which are recorded in nothing but the names of its folders."""
 
 from typing import NamedTuple, Self
 
@@ -13,25 +13,27 @@ class WriteId(NamedTuple):
 
 
 class Version(NamedTuple):
-    """A finished write, kept in a folder such as ``0000000012.delta.changes.7``."""
+    """A finished write of all partitions or of some, kept in a folder such as ``write=0000000012.some.changes.7``."""
 
     number: int
-    is_snapshot: bool
+    is_whole: bool
     write_id: WriteId | None
 
     @property
     def name(self) -> str:
-        kind = "snapshot" if self.is_snapshot else "delta"
-        return ".".join(map(str, (f"{self.number:010d}", kind, *(self.write_id or ()))))
+        extent = "all" if self.is_whole else "some"
+        return ".".join(map(str, (f"write={self.number:010d}", extent, *(self.write_id or ()))))
 
     @classmethod
     def from_name(cls, name: str) -> Self:
-        number, kind, *write_id = name.split(".")
-        return cls(int(number), kind == "snapshot", WriteId(write_id[0], int(write_id[1])) if write_id else None)
+        number, extent, *write_id = name.removeprefix("write=").split(".")
+        if extent not in ("all", "some"):
+            raise ValueError(f"{name} is not a write of a keyed table")
+        return cls(int(number), extent == "all", WriteId(write_id[0], int(write_id[1])) if write_id else None)
 
 
 class VersionedFolder:
-    """A folder with one subfolder for each finished write."""
+    """A folder with one subfolder for each finished write, and in that one for each partition written."""
 
     def __init__(self, files: FileSystem, path: str):
         self.path = path
@@ -44,6 +46,9 @@ class VersionedFolder:
         """The number of the last write, or 0 if there was none."""
         return max((version.number for version in self.versions()), default=0)
 
+    def version_of(self, write_id: WriteId) -> int | None:
+        return next((version.number for version in self.versions() if version.write_id == write_id), None)
+
     def progress(self, writer: str) -> int:
         """The number in the writer's last write id, or -1 if it has not written."""
         writes = (version.write_id for version in self.versions() if version.write_id)
@@ -58,20 +63,28 @@ class VersionedFolder:
         versions = self.versions()
         return bool(versions) and versions[-1].write_id != WriteId(writer, self.progress(writer))
 
-    def folders_of(self, number: int | None = None) -> list[str]:
-        """What makes up a version, by default the latest: a snapshot, then the deltas after it."""
+    def partitions(self, number: int | None = None) -> dict[str, str]:
+        """The newest folder of each partition after a write, by default the last."""
         versions = [version for version in self.versions() if number is None or version.number <= number]
         if number and number not in (version.number for version in versions):
             raise FileNotFoundError(f"{self.path} has no version {number}")
-        base = max((version.number for version in versions if version.is_snapshot), default=0)
-        return [f"{self.path}/{version.name}" for version in versions if version.number >= base]
-
-    def superseded(self, keep_snapshots: int = 3) -> list[str]:
-        """The folders before the last few snapshots. Each writer's last one stays, as it records its progress."""
-        if keep_snapshots < 1:
-            raise ValueError("the latest snapshot must be kept")
+        base = max((version.number for version in versions if version.is_whole), default=0)
+        counting = {version.name for version in versions if version.number >= base}
+        folders = (folder.split("/") for folder in self._files.glob(self.path, "write=*/*=*"))
+        return {name: f"{self.path}/{write}/{name}" for write, name in folders if write in counting}
+
+    def superseded(self, keep_versions: int = 3) -> list[str]:
+        """The folders that none of the last few versions reads.
+
+        The last whole write and each writer's last one keep at least their own, empty folder, whose name counts.
+        """
+        if keep_versions < 1:
+            raise ValueError("the latest version must be kept")
         versions = self.versions()
-        kept = [version.number for version in versions if version.is_snapshot][-keep_snapshots:]
-        last_writes = {version.write_id.writer: version for version in versions if version.write_id}
-        old = (version for version in versions if version.number < kept[0] and version not in last_writes.values())
-        return [f"{self.path}/{version.name}" for version in old]
+        live = {folder for kept in versions[-keep_versions:] for folder in self.partitions(kept.number).values()}
+        markers = {(version.is_whole, version.write_id and version.write_id.writer): version for version in versions}
+        staying = {f"{self.path}/{version.name}" for version in (*markers.values(), *versions[-keep_versions:])}
+        staying |= {folder.rpartition("/")[0] for folder in live}
+        writes = {f"{self.path}/{version.name}" for version in versions}
+        partitions = {f"{write}/{name}" for write in staying for name in self._files.names(write)}
+        return sorted((writes - staying) | (partitions - live))

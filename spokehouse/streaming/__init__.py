@@ -2,5 +2,6 @@
 
 Rentals come months late and are corrected later still, so there is no watermark that could drop a row. Which
 version wins follows from the rows' own lineage and never from when they are read. The live tables are therefore
-the same for any reading order, batch size and number of restarts.
+the same for any reading order, batch size and number of restarts. The one exception is the curated fact that
+``refresh`` keeps: by design, each of its batches acts like one scheduled run.
 """

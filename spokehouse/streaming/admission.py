@@ -1,7 +1,8 @@
 """Hold rentals until their rider, bike and start station have arrived and are valid.
 
 A stream-static join would lose a rental that comes before its parents. Here each rental's links are stored, and
-checked again whenever one of its parents becomes valid or invalid.
+checked again whenever one of its parents becomes valid or invalid. The waiting rentals have a partition of their own,
+which is all that a newly valid parent makes the job read. The admitted ones are searched only when one turns invalid.
 """
 
 from datetime import datetime
@@ -9,12 +10,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.feeds import ARRIVAL_ORDER, ARRIVAL_TYPE, Layer
+from spokehouse.feeds import ARRIVAL_ORDER, ARRIVAL_TYPE, LOADED_AT, Layer
 from spokehouse.operators.dedup import latest_per_key
 from spokehouse.operators.joins import union_all
 from spokehouse.settings import DEFAULT_THRESHOLDS, Thresholds
-from spokehouse.sources.scratch import cached
-from spokehouse.sources.tables import TableSpec, Warehouse
+from spokehouse.sources.scratch import cached, materialize
+from spokehouse.sources.tables import Partitioning, TableSpec, Warehouse, by_load_month
 from spokehouse.sources.versions import WriteId
 from spokehouse.streaming.job import StreamJob
 from spokehouse.streaming.parents import ParentLedger
@@ -25,6 +26,9 @@ TABLE = TableSpec(
     f"""rental_id string, user_id string, bike_id string, start_station_id string, arrival {ARRIVAL_TYPE},
     user_ok boolean, bike_ok boolean, station_ok boolean, admission string""",
     keys=("rental_id",),
+    partitioning=Partitioning(
+        "shelf", f"if(admission = 'WAITING', 'waiting', {by_load_month(f'arrival.{LOADED_AT}').expression})"
+    ),
 )
 
 # The rental columns that the job reads.
@@ -46,11 +50,11 @@ def admission_job(
     def admit(batch: DataFrame, write_id: WriteId) -> None:
         with cached(batch):
             arrived = parents.post(batch, write_id)
-            if table.is_small():
-                table.replace(checked(arrived, table.read()), write_id)
-            else:
-                earlier = table.rows_for(arrived.select("rental_id"))
-                table.upsert(checked(arrived, earlier, parents.children_of_turned(table.read(), write_id)), write_id)
+            stored = table.scan()
+            freed = parents.children_of_turned(stored.where("shelf = 'waiting'"), "VALID", write_id)
+            barred = parents.children_of_turned(stored, "INVALID", write_id)
+            due = materialize(union_all([arrived, freed, barred]).select(links.columns))
+        table.update(due.select("rental_id"), lambda earlier: checked(due, earlier), write_id)
 
     return StreamJob(warehouse, "rental_admissions", parents.alongside(links), admit)
 

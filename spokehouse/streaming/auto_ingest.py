@@ -13,13 +13,13 @@ from spokehouse.streaming.job import StreamJob
 def auto_ingest_job(warehouse: Warehouse, landing: LandingFolder, loader: Loader) -> StreamJob:
     """Watch one loader's folder.
 
-    The checkpoint remembers which files have been seen. The raw table's lineage is checked as well, which
-    covers a repeated batch and files that a catch-up loaded while the stream was down.
+    The checkpoint remembers which files have been seen. The loaded paths are checked as well, which covers a repeated
+    batch, files with hidden names, and files that a catch-up loaded while the stream was down.
     """
-    table = warehouse.append_table(loader.feed.raw_table)
 
     def load(new_files: DataFrame, _: WriteId) -> None:
-        load_listed(table, landing, loader, new_files, utc_now())
+        listing = landing.with_hidden_files(new_files, loader.feed.folder, loader.suffix)
+        load_listed(warehouse, landing, loader, listing, utc_now())
 
     name = f"ingest_{loader.feed.name}{loader.suffix}"
     return StreamJob(warehouse, name, landing.watch(loader.feed.folder, loader.suffix), load)

@@ -9,7 +9,8 @@ from spokehouse.functions.times import clock_seconds, seconds_between
 from spokehouse.operators.joins import lookup
 from spokehouse.risk.rules import short_trips
 from spokehouse.settings import DEFAULT_THRESHOLDS, Thresholds
-from spokehouse.sources.tables import TableSpec, Warehouse
+from spokehouse.sources.scratch import cached
+from spokehouse.sources.tables import TableSpec, Warehouse, by_month
 from spokehouse.sources.versions import WriteId
 from spokehouse.streaming.job import StreamJob
 from spokehouse.streaming.state import fold_into, rederive
@@ -19,11 +20,13 @@ TABLE = TableSpec(
     "live/short_trip_bursts",
     "user_id string, first_start timestamp_ntz, last_start timestamp_ntz, trip_count bigint",
     keys=("user_id", "first_start"),
+    partitioning=by_month("start_month", "first_start"),
 )
 _EVENTS = TableSpec(
     "state/short_trips",
     "user_id string, rental_id string, start_time timestamp_ntz",
     keys=("user_id", "rental_id", "start_time"),
+    partitioning=by_month("start_month", "start_time"),
 )
 
 # The feed columns that the job reads.
@@ -38,8 +41,10 @@ def bursts_job(warehouse: Warehouse, raw_rentals: DataFrame, limits: Thresholds
     events, alerts = warehouse.keyed_table(_EVENTS), warehouse.keyed_table(TABLE)
 
     def update(batch: DataFrame, write_id: WriteId) -> None:
-        fold_into(events, batch, lambda rows: rows.select(*_EVENTS.keys).distinct(), write_id)
-        rederive(alerts, events, "user_id", partial(find_bursts, gap_sec=limits.repeat_window_sec), write_id)
+        with cached(batch):
+            fold_into(events, batch, lambda rows: rows.select(*_EVENTS.keys).distinct(), write_id)
+            derive = partial(find_bursts, gap_sec=limits.repeat_window_sec)
+            rederive(alerts, events, batch.select("user_id"), derive, write_id)
 
     short = short_trips(typed_rentals(raw_rentals.dropna(subset="rental_id")), limits).select(*_EVENTS.keys)
     return StreamJob(warehouse, "short_trip_bursts", short, update)

@@ -22,6 +22,7 @@ TABLE = TableSpec(
     f"""{fact.TABLE.ddl}, first_arrival {ARRIVAL_TYPE}, last_arrival {ARRIVAL_TYPE},
     shortest_sec bigint, longest_sec bigint""",
     keys=fact.TABLE.keys,
+    partitioning=fact.TABLE.partitioning,
 )
 
 # The feed columns that the job reads.

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.settings import DEFAULT_THRESHOLDS, Thresholds
+from spokehouse.sources.scratch import materialize
 from spokehouse.sources.tables import TableSpec, Warehouse
+from spokehouse.sources.versions import WriteId
 from spokehouse.streaming.job import StreamJob
 from spokehouse.validation import bikes
 from spokehouse.validation.verdicts import IS_VALID
@@ -30,9 +32,12 @@ def fleet_job(warehouse: Warehouse, raw_bikes: DataFrame) -> StreamJob:
         .agg(best_report.alias("report"), F.count("*").alias("report_count"))
         .select("bike_id", "report.*", "report_count")
     )
-    table = warehouse.keyed_table(TABLE)
-    # No write id: storing the same states twice is harmless, and the state store commits only if the batch is read.
-    return StreamJob(warehouse, "bike_states", states, lambda changed, _: table.upsert(changed), output_mode="update")
+
+    def store(changed: DataFrame, write_id: WriteId) -> None:
+        # The state store commits when the batch is read, which must happen exactly once, even in a repeat.
+        warehouse.keyed_table(TABLE).upsert(materialize(changed), write_id)
+
+    return StreamJob(warehouse, "bike_states", states, store, output_mode="update")
 
 
 def fleet_state(warehouse: Warehouse, as_of: datetime, limits: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.feeds import BIKES, PARENT_FEEDS, STATIONS, USERS, Layer
-from spokehouse.operators.joins import rows_with_keys, union_all
+from spokehouse.operators.joins import KeySet, union_all
 from spokehouse.settings import Thresholds
-from spokehouse.sources.tables import Warehouse
+from spokehouse.sources.tables import Partitioning, Warehouse
 from spokehouse.sources.versions import WriteId
 from spokehouse.streaming.state import Ledger, ledger_entries
 from spokehouse.validation import bikes, stations, users
@@ -23,7 +23,7 @@ class ParentLedger:
 
     def __init__(self, warehouse: Warehouse, name: str, raw: Layer, as_of: datetime, limits: Thresholds):
         self._verdicts = _verdicts(raw, as_of, limits)
-        self._ledger = Ledger(warehouse, name, self._verdicts)
+        self._ledger = Ledger(warehouse, name, self._verdicts, Partitioning("feed", "entity"))
 
     def alongside(self, rentals: DataFrame) -> DataFrame:
         """One stream of the parents' records and the ``rentals``."""
@@ -36,17 +36,20 @@ class ParentLedger:
 
     def standing(self) -> Parents:
         """The id and ``dq_status`` of every parent."""
-        entries = self._ledger.table.read()
+        entries = self._ledger.table.scan()
         return {
-            feed: entries.where(F.col("entity") == feed.name).selectExpr(f"id AS {feed.key}", "latest.dq_status")
+            feed: entries.where(F.col("feed") == feed.name).selectExpr(f"id AS {feed.key}", "latest.dq_status")
             for feed in PARENT_FEEDS
         }
 
-    def children_of_turned(self, rentals: DataFrame, write_id: WriteId) -> DataFrame:
-        """The ``rentals`` with a parent that a batch turned valid or invalid, once for each such parent."""
-        posted = self._ledger.table.written_by(write_id)
+    def children_of_turned(self, rentals: DataFrame, verdict: str, write_id: WriteId) -> DataFrame:
+        """The ``rentals`` with a parent that a batch turned to ``verdict``, once for each such parent.
+
+        A parent that has not arrived counts as invalid. If none turned, ``rentals`` is not read at all.
+        """
+        posted = self._ledger.posted(write_id).where(F.col("latest.dq_status") == verdict)
         turned = posted.where("latest.dq_status != coalesce(replaced.dq_status, 'INVALID')").select("entity", "id")
-        return rows_with_keys(with_parent_links(rentals), turned).select(rentals.columns)
+        return KeySet(turned).among(with_parent_links(rentals)).select(rentals.columns)
 
 
 def _verdicts(raw: Layer, as_of: datetime, limits: Thresholds) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Each batch has the same effect on the fact as one incremental run, but validates only what can have changed: the
 rentals in the batch, and the waiting ones whose parents it has turned valid. Like those runs, it sees only the last
-of the versions that a rental goes through in between.
+of the versions that a rental goes through in between. A batch is all that was loaded since the one before.
 """
 
 from datetime import datetime
@@ -11,13 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.curated import fact
-from spokehouse.feeds import ARRIVAL_ORDER, ARRIVAL_TYPE, Layer
+from spokehouse.curated.tasks import TaskLog
+from spokehouse.feeds import ARRIVAL_ORDER, ARRIVAL_TYPE, LOADED_AT, Layer
 from spokehouse.functions.times import clock, utc_now
 from spokehouse.operators.dedup import latest_per_key
-from spokehouse.operators.joins import union_all
+from spokehouse.operators.joins import KeySet
 from spokehouse.settings import DEFAULT_THRESHOLDS, Thresholds
 from spokehouse.sources.scratch import cached, materialize
-from spokehouse.sources.tables import TableSpec, Warehouse
+from spokehouse.sources.tables import TableSpec, Warehouse, by_load_month
 from spokehouse.sources.versions import WriteId
 from spokehouse.streaming.job import StreamJob
 from spokehouse.streaming.parents import ParentLedger
@@ -31,7 +32,12 @@ WAITING_TABLE = TableSpec(
     channel string, arrival {ARRIVAL_TYPE}""",
     keys=("rental_id",),
 )
-_LAST_ARRIVALS = TableSpec("state/last_arrivals", f"rental_id string, arrival {ARRIVAL_TYPE}", keys=("rental_id",))
+_LAST_ARRIVALS = TableSpec(
+    "state/last_arrivals",
+    f"rental_id string, arrival {ARRIVAL_TYPE}",
+    keys=("rental_id",),
+    partitioning=by_load_month(f"arrival.{LOADED_AT}"),
+)
 
 
 def refresh_job(
@@ -46,20 +52,23 @@ def refresh_job(
         arrived = parents.post(batch, write_id)
         fold_into(last_arrivals, arrived.select(_LAST_ARRIVALS.columns), _last_arrived, write_id)
         # A version that is read after a newer one has no entry, and drops out here.
-        newest = arrived.join(last_arrivals.written_by(write_id), "arrival", "left_semi")
-        return _last_arrived(newest.unionByName(parents.children_of_turned(waiting.read(), write_id)))
+        entries = KeySet(arrived.select("rental_id")).among(last_arrivals.written_by(write_id))
+        newest = arrived.join(entries, "arrival", "left_semi")
+        return _last_arrived(newest.unionByName(parents.children_of_turned(waiting.read(), "VALID", write_id)))
 
     def refresh(batch: DataFrame, write_id: WriteId) -> None:
-        with cached(batch):
+        now, tasks = utc_now(), TaskLog(warehouse)
+        with cached(batch), tasks.timing("capture"):
             due = due_for_checking(batch, write_id)
             checked = materialize(check_parents(due, parents.standing()))
         admitted, held = checked.where(HAS_VALID_PARENTS), checked.where(f"NOT ({HAS_VALID_PARENTS})")
 
-        # The fact comes first, so that a rental never stops waiting before it has been merged.
-        rows = fact.as_fact_rows(label_rentals(admitted, limits), clock(utc_now()))
-        fact.merge_then_flag(target, rows, write_id, limits=limits)
-        released = waiting.rows_for(admitted.select("rental_id")).withColumn("is_released", F.lit(True))
-        waiting.upsert(union_all([held, released]), write_id, delete_when="is_released")
+        # The waiting rentals come last, so that a batch that is repeated finds the same ones due.
+        rows = fact.as_fact_rows(label_rentals(admitted, limits), clock(now))
+        with tasks.timing("merge", "flag"):
+            fact.merge_then_flag(target, rows, write_id, limits=limits)
+        tasks.log_batch(rows, write_id, now)
+        waiting.update(checked.select("rental_id"), lambda _: held, write_id)
 
     return StreamJob(warehouse, "refresh", parents.alongside(versions), refresh)
 

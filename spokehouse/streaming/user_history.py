@@ -1,18 +1,20 @@
 """A rider dimension that is accurate to the day on which each profile update was loaded."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokehouse.curated.dimensions import USER_TABLE, VERSIONED_COLUMNS
 from spokehouse.feeds import LOADED_AT
 from spokehouse.functions.times import utc_date
-from spokehouse.sources.tables import TableSpec, Warehouse
+from spokehouse.sources.tables import Warehouse, by_month
 from spokehouse.sources.versions import WriteId
 from spokehouse.streaming.job import StreamJob
 from spokehouse.streaming.state import Ledger, ledger_entries, rederive
 from spokehouse.validation import users
 
-TABLE = TableSpec("live/dim_users", USER_TABLE.ddl, USER_TABLE.keys)
+TABLE = replace(USER_TABLE, path="live/dim_users")
 
 
 def user_history_job(warehouse: Warehouse, raw_users: DataFrame) -> StreamJob:
@@ -22,11 +24,11 @@ def user_history_job(warehouse: Warehouse, raw_users: DataFrame) -> StreamJob:
     """
     profiles = users.clean_users(raw_users.dropna(subset="user_id")).withColumn("load_date", utc_date(LOADED_AT))
     entries = ledger_entries(profiles, ["user_id", "load_date"], users.PRECEDENCE, VERSIONED_COLUMNS)
-    ledger = Ledger(warehouse, "daily_profiles", entries)
+    ledger = Ledger(warehouse, "daily_profiles", entries, by_month("load_month", "load_date"))
 
     def update(batch: DataFrame, write_id: WriteId) -> None:
-        ledger.post(batch, write_id)
-        rederive(warehouse.keyed_table(TABLE), ledger.table, "user_id", _versions, write_id)
+        riders = ledger.post(batch, write_id).select("user_id")
+        rederive(warehouse.keyed_table(TABLE), ledger.table, riders, _versions, write_id)
 
     return StreamJob(warehouse, "user_history", entries, update)
 

@@ -5,7 +5,6 @@ import pytest
 from pyspark.sql import SparkSession
 
 from spokehouse.session import build_session
-from spokehouse.sources import tables
 from spokehouse.sources.filesystem import FileSystem
 from spokehouse.sources.tables import Warehouse
 from tests.samples import MessyData, write_dataset
@@ -44,6 +43,8 @@ def strained(spark) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -67,12 +68,6 @@ def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
-@pytest.fixture
-def large_tables(monkeypatch):
-    """Treat every table that has rows as large, so that batches look up their keys and write deltas."""
-    monkeypatch.setattr(tables, "SMALL_TABLE_BYTES", 0)
-
-
 @pytest.fixture
 def stop_before_publishing(monkeypatch):
     """Make the next write to a table fail at the last moment, when its files are written but not yet visible."""

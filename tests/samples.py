@@ -145,6 +145,10 @@ class MessyData:
             "Rentals/array.json": ["[", objects[8] + ",", f"{objects[9]}, {{", "}", "]\r", ""],
             "Rentals/cut.json": ["[", objects[10] + ",", objects[11][:-9]],
             "Rentals/mixed.json": [f"[{objects[0]}, null]"],
+            "Rentals/none.json": [" [", "", "]\r"],
+            "Rentals/reversed.json": ["]", "["],
+            "Rentals/blank.json": [""],
+            "Rentals/blank.ndjson": ["", " "],
             "Rentals/object.json": [objects[1]],
         }
 

@@ -7,7 +7,7 @@ from spokehouse.cli import STREAMS, main
 from spokehouse.curated import fact
 from spokehouse.feeds import RENTALS, USERS
 from spokehouse.governance.exports import export_table
-from spokehouse.governance.policies import ADMIN_ROLE, MASK
+from spokehouse.governance.policies import ADMIN_ROLE, GRANT_TABLE, MASK
 from spokehouse.kpis.dashboard import CUBE_TABLE
 from spokehouse.plans.scoring import SCORE_TABLE
 from spokehouse.quality import batches, exceptions
@@ -29,6 +29,11 @@ def test_an_unknown_query_is_refused():
         main(["query", "nonsense", "--data", "anywhere"])
 
 
+def grant(spark, folder, at_home, role):
+    spark.createDataFrame([(role, "region", "North")], GRANT_TABLE.ddl).write.parquet(str(folder / "grants"))
+    main(["grant", *at_home, "--grants", str(folder / "grants")])
+
+
 def test_a_day_in_the_life_of_a_warehouse(spark, warehouse, tmp_path):
     folder = tmp_path / "landing"
     at_home, from_landing = ["--warehouse", warehouse.root], ["--landing", land_plain_files(folder)]
@@ -47,8 +52,10 @@ def test_a_day_in_the_life_of_a_warehouse(spark, warehouse, tmp_path):
     logged = by_key(warehouse.append_table(batches.TABLE).read(), "entity", "raw_rows")
     assert logged == {"stations": 1, "bikes": 1, "users": 1, "rentals": 3}
 
+    grant(spark, tmp_path, at_home, "ANALYST")
     for _ in range(2):
-        main(["reports", *at_home, "--roles", "ANALYST"])
+        main(["reports", *at_home, "--roles", "ANALYST", "TRAINEE"])
+    assert warehouse.keyed_table(export_table("TRAINEE")).read().isEmpty()
     assert rows(warehouse.append_table(exceptions.TABLE).read()) == [("rentals", "R2", "UNKNOWN_END_STATION")]
     assert rows(warehouse.keyed_table(export_table("ANALYST")).read(), "rental_id") == [("R1",), ("R2",)]
     assert rows(warehouse.keyed_table(CUBE_TABLE).read().where("rolled_up = 15"), "total_revenue") == [(12,)]
@@ -86,6 +93,19 @@ def test_sql_shows_each_role_only_what_it_may_see(refreshed, output_of):
         emails("raw_users", "Velmora")
 
 
+def test_rentals_and_their_kpis_are_served_by_grant(spark, refreshed, output_of, tmp_path):
+    def answer(statement, role):
+        return rows(output_of("sql", statement, *refreshed, "--role", role))
+
+    grant(spark, tmp_path, refreshed, "NORTH")
+    assert answer("SELECT rental_id FROM rentals_fact", "NORTH") == [("R1",)]
+    assert answer("SELECT total FROM kpi_anomaly_score", "SOUTH") == [(0,)]
+    assert answer("SELECT rental_id FROM raw_rentals", ADMIN_ROLE) == []
+    assert ("kpi_anomaly_score", None, "total", 1) in rows(output_of("serve", *refreshed, "--role", "NORTH"))
+    assert rows(spark.table("rentals"), "rental_id", "email", "start_gps") == [("R1", MASK, MASK)]
+    assert not spark.catalog.tableExists("raw_users")
+
+
 def test_a_file_overrides_thresholds(refreshed, output_of, tmp_path):
     (tmp_path / "strict.toml").write_text("healthy_battery_pct = 80.5\n")
     question = ["sql", "FROM kpi_fleet_health", *refreshed, "--role", "ANALYST", "--as-of", "2026-01-01"]
@@ -101,8 +121,8 @@ def test_a_mistaken_threshold_is_refused(tmp_path, line):
 
 
 def test_a_rejected_file_stays_pending_and_its_records_are_listed(refreshed, output_of, tmp_path):
-    # The cut-off record is made up for the test.
-    broken = {"Users/broken.csv": f"header\n\n{plain_line(USERS)}\ncut,off\n"}
+    # The cut-off records are made up for the test.
+    broken = {"Users/broken.csv": f"header\n\n{plain_line(USERS)}\ncut,off\n", "Rentals/cut.json": "[{},\n"}
     from_landing = ["--landing", land(tmp_path / "landing", broken)]
     main(["load", *refreshed, *from_landing])
     files = output_of("status", *refreshed, *from_landing).where("entity = 'users'")
@@ -110,7 +130,11 @@ def test_a_rejected_file_stays_pending_and_its_records_are_listed(refreshed, out
         ("Users/broken.csv", "PENDING", 0, 4),
         ("Users/plain.csv", "LOADED", 1, 0),
     ]
-    assert rows(output_of("refused", *from_landing), "line_no", "reason") == [(3, "FILE_REJECTED"), (4, "MALFORMED")]
+    assert rows(output_of("refused", *from_landing), "file_path", "line_no", "reason") == [
+        ("Rentals/cut.json", 1, "FILE_REJECTED"),
+        ("Users/broken.csv", 3, "FILE_REJECTED"),
+        ("Users/broken.csv", 4, "MALFORMED"),
+    ]
 
 
 def test_a_saved_model_scores_only_the_later_load(refreshed, warehouse, tmp_path):

@@ -4,12 +4,13 @@ from datetime import date, datetime
 
 import pytest
 
-from spokehouse.curated import audit, dimensions, fact
+from spokehouse.curated import audit, dimensions, fact, tasks
 from spokehouse.curated.changes import ChangeFeed
 from spokehouse.feeds import FEEDS, RENTALS, STATIONS, raw_tables
 from spokehouse.plans.full import refresh_fully
 from spokehouse.plans.incremental import refresh_incrementally
 from spokehouse.plans.retention import superseded_folders
+from spokehouse.plans.retraction import retract
 from spokehouse.settings import APRIL_RUN, JULY_RUN, OCTOBER_RUN
 from spokehouse.sources.landing import LandingFolder
 from spokehouse.validation.layer import VALIDATED_TABLES, validated_layer
@@ -92,8 +93,7 @@ def history(spark):
     )
 
 
-@pytest.mark.usefixtures("large_tables")
-@pytest.mark.parametrize("stopped_at", ["validated/rentals", "changes/rentals", "curated/rentals_fact"])
+@pytest.mark.parametrize("stopped_at", ["validated/rentals", "changes/rentals", fact.TABLE.path, tasks.TABLE.path])
 def test_an_incremental_run_can_be_stopped_anywhere_and_repeated(
     warehouse, history, stop_before_publishing, stopped_at
 ):
@@ -117,6 +117,15 @@ def test_an_incremental_run_can_be_stopped_anywhere_and_repeated(
         (JULY_RUN.at, "R2", "INSERT"),
         (JULY_RUN.at, "R3", "DELETE"),
     ]
+    log = warehouse.append_table(tasks.TABLE).read()
+    assert rows(log, "batch_id", "task", "rows_inserted", "rows_updated", "rows_deleted", "row_count") == [
+        (1, "capture", 2, 0, 0, 2),
+        (1, "flag", 0, 1, 0, 2),
+        (1, "merge", 2, 0, 0, 2),
+        (2, "capture", 1, 1, 1, 2),
+        (2, "flag", 0, 0, 0, 3),
+        (2, "merge", 1, 1, 0, 3),
+    ]
 
 
 def test_the_next_run_makes_up_for_an_abandoned_one(warehouse, history, stop_before_publishing):
@@ -173,7 +182,7 @@ def test_retention_spares_the_version_that_a_change_feed_continues_from(spark, w
     ChangeFeed(warehouse, RENTALS).capture(NEW_YEAR)
     for _ in range(2):
         table.replace(rentals)
-    assert superseded_folders(warehouse, keep_snapshots=1) == table.folders_of(2)
+    assert superseded_folders(warehouse, keep_versions=1) == [f"{table.path}/{table.versions()[1].name}"]
 
 
 def test_a_repeated_full_refresh_only_adds_to_the_audit_log(spark, warehouse, tmp_path):
@@ -193,3 +202,18 @@ def test_a_repeated_full_refresh_only_adds_to_the_audit_log(spark, warehouse, tm
     assert ("kpi_fleet_health", None, "fleet_health_index", 100) in kpis
     assert spark.sql("SELECT * FROM kpi_revenue_by_channel").collect() == [("app", 1, 10, 10)]
     assert rows(warehouse.append_table(audit.TABLE).read()) == [("RENTALS_FINAL", NEW_YEAR, 1, "SUCCESS")] * 2
+
+
+def test_a_retraction_undoes_what_bad_loads_did_and_a_second_one_nothing(spark, warehouse, history):
+    for feed in FEEDS:
+        warehouse.append_table(feed.raw_table).append(history.of(feed))
+    refresh_incrementally(warehouse, raw_tables(warehouse), JULY_RUN)
+    may = datetime(2025, 5, 1), datetime(2025, 6, 1)
+    assert rows(retract(warehouse, *may, NEW_YEAR), "rental_id", "repair", "price", "ingestion_ts", "is_flagged") == [
+        ("R1", "RESTORED", 10, NEW_YEAR, True),
+        ("R2", "REMOVED", 10, JULY_RUN.at, False),
+        ("R3", "ADMITTED", 10, NEW_YEAR, False),
+    ]
+    assert retract(warehouse, *may, NEW_YEAR).isEmpty()
+    assert by_key(warehouse.keyed_table(fact.TABLE).read(), "rental_id", "distance_km") == {"R1": 2, "R3": 2}
+    assert [table.count() for table in raw_tables(warehouse)] == [1, 1, 2, 3]

@@ -11,7 +11,11 @@ from tests.comparison import assert_same_rows, defined
 QUERIES = named_queries()
 
 # These queries also return a measured time, which their definitions leave out.
-PARTLY_DEFINED = {"batch_audit": "validation_run_counts", "stream_auto_ingest": "loaded_records"}
+PARTLY_DEFINED = {
+    "batch_audit": "validation_run_counts",
+    "refresh_task_audit": "refresh_task_counts",
+    "stream_auto_ingest": "loaded_records",
+}
 
 # The messy data runs in the session that acts as if it were large.
 SESSIONS = {"usual_data": "spark", "messy_data": "strained", "empty_data": "spark"}

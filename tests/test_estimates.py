@@ -187,3 +187,11 @@ def test_the_forecast_beats_repeating_the_last_week_without_seeing_december(spar
     past = ValidatedDataset(spark, usual_data).trips().where("start_time < '2025-12-01'")
     blind = forecast_departures(past, date(2025, 1, 1), date(2025, 12, 1), date(2025, 12, 31))
     np.testing.assert_allclose([row[-1] for row in rows(blind)], predicted)
+
+
+def test_expected_fares_miss_by_far_less_than_the_median_price(spark, usual_data):
+    trips = frame(usual_data, "trips").query("price >= 0 and duration_sec >= 0 and distance_km >= 0")
+    audited = models.fare_audit_model(spark, usual_data).toPandas()
+    assert sorted(audited.rental_id) == sorted(trips[trips.start_time >= "2025-10-01"].rental_id)
+    baseline = (audited.price - trips[trips.start_time < "2025-10-01"].price.median()).abs().median()
+    assert (audited.expected_price >= 0).all() and audited.price_gap.abs().median() <= 0.01 * baseline

@@ -89,7 +89,24 @@ def test_ratios_round_exactly_even_next_to_a_half(spark):
 
 def test_prices_add_up_as_decimals(spark):
     prices = spark.createDataFrame([(0.1,), (0.2,), (1e15,), (None,), (-1e15,), (0.705,)], "price double")
-    assert prices.agg(*numbers.price_totals()).select(numbers.rounded("price_sum"), "price_count").first() == (1.01, 5)
+    assert prices.agg(*numbers.price_totals()).select(numbers.money("price_sum"), "price_count").first() == (1.01, 5)
+
+
+def test_money_is_rounded_only_once(spark):
+    cases = [
+        ([1.0049999999999], 1.0, 1.0),
+        ([-1.0049999999999], -1.0, -1.0),
+        ([2.01, -1e-20], 2.01, 1.0),
+        ([-3.0, 0.99], -2.01, -1.01),
+        ([-3.0, 0.9900000000000001], -2.01, -1.0),
+        ([0.005, -1e-20], 0.0, 0.0),
+        ([1e18] * 200, 2e20, 1e18),
+        ([None], None, None),
+    ]
+    prices = spark.createDataFrame(cases, "prices array<double>, total double, mean double")
+    sums = prices.withColumn("price", F.explode("prices")).groupBy(prices.columns).agg(*numbers.price_totals())
+    found = sums.select("total", "mean", numbers.money("price_sum"), numbers.money_per("price_sum", "price_count"))
+    assert [row for row in found.collect() if row[:2] != row[2:]] == []
 
 
 def test_a_rule_on_null_does_not_fire(spark):

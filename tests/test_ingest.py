@@ -58,12 +58,50 @@ def test_malformed_records_are_skipped_but_counted(spark, tmp_path):
 
 
 def test_loaders_choose_files_by_folder_and_suffix(spark, tmp_path):
-    taken = ["Bikes/a b+c%41[1].csv", "Bikes/day=1/a.csv"]
-    passed_over = ["Bikes/a.CSV", "Bikes/a.csv.tmp", "Bikes/.uploading.csv", "Other/a.csv"]
+    taken = ["Bikes/.a.csv", "Bikes/_a +%41[1].csv", "Bikes/_resend/_b.csv", "Bikes/_resend/b.csv"]
+    taken += ["Bikes/a b+c%41[1].csv", "Bikes/day=1/_c=1.csv", "Bikes/day=1/a.csv"]
+    passed_over = ["Bikes/a.CSV", "Bikes/a.csv.tmp", "Bikes/_SUCCESS", "Other/a.csv"]
     loaded = load(spark, tmp_path, loaders.BIKE_CSV, dict.fromkeys(taken + passed_over, f"h\n{plain_line(BIKES)}\n"))
     assert rows(loaded, FILE_NAME) == [(name,) for name in taken]
 
 
+def test_hidden_and_long_names_load_from_a_folder_and_from_its_archive(spark, warehouse, tmp_path):
+    names, lines = ["Bikes/_a.csv", "Bikes/_resend/b.csv", f"Bikes/{'ж' * 120}.csv"], ["header", plain_line(BIKES)]
+    direct = load(spark, tmp_path / "direct", loaders.BIKE_CSV, dict.fromkeys(names, "\n".join(lines)))
+    archive = spark.createDataFrame(archive_table(dict.fromkeys(names, lines)))
+    landing = restore_landing_folder(archive, str(tmp_path / "restored"))
+    restored = loaders.catch_up(warehouse, landing, loaders.BIKE_CSV, NEW_YEAR)
+    assert rows(direct, FILE_NAME) == rows(restored, FILE_NAME) == [(name,) for name in names]
+
+
+def test_a_load_reads_no_append_twice_and_makes_no_empty_one(spark, warehouse, tmp_path):
+    sound = f"header\n{plain_line(BIKES)}\n"
+    load(spark, tmp_path, loaders.BIKE_CSV, {"Bikes/a.csv": sound})
+    load(spark, tmp_path, loaders.BIKE_CSV, {"Bikes/empty.csv": "header\n"})
+    for file in tmp_path.glob("warehouse/raw/*/*/*.parquet"):
+        file.write_text("spoilt, so that any attempt to read it fails")
+    load(spark, tmp_path, loaders.BIKE_CSV, {"Bikes/b.csv": sound})
+    assert len(warehouse.append_table(BIKES.raw_table).batch_ids()) == 2
+
+
+def test_both_json_loaders_keep_values_as_written(spark, tmp_path):
+    text = r"""{"device_info": {"price":1.5, "a": "}"} ,"start_gps":[12.50,0.0005], "pr\u0069ce": 0.0005}"""
+    files = {"Rentals/a.ndjson": text, "Rentals/a.json": f"[{text},\n{text}]"}
+    for loader in loaders.JSON_LOADERS:
+        loaded = load(spark, tmp_path, loader, files)
+    written = ('{"price":1.5, "a": "}"}', "[12.50,0.0005]", "0.0005")
+    assert rows(loaded, "device_info", "start_gps", "price") == [written] * 3
+
+
+def test_an_array_on_one_line_is_read_by_several_tasks(strained, tmp_path):
+    objects = [{"rental_id": f'{number} }}}}, {{"', "extra": {"a": {}}} for number in range(2000)]
+    landing = LandingFolder(strained, land(tmp_path, {"Rentals/a.json": json.dumps(objects)}))
+    files = listed(landing, "Rentals")
+    assert landing.stretches(files, "}").select(SLICE).distinct().count() > 1
+    loaded = read_json_arrays(landing, files, RENTALS, whole_file_bytes=0)
+    assert rows(loaded, "record_number", "rental_id") == [(n, one["rental_id"]) for n, one in enumerate(objects, 1)]
+
+
 def test_a_rejected_rider_file_loads_once_it_is_repaired(spark, tmp_path):
     sound = f"header\n{plain_line(USERS)}\n"
     first = load(spark, tmp_path, loaders.USER_CSV, {"Users/a.txt": sound, "Users/b.csv": sound + "cut,off\n"})
@@ -96,7 +134,7 @@ def test_json_arrays_agree_with_the_standard_parser(strained, tmp_path, whole_fi
     objects = [{"price": f'{n} ]}}, "[{{\\', "extra": [{"a": []}, 1], "channel": None} for n in range(300)]
     texts = [json.dumps(objects, indent=1), json.dumps(objects[:3]), "\n[{}]\n"]
     texts += ["[]", "{}", "[[{}]]", "[{}]]", "[{}] [{}]", "[{},]", "[,{}]", "[{} {}]", "[{},,{}]"]
-    texts += ["[{}, 1]", "[{}, null]", '{"all": [{}]}', "[{}}", "[{]]", "[{}] x"]
+    texts += ["[{}, 1]", "[{}, null]", '{"all": [{}]}', "[{}}", "[{]]", "[{}] x", "[{}]}"]
     for _ in range(60):
         text = json.dumps(objects[:2], indent=luck.choice([None, 0]))
         place = luck.randrange(len(text))
@@ -161,5 +199,7 @@ def test_a_watcher_loads_each_file_once_across_stops_and_catch_ups(spark, wareho
     land(folder, {"Bikes/old/c.csv": text})
     os.utime(folder / "Bikes/old/c.csv", (86400, 86400))
     job.drain()
+    land(folder, {"Bikes/_d.csv": text})
+    job.drain()
     loaded = warehouse.append_table(BIKES.raw_table).read()
-    assert rows(loaded, FILE_NAME) == [("Bikes/a.csv",), ("Bikes/b.csv",), ("Bikes/old/c.csv",)]
+    assert rows(loaded, FILE_NAME) == [("Bikes/_d.csv",), ("Bikes/a.csv",), ("Bikes/b.csv",), ("Bikes/old/c.csv",)]

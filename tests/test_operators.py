@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.operators.components import connected_components
 from spokehouse.operators.intervals import overlapping_pairs
-from spokehouse.operators.joins import rows_with_keys, rows_without_keys
+from spokehouse.operators.joins import KeySet
 from spokehouse.operators.medians import median, median_and_deviation
 from spokehouse.operators.merge import merge, table_changes
 from spokehouse.operators.nearest import nearest_site
@@ -57,8 +57,8 @@ def test_a_batch_finds_exactly_the_rows_of_its_keys(strained, luck, max_bytes, b
     stored = list(itertools.product([None, "", "a", "B", "é", "😀"], times))
     batch = [*stored[: min(batch_size, 1)], *luck.choices(stored, k=batch_size - 1)]
     table, keys = (strained.createDataFrame(pairs, "id string, at timestamp_ntz") for pairs in (stored, batch))
-    assert Counter(rows(rows_with_keys(table, keys, max_bytes))) == Counter(set(batch))
-    assert Counter(rows(rows_without_keys(table, keys, max_bytes))) == Counter(set(stored) - set(batch))
+    assert Counter(rows(KeySet(keys, max_bytes).among(table))) == Counter(set(batch))
+    assert Counter(rows(KeySet(keys, max_bytes).not_among(table))) == Counter(set(stored) - set(batch))
 
 
 def test_sliced_scans_equal_plain_windows(strained, luck):
@@ -127,12 +127,11 @@ def test_components_of_a_long_chain_a_hub_and_a_loop(strained, luck):
     assert by_key(found, "node", "component") == expected
 
 
-@pytest.mark.parametrize(("damping", "edges_per_block"), [(0.85, 1000), (0.2, 20)], ids=["one block", "several blocks"])
-def test_pagerank_solves_its_equation(spark, luck, damping, edges_per_block):
+def test_pagerank_solves_its_equation_over_several_partitions(strained, luck):
     weights = Counter((f"n{luck.randint(0, 6)}", f"n{luck.randint(0, 9)}") for _ in range(90))
-    edges = spark.createDataFrame([(*ends, n) for ends, n in weights.items()], ["source", "target", "weight"])
-    found = pagerank(edges, damping, tolerance=1e-7, edges_per_block=edges_per_block)
-    assert by_key(found, "node", "score") == pytest.approx(solve_pagerank(weights, damping), abs=1e-6)
+    weights.update(itertools.pairwise(f"chain{number}" for number in range(15)))
+    edges = strained.createDataFrame([(*ends, n) for ends, n in weights.items()], ["source", "target", "weight"])
+    assert by_key(pagerank(edges), "node", "score") == pytest.approx(solve_pagerank(weights, 0.85), rel=1e-9)
 
 
 @settings(max_examples=200, deadline=None, database=None, derandomize=True)
@@ -147,11 +146,11 @@ def test_the_cheapest_flow_equals_the_best_of_all_assignments(offers, wishes, lu
     assert (flow * cost).sum() == min(sum(cost[pair] for pair in zip(chosen, wishes)) for chosen in assignments)
 
 
-def test_a_group_that_exceeds_a_tile_still_moves_all_it_can(spark, luck):
+def test_each_group_moves_all_it_can(spark, luck):
     places = [("big", f"p{n}", (luck.random(), luck.random()), luck.randint(-3, 3)) for n in range(60)]
     places += [("small", "a", (0.0, 0.0), 5), ("small", "b", (0.0, 1.0), -2), ("one-sided", "c", (0.0, 0.0), 4)]
     table = spark.createDataFrame(places, f"zone string, place string, position {POINT}, balance long")
-    moves = rows(plan_transport(table, ["zone"], places_per_tile=8), "giver.place", "taker.place", "amount")
+    moves = rows(plan_transport(table, ["zone"]), "giver.place", "taker.place", "amount")
 
     left = {place: balance for _, place, _, balance in places}
     for giver, taker, amount in moves:
@@ -161,3 +160,17 @@ def test_a_group_that_exceeds_a_tile_still_moves_all_it_can(spark, luck):
     assert len({move[:2] for move in moves}) == len(moves)
     assert (left["a"], left["b"], left["c"]) == (3, 0, 4)
     assert len({balance > 0 for place, balance in left.items() if balance and place.startswith("p")}) <= 1
+
+
+def test_two_large_districts_side_by_side_trade_only_what_they_must(spark):
+    """Each giver has a taker next door. The one extra giver in the west is the only reason to cross to the east."""
+    places = [("extra giver", (0.0, 0.0), 1), ("extra taker", (0.0, 0.1), -1)]
+    for number, east in itertools.product(range(230), (0.0, 0.1)):
+        places.append((f"giver {number} {east}", (number / 100, east), 1))
+        places.append((f"taker {number} {east}", (number / 100 + 0.001, east), -1))
+    table = spark.createDataFrame(places, f"place string, position {POINT}, balance long")
+    table = table.withColumn("zone", F.lit("both"))
+    moves = rows(plan_transport(table, ["zone"]), "giver.position", "taker.position", "amount")
+    feasible = 460 * great_circle_km((0, 0), (0.001, 0)) + great_circle_km((0, 0), (0, 0.1))
+    assert sum(amount for *_, amount in moves) == 461
+    assert sum(amount * great_circle_km(start, end) for start, end, amount in moves) <= feasible + 0.001

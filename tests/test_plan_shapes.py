@@ -1,20 +1,27 @@
 """The properties of the physical plans on which behaviour at scale rests."""
 
 import re
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from spokehouse.curated import fact
 from spokehouse.feeds import RENTALS
+from spokehouse.kpis.headline import rider_engagement
 from spokehouse.kpis.queries import kpi_avg_revenue, kpi_rider_engagement
 from spokehouse.operators.dedup import latest_per_key
-from spokehouse.operators.joins import lookup, rows_with_keys
+from spokehouse.operators.joins import KeySet, lookup
+from spokehouse.operators.merge import differing_keys
 from spokehouse.settings import JULY_RUN
 from spokehouse.sources.dataset import Dataset
-from spokehouse.sources.tables import TableSpec
+from spokehouse.sources.scratch import materialize
+from spokehouse.sources.versions import WriteId
 from spokehouse.streaming.job import StreamJob
 from spokehouse.validation.layer import validated_layer
 from tests.comparison import rows
-from tests.samples import raw
+from tests.samples import NEW_YEAR, raw, raw_layer
 
 
 @pytest.fixture
@@ -49,18 +56,46 @@ def test_a_lookup_splits_a_hot_key_where_a_plain_join_does_not(spark, plan_of):
 @pytest.mark.parametrize(("max_bytes", "join"), [(10**6, "BroadcastHashJoin"), (10, "SortMergeJoin")])
 def test_a_batch_narrows_the_scan_and_is_broadcast_only_if_small(strained, usual_data, plan_of, max_bytes, join):
     keys = strained.createDataFrame([("TR-7",), ("TR-9",)], "rental_id string")
-    plan = plan_of(rows_with_keys(Dataset(strained, usual_data).raw(RENTALS), keys, max_bytes))
+    plan = plan_of(KeySet(keys, max_bytes).among(Dataset(strained, usual_data).raw(RENTALS)))
     assert "GreaterThanOrEqual(rental_id,TR-7), LessThanOrEqual(rental_id,TR-9)" in plan
     assert join in plan
 
 
-@pytest.mark.usefixtures("large_tables")
-def test_reading_a_large_table_joins_only_the_range_that_its_deltas_touch(spark, warehouse, plan_of):
-    table = warehouse.keyed_table(TableSpec("numbers", "id bigint", keys=("id",)))
-    table.replace(spark.range(100))
-    table.upsert(spark.range(90, 110), delete_when="id = 95")
-    assert "Or(IsNull(id),Or(LessThan(id,90),GreaterThan(id,109)))" in plan_of(table.read())
-    assert rows(table.read()) == [(number,) for number in range(110) if number != 95]
+@pytest.fixture
+def stored_year(spark, warehouse):
+    """A fact with one rental in each month."""
+    rides = [{"rental_id": f"R{month:02d}", "start_time": f"2025-{month:02d}-15 08:00:00"} for month in range(1, 13)]
+    table, layer = warehouse.keyed_table(fact.TABLE), validated_layer(raw_layer(spark, rentals=rides), NEW_YEAR)
+    fact.load_fact(table, layer.rentals, NEW_YEAR, WriteId("job", 1))
+    return table
+
+
+def test_engagement_reads_only_the_last_months(spark, stored_year, plan_of):
+    engagement = rider_engagement(stored_year.scan(), validated_layer(raw_layer(spark), NEW_YEAR).users, NEW_YEAR)
+    assert re.search(r"PartitionFilters: .*start_month#\d+ >= 2025-12", plan_of(engagement))
+    assert rows(engagement, "active_count") == [(1,)]
+
+
+def test_an_old_correction_leaves_other_months_unwritten_and_their_wide_columns_unread(spark, stored_year):
+    latest = stored_year.scan().where("start_month IN ('2025-02', '2025-12')").drop("start_month")
+    batch = materialize(latest.withColumn("price", F.lit(99.0)))
+    # In the other months, prices are spoilt on purpose, so that any attempt to read them fails.
+    for file in Path(stored_year.path).glob("*/start_month=2025-?[!2]/*.parquet"):
+        keys = pq.read_table(file, columns=["rental_id"])
+        pq.write_table(keys.append_column("price", [["spoilt"]]), file.with_name("spoilt.parquet"))
+    fact.merge_then_flag(stored_year, batch, WriteId("job", 2))
+    rewritten = [name for name, folder in stored_year.partitions().items() if ".job.2/" in folder]
+    assert rewritten == ["start_month=2025-02", "start_month=2025-12"]
+    assert rows(stored_year.written_by(WriteId("job", 2)), "rental_id", "price") == [("R02", 99), ("R12", 99)]
+
+
+def test_snapshots_are_compared_by_keys_and_digests(strained, plan_of):
+    schema = "id int, a string, b string"
+    before = strained.createDataFrame([(1, "x", None), (2, "x", "y"), (None, "x", "y"), (3, "", "")], schema)
+    after = strained.createDataFrame([(1, None, "x"), (2, "x", "y"), (None, "x", "z"), (4, "", "")], schema)
+    differing = differing_keys(before, after, ["id"])
+    assert re.findall(r"Exchange\nInput \[\d+\]: \[id#\d+, (\w+)#\w+\]", plan_of(differing)) == ["digest"] * 2
+    assert rows(differing) == [(None,), (1,), (3,), (4,)]
 
 
 def test_a_kpi_reads_only_the_columns_it_needs(spark, usual_data, plan_of):

@@ -99,3 +99,31 @@ def test_a_town_with_twice_the_work_is_cut_between_its_districts(spark, dataset)
     assert areas.pop("unused") is None
     members = {area: {station for station in areas if areas[station] == area} for area in areas.values()}
     assert sorted(map(sorted, members.values())) == [[f"{name}{place}" for place in range(4)] for name in latitudes]
+
+
+def test_a_city_gets_as_many_crews_as_it_takes_to_match_a_village(spark, dataset):
+    stations = [
+        {"station_id": f"city{n}", "latitude": f"{10 + n // 20 / 200:.3f}", "longitude": f"{20 + n % 20 / 200:.3f}"}
+        for n in range(400)
+    ]
+    stations += [{"station_id": f"village{n}", "latitude": f"40.0{n}"} for n in range(2)]
+    pairs = zip(stations[::2], stations[1::2])
+    rides = [{"start_station_id": start["station_id"], "end_station_id": end["station_id"]} for start, end in pairs]
+    loads = station_service_areas(spark, dataset(rides, stations)).toPandas().groupby("area_id").rebalancing_load.sum()
+    assert len(loads) > 100 and loads.max() <= 1.5 * loads.min()
+
+
+def test_the_fare_model_learns_the_tariff_through_wrong_charges(spark, dataset, luck):
+    def ride(day):
+        plan, minutes, km = luck.choice(["payg", "annual"]), luck.randrange(1, 60), luck.randrange(9)
+        fare = 10 + 2 * minutes if plan == "payg" else km / 2
+        charged = luck.choice([fare] * 18 + [0, 10**9])
+        values = {"duration_sec": 60 * minutes, "distance_km": km, "price": charged, "start_time": on_day(day)}
+        return fare, {name: str(value) for name, value in values.items()} | {"plan_type": plan}
+
+    fares, rides = zip(*(ride(number % 365) for number in range(730)))
+    odd = [{"duration_sec": "9" * 18}, {"plan_type": "new", "bike_id": None, "start_time": on_day(300)}]
+    expected = by_key(models.fare_audit_model(spark, dataset([*rides, *odd])), "rental_id", "expected_price")
+    assert expected["R731"] >= 0
+    later = [number for number in range(730) if number % 365 >= 273]
+    assert [expected[f"R{number}"] for number in later] == pytest.approx([fares[number] for number in later], abs=0.1)

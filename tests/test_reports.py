@@ -1,12 +1,13 @@
 """Reports on a handful of rows whose outcome is plain to see."""
 
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 import pytest
 
 from spokehouse.feeds import RENTALS, STATIONS
 from spokehouse.kpis.revenue import restatements
 from spokehouse.operations.stock import bounded_availability
+from spokehouse.operations.utilization import daily_utilization
 from spokehouse.quality.positions import find_misplaced_stations
 from spokehouse.quality.raw_feeds import daily_volumes
 from spokehouse.risk.telemetry import find_impossible_travel
@@ -34,11 +35,15 @@ def test_bounded_stock_does_not_depend_on_where_the_runs_are_cut(strained, messy
     assert_same_rows(replayed.toArrow(), defined(messy_data, "station_stock_bounded"))
 
 
-def test_only_a_start_that_is_too_far_for_its_gap_is_impossible(spark):
-    stations = stations_at(spark, home="10", next_door="10.005", far="11", nowhere="999")
+def test_only_a_confirmed_start_that_is_too_far_for_its_gap_is_impossible(spark):
+    stations = stations_at(spark, home="10", next_door="10.005", far="11", nowhere="999", misplaced="40")
+    fixes = {"home": "10,20", "next_door": "10.005,20", "far": "11,20", "nowhere": "10,20", "misplaced": "10,20"}
     starts = {"08:00": "home", "08:01": "next_door", "08:02": "nowhere", "08:30": "far", "09:30": "home"}
-    rides = trips(spark, *({"start_time": f"2025-03-01 {at}:00", "start_station_id": on} for at, on in starts.items()))
-    found = find_impossible_travel(rides, stations)
+    records = (
+        {"start_time": f"2025-03-01 {at}:00", "start_station_id": station, "start_gps": fixes[station]}
+        for at, station in (starts | {"09:40": "misplaced"}).items()
+    )
+    found = find_impossible_travel(trips(spark, *records), stations)
     assert rows(found, "from_station_id", "to_station_id", "gap_sec") == [("next_door", "far", 29 * 60)]
 
 
@@ -72,3 +77,20 @@ def test_missing_thin_and_swollen_days_raise_alerts(spark):
     volumes = daily_volumes(layer, days[5], days[-1], lookback_days=5)
     assert volumes.count() == 4 * 4
     assert rows(volumes.where("alert != 'NONE'"), "load_date", "alert") == [*zip(days[5:], ["MISSING", "LOW", "HIGH"])]
+
+
+def test_a_steady_feed_raises_no_alert_when_it_begins(spark):
+    days = [date(2025, 1, day) for day in range(1, 21)]
+    layer = raw_layer(spark, rentals=[{"loaded": str(day)} for day in days for _ in range(50)])
+    volumes = daily_volumes(layer, days[0], days[-1]).where("entity = 'rentals'")
+    assert rows(volumes, "usual_rows", "alert") == [(None, "NONE")] * 7 + [(50, "NONE")] * 13
+
+
+def test_a_bike_counts_once_while_it_is_out_twice_and_again_after_midnight(spark):
+    spans = [("A", "1 22:00", "1 23:00"), ("A", "1 22:30", "2 00:10"), ("B", "1 21:00", "1 22:00")]
+    spans += [("B", "1 23:30", "2 00:00"), ("C", "1 08:00", "2 08:01"), (None, "1 08:00", "1 09:00")]
+    records = ({"bike_id": b, "start_time": f"2025-03-0{s}:00", "end_time": f"2025-03-0{e}:00"} for b, s, e in spans)
+    assert rows(daily_utilization(trips(spark, *records), stations_at(spark, S1="10"))) == [
+        ("A-1", date(2025, 3, 1), 2, 3.5 * 3600, 2, datetime(2025, 3, 1, 23, 30)),
+        ("A-1", date(2025, 3, 2), 1, 600, 1, datetime(2025, 3, 2)),
+    ]

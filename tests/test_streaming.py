@@ -1,22 +1,19 @@
-"""The streaming jobs, fed out of order and stopped in the middle of a batch.
-
-Their tables count as large here. The named queries take the same jobs through the rewriting of small tables.
-"""
+"""The streaming jobs, fed out of order and stopped in the middle of a batch."""
 
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 
+from spokehouse.curated import tasks
 from spokehouse.curated.fact import TABLE as CURATED_FACT
+from spokehouse.curated.fact import load_fact
 from spokehouse.feeds import BIKES, FEEDS, RENTALS, ROW_NUMBER, STATIONS, USERS, raw_streams
-from spokehouse.sources import tables
 from spokehouse.sources.dataset import Dataset
 from spokehouse.streaming import admission, bursts, fact, fleet, refresh, totals, user_history
-from spokehouse.validation.layer import rebuild_parents, stored_parents
+from spokehouse.validation.layer import rebuild_parents, stored_parents, validated_layer
 from tests.comparison import assert_same_rows, defined, rows
-from tests.samples import NEW_YEAR, raw
-
-pytestmark = pytest.mark.usefixtures("large_tables")
+from tests.samples import NEW_YEAR, raw, raw_layer
 
 # For each job: the feeds it reads, the table it writes last, how to set it up and how to read its result.
 JOBS = {
@@ -153,20 +150,35 @@ def test_a_running_job_moves_corrected_revenue_and_survives_a_lost_checkpoint(wa
     assert rows(totals.channel_revenue(warehouse), "channel", "total_rentals", "total_revenue") == [("kiosk", 2, 11.01)]
 
 
-@pytest.mark.parametrize("name", ["stream_channel_revenue", "stream_user_history"])
-def test_a_job_goes_on_when_its_tables_stop_being_small(
-    spark, warehouse, streams, messy_data, stop_before_publishing, monkeypatch, name
-):
-    (feed,), last_table, set_up, result = JOBS[name]
-    job, history = set_up(warehouse, streams), Dataset(spark, messy_data).raw(feed)
-    for part, small_bytes in enumerate((10**9, 10**9, 0)):
-        monkeypatch.setattr(tables, "SMALL_TABLE_BYTES", small_bytes)
-        warehouse.append_table(feed.raw_table).append(history.where(f"{ROW_NUMBER} % 3 = {part}"))
-        if part == 1:
-            stop_before_publishing(last_table.path)
-            with pytest.raises(Exception, match="stopped before publishing"):
-                job.drain()
-        else:
-            job.drain()
-    assert [version.is_snapshot for version in warehouse.keyed_table(last_table).versions()] == [True, False, False]
-    assert_same_rows(result(warehouse).toArrow(), defined(messy_data, name))
+def test_the_refresh_stream_flags_what_a_bulk_load_left_and_logs_its_tasks(spark, warehouse, streams):
+    job, merged = refresh.refresh_job(warehouse, streams, NEW_YEAR), warehouse.keyed_table(CURATED_FACT)
+    for feed in FEEDS:
+        deliver(warehouse, feed, {})
+    job.drain()
+    racing = {"rental_id": "bulk", "distance_km": "50", "start_time": "2025-01-01 08:00:00"}
+    load_fact(merged, validated_layer(raw_layer(spark, rentals=[racing]), NEW_YEAR).rentals, NEW_YEAR)
+    deliver(warehouse, RENTALS, {"price": "11", "loaded": "2025-02-01"})
+    job.drain()
+    assert rows(merged.read(), "rental_id", "is_flagged") == [("R1", False), ("bulk", True)]
+    log = warehouse.append_table(tasks.TABLE).read().where("task != 'capture'")
+    assert rows(log, "batch_id", "task", "rows_inserted", "rows_updated", "row_count") == [
+        (1, "flag", 0, 0, 1),
+        (1, "merge", 1, 0, 1),
+        (2, "flag", 0, 1, 2),
+        (2, "merge", 0, 1, 2),
+    ]
+
+
+def test_a_new_valid_rider_makes_the_job_read_no_admitted_rental(warehouse, streams):
+    job = admission.admission_job(warehouse, streams, NEW_YEAR)
+    for feed in (STATIONS, BIKES, USERS):
+        deliver(warehouse, feed, {})
+    deliver(warehouse, RENTALS, {}, {"rental_id": "R2", "user_id": "late"})
+    job.drain()
+    # The admitted rentals' files are spoilt on purpose, so that any attempt to read them fails.
+    admitted = list(Path(warehouse.keyed_table(admission.TABLE).path).glob("*/shelf=2025-01/*.parquet"))
+    for file in admitted:
+        file.write_text("spoilt")
+    deliver(warehouse, USERS, {"user_id": "newcomer", "loaded": "2025-02-01"})
+    job.drain()
+    assert admitted and warehouse.keyed_table(admission.TABLE).latest_version() == 2

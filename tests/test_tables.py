@@ -1,18 +1,21 @@
 """Stored tables and scratch space."""
 
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from spokehouse.sources.scratch import materialize, scratch_scope, shared_root
-from spokehouse.sources.tables import KeyedTable, TableSpec
+from spokehouse.sources.scratch import LoopState, materialize, scratch_scope, shared_root
+from spokehouse.sources.tables import KeyedTable, Partitioning, TableSpec
 from spokehouse.sources.versions import WriteId
 from tests.comparison import by_key, rows
 
 SPEC = TableSpec("things", "key string, value int", keys=("key",))
+PARTITIONED = replace(SPEC, partitioning=Partitioning("shelf", "string(value % 3)"))
 
 # A value of None deletes the key.
 BATCHES = st.lists(st.dictionaries(st.sampled_from(["a", "b", None]), st.none() | st.integers(0, 9)), max_size=5)
@@ -22,10 +25,11 @@ def things(spark, *pairs):
     return spark.createDataFrame(pairs, SPEC.ddl).coalesce(1)
 
 
+@pytest.mark.parametrize("spec", [SPEC, PARTITIONED])
 @settings(max_examples=6, deadline=None, database=None, derandomize=True)
 @given(BATCHES)
-def test_a_keyed_table_behaves_like_a_dictionary(spark, tmp_path_factory, batches):
-    table, expected = KeyedTable(spark, str(tmp_path_factory.mktemp("table")), SPEC, max_deltas=3), {}
+def test_a_keyed_table_behaves_like_a_dictionary(spark, tmp_path_factory, spec, batches):
+    table, expected = KeyedTable(spark, str(tmp_path_factory.mktemp("table")), spec), {}
     for batch in batches:
         table.upsert(things(spark, *batch.items()), delete_when="value IS NULL")
         expected = {key: value for key, value in (expected | batch).items() if value is not None}
@@ -34,15 +38,15 @@ def test_a_keyed_table_behaves_like_a_dictionary(spark, tmp_path_factory, batche
     assert by_key(table.rows_for(wanted), "key", "value") == {key: expected[key] for key in expected if key != "b"}
 
 
-def test_an_upsert_writes_only_its_rows_and_is_applied_once(spark, warehouse):
-    table = warehouse.keyed_table(SPEC)
-    table.replace(things(spark, ("a", 1), ("b", 1)))
+def test_an_upsert_writes_only_its_partitions_and_is_applied_once(spark, warehouse):
+    table = warehouse.keyed_table(PARTITIONED)
+    table.replace(things(spark, ("a", 0), ("b", 1)))
     table.upsert(things(spark, ("a", 2)), WriteId("job", 7))
     table.upsert(things(spark, ("a", 3)), WriteId("job", 7))
     table.replace(things(spark, ("a", 4)), WriteId("job", 6))
     assert rows(table.read()) == [("a", 2), ("b", 1)]
     assert rows(table.written_by(WriteId("job", 7))) == [("a", 2)]
-    assert rows(table.read(version=1)) == [("a", 1), ("b", 1)]
+    assert rows(table.read(version=1)) == [("a", 0), ("b", 1)]
     with pytest.raises(FileNotFoundError):
         table.read(version=3)
 
@@ -66,14 +70,34 @@ def test_a_batch_is_appended_once(spark, warehouse):
 
 
 def test_retention_spares_live_folders_and_progress_marks(spark, warehouse):
-    table = KeyedTable(spark, warehouse.root, SPEC, max_deltas=2)
-    table.replace(things(spark, ("a", 0)), WriteId("bulk", 1))
+    table = warehouse.keyed_table(PARTITIONED)
+    table.replace(things(spark, ("a", 0), ("b", 1)), WriteId("bulk", 1))
     for number in (1, 2, 3):
-        table.upsert(things(spark, ("b", number)), WriteId("job", number))
-    names = [Path(path).name for path in table.superseded(keep_snapshots=1)]
-    assert names == ["0000000002.delta.job.1", "0000000003.delta.job.2"]
+        table.upsert(things(spark, ("b", 1 + 3 * number)), WriteId("job", number))
+    names = [str(Path(path).relative_to(table.path)) for path in table.superseded(keep_versions=1)]
+    assert names == [f"write=000000000{name}" for name in ("1.all.bulk.1/shelf=1", "2.some.job.1", "3.some.job.2")]
     assert not any(name in file for name in names for file in table.read().inputFiles())
-    assert rows(table.read()) == [("a", 0), ("b", 3)]
+    assert rows(table.read()) == [("a", 0), ("b", 10)]
+
+
+@pytest.mark.parametrize("stopped_at", ["_corrected", "_retracted", "batch=mixed"])
+def test_a_stopped_retraction_is_finished_by_its_repeat(spark, warehouse, stop_before_publishing, stopped_at):
+    log = warehouse.append_table(SPEC)
+    log.append(things(spark, ("a", 1)), "clean")
+    log.append(things(spark, ("b", -1), ("c", None)), "mixed")
+    stop_before_publishing(f"/{stopped_at}")
+    with pytest.raises(RuntimeError, match="stopped"):
+        log.retract(F.col("value") < 0)
+    log.retract(F.col("value") < 0)
+    assert rows(log.read()) == [("a", 1), ("c", None)]
+
+
+def test_a_loop_keeps_only_its_last_pass(spark):
+    state, numbers = LoopState(spark), spark.range(3)
+    for _ in range(3):
+        numbers = state.advance(numbers.selectExpr("id + 1 AS id"))
+    assert rows(numbers) == [(3,), (4,), (5,)]
+    assert len(list(Path(numbers.inputFiles()[0].removeprefix("file:")).parents[2].iterdir())) == 1
 
 
 def test_scratch_space_lies_in_the_checkpoint_folder_and_frees_only_itself(spark, tmp_path):
@@ -88,7 +112,8 @@ def test_scratch_space_lies_in_the_checkpoint_folder_and_frees_only_itself(spark
     assert [path.name for path in tmp_path.iterdir()] == ["kept"]
 
 
-def test_a_cluster_must_name_a_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_a_shared_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_root(SimpleNamespace(conf={}, sparkContext=context))
