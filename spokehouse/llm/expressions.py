@@ -39,13 +39,17 @@ def positions(count: Column) -> Column:
 def sliding(items: Column, width: int, combine: Callable[[Column, Column], Column]) -> Column:
     """One value for each run of ``width`` items, in log2(width) passes. The parts given to ``combine`` may overlap."""
 
-    def widened(values: Column, step: int) -> Column:
-        count = F.greatest(F.size(values) - step, F.lit(0))
-        return F.zip_with(F.slice(values, 1, count), F.slice(values, 1 + step, count), lambda a, b: combine(a, b))
+    def spans(reach: int) -> Column:
+        """One value at every item, so that no pass has to slice. Those that reach past the end are never used."""
+        step = reach // 2
+        if not step:
+            return items
+        return let(spans(reach - step), lambda at: F.transform(at, lambda x, i: combine(x, F.get(at, i + step))))
 
-    if width == 1:
-        return items
-    return let(sliding(items, width - width // 2, combine), lambda halves: widened(halves, width // 2))
+    def whole_runs(at: Column) -> Column:
+        return F.transform(positions(F.size(at) - width + 1), lambda i: combine(at[i], at[i + width // 2]))
+
+    return items if width == 1 else let(spans(width - width // 2), whole_runs)
 
 
 def run_starts(items: Column, continues: Callable[[Column, Column], Column]) -> Column:
