@@ -9,6 +9,7 @@ from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
@@ -33,6 +34,7 @@ CONTEXT_PATTERNS = (
 
 MIN_LOG10_GUESSES = 8.0
 
+_ANY_PATTERN = "|".join([*(pattern for pattern, _ in BASE_PATTERNS.values()), *CONTEXT_PATTERNS])
 _KINDS = [*BASE_PATTERNS, "credential"]
 _FINDING = pa.struct(
     {"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "log10_guesses": pa.float64(), "shape": pa.string()}
@@ -83,16 +85,16 @@ def _scan(words: Sequence[str], min_log10_guesses: float, mask: str | None) -> C
     def scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         guesser = Guesser(words)
 
-        def result(text: str | None) -> tuple[list[Finding], str | None]:
-            findings = _findings(text, guesser, min_log10_guesses) if text else []
+        def result(text: str) -> tuple[list[Finding], str | None]:
+            findings = _findings(text, guesser, min_log10_guesses)
             return findings, _redact(text, findings, mask) if findings and mask is not None else None
 
         for texts in batches:
-            yield pa.array([result(text.as_py()) for text in texts], _SCAN)
+            # One linear-time pass clears the great majority of texts, in which no pattern matches.
+            suspects = zip(texts, pc.match_substring_regex(texts, _ANY_PATTERN).to_pylist())
+            yield pa.array([result(text.as_py()) if suspect else ([], None) for text, suspect in suspects], _SCAN)
 
-    # Only texts in which some pattern matches leave the JVM.
-    any_pattern = "|".join([*(pattern for pattern, _ in BASE_PATTERNS.values()), *CONTEXT_PATTERNS])
-    return scan(F.when(F.col("text").rlike(any_pattern), F.col("text")))
+    return scan("text")
 
 
 def _values(pattern: str, text: str) -> list[tuple[int, int]]:
