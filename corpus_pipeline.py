@@ -15,7 +15,7 @@ from spokehouse.llm.queries import PIECE_MODEL
 from spokehouse.llm.secret_scan import frequent_words, redacted_text
 from spokehouse.llm.simhash import drop_near_duplicates
 from spokehouse.llm.tables import read_table
-from spokehouse.sources.scratch import materialize
+from spokehouse.sources.scratch import LoopState
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,8 +56,8 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to the shared checkpoint folder and read back."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply the stages to ``documents``. Each result lies in the shared checkpoint folder until the next is written."""
+    docs, stored = read_table(spark, sf_dir, "documents"), LoopState(spark)
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = stored.advance(stage(spark, docs, sf_dir))
     return docs
