@@ -138,7 +138,7 @@ def daily_volumes(
     alerts = {
         "MISSING": f"usual_rows >= {min_usual} AND row_count = 0",
         "LOW": f"usual_rows >= {min_usual} AND row_count * {factor} < usual_rows",
-        "HIGH": f"row_count > {factor} * greatest(usual_rows, {min_usual})",
+        "HIGH": f"row_count > {factor} * usual_rows AND row_count > {factor} * {min_usual}",
     }
     return (
         union_all([loads.withColumn("load_date", utc_date(LOADED_AT)), calendar])
