@@ -79,7 +79,8 @@ def close_fingerprints(fingerprints: DataFrame, max_distance: int, max_bucket: i
     this = F.col("fingerprint")
     close = F.filter("others", lambda other: (other < this) & (F.bit_count(other.bitwiseXOR(this)) <= max_distance))
     neighbours = entries.join(buckets, bucket).select("fingerprint", close.alias("close"))
-    return neighbours.mapInArrow(_spanning_links, "a long, b long")
+    # Which links a task picks depends on its batches. Once stored, two attempts can never be mixed by a shuffle.
+    return materialize(neighbours.mapInArrow(_spanning_links, "a long, b long"))
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:
