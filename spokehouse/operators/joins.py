@@ -73,7 +73,7 @@ def _measure(keys: DataFrame, max_bytes: int) -> tuple[Column, DataFrame]:
         value = F.col(key)
         between = False if lowest is None else value.between(F.lit(lowest).cast(kind), F.lit(highest).cast(kind))
         in_range &= (value.isNull() | between) if has_null else (value.isNotNull() & between)
-    return in_range, F.broadcast(keys.distinct()) if total_bytes <= max_bytes else keys.distinct()
+    return in_range, F.broadcast(keys) if total_bytes <= max_bytes else keys.distinct()
 
 
 def _join_on_keys(table: DataFrame, keys: DataFrame, how: str) -> DataFrame:

@@ -25,6 +25,8 @@ RECOMMENDED_SETTINGS = {
     # Runs and batches generate the same code again and again. These let them reuse more of it, already compiled.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
+    # A rename marks a write as complete, so the marker files would only cost calls to the file system.
+    "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
     "spark.ui.enabled": "false",
 }
 
