@@ -5,9 +5,11 @@ that recur. Counting cannot see adverts and comments that differ on every page,
 so what the markup itself declares as such goes too. Pages are parsed twice in place, and only hashes are counted.
 """
 
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -29,6 +31,8 @@ FURNITURE_NAMES = (SILENT_NAMES | COMMENT_NAMES).union(
     newsletter subscribe signup login search adverts promo sponsor""".split()
 )
 CONTENT_NAMES = frozenset("article content entry main post story".split())
+HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+WRAPPER_TAGS = frozenset("article div form section".split())
 
 _PAGE_HASHES = pa.struct({"content": pa.int64(), "subtrees": pa.list_(pa.int64())})
 
@@ -101,7 +105,8 @@ def _extract(rule: TemplateRule, batches: Iterator[pa.RecordBatch]) -> Iterator[
             content, is_marked = _marked_content(page)
             min_share = rule.min_share_in_article if is_marked else rule.min_share
             recurring = _blocks(element for element in page.elements if shares.get(element.digest, 0) >= min_share)
-            texts.append("\n".join(page.blocks[block] for block in sorted(content - recurring)))
+            content = content - recurring if is_marked else _around_headline(page, content - recurring)
+            texts.append("\n".join(page.blocks[block] for block in sorted(content)))
             counts.append(len(recurring))
         with_text = batch.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
         yield with_text.append_column("n_template_blocks", pa.array(counts, pa.int64()))
@@ -115,30 +120,54 @@ def _blocks(elements: Iterable[Element]) -> set[int]:
     return blocks
 
 
-def _marked_content(page: Outline) -> tuple[set[int], bool]:
-    """The blocks that the markup does not rule out, and whether it marks them as the article."""
+def _size(page: Outline, blocks: Iterable[int]) -> int:
+    return sum(len(page.blocks[block]) for block in blocks)
+
 
-    def size(blocks: Iterable[int]) -> int:
-        return sum(len(page.blocks[block]) for block in blocks)
+def _tagged(page: Outline, tag: str) -> list[Element]:
+    return [element for element in page.elements if element.tag == tag]
 
-    def wraps_page(element: Element) -> bool:
-        """Layouts are named after what they make room for, and some sites put the whole page in a form."""
-        if element.names & COMMENT_NAMES and element.tag != "article":
-            return False
-        has_headline = element.tag in ("div", "form", "section", "article") and any(map(element.holds, headlines[:1]))
-        has_most = has_headline and 2 * size(range(element.start, element.end)) > size(everything)
-        return has_most or element.tag == "main" or any(map(element.holds, mains[:1]))
 
-    everything = set(range(len(page.blocks)))
-    articles, mains, headlines = ([one for one in page.elements if one.tag == tag] for tag in ("article", "main", "h1"))
-    marked = (element for element in page.elements if element.tag in FURNITURE_TAGS or element.names & FURNITURE_NAMES)
-    prose = everything - _blocks(element for element in marked if not wraps_page(element))
+def _furniture(page: Outline) -> Iterator[Element]:
+    """The elements that declare themselves no part of the article, unless they are wrapped around it.
+
+    Layouts are often named after what they make room for, and some sites put the whole page in a form.
+    """
+    # The first of two headlines is often the site's name.
+    mains, headlines = _tagged(page, "main")[:1], _tagged(page, "h1")[:2]
+    before = list(accumulate(map(len, page.blocks), initial=0))
+    for element in page.elements:
+        names = element.names - {"header"} if element.tag in HEADING_TAGS else element.names
+        if element.tag in FURNITURE_TAGS or (names & FURNITURE_NAMES and element.tag != "main"):
+            has_most = 2 * (before[element.end] - before[element.start]) > before[-1]
+            may_wrap = has_most and element.tag in WRAPPER_TAGS and not names & COMMENT_NAMES
+            if not any(map(element.holds, mains + headlines if may_wrap else mains)):
+                yield element
 
-    for containers in (articles, mains):
-        if inside := _blocks(one for one in containers if not prose.isdisjoint(range(one.start, one.end))):
+
+def _marked_content(page: Outline) -> tuple[set[int], bool]:
+    """The blocks that the markup does not rule out, and whether it marks them as the article."""
+    allowed = set(range(len(page.blocks))) - _blocks(_furniture(page))
+    prose = {block for block in allowed if not page.mostly_links[block]}
+    named = [element for element in page.elements if element.names & CONTENT_NAMES]
+    if 2 * _size(page, prose & _blocks(named)) <= _size(page, prose):
+        named = []
+    for containers, text in ((_tagged(page, "article"), allowed), (_tagged(page, "main"), prose), (named, prose)):
+        ordered = sorted(text)
+        filled = (one for one in containers if bisect_left(ordered, one.start) < bisect_left(ordered, one.end))
+        if inside := _blocks(filled):
             # A headline above the text belongs to it, even where it stands in the article's own header.
-            opening = min(inside & prose)
-            return inside & (prose | _blocks(one for one in headlines if one.start < opening)), True
-    prose = {block for block in prose if not page.mostly_links[block]}
-    named = prose & _blocks(element for element in page.elements if element.names & CONTENT_NAMES)
-    return (named, True) if 2 * size(named) > size(prose) else (prose, False)
+            opening = min(inside & text)
+            return inside & (text | _blocks(one for one in _tagged(page, "h1") if one.start < opening)), True
+    return prose, False
+
+
+def _around_headline(page: Outline, blocks: set[int]) -> set[int]:
+    """On a page without marks, the article is the innermost element with the headline and most of the text."""
+    headline = next((element for element in _tagged(page, "h1") if element.start in blocks), None)
+    before = list(accumulate((len(text) * (place in blocks) for place, text in enumerate(page.blocks)), initial=0))
+    for element in page.elements if headline else ():
+        has_most = 2 * (before[element.end] - before[headline.end]) > before[-1]
+        if element.holds(headline) and has_most:
+            return blocks.intersection(range(element.start, element.end))
+    return blocks

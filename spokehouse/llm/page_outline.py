@@ -40,6 +40,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Classes such as has-sidebar, tag-social or overflow-hidden do not say what an element is.
+_QUALIFIER = re.compile(r"(?<![\w-])(?:has|no|with|tag|category|overflow|hidden)[-_]\S*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 # Python refuses to read numbers of thousands of digits, and none over seven is a character.
 _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
@@ -158,7 +160,7 @@ def _names(attributes: str) -> frozenset[str]:
     for name, value in _ATTRIBUTE.findall(attributes):
         name = name.lower()
         if name in ("class", "id", "role"):
-            names += map(str.lower, _NAME.findall(value))
+            names += map(str.lower, _NAME.findall(_QUALIFIER.sub("", value)))
         elif name == "hidden" or (name == "style" and _INVISIBLE.search(value)):
             names.append("hidden")
     return frozenset(names)

@@ -18,6 +18,13 @@ MARKUP = {
     "<p>a <span class=ad><span>no</span>no</span>b<button>no</button><p hidden>no<p style='display: none'>no": "a b",
     "<table><tr><td>a<td>b<tr><td>c</table></div></b>1 < 2 <p": "a\nb\nc\n1 < 2",
     "<div>" * 5000 + "deep&#" + "9" * 5000: "deep�",
+    "<article class='tag-social has-comments'><h2 class=section-header>head</h2><p class=overflow-hidden>yes": (
+        "head\nyes"
+    ),
+    "<main><div class=ad>no</div><p>yes</main>": "yes",
+    "<div class=q7>no</div><div class=z3><h1>head</h1><p>most of the text</div><div class=k1>no</div>": (
+        "head\nmost of the text"
+    ),
     "<nav>only furniture</nav>": "",
     "": "",
     None: "",
