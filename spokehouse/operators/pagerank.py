@@ -3,7 +3,7 @@
 With uniform jumps, the scores are proportional to the solution of ``x = 1 + damping * P'x``, in which nodes without
 outgoing edges need no special case. A step passes the residual along the edges with one join and one sum. On a graph
 of nearly separate clusters, such as cities, plain steps converge slowly. So after every few, the scores move by the
-combination of their residuals that leaves the least (restarted GMRES). Only their dot products reach the driver.
+combination of their residuals that leaves the least (restarted GMRES). Only their dot products are collected.
 """
 
 from itertools import combinations_with_replacement
