@@ -2,6 +2,7 @@
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -21,7 +22,10 @@ _NO_NORMALIZATION = b"\x1a\x06\x12\x00\x18\x00\x20\x00"
 # What the library charges for an unknown character, beyond the worst piece.
 _UNKNOWN_PENALTY = 10.0
 
-_BYTES_AT_ONCE = 4 * 1024 * 1024
+# These bound a task's working memory.
+_BYTES_AT_ONCE = 1024 * 1024
+_REMEMBERED_WORDS = 400_000
+_LONGEST_REMEMBERED = 32
 
 
 def read_tokenizer(name: str) -> bytes:
@@ -48,6 +52,7 @@ class PieceModel:
             else:
                 self._ids[piece], self._scores[piece] = token, library.get_score(token)
                 surfaces.append(piece.replace(SPACE, " ").encode())
+        self._word_ids: dict[bytes, bytes] = {}
         self._surfaces = pa.array(surfaces, pa.binary())
         self._unknown_score = min(self._scores.values()) - _UNKNOWN_PENALTY
         self._dummy_prefix = b" " if library.normalize("a").startswith(SPACE) else b""
@@ -83,14 +88,12 @@ class PieceModel:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of whole texts."""
-        parts = (self.encode_words([self.normalize(text) for text in part.to_pylist()]) for part in _slices(texts))
-        return pa.concat_arrays(list(parts))
+        return self.encode_words([self.normalize(text) for text in texts.to_pylist()])
 
     def encode_words(self, texts: list[str]) -> pa.ListArray:
-        """The ids of texts that begin and end between pieces. Each distinct word is segmented once."""
+        """The ids of texts that begin and end between pieces."""
         flat = pa.array(texts, pa.binary())
-        text_starts = np.frombuffer(flat.buffers()[1], np.int32)[: len(flat) + 1]
-        data = np.frombuffer(flat.buffers()[2], np.uint8)[: text_starts[-1]]
+        text_starts, data = _unpacked(flat)
         is_start = np.zeros(len(data) + 1, bool)
         if self.splits_words:
             first, second, third = SPACE.encode()
@@ -98,28 +101,45 @@ class PieceModel:
             is_start[3:] &= ~is_start[:-3]
         is_start[text_starts] = True
         starts = np.flatnonzero(is_start).astype(np.int32)
-        words = pa.Array.from_buffers(pa.string(), len(starts) - 1, [None, pa.py_buffer(starts), flat.buffers()[2]])
+        words = pa.Array.from_buffers(pa.binary(), len(starts) - 1, [None, pa.py_buffer(starts), flat.buffers()[2]])
         words = words.dictionary_encode()
-        distinct = pa.array(map(self._verbatim.encode, words.dictionary.to_pylist()), pa.list_(pa.int32()))
-        ids = distinct.take(words.indices)
-        return pa.ListArray.from_arrays(ids.offsets.take(np.searchsorted(starts, text_starts)), ids.values)
+        id_starts, ids = _unpacked(self._packed_ids(words.dictionary.to_numpy(False).tolist()).take(words.indices))
+        return pa.ListArray.from_arrays(id_starts[np.searchsorted(starts, text_starts)] // 4, ids.view(np.int32))
 
     def decode(self, ids: pa.Array) -> str:
         """The text of one list of ids. An id that is null or not in the vocabulary reads as the unknown piece."""
         tokens = pc.fill_null(ids, -1).to_numpy()
         tokens = np.where((tokens >= 0) & (tokens < len(self._surfaces)), tokens, self._library.unk_id())
-        joined = self._surfaces.take(tokens).buffers()[2].to_pybytes()
+        joined = _unpacked(self._surfaces.take(tokens))[1].tobytes()
         return joined.removeprefix(self._dummy_prefix).decode(errors="replace")
 
+    def _packed_ids(self, words: list[bytes]) -> pa.BinaryArray:
+        """The ids of distinct words, four bytes each. Most words recur, so recent ones are remembered."""
+        if len(self._word_ids) > _REMEMBERED_WORDS:
+            self._word_ids.clear()
+        packed = list(map(self._word_ids.get, words))
+        new = [place for place, ids in enumerate(packed) if ids is None]
+        for place, ids in zip(new, self._verbatim.encode([words[place].decode() for place in new], num_threads=1)):
+            packed[place] = array("i", ids).tobytes()
+            if len(words[place]) <= _LONGEST_REMEMBERED:
+                self._word_ids[words[place]] = packed[place]
+        return pa.array(packed, pa.binary())
+
     def _piece_ids(self, piece: str) -> list[int]:
         return [self._ids[piece]] if piece in self._ids else self._verbatim.encode(piece)
 
 
-def _slices(texts: pa.Array) -> Iterator[pa.Array]:
-    """Consecutive parts of a few megabytes, which bound the working memory."""
+def slices(texts: pa.Array) -> Iterator[slice]:
+    """Consecutive parts of about a megabyte, to be encoded one at a time."""
     part = np.cumsum(pc.binary_length(texts).to_numpy()) // _BYTES_AT_ONCE
     starts = [0, *(np.flatnonzero(np.diff(part)) + 1)]
-    return (texts[start:end] for start, end in zip(starts, [*starts[1:], len(texts)]))
+    return map(slice, starts, [*starts[1:], len(texts)])
+
+
+def _unpacked(values: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each value of a new array starts, and all their bytes."""
+    starts = np.frombuffer(values.buffers()[1], np.int32)[: len(values) + 1]
+    return starts, np.frombuffer(values.buffers()[2], np.uint8)[: starts[-1]]
 
 
 def _fields(message: bytes) -> dict[int, int | bytes]:

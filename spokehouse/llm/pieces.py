@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.llm.expressions import or_empty, positions
 from spokehouse.llm.lattice import Chunk, best_states
-from spokehouse.llm.piece_model import PieceModel, read_tokenizer
+from spokehouse.llm.piece_model import PieceModel, read_tokenizer, slices
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -33,18 +33,7 @@ def encode(
     pass through, an empty table gives no rows, and other columns are ignored. Among equally good segmentations of a
     unigram model, the same one is chosen in every run.
     """
-    model_file = read_tokenizer(model_path)
-    if chunk_chars < PieceModel(model_file).longest:
-        raise ValueError("chunk_chars must be at least the length of the longest piece")
-
-    @F.arrow_udf("array<int>")
-    def single_chunk(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        yield from map(PieceModel(model_file).encode, batches)
-
-    rows = docs.select(F.struct(*keep).alias("kept"), or_empty("text").alias("text"))
-    is_long = F.length("text") > chunk_chars
-    short = rows.where(~is_long).select("kept", single_chunk("text").alias("token_ids"))
-    return short.union(_encode_by_scan(rows.where(is_long), model_file, chunk_chars)).select("kept.*", "token_ids")
+    return _encode(docs, model_path, keep, chunk_chars, verify=False).drop("round_trip")
 
 
 def decode(token_ids: Column, model_path: str) -> Column:
@@ -66,11 +55,32 @@ def decode(token_ids: Column, model_path: str) -> Column:
 
 def encode_and_verify(docs: DataFrame, model_path: str) -> DataFrame:
     """``doc_id``, ``token_ids``, ``n_tokens``, and as ``round_trip`` whether the ids decode to the text."""
-    digested = docs.select("doc_id", "text", F.sha2(or_empty("text"), 256).alias("digest"))
-    encoded = encode(digested, model_path, keep=("doc_id", "digest"))
-    round_trip = F.sha2(decode(F.col("token_ids"), model_path), 256) == F.col("digest")
-    n_tokens = F.size("token_ids").cast("long")
-    return encoded.select("doc_id", "token_ids", n_tokens.alias("n_tokens"), round_trip.alias("round_trip"))
+    encoded = _encode(docs, model_path, ["doc_id"], CHUNK_CHARS, verify=True)
+    return encoded.select("doc_id", "token_ids", F.size("token_ids").cast("long").alias("n_tokens"), "round_trip")
+
+
+def _encode(docs: DataFrame, model_path: str, keep: Sequence[str], chunk_chars: int, verify: bool) -> DataFrame:
+    """A text of one chunk needs no scan, and is encoded and verified by the task that reads it."""
+    model_file = read_tokenizer(model_path)
+    if chunk_chars < PieceModel(model_file).longest:
+        raise ValueError("chunk_chars must be at least the length of the longest piece")
+    rows = docs.select(F.struct(*keep).alias("kept"), or_empty("text").alias("text"))
+    is_long = F.length("text") > chunk_chars
+
+    schema = f"{rows.select('kept').schema.toDDL()}, token_ids array<int>, round_trip boolean"
+    short = rows.where(~is_long).mapInArrow(partial(_encode_whole, model_file, verify), schema)
+    with_digest = F.struct("kept", F.sha2("text", 256).alias("digest")).alias("kept")
+    long = _encode_by_scan(rows.where(is_long).select(with_digest, "text"), model_file, chunk_chars)
+    round_trip = F.sha2(decode(F.col("token_ids"), model_path), 256) == F.col("kept.digest") if verify else F.lit(None)
+    return short.union(long.select("kept.kept", "token_ids", round_trip)).select("kept.*", "token_ids", "round_trip")
+
+
+def _encode_whole(model_file: bytes, verify: bool, batches: Batches) -> Batches:
+    model = PieceModel(model_file)
+    for part in (batch[rows] for batch in batches for rows in slices(batch["text"])):
+        encoded = model.encode(part["text"])
+        same = [verify and model.decode(ids.values) == text.as_py() for ids, text in zip(encoded, part["text"])]
+        yield pa.record_batch({"kept": part["kept"], "token_ids": encoded, "round_trip": pa.array(same, pa.bool_())})
 
 
 def _encode_by_scan(rows: DataFrame, model_file: bytes, chunk_chars: int) -> DataFrame:

@@ -12,14 +12,13 @@ from urllib.parse import quote, unquote
 from uuid import uuid4
 
 import pyarrow as pa
-import pyarrow.compute as pc
 import regex
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.llm.expressions import or_empty
-from spokehouse.llm.piece_model import PieceModel, read_tokenizer
+from spokehouse.llm.piece_model import PieceModel, read_tokenizer, slices
 from spokehouse.sources.filesystem import FileSystem
 
 DIMENSIONS = ("source", "lang", "tokenizer")
@@ -90,7 +89,7 @@ class TokenTotals:
         return [unquote(name.partition("-")[2]) for name in self._files.names(self._folder)]
 
     def read(self) -> DataFrame:
-        """The ``MEASURES`` by ``DIMENSIONS``, where null is a group like any other. Groups that net to zero are gone."""
+        """The ``MEASURES`` by ``DIMENSIONS``, where null is a group too. Groups that net to zero are gone."""
         versions = self._files.names(self._folder)
         if not versions:
             return self._spark.createDataFrame([], _TOTALS).limit(0)
@@ -115,7 +114,7 @@ class TokenTotals:
 
 def _piece_counter(model_file: bytes) -> Counter:
     model = PieceModel(model_file)
-    return lambda texts: pc.list_value_length(model.encode(texts)).to_pylist()
+    return lambda texts: [len(ids) for part in slices(texts) for ids in model.encode(texts[part])]
 
 
 def _rank_counter(rank_file: bytes) -> Counter:

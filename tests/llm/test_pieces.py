@@ -54,7 +54,8 @@ def test_a_unigram_model_gets_its_best_segmentation(spark, tmp_path, extra_piece
     path = tmp_path / "unigram.model"
     path.write_bytes(unigram_model({piece: -choose.randrange(64, 512) / 64 for piece in pieces}))
     library = SentencePieceProcessor(model_file=str(path))
-    texts = ["".join(choose.choices("aaabbbccc ?", k=length)) for length in range(0, 200, 7)] + ["a" + "?" * 30, " " * 9]
+    texts = ["".join(choose.choices("aaabbbccc ?", k=length)) for length in range(0, 200, 7)]
+    texts += ["a" + "?" * 30, " " * 9]
     for doc_id, ids in encode(documents(spark, list(enumerate(texts))), str(path), chunk_chars=5).collect():
         best = library.encode(texts[doc_id])
         assert library.decode(ids) == library.decode(best)
@@ -82,7 +83,7 @@ def test_decoding_of_ids_that_no_text_gives(spark, library):
     cases = [(None, ""), ([], ""), ([1, *word, 2], "hello"), ([*word, lone_byte], "hello�")]
     cases.append(([*word, 99_999, -1, None], "hello" + 3 * unknown))
     table = spark.createDataFrame(cases, "ids array<int>, expected string")
-    assert all(got == expected for got, expected in table.select(decode(F.col("ids"), PIECE_MODEL), "expected").collect())
+    assert table.where(decode(F.col("ids"), PIECE_MODEL) == F.col("expected")).count() == len(cases)
 
 
 def test_an_empty_table_gives_no_rows(spark):
