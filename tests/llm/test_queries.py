@@ -47,7 +47,8 @@ def test_html_extraction(spark, folder):
         inside = (html or "").partition("<article>")[2].partition("</article>")[0]
         return "\n".join(filter(None, (" ".join(unescape(part).split()) for part in re.split("<[^>]*>", inside))))
 
-    expected = ((page_id, article(html), len(article(html))) for page_id, html in rows_of(folder, "pages", "page_id", "html"))
+    pages = rows_of(folder, "pages", "page_id", "html")
+    expected = ((page_id, article(html), len(article(html))) for page_id, html in pages)
     assert bag(queries.html_extraction(spark, folder).select("page_id", "text", "n_chars")) == bag(expected)
 
 
@@ -87,7 +88,7 @@ def test_benchmark_decontamination(spark, folder, docs):
 def test_warc_round_trip(spark, folder):
     pages = sorted((page_id, html or "") for page_id, html in rows_of(folder, "pages", "page_id", "html"))
     last = {html: page_id for page_id, html in pages}
-    kinds = {page_id: ("response", None) if last[html] == page_id else ("revisit", last[html]) for page_id, html in pages}
+    kinds = {page: ("response", None) if last[html] == page else ("revisit", last[html]) for page, html in pages}
     expected = ((page_id, len(html.encode()), digest(html), *kinds[page_id]) for page_id, html in pages)
     assert bag(queries.warc_round_trip(spark, folder)) == bag(expected)
 

@@ -22,7 +22,8 @@ def base_spans(text):
 
 def test_fixed_patterns_match_plain_regular_expressions(spark):
     choose = random.Random(1)
-    parts = ["token", "API_KEY=", "Secret: ", "toKen", "=", '"', " ", "\n", "😀", "abcde", "x", "AKIA", "Q7" * 4, HEX[:12]]
+    parts = ["token", "API_KEY=", "Secret: ", "toKen", "=", '"', " ", "\n", "😀", "abcde", "x"]
+    parts += ["AKIA", "Q7" * 4, HEX[:12]]
     texts = ["".join(choose.choices(parts, k=30)) for _ in range(500)]
     texts += ["token: token: abcdefg", "toKen=abcdefg", HEX[:-1], f"{prose(1, 200_000)} {HEX}"]
     rows = [*enumerate(texts), *odd_documents()]
