@@ -16,7 +16,7 @@ from spokehouse.llm.tables import DOCUMENT_KEY, document_key, join_findings, sid
 from spokehouse.operators.joins import lookup
 
 # A word is a run of ASCII letters, digits and characters beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+WORD = r"[\p{Alnum}\P{ASCII}]+"
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 13, min_percent: int = 5) -> DataFrame:
