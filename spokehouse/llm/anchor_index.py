@@ -4,6 +4,8 @@ A row holds all that one pack asks of one shard, so a probe costs four bytes and
 the corpus, which keeps both their size and the rate of false hits, about one in two thousand, the same at any scale.
 """
 
+from math import inf
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -13,6 +15,7 @@ from pyspark.sql import DataFrame
 PROBES = "shard long, pack long, entries array<int>, counts array<int>"
 
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
+_SLOTS = 1 << 21
 
 
 def pack_probes(pack: int, probes: np.ndarray, indexed: np.ndarray, shards: int) -> pa.Table:
@@ -30,8 +33,8 @@ def pack_probes(pack: int, probes: np.ndarray, indexed: np.ndarray, shards: int)
     )
 
 
-def find_hits(probes: DataFrame, crowd: int) -> DataFrame:
-    """By ``pack``, its ``hits``: indexed hashes probed twice or more. Those probed over ``crowd`` times are ``crowded``."""
+def find_hits(probes: DataFrame, crowd: float = inf) -> DataFrame:
+    """Each ``pack``'s ``hits``, the indexed hashes probed twice or more, and as ``crowded`` those over ``crowd``."""
 
     def answer(shard: pa.Table) -> pa.Table:
         lists = shard["entries"].combine_chunks()
@@ -55,16 +58,20 @@ class Hits:
     """The hashes in one column of a pack's answers."""
 
     def __init__(self, answers: pa.ChunkedArray, shards: int):
-        # The last code is beyond all real ones, so that every search ends inside the array.
-        self._codes = np.append(np.sort(pc.list_flatten(answers).to_numpy()), np.iinfo(np.int64).max)
-        self._shards = shards
+        self._codes, self._shards = np.sort(pc.list_flatten(answers).to_numpy()), shards
+        # Most lookups miss, and this table of low bits spares them the search.
+        self._occupied = np.zeros(_SLOTS, bool)
+        self._occupied[self._codes & _SLOTS - 1] = True
 
     def __len__(self) -> int:
-        return len(self._codes) - 1
+        return len(self._codes)
 
     def contain(self, hashes: np.ndarray) -> np.ndarray:
         codes = _codes(hashes, self._shards)
-        return self._codes[self._codes.searchsorted(codes)] == codes
+        found = self._occupied[codes & _SLOTS - 1]
+        likely = codes[found]
+        found[found] = self._codes.take(self._codes.searchsorted(likely), mode="clip") == likely
+        return found
 
 
 def _codes(hashes: np.ndarray, shards: int) -> np.ndarray:

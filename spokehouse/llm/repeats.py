@@ -10,7 +10,8 @@ it that depends only on the window's content, so equal windows have equal anchor
 4. Each pack cuts out its windows that have a hit and were not spared.
 
 Three kinds of hot group are split. Copies of a text are merged within a pack and salted over several. An anchor is
-counted per pack. The segments of a *crowded* anchor are broken into windows, which Spark aggregates one by one.
+counted per pack. The distinct segments of a *crowded* anchor probe again, with whole windows, and Spark aggregates the
+windows that still hit one by one.
 """
 
 from abc import ABC, abstractmethod
@@ -18,14 +19,14 @@ from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby
+from itertools import chain, groupby, pairwise
 from math import ceil
 from operator import attrgetter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh3_64_intdigest
@@ -104,7 +105,7 @@ class RepeatSearch(ABC):
         """The windows whose anchor is a hit."""
 
     @abstractmethod
-    def windows(self, text: Column, count: Column) -> Column:
+    def windows(self, text: bytes) -> list[bytes]:
         """The text of each window of a segment."""
 
     @abstractmethod
@@ -114,9 +115,8 @@ class RepeatSearch(ABC):
 
 def remove_repeats(docs: DataFrame, search: RepeatSearch, sizes: TaskSizes) -> DataFrame:
     """Per row: ``doc_id``, its ``length`` and ``n_removed`` in units, the removed ``spans`` and the ``kept`` bytes."""
-    packs, total_bytes = _deal(docs, sizes.pack_bytes)
-    needed = ceil(total_bytes / search.bytes_per_probe / sizes.probes_per_shard)
-    shards = max(needed, docs.sparkSession.sparkContext.defaultParallelism)
+    packs, pack_count = _deal(docs, sizes.pack_bytes)
+    shards = ceil(pack_count * sizes.pack_bytes / search.bytes_per_probe / sizes.probes_per_shard)
 
     def with_packs(answers: DataFrame, step, schema: pa.Schema) -> DataFrame:
         both = packs.groupBy("pack").cogroup(answers.groupBy("pack"))
@@ -125,14 +125,14 @@ def remove_repeats(docs: DataFrame, search: RepeatSearch, sizes: TaskSizes) -> D
     probes = packs.groupBy("pack").applyInArrow(lambda pack: _probe(search, shards, pack), anchor_index.PROBES)
     hits = anchor_index.find_hits(probes, sizes.segments_per_anchor)
     calm = with_packs(hits, partial(_segments, crowded=False), _SEGMENTS)
-    crowded = with_packs(hits, partial(_segments, crowded=True), _SEGMENTS)
-    by_anchor = calm.repartition("anchor").sortWithinPartitions("anchor").unionByName(_by_window(crowded, search))
+    crowded = _disperse(with_packs(hits, partial(_segments, crowded=True), _SEGMENTS), search, pack_count, shards)
+    by_anchor = calm.repartition("anchor").sortWithinPartitions("anchor").unionByName(crowded)
     spared = by_anchor.mapInArrow(partial(_spare, search), from_arrow_schema(_SPARED))
     return with_packs(hits.unionByName(spared, allowMissingColumns=True), _cut, _RESULT)
 
 
 def _deal(docs: DataFrame, pack_bytes: int) -> tuple[DataFrame, int]:
-    """Rows with their ``pack``, and their total size. Copies of a text share as few packs as can hold them."""
+    """Rows with their ``pack``, and the number of packs. Copies of a text share as few packs as can hold them."""
     rows = docs.select(F.col("doc_id").cast("long"), or_empty("text").cast("binary").alias("text"))
     rows = rows.withColumn("digest", F.xxhash64("text"))
     weight = F.sum(F.length("text").cast("long") + _ROW_BYTES)
@@ -141,20 +141,40 @@ def _deal(docs: DataFrame, pack_bytes: int) -> tuple[DataFrame, int]:
     count = max(ceil(total_bytes / pack_bytes), docs.sparkSession.sparkContext.defaultParallelism)
     salt = F.pmod(F.xxhash64("doc_id"), F.coalesce("salts", F.lit(1)))
     pack = F.pmod(F.xxhash64("digest", salt), F.lit(count)).alias("pack")
-    return rows.join(side_table(heavy), "digest", "left").select(pack, "doc_id", "text"), total_bytes
+    return rows.join(side_table(heavy), "digest", "left").select(pack, "doc_id", "text"), count
 
 
-def _by_window(segments: DataFrame, search: RepeatSearch) -> DataFrame:
-    """One segment for each distinct window, at its first place and with the number of its copies."""
+def _disperse(segments: DataFrame, search: RepeatSearch, lots: int, shards: int) -> DataFrame:
+    """Turn the segments of crowded anchors into ones that share no window, and so can be judged anywhere.
+
+    Most crowded anchors are common phrases in differing surroundings. Probing keeps such segments in one piece.
+    """
 
     def merged(rows: DataFrame) -> DataFrame:
         first = F.min(F.struct("rank", "text_hash", "start", "pack", "count")).alias("first")
         return rows.groupBy("text").agg(first, F.sum("copies").alias("copies")).select("first.*", "copies", "text")
 
-    each = F.posexplode(search.windows(F.col("text"), F.col("count").cast("int"))).alias("offset", "text")
-    windows = merged(segments).select("rank", "pack", "text_hash", "start", "copies", each)
-    windows = windows.withColumns({"start": F.col("start") + F.col("offset"), "count": F.lit(1).cast("long")})
-    return merged(windows).withColumn("anchor", F.xxhash64("text"))
+    def hashes(text: bytes) -> np.ndarray:
+        return np.fromiter(map(xxh3_64_intdigest, search.windows(text)), np.uint64)
+
+    def probe(lot: pa.Table) -> pa.Table:
+        probes = np.concatenate([hashes(text) for text in lot["text"].to_pylist()])
+        return anchor_index.pack_probes(lot["lot"][0].as_py(), probes, probes, shards)
+
+    def split_off_hits(lot: pa.Table, answers: pa.Table) -> pa.Table:
+        hits, pieces = Hits(answers["hits"], shards), []
+        for segment in _read_segments(lot):
+            units, hit = search.split(segment.text), np.flatnonzero(hits.contain(hashes(segment.text)))
+            for first, end in pairwise(sorted({0, *hit.tolist(), *(hit + 1).tolist(), segment.count})):
+                text = search.join([units[first : end + search.window - 1]])
+                pieces.append(segment._replace(start=segment.start + first, count=end - first, text=text))
+        return _table(pieces, _SEGMENTS)
+
+    distinct = merged(segments).withColumn("anchor", F.xxhash64("text"))
+    by_lot = distinct.withColumn("lot", F.pmod("anchor", F.lit(lots))).groupBy("lot")
+    hits = anchor_index.find_hits(by_lot.applyInArrow(probe, anchor_index.PROBES))
+    pieces = by_lot.cogroup(hits.groupBy("pack")).applyInArrow(split_off_hits, from_arrow_schema(_SEGMENTS))
+    return merged(pieces).withColumn("anchor", F.xxhash64("text"))
 
 
 class _Text(NamedTuple):
@@ -180,6 +200,10 @@ def _table(rows: list[tuple], schema: pa.Schema) -> pa.Table:
     return pa.table([list(column) for column in zip(*rows)], schema=schema) if rows else schema.empty_table()
 
 
+def _read_segments(rows: pa.Table | pa.RecordBatch) -> Iterator[Segment]:
+    return map(Segment._make, zip(*(rows[name].to_numpy(False).tolist() for name in Segment._fields)))
+
+
 def _probe(search: RepeatSearch, shards: int, pack: pa.Table) -> pa.Table:
     probes = [search.probes(text.units) for text in _texts(search, pack)]
     return anchor_index.pack_probes(pack["pack"][0].as_py(), *map(np.concatenate, zip(*probes)), shards)
@@ -214,9 +238,8 @@ def _spare(search: RepeatSearch, batches: Iterator[pa.RecordBatch]) -> Iterator[
 def _whole_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[list[Segment]]:
     """Lists of distinct segments in corpus order, small enough for the processor's cache, that split no anchor."""
     corpus_order = attrgetter("rank", "text_hash", "start")
-    rows = (row for batch in batches for row in zip(*(batch[name].to_pylist() for name in Segment._fields)))
     gathered, size = [], 0
-    for _, group in groupby(map(Segment._make, rows), attrgetter("anchor")):
+    for _, group in groupby(chain.from_iterable(map(_read_segments, batches)), attrgetter("anchor")):
         distinct: dict[bytes, Segment] = {}
         for segment in sorted(group, key=corpus_order):
             first = distinct.get(segment.text)
@@ -232,7 +255,8 @@ def _whole_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[list[Segment]]
 
 def _cut(search: RepeatSearch, shards: int, pack: pa.Table, answers: pa.Table) -> pa.Table:
     hits, spared, rows = Hits(answers["hits"], shards), defaultdict(list), []
-    for text_hash, start, count in zip(*answers.select(["text_hash", "start", "count"]).to_pydict().values()):
+    places = answers.select(["text_hash", "start", "count"]).drop_null()
+    for text_hash, start, count in zip(*(column.to_numpy().tolist() for column in places.columns)):
         spared[text_hash].append((start, count))
     for text in _texts(search, pack):
         repeated = np.zeros(max(len(text.units) - search.window + 1, 0), bool)

@@ -35,16 +35,19 @@ class Runs(NamedTuple):
             yield start, count, anchor
 
 
+NO_RUNS = Runs(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint64))
+
+
 def window_hashes(values: np.ndarray, width: int) -> np.ndarray:
-    """A 64-bit hash of each ``width`` consecutive unsigned values."""
+    """A hash of each ``width`` consecutive unsigned 64-bit values."""
+    return _sliding(values, width, _mix)
 
-    def combine(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        mixed = left * _MULTIPLIER
-        mixed ^= mixed >> 29
-        mixed += right
-        return mixed
 
-    return _sliding(values.astype(np.uint64, copy=False), width, combine)
+def substring_hashes(text: bytes, length: int) -> np.ndarray:
+    """A hash of each ``length`` consecutive bytes. Reading eight at each position saves the first three passes."""
+    size = 8 if length >= 8 else 1
+    values = np.ndarray(max(len(text) - size + 1, 0), f"<u{size}", text, strides=1)
+    return _sliding(values.astype(np.uint64), length, _mix, reach=size)
 
 
 def minimizers(hashes: np.ndarray, width: int) -> Runs:
@@ -60,8 +63,14 @@ def minimizers(hashes: np.ndarray, width: int) -> Runs:
     return Runs(edges[:-1], edges[1:] - edges[:-1], hashes[least[edges[:-1]].astype(np.uint32)])
 
 
-def _sliding(values: np.ndarray, width: int, combine: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
-    reach = 1
+def _mix(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    mixed = left * _MULTIPLIER
+    mixed ^= mixed >> 29
+    mixed += right
+    return mixed
+
+
+def _sliding(values: np.ndarray, width: int, combine: Callable, reach: int = 1) -> np.ndarray:
     while reach < width:
         step = min(reach, width - reach)
         values, reach = combine(values[:-step], values[step:]), reach + step

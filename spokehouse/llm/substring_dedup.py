@@ -10,14 +10,12 @@ from collections import Counter
 from itertools import accumulate, chain
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from xxhash import xxh3_64_intdigest
 
 from spokehouse.llm.anchor_index import Hits
-from spokehouse.llm.expressions import let, positions
 from spokehouse.llm.repeats import RepeatSearch, Segment, TaskSizes, remove_repeats
-from spokehouse.llm.rolling import Runs, minimizers, window_hashes
+from spokehouse.llm.rolling import NO_RUNS, Runs, minimizers, window_hashes
 
 _NO_HIT = np.iinfo(np.uint64).max
 
@@ -55,27 +53,24 @@ class BlockAnchors(RepeatSearch):
     def suspects(self, units: list[bytes], hits: Hits) -> Runs:
         """Of the hits inside a window, the least is its anchor. Equal windows see the same hits, and so agree."""
         rolling = self._rolling_hashes(units)
-        runs = minimizers(np.where(hits.contain(rolling), rolling, _NO_HIT), self.window - self._block + 1)
+        is_hit = hits.contain(rolling)
+        if not is_hit.any():
+            return NO_RUNS
+        runs = minimizers(np.where(is_hit, rolling, _NO_HIT), self.window - self._block + 1)
         return runs.where(runs.anchors != _NO_HIT)
 
-    def windows(self, text: Column, count: Column) -> Column:
-        def each(words: Column) -> Column:
-            return F.transform(positions(count), lambda i: F.concat_ws(" ", F.slice(words, i + 1, self.window)))
-
-        return let(F.split(text.cast("string"), " "), each).cast("array<binary>")
+    def windows(self, text: bytes) -> list[bytes]:
+        """The hit block extended to a window's length, once for each split of the growth between left and right."""
+        starts = list(accumulate((len(word) + 1 for word in text.split()), initial=0))
+        return [text[start : end - 1] for start, end in zip(starts, starts[self.window :])]
 
     def spared(self, segments: list[Segment]) -> np.ndarray:
         """An extension is spared if no other place of the block extends in the same way."""
-        extensions, places = [self._extensions(segment) for segment in segments], Counter()
+        extensions, places = [self.windows(segment.text) for segment in segments], Counter()
         for segment, its_extensions in zip(segments, extensions):
             places.update(its_extensions * min(segment.copies, 2))
         return np.array([places[extension] == 1 for extension in chain.from_iterable(extensions)])
 
-    def _extensions(self, segment: Segment) -> list[bytes]:
-        """The hit block grown to a window's length, once for each split of the growth between left and right."""
-        starts = list(accumulate((len(word) + 1 for word in segment.text.split()), initial=0))
-        return [segment.text[start : end - 1] for start, end in zip(starts, starts[self.window :])]
-
     def _rolling_hashes(self, words: list[bytes]) -> np.ndarray:
         """A hash below ``_NO_HIT`` for the block-sized window at each word."""
         return window_hashes(np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words)), self._block) >> 1

@@ -2,18 +2,16 @@
 
 In a suffix array, all occurrences of a string are neighbours, the earliest first (Lee et al., "Deduplicating Training
 Data Makes Language Models Better", 2022). One array for the corpus is not needed. Suffixes that begin alike have the
-same minimizer, the least hashed third of their first bytes, so they are partitioned by it and each part is sorted
-alone (see ``suffix_sort``). A suffix whose minimizer the corpus has only once has no equal, and is not sent at all.
+same minimizer, the substring of their first bytes with the least hash, so they are partitioned by it and each part is
+sorted alone (see ``suffix_sort``). A suffix whose minimizer the corpus has only once has no equal, and is not sent.
 """
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from spokehouse.llm.anchor_index import Hits
-from spokehouse.llm.expressions import positions
 from spokehouse.llm.repeats import RepeatSearch, Segment, TaskSizes, remove_repeats
-from spokehouse.llm.rolling import Runs, minimizers, window_hashes
+from spokehouse.llm.rolling import Runs, minimizers, substring_hashes
 from spokehouse.llm.suffix_sort import sort_suffixes
 
 _SUFFIXES_AT_ONCE = 256 * 1024
@@ -35,7 +33,8 @@ class SortedSuffixes(RepeatSearch):
     spares_first = True
 
     def __init__(self, window: int):
-        self.window, self._anchor = window, max(window // 3 - 1, 1)
+        # Longer minimizers hit fewer common phrases, but change more often. This is 64 bytes for a window of 100.
+        self.window, self._anchor = window, 1 << max((window * 3 // 4).bit_length() - 1, 0)
         self.bytes_per_probe = (window - self._anchor + 2) / 2
 
     def split(self, text: bytes) -> bytes:
@@ -52,8 +51,8 @@ class SortedSuffixes(RepeatSearch):
         runs = self._minimizers(units)
         return runs.where(hits.contain(runs.anchors))
 
-    def windows(self, text: Column, count: Column) -> Column:
-        return F.transform(positions(count), lambda i: F.substring(text, i + 1, self.window))
+    def windows(self, text: bytes) -> list[bytes]:
+        return [text[start : start + self.window] for start in range(len(text) - self.window + 1)]
 
     def spared(self, segments: list[Segment]) -> np.ndarray:
         """A suffix is spared if it shares less than a window with the one before it in the suffix array."""
@@ -66,9 +65,9 @@ class SortedSuffixes(RepeatSearch):
         return is_first[starts]
 
     def _minimizers(self, text: bytes) -> Runs:
-        data, parts = np.frombuffer(text, np.uint8), []
-        for offset in range(0, max(len(data), 1), _SUFFIXES_AT_ONCE):
-            hashes = window_hashes(data[offset : offset + _SUFFIXES_AT_ONCE + self.window - 1], self._anchor)
-            starts, counts, anchors = minimizers(hashes, self.window - self._anchor + 1)
-            parts.append((starts + offset, counts, anchors))
-        return Runs(*map(np.concatenate, zip(*parts)))
+        parts = []
+        for offset in range(0, max(len(text), 1), _SUFFIXES_AT_ONCE):
+            hashes = substring_hashes(text[offset : offset + _SUFFIXES_AT_ONCE + self.window - 1], self._anchor)
+            runs = minimizers(hashes, self.window - self._anchor + 1)
+            parts.append(runs._replace(starts=runs.starts + offset))
+        return parts[0] if len(parts) == 1 else Runs(*map(np.concatenate, zip(*parts)))
