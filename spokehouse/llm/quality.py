@@ -59,7 +59,7 @@ def trusted_documents(docs: DataFrame, labels: DataFrame, max_documents: int = 5
 
 
 def fit_quality_model(raw: DataFrame, trusted: DataFrame, buckets: int = 16_384, prior: float = 2.0) -> QualityModel:
-    """Count every n-gram in the ``text`` of both corpora. The driver receives one weight per bucket.
+    """Count every n-gram in the ``text`` of both corpora. Only one weight per bucket is collected.
 
     The trusted counts are padded with ``prior`` n-grams per bucket, spread like the raw corpus. Weights therefore
     shrink to zero as trusted text gets scarce, and with none at all the model rejects nothing.
