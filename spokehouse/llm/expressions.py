@@ -5,8 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A word is a run of anything but ASCII white space.
-WORD = r"[^\x20\x09-\x0D]+"
+# A word is a run of anything but ASCII white space, which is all that the JVM takes for white space by default.
+WORD = r"\S+"
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -1,8 +1,13 @@
+import re
 from collections import Counter
+from string import punctuation
 
 import pytest
+from pyspark.sql import functions as F
 
+from spokehouse.llm.expressions import WORD, matches
 from spokehouse.llm.quality import (
+    TOKEN,
     QualityModel,
     QualityRules,
     assess_quality,
@@ -37,6 +42,13 @@ def test_measures_match_brute_force(spark):
     assert bag(kept.select("doc_id", "text")) == bag(row for row in rows if not measures(row[1])[-1])
 
 
+def test_only_ascii_characters_end_a_word_or_a_token(spark):
+    text = "x".join(map(chr, [*range(0x3100), 0xFEFF, 0x1F600]))
+    words, tokens = documents(spark, [(1, text)]).select(*(matches(F.col("text"), p) for p in (WORD, TOKEN))).first()
+    assert words == [word.decode() for word in text.encode().split()]
+    assert tokens == re.findall(f"[0-9A-Za-z\x80-\U0010ffff]+|[{re.escape(punctuation)}]+", text)
+
+
 def test_the_limits_themselves_pass(spark):
     def distinct(count):
         return " ".join(f"w{n}" for n in range(count))
