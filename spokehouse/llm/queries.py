@@ -13,7 +13,7 @@ from spokehouse.llm.secret_scan import BASE_PATTERNS, find_secrets, frequent_wor
 from spokehouse.llm.simhash import near_duplicate_groups
 from spokehouse.llm.substring_dedup import remove_repeated_passages
 from spokehouse.llm.suffix_dedup import remove_repeated_bytes
-from spokehouse.llm.tables import read_table
+from spokehouse.llm.tables import read_documents, read_table
 from spokehouse.sources.scratch import scratch_path
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -24,7 +24,7 @@ ARCHIVE_DATE = datetime(2026, 1, 1)
 
 def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint, and the smallest id in its group of near duplicates."""
-    groups = near_duplicate_groups(read_table(spark, data_dir, "documents"))
+    groups = near_duplicate_groups(read_documents(spark, data_dir))
     return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
 
 
@@ -36,12 +36,12 @@ def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentencepiece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SentencePiece ids, and whether they decode to its text."""
-    return pieces.encode_and_verify(read_table(spark, data_dir, "documents"), PIECE_MODEL)
+    return pieces.encode_and_verify(read_documents(spark, data_dir), PIECE_MODEL)
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality measures, its likeness to the documents labelled as good, and whether it is kept."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     return assess_quality(docs, fit_quality_model(docs, trusted_documents(docs, read_table(spark, data_dir, "labels"))))
 
 
@@ -60,7 +60,7 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     def listed(findings: Column) -> Column:
         return F.array_join(F.transform(findings, lambda f: F.concat_ws(":", f["kind"], f["start"], f["end"])), ",")
 
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     return find_secrets(docs, frequent_words(docs)).select(
         "doc_id",
         *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in BASE_PATTERNS),
@@ -72,7 +72,7 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document is benchmark text, from which items, and whether that contaminates it."""
-    found = find_contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    found = find_contamination(read_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
     return found.select(
         "doc_id",
         "n_words",

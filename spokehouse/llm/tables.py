@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.sources.filesystem import FileSystem
-from spokehouse.sources.scratch import scratch_path
+from spokehouse.sources.scratch import materialize, scratch_path
 
 MAX_BROADCAST_BYTES = 8 * 1024 * 1024
 
@@ -16,6 +16,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All rows of ``documents``, laid out so that an operator that works where it reads can use every core.
+
+    A Parquet row group cannot be split. A table with so few that three quarters of the cores would idle is therefore
+    stored again first, in one file per core.
+    """
+    rows, cores = read_table(spark, data_dir, "documents"), spark.sparkContext.defaultParallelism
+    tasks_with_rows = rows.select(F.spark_partition_id()).distinct().count()
+    return materialize(rows.repartition(cores)) if 0 < 4 * tasks_with_rows <= cores else rows
+
+
 def document_key() -> list[Column]:
     return [F.col("doc_id"), F.xxhash64("text").alias("text_hash")]
 
