@@ -14,7 +14,7 @@ from spokehouse.llm.quality import drop_low_quality, fit_quality_model, trusted_
 from spokehouse.llm.queries import PIECE_MODEL
 from spokehouse.llm.secret_scan import frequent_words, redacted_text
 from spokehouse.llm.simhash import drop_near_duplicates
-from spokehouse.llm.tables import read_table
+from spokehouse.llm.tables import read_documents, read_table
 from spokehouse.sources.scratch import LoopState
 
 
@@ -57,7 +57,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result lies in the shared checkpoint folder until the next is written."""
-    docs, stored = read_table(spark, sf_dir, "documents"), LoopState(spark)
+    docs, stored = read_documents(spark, sf_dir), LoopState(spark)
     for _, stage in STAGES:
         docs = stored.advance(stage(spark, docs, sf_dir))
     return docs
