@@ -33,6 +33,11 @@ def flow_per_day(trips: DataFrame) -> DataFrame:
     return station_events(trips).groupBy("station_id", F.expr("date(event_time) AS flow_date")).agg(*flow_totals())
 
 
+def rebalancing_loads(trips: DataFrame) -> DataFrame:
+    """Each station's ``load``, the bikes that crews must bring or fetch: its daily imbalances added up."""
+    return flow_per_day(trips).groupBy("station_id").agg(F.expr("sum(abs(net_flow)) AS load"))
+
+
 def daily_needs(trips: DataFrame) -> DataFrame:
     """Each station's daily flow, and the bikes and free docks it needed at midnight to turn nobody away."""
     day = Window.partitionBy("station_id", "flow_date").orderBy("event_time")

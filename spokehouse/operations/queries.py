@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from spokehouse.operations import fleet, flows, routes, stock
+from spokehouse.operations.crews import assign_stations
 from spokehouse.operations.rebalancing import plan_nightly_moves
 from spokehouse.operations.service_areas import service_areas
 from spokehouse.operations.utilization import daily_utilization
@@ -45,6 +46,12 @@ def station_service_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     return service_areas(data.trips(), data.stations())
 
 
+def crew_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's rebalancing work, shared equally among its city's crews at the least distance from depots."""
+    data = ValidatedDataset(spark, data_dir)
+    return assign_stations(data.trips(), data.stations(), data.rebalancing_crews())
+
+
 def station_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where bikes gather in the long run, as each station's PageRank over the trips."""
     return routes.rank_stations_by_flow(ValidatedDataset(spark, data_dir).trips())

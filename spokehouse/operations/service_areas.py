@@ -14,7 +14,7 @@ from math import tau
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokehouse.operations.flows import TRIP_ENDS, flow_per_day
+from spokehouse.operations.flows import TRIP_ENDS, rebalancing_loads
 from spokehouse.operations.routes import ROUTE, route_counts
 from spokehouse.operators.components import connected_components
 from spokehouse.operators.dedup import earliest_per_key
@@ -44,9 +44,8 @@ def service_areas(
     """
     trips = materialize(trips.select(*TRIP_ENDS))
     routes = materialize(route_counts(trips))
-    loads = flow_per_day(trips).groupBy("station_id").agg(F.expr("sum(abs(net_flow)) AS load"))
     listed = stations.select("station_id", "latitude", "longitude").dropna(subset="station_id")
-    listed = materialize(listed.join(loads, "station_id", "left").fillna({"load": 0}))
+    listed = materialize(listed.join(rebalancing_loads(trips), "station_id", "left").fillna({"load": 0}))
 
     staffed = materialize(_with_crews(_in_towns(listed, routes, town_gap_km), load_ratio))
     areas = _one_area_per_crew(staffed, routes, directions)

@@ -8,6 +8,7 @@ from spokehouse.feeds import FEEDS, Feed, Layer
 
 LANDING_LINES_SCHEMA = "file_path string, line_no bigint, line_text string, landed_at timestamp"
 ROLE_GRANTS_SCHEMA = "role_name string, grant_kind string, grant_value string"
+CREWS_SCHEMA = "crew_id bigint, city string, depot_latitude double, depot_longitude double"
 
 
 @dataclass(frozen=True)
@@ -31,5 +32,9 @@ class Dataset:
         """Which regions and city zones each role may see."""
         return self._read("role_grants", ROLE_GRANTS_SCHEMA)
 
+    def rebalancing_crews(self) -> DataFrame:
+        """The crews that move bikes between stations, each with its city and depot."""
+        return self._read("rebalancing_crews", CREWS_SCHEMA)
+
     def _read(self, table: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{table}.parquet", recursiveFileLookup=True)

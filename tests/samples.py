@@ -31,6 +31,9 @@ PLAIN = {
 _INSTANT = pa.timestamp("us", "UTC")
 _LINES = pa.schema({"file_path": pa.string(), "line_no": pa.int64(), "line_text": pa.string(), "landed_at": _INSTANT})
 _GRANTS = pa.schema(dict.fromkeys(("role_name", "grant_kind", "grant_value"), pa.string()))
+_CREWS = pa.schema(
+    {"crew_id": pa.int64(), "city": pa.string(), "depot_latitude": pa.float64(), "depot_longitude": pa.float64()}
+)
 
 
 def utc(text: str) -> datetime:
@@ -95,6 +98,7 @@ def write_dataset(
     tables = {f"raw_{feed.name}": raw_table(feed, records.get(feed, [])) for feed in FEEDS}
     tables["landing_lines"] = archive_table(files)
     tables["role_grants"] = pa.Table.from_pylist([dict(zip(_GRANTS.names, grant)) for grant in grants], _GRANTS)
+    tables["rebalancing_crews"] = _CREWS.empty_table()
     for name, table in tables.items():
         pq.write_table(table, folder / f"{name}.parquet")
     return str(folder)
