@@ -106,11 +106,8 @@ def _bounded_buckets(fingerprints: DataFrame, max_distance: int, max_bucket: int
     """Each fingerprint in each bucket that it shares: the ``mask`` of the bits compared, and their ``key``."""
     crowded, masks, settled = fingerprints.withColumn("mask", F.lit(0).cast("long")), [0], []
     while masks:
-        finer = [(mask, wider) for mask in masks for wider in _wider_masks(mask, max_distance)]
-        pairs = ", ".join(f"({mask}L, {wider}L)" for mask, wider in finer)
-        splits = fingerprints.sparkSession.sql(f"VALUES {pairs} AS splits(mask, wider)")
-        entries = crowded.join(F.broadcast(splits), "mask")
-        entries = entries.selectExpr("fingerprint", "wider AS mask", "fingerprint & wider AS key")
+        wider = F.explode(_splits(masks, max_distance)[F.col("mask")]).alias("mask")
+        entries = crowded.select("fingerprint", wider).withColumn("key", F.expr("fingerprint & mask"))
         if settled:
             entries = entries.distinct()
         sizes = entries.groupBy("key", "mask").count().where("count > 1")
@@ -121,6 +118,13 @@ def _bounded_buckets(fingerprints: DataFrame, max_distance: int, max_bucket: int
     return union_all(settled).drop("count")
 
 
+def _splits(masks: list[int], max_distance: int) -> Column:
+    """A constant map from each of ``masks`` to its wider masks."""
+    listed = {mask: ", ".join(f"{wider}L" for wider in _wider_masks(mask, max_distance)) for mask in masks}
+    entries = ", ".join(f"{mask}L, array({wider})" for mask, wider in listed.items())
+    return F.expr(f"map({entries})")
+
+
 def _wider_masks(mask: int, max_distance: int) -> set[int]:
     """The masks that add all but ``max_distance`` blocks of the bits that ``mask`` leaves out."""
     free = [1 << bit for bit in range(63)] + [-(1 << 63)]
