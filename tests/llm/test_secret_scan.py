@@ -14,7 +14,7 @@ HEX = "0f3a9c1d5e7b2486a0c4e1f9"
 
 def base_spans(text):
     assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-    spans = [("assign", *m.span(2)) for m in re.finditer(assign, text or "", re.I | re.A) if len(m[2]) >= 6]
+    spans = [("assign", *m.span()) for m in re.finditer(assign, text or "", re.I | re.A) if len(m[2]) >= 6]
     spans += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text or "") if len(m[0]) >= 20]
     spans += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text or "") if len(m[0]) >= 24]
     return sorted(spans, key=lambda span: span[1])
@@ -32,6 +32,13 @@ def test_fixed_patterns_match_plain_regular_expressions(spark):
     assert bag(fixed) == bag((doc_id, base_spans(text)) for doc_id, text in rows)
 
 
+def test_an_assignment_is_reported_whole_and_only_its_value_is_masked(spark):
+    docs = documents(spark, [(1, f'😀 Api_Key": "{HEX}" token=short')])
+    (found,) = find_secrets(docs).collect()
+    assert [one[:4] for one in found.findings] == [("assign", 2, 37, 13), ("hex", 13, 37, 13)]
+    assert docs.select(redacted_text()).first()[0] == '😀 Api_Key": "<SECRET>" token=short'
+
+
 def test_only_costly_values_are_added_and_overlaps_are_masked_once(spark):
     cases = {
         "db_pwd = 'k#9Vz q!2Lm'": "db_pwd = '<SECRET>'",
