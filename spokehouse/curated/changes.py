@@ -11,9 +11,8 @@ from pyspark.sql import DataFrame
 
 from spokehouse.feeds import LOADED_AT, Feed
 from spokehouse.functions.times import clock
-from spokehouse.operators.joins import KeySet
-from spokehouse.operators.merge import differing_keys, table_changes
-from spokehouse.sources.scratch import materialize, scratch_scope
+from spokehouse.operators.merge import stored_changes, table_changes
+from spokehouse.sources.scratch import scratch_scope
 from spokehouse.sources.tables import KeyedTable, TableSpec, Warehouse
 from spokehouse.sources.versions import WriteId
 from spokehouse.validation.layer import VALIDATED_TABLES
@@ -59,7 +58,7 @@ class ChangeFeed:
     def record(self, before: DataFrame, after: DataFrame, version: int, at: datetime) -> None:
         """Append the difference between two states of the table, once per ``version``."""
         changes = table_changes(before.drop(*VOLATILE_COLUMNS), after.drop(*VOLATILE_COLUMNS), self._source.spec.keys)
-        self.table.append(changes.withColumn("captured_at", clock(at)), _batch_id(version))
+        self._append(changes, version, at)
 
     def capture(self, at: datetime) -> None:
         """Append whatever has changed in the stored table since the last capture.
@@ -70,11 +69,12 @@ class ChangeFeed:
         if latest > captured:
             states = self._source.read(captured), self._source.read(latest)
             before, after = (state.drop(*VOLATILE_COLUMNS) for state in states)
+            compare = stored_changes if captured else table_changes
             with scratch_scope(self.table.spark):
-                if captured:
-                    differing = KeySet(materialize(differing_keys(before, after, self._source.spec.keys)))
-                    before, after = differing.among(before), differing.among(after)
-                self.record(before, after, latest, at)
+                self._append(compare(before, after, self._source.spec.keys), latest, at)
+
+    def _append(self, changes: DataFrame, version: int, at: datetime) -> None:
+        self.table.append(changes.withColumn("captured_at", clock(at)), _batch_id(version))
 
 
 def _batch_id(version: int) -> str:

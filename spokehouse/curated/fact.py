@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.functions.rules import Rules, any_fired
 from spokehouse.functions.times import clock
+from spokehouse.operators.joins import KeySet
 from spokehouse.operators.merge import merge
 from spokehouse.settings import DEFAULT_THRESHOLDS, Thresholds
 from spokehouse.sources.tables import KeyedTable, TableSpec, by_month
@@ -76,10 +77,13 @@ def merge_then_flag(
     """
 
     def merged_into(stored: DataFrame) -> DataFrame:
-        return flag_anomalies(merge(stored, changed, TABLE.keys, update), limits)
+        # New rentals have nothing to be paired with, so only the corrections go through the join.
+        known = KeySet(stored.select(*TABLE.keys))
+        corrected = merge(stored, known.among(changed), TABLE.keys, update)
+        return flag_anomalies(corrected.unionByName(known.not_among(changed).select(stored.columns)), limits)
 
     if fact.changed_since_last_write_of(write_id.writer):
-        fact.replace(merged_into(fact.read()), write_id)
+        fact.replace(flag_anomalies(merge(fact.read(), changed, TABLE.keys, update), limits), write_id)
     else:
         fact.update(changed.select(*TABLE.keys), merged_into, write_id)
 

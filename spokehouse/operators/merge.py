@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.functions.rules import all_fired, first_fired
-from spokehouse.operators.joins import same_key
+from spokehouse.operators.bloom import BloomFilter
+from spokehouse.operators.joins import KeySet, same_key
+from spokehouse.sources.scratch import materialize
 
 
 def merge(target: DataFrame, source: DataFrame, keys: Sequence[str], update: Collection[str]) -> DataFrame:
@@ -57,6 +59,19 @@ def differing_keys(before: DataFrame, after: DataFrame, keys: Sequence[str]) ->
     return paired.where("NOT old.digest <=> new.digest").select(*either)
 
 
+def stored_changes(before: DataFrame, after: DataFrame, keys: Sequence[str], ignore: Collection[str] = ()) -> DataFrame:
+    """``table_changes`` for snapshots that are cheaper to read several times than to shuffle whole.
+
+    Rows whose key is surely new are inserts where they are read. The others are compared by their digests, at once,
+    and paired whole only if those differ.
+    """
+    known = BloomFilter(before.select(*keys))
+    compared = (rows.drop(*ignore) for rows in (before, known.candidates(after)))
+    differing = KeySet(materialize(differing_keys(*compared, keys)))
+    inserts = table_changes(before.limit(0), known.cleared(after), keys, ignore)
+    return inserts.unionByName(table_changes(differing.among(before), differing.among(after), keys, ignore))
+
+
 def new_versions(current: DataFrame, source: DataFrame, key: str, tracked: Sequence[str], day: date) -> DataFrame:
     """The rows to upsert, by key and ``start_date``, to bring a type 2 dimension up to ``source``.
 

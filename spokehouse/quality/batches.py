@@ -1,7 +1,9 @@
 """A rebuild of the validated layer that logs the counts and run time of each table."""
 
 import time
+from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 from itertools import chain
 
 from pyspark.sql import DataFrame
@@ -13,8 +15,7 @@ from spokehouse.operators.joins import union_all
 from spokehouse.session import side_by_side
 from spokehouse.settings import DEFAULT_THRESHOLDS, Run, Thresholds
 from spokehouse.sources.tables import TableSpec, Warehouse
-from spokehouse.validation.layer import VALIDATED_TABLES, validated_parent
-from spokehouse.validation.rentals import validated_rentals
+from spokehouse.validation.layer import VALIDATED_TABLES, rebuild_rentals, validated_parent
 from spokehouse.validation.verdicts import IS_VALID
 
 TABLE = TableSpec(
@@ -41,17 +42,19 @@ def validate_and_log(warehouse: Warehouse, raw: Layer, run: Run, limits: Thresho
     seen = raw.loaded_before(run.loaded_before)
     runtimes_ms = {}
 
-    def validate(feed: Feed, rows: DataFrame) -> DataFrame:
+    def validate(feed: Feed, rebuild: Callable[[], DataFrame]) -> DataFrame:
         started = time.monotonic()
-        written = warehouse.store(VALIDATED_TABLES[feed], rows, run.write_id)
+        written = rebuild()
         runtimes_ms[feed.name] = int(1000 * (time.monotonic() - started))
         return written
 
     def validate_parent(feed: Feed) -> DataFrame:
-        return validate(feed, validated_parent(feed, seen.of(feed), run.as_of, limits))
+        rows = validated_parent(feed, seen.of(feed), run.as_of, limits)
+        return validate(feed, partial(warehouse.store, VALIDATED_TABLES[feed], rows, run.write_id))
 
     tables = dict(zip(PARENT_FEEDS, side_by_side(warehouse.spark, validate_parent, PARENT_FEEDS)))
-    tables[RENTALS] = validate(RENTALS, validated_rentals(seen.rentals, tables, run.as_of, limits))
+    rebuild = partial(rebuild_rentals, warehouse, seen.rentals, tables, run.as_of, limits, run.write_id)
+    tables[RENTALS] = validate(RENTALS, rebuild)
     entry = {
         "batch_id": F.lit(len(logged_times) + 1),
         "load_time": clock(run.at),
