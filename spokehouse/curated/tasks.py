@@ -14,6 +14,7 @@ from spokehouse.feeds import RENTALS
 from spokehouse.functions.times import clock
 from spokehouse.operators.joins import KeySet, same_key, union_all
 from spokehouse.settings import Run
+from spokehouse.sources.scratch import scratch_scope
 from spokehouse.sources.tables import TableSpec, Warehouse
 from spokehouse.sources.versions import WriteId
 from spokehouse.validation import rentals
@@ -56,7 +57,8 @@ class TaskLog:
         validated = self._warehouse.keyed_table(rentals.TABLE)
         if version := validated.version_of(run.write_id):
             changes = ChangeFeed(self._warehouse, RENTALS).leading_to(version)
-            self._append(changes, validated.read(version), WriteId(WRITER, version), run.at)
+            with scratch_scope(self._warehouse.spark):
+                self._append(changes, validated.read(version), WriteId(WRITER, version), run.at)
 
     def log_batch(self, admitted: DataFrame, write_id: WriteId, at: datetime) -> None:
         """Log a batch of the stream. It keeps no validated table, so its capture counts the ``admitted`` rentals."""
@@ -69,8 +71,9 @@ class TaskLog:
             return
         before, after = table.read(version - 1), table.read(version)
         merged = changes.where("change_type != 'DELETE'")
-        earlier = KeySet(merged.select("rental_id")).among(before)
-        known = earlier.alias("old").join(merged.alias("new"), same_key("old", "new", fact.TABLE.keys))
+        keys = KeySet(merged.select("rental_id")).narrowed_to(before)
+        earlier, later = keys.among(before), keys.among(merged)
+        known = earlier.alias("old").join(later.alias("new"), same_key("old", "new", fact.TABLE.keys))
         kinds = {f"{kind.lower()}s": f"change_type = '{kind}'" for kind in ("INSERT", "UPDATE", "DELETE")}
         tallies = [
             (changes, kinds),

@@ -58,3 +58,10 @@ def test_scheduled_refreshes_shuffle_a_rental_only_into_its_month(run):
     fact, passes = run(plans.incremental_refresh)
     assert rows(fact.groupBy("price").count()) == [(10, COUNT - 1), (99, 1)]
     assert 0.9 < passes < 1.5
+
+
+def test_the_task_log_counts_large_batches_without_further_shuffles_of_rentals(run):
+    log, passes = run(plans.refresh_task_audit)
+    merges = rows(log.where("task = 'merge'"), "batch_id", "rows_inserted", "rows_updated")
+    assert merges == [(1, 100, 0), (2, 100, 0), (3, 100, 0), (4, 100, 1)]
+    assert 0.9 < passes < 1.5
