@@ -14,8 +14,8 @@ from spokehouse.curated import fact
 from spokehouse.curated.tasks import TaskLog
 from spokehouse.feeds import ARRIVAL_ORDER, ARRIVAL_TYPE, LOADED_AT, Layer
 from spokehouse.functions.times import clock, utc_now
-from spokehouse.operators.dedup import latest_per_key
-from spokehouse.operators.joins import KeySet
+from spokehouse.operators.dedup import drop_superseded, latest_per_key
+from spokehouse.operators.joins import KeySet, same_key
 from spokehouse.settings import DEFAULT_THRESHOLDS, Thresholds
 from spokehouse.sources.scratch import cached, materialize
 from spokehouse.sources.tables import TableSpec, Warehouse, by_load_month
@@ -51,16 +51,16 @@ def refresh_job(
     def due_for_checking(batch: DataFrame, write_id: WriteId) -> DataFrame:
         arrived = parents.post(batch, write_id)
         fold_into(last_arrivals, arrived.select(_LAST_ARRIVALS.columns), _last_arrived, write_id)
-        # A version that is read after a newer one has no entry, and drops out here.
         entries = KeySet(arrived.select("rental_id")).among(last_arrivals.written_by(write_id))
-        newest = arrived.join(entries, "arrival", "left_semi")
-        return _last_arrived(newest.unionByName(parents.children_of_turned(waiting.read(), "VALID", write_id)))
+        current = KeySet(materialize(_overtaken(arrived, entries))).not_among(arrived)
+        released = parents.children_of_turned(waiting.read(), "VALID", write_id)
+        return drop_superseded(current.unionByName(released), ["rental_id"], ["arrival"])
 
     def refresh(batch: DataFrame, write_id: WriteId) -> None:
         now, tasks = utc_now(), TaskLog(warehouse)
         with cached(batch), tasks.timing("capture"):
             due = due_for_checking(batch, write_id)
-            checked = materialize(check_parents(due, parents.standing()))
+            checked = materialize(check_parents(due, parents.standing(), keys_first=True))
         admitted, held = checked.where(HAS_VALID_PARENTS), checked.where(f"NOT ({HAS_VALID_PARENTS})")
 
         # The waiting rentals come last, so that a batch that is repeated finds the same ones due.
@@ -73,5 +73,11 @@ def refresh_job(
     return StreamJob(warehouse, "refresh", parents.alongside(versions), refresh)
 
 
+def _overtaken(arrived: DataFrame, entries: DataFrame) -> DataFrame:
+    """The ids of the rentals whose last arrival is not in the batch, because a newer version was read before."""
+    read = arrived.select(_LAST_ARRIVALS.columns).alias("read")
+    return entries.alias("last").join(read, same_key("last", "read", read.columns), "left_anti").select("rental_id")
+
+
 def _last_arrived(versions: DataFrame) -> DataFrame:
     return latest_per_key(versions, ["rental_id"], ["arrival"])

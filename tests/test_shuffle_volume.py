@@ -10,6 +10,7 @@ import pytest
 from spokehouse.feeds import PARENT_FEEDS, RENTALS
 from spokehouse.operators.joins import KeySet
 from spokehouse.plans import queries as plans
+from spokehouse.streaming import queries as streaming
 from tests.comparison import rows
 from tests.samples import write_dataset
 
@@ -65,3 +66,9 @@ def test_the_task_log_counts_large_batches_without_further_shuffles_of_rentals(r
     merges = rows(log.where("task = 'merge'"), "batch_id", "rows_inserted", "rows_updated")
     assert merges == [(1, 100, 0), (2, 100, 0), (3, 100, 0), (4, 100, 1)]
     assert 0.9 < passes < 1.5
+
+
+def test_the_streamed_refresh_shuffles_a_rental_only_into_its_month(run):
+    fact, passes = run(streaming.stream_incremental_refresh)
+    assert rows(fact.groupBy("price").count()) == [(10, COUNT - 1), (99, 1)]
+    assert 0.9 < passes < 1.5
