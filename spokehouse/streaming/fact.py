@@ -62,7 +62,8 @@ def fact_job(
         return flat.withColumn("is_flagged", flagged)
 
     def merge(batch: DataFrame, write_id: WriteId) -> None:
-        fold_into(warehouse.keyed_table(TABLE), require_valid_parents(batch, parents()), combine, write_id)
+        admitted = require_valid_parents(batch, parents(), keys_first=True)
+        fold_into(warehouse.keyed_table(TABLE), admitted, combine, write_id)
 
     return StreamJob(warehouse, "rentals_fact", versions, merge)
 

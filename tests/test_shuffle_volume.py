@@ -72,3 +72,9 @@ def test_the_streamed_refresh_shuffles_a_rental_only_into_its_month(run):
     fact, passes = run(streaming.stream_incremental_refresh)
     assert rows(fact.groupBy("price").count()) == [(10, COUNT - 1), (99, 1)]
     assert 0.9 < passes < 1.5
+
+
+def test_the_live_fact_shuffles_a_version_only_to_its_rental_and_into_its_month(run):
+    fact, passes = run(streaming.stream_merge_then_flag)
+    assert rows(fact.groupBy("price").count()) == [(10, COUNT - 1), (99, 1)]
+    assert 0.9 < passes < 2.5
