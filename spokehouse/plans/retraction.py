@@ -9,9 +9,10 @@ from spokehouse.curated import fact
 from spokehouse.feeds import FEEDS, LOADED_AT, Feed, raw_tables
 from spokehouse.functions.times import clock, instant
 from spokehouse.ingest.loaders import loaded_files
-from spokehouse.operators.merge import table_changes
+from spokehouse.operators.merge import stored_changes
 from spokehouse.session import side_by_side
 from spokehouse.settings import DEFAULT_THRESHOLDS, Thresholds
+from spokehouse.sources.scratch import scratch_scope
 from spokehouse.sources.tables import TableSpec, Warehouse
 from spokehouse.validation import rentals
 from spokehouse.validation.layer import rebuild_validated_layer
@@ -39,12 +40,13 @@ def retract(
     validated = rebuild_validated_layer(warehouse, raw_tables(warehouse), as_of, limits)
     table, log = warehouse.keyed_table(fact.TABLE), warehouse.append_table(REPAIR_TABLE)
     rightful = fact.flag_anomalies(fact.as_fact_rows(validated.rentals, clock(as_of)), limits)
-    changes = table_changes(table.read(), rightful, fact.TABLE.keys, ignore=["ingestion_ts"])
     repair = F.expr("decode(change_type, 'DELETE', 'REMOVED', 'INSERT', 'ADMITTED', 'RESTORED')")
 
     versions = table.latest_version(), warehouse.keyed_table(rentals.TABLE).latest_version()
     batch_id = "fact-{:010d}-validated-{:010d}".format(*versions)
-    log.append(changes.withColumn("repair", repair), batch_id)
+    with scratch_scope(warehouse.spark):
+        changes = stored_changes(table.read(), rightful, fact.TABLE.keys, ignore=["ingestion_ts"])
+        log.append(changes.withColumn("repair", repair), batch_id)
     repairs = log.read_batches(batch_id)
     table.update(repairs.select(*fact.TABLE.keys), lambda _: repairs.where("repair != 'REMOVED'"))
     return repairs

@@ -78,3 +78,9 @@ def test_the_live_fact_shuffles_a_version_only_to_its_rental_and_into_its_month(
     fact, passes = run(streaming.stream_merge_then_flag)
     assert rows(fact.groupBy("price").count()) == [(10, COUNT - 1), (99, 1)]
     assert 0.9 < passes < 2.5
+
+
+def test_a_retraction_shuffles_no_rental_that_it_leaves_as_it_was_loaded(run):
+    repairs, passes = run(plans.retract_loads)
+    assert rows(repairs, "rental_id", "repair", "price") == [("R0", "RESTORED", 10)]
+    assert 0.9 < passes < 1.5
