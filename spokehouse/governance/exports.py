@@ -9,7 +9,6 @@ from spokehouse.feeds import Layer
 from spokehouse.governance.policies import ADMIN_ROLE, GRANT_TABLE, granted_to, mask_columns, with_places
 from spokehouse.operators.joins import lookup
 from spokehouse.session import side_by_side
-from spokehouse.sources.scratch import cached
 from spokehouse.sources.tables import TableSpec, Warehouse
 
 PERSONAL_COLUMNS = ("email", "phone", "start_gps", "end_gps")
@@ -39,17 +38,18 @@ def export_trips(
     return exports
 
 
-def export_granted_trips(
-    warehouse: Warehouse, trips: DataFrame, validated: Layer, roles: Sequence[str]
-) -> dict[str, DataFrame]:
-    """Write and return each role's export of the trips that the warehouse's grants give it, masked for that role."""
-    grants = warehouse.keyed_table(GRANT_TABLE).read()
+def placed_trips(trips: DataFrame, validated: Layer) -> DataFrame:
+    """The columns of an export in the clear, with the ``region`` and ``city_zone`` that grants are about."""
     placed = with_places(trips, validated.users, validated.stations, "email", "phone")
-    # Cached and not written to scratch space, where others might read the clear values.
-    with cached(placed.select(*export_table(ADMIN_ROLE).columns, "region", "city_zone")) as rows:
+    return placed.select(*export_table(ADMIN_ROLE).columns, "region", "city_zone")
+
+
+def export_granted_trips(warehouse: Warehouse, placed: DataFrame, roles: Sequence[str]) -> dict[str, DataFrame]:
+    """Write and return each role's export of the ``placed_trips`` that its grants give it, masked for that role."""
+    grants = warehouse.keyed_table(GRANT_TABLE).read()
 
-        def export(role: str) -> DataFrame:
-            own = granted_to(rows, grants, role)
-            return warehouse.store(export_table(role), mask_columns(own, role, PERSONAL_COLUMNS))
+    def export(role: str) -> DataFrame:
+        own = granted_to(placed, grants, role)
+        return warehouse.store(export_table(role), mask_columns(own, role, PERSONAL_COLUMNS))
 
-        return dict(zip(roles, side_by_side(warehouse.spark, export, roles)))
+    return dict(zip(roles, side_by_side(warehouse.spark, export, roles)))

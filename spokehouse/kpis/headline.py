@@ -1,13 +1,16 @@
-"""The five headline KPIs. Channels are compared exactly, and a missing channel is a group of its own."""
+"""The five headline KPIs. Channels are compared exactly, and a missing channel is a group of its own.
+
+In place of the validated rentals or the fact, each also takes their subtotals, and gives the same result.
+"""
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.curated.fact import START_MONTH
 from spokehouse.feeds import Layer
-from spokehouse.functions.numbers import money, money_per, percentage, price_totals
+from spokehouse.functions.numbers import amount_sum, money, money_per, percentage, price_totals
 from spokehouse.functions.times import as_utc, clock
 from spokehouse.operators.joins import union_all
 from spokehouse.settings import DEFAULT_THRESHOLDS, Thresholds
@@ -16,11 +19,14 @@ from spokehouse.validation.verdicts import valid_only
 
 IS_ANOMALY = "ultra_short_trip_flag = 1 OR unrealistic_speed_flag = 1"
 
+# How many rentals a row of subtotals stands for.
+_SUBTOTAL = "subtotal_rentals"
+
 
 def anomaly_score(rentals: DataFrame, *groups: str) -> DataFrame:
     """The share of validated rentals that are ultra-short or unrealistically fast, overall or per group."""
-    anomalies = F.count_if(F.expr(IS_ANOMALY)).alias("anomalies")
-    counts = rentals.groupBy(*groups).agg(anomalies, F.count("*").alias("total"))
+    anomalies = _count(rentals, IS_ANOMALY).alias("anomalies")
+    counts = rentals.groupBy(*groups).agg(anomalies, _count(rentals).alias("total"))
     return counts.withColumn("anomaly_percentage", percentage("anomalies", "total"))
 
 
@@ -49,7 +55,7 @@ def rider_engagement(
     The fact keeps the rentals of riders who have since turned invalid, so the ratio can pass 100. Of a stored fact with
     its partition column, only the last months are read.
     """
-    since = as_utc(as_of) - timedelta(days=limits.active_days)
+    since = _active_since(as_of, limits)
     recent = fact.where(F.col("start_time") >= clock(since))
     if START_MONTH in fact.columns:
         recent = recent.where(F.col(START_MONTH) >= f"{since:%Y-%m}")
@@ -66,6 +72,19 @@ def fleet_health(bikes: DataFrame, as_of: datetime, limits: Thresholds = DEFAULT
     return counts.withColumn("fleet_health_index", percentage("healthy_bikes", "total_bikes"))
 
 
+def rental_subtotals(rentals: DataFrame, *groups: str) -> DataFrame:
+    """The validated rentals, summed up as far as the KPIs of any selection of ``groups`` allow."""
+    alike = rentals.groupBy(*groups, "channel", "ultra_short_trip_flag", "unrealistic_speed_flag")
+    return alike.agg(F.count("*").alias(_SUBTOTAL), *price_totals())
+
+
+def fact_subtotals(fact: DataFrame, as_of: datetime, limits: Thresholds, *groups: str) -> DataFrame:
+    """The same for the fact. Counts of active riders cannot be added, so each keeps rows of their own."""
+    active_rider = F.when(F.col("start_time") >= clock(_active_since(as_of, limits)), F.col("user_id"))
+    alike = fact.groupBy(*groups, "channel", "dq_status", active_rider.alias("user_id"))
+    return alike.agg(F.count("*").alias(_SUBTOTAL), *price_totals(), F.max("start_time").alias("start_time"))
+
+
 def register_kpi_views(
     validated: Layer, fact: DataFrame, as_of: datetime, limits: Thresholds = DEFAULT_THRESHOLDS
 ) -> dict[str, DataFrame]:
@@ -96,5 +115,17 @@ def as_metrics(kpis: dict[str, DataFrame]) -> DataFrame:
     return union_all(lengthen(name, kpi) for name, kpi in kpis.items())
 
 
+def _active_since(as_of: datetime, limits: Thresholds) -> datetime:
+    return as_utc(as_of) - timedelta(days=limits.active_days)
+
+
+def _count(rentals: DataFrame, condition: str = "true") -> Column:
+    if _SUBTOTAL in rentals.columns:
+        return F.expr(f"coalesce(sum({_SUBTOTAL}) FILTER (WHERE {condition}), 0)")
+    return F.count_if(F.expr(condition))
+
+
 def _channel_totals(rentals: DataFrame) -> DataFrame:
-    return rentals.groupBy("channel").agg(F.count("*").alias("total_rentals"), *price_totals())
+    summed = [amount_sum("price_sum").alias("price_sum"), F.sum("price_count").alias("price_count")]
+    prices = summed if _SUBTOTAL in rentals.columns else price_totals()
+    return rentals.groupBy("channel").agg(_count(rentals).alias("total_rentals"), *prices)

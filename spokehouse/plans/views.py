@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame
 
 from spokehouse.curated import audit, dimensions, fact, tasks
 from spokehouse.feeds import FEEDS, Layer, raw_tables
-from spokehouse.governance.exports import export_granted_trips
+from spokehouse.governance.exports import export_granted_trips, placed_trips
 from spokehouse.governance.policies import ADMIN_ROLE, GRANT_TABLE, granted_to, riders_as_seen_by, with_places
-from spokehouse.kpis.headline import register_kpi_views
+from spokehouse.kpis.headline import fact_subtotals, register_kpi_views, rental_subtotals
+from spokehouse.session import side_by_side
 from spokehouse.settings import DEFAULT_THRESHOLDS, Thresholds
+from spokehouse.sources.scratch import cached, materialize
 from spokehouse.sources.tables import Warehouse
 from spokehouse.validation.layer import stored_layer
 from spokehouse.validation.rentals import latest_trips
@@ -31,7 +33,8 @@ def register_views(
     raw, validated = raw_tables(warehouse), stored_layer(warehouse)
     placed = with_places(latest_trips(raw.rentals), validated.users, validated.stations)
     visible = granted_to(placed, warehouse.keyed_table(GRANT_TABLE).read(), role)
-    kpis = _register_rentals(validated, warehouse.keyed_table(fact.TABLE).scan(), visible, as_of, limits)
+    own_fact = _register_fact(warehouse.keyed_table(fact.TABLE).scan(), visible)
+    kpis = register_kpi_views(validated._replace(rentals=_only(validated.rentals, visible)), own_fact, as_of, limits)
     views = {
         "dim_users": riders_as_seen_by(warehouse.keyed_table(dimensions.USER_TABLE).read(), role, exempt_roles),
         "dim_bikes": warehouse.keyed_table(dimensions.BIKE_TABLE).read(),
@@ -54,26 +57,37 @@ def serve_roles(
     """Write each role's export of its own rentals, and return its five KPIs over them.
 
     A session serves one role at a time, so ``rentals``, ``rentals_fact`` and the KPIs end as views of the last one.
-    The stored tables are neither filtered nor masked.
+    The stored tables are neither filtered nor masked. They are summed up by region and zone once for all roles, in
+    scratch space, and a role's KPIs add the subtotals that it is granted.
     """
     validated, stored_fact = stored_layer(warehouse), warehouse.keyed_table(fact.TABLE).scan()
-    kpis = {}
-    for role, export in export_granted_trips(warehouse, latest_trips(raw.rentals), validated, roles).items():
-        kpis[role] = _register_rentals(validated, stored_fact, export, as_of, limits)
+    # Cached and not written to scratch space, where others might read the clear values.
+    with cached(placed_trips(latest_trips(raw.rentals), validated)) as placed:
+        exports = export_granted_trips(warehouse, placed, roles)
+        places = placed.select("rental_id", "region", "city_zone").hint("merge")
+        by_place = (
+            rental_subtotals(validated.rentals.join(places, "rental_id"), "region", "city_zone"),
+            fact_subtotals(stored_fact.join(places, "rental_id"), as_of, limits, "region", "city_zone"),
+        )
+        subtotals = side_by_side(warehouse.spark, materialize, by_place)
+
+    kpis, grants = {}, warehouse.keyed_table(GRANT_TABLE).read()
+    for role, export in exports.items():
+        _register_fact(stored_fact, export)
+        own_rentals, own_fact = (granted_to(rows, grants, role) for rows in subtotals)
+        kpis[role] = register_kpi_views(validated._replace(rentals=own_rentals), own_fact, as_of, limits)
         export.createOrReplaceTempView("rentals")
     return kpis
 
 
-def _register_rentals(
-    validated: Layer, stored_fact: DataFrame, visible: DataFrame, as_of: datetime, limits: Thresholds
-) -> dict[str, DataFrame]:
-    """Register the fact and the KPIs over the ``visible`` rentals, and drop what another role may have left."""
+def _register_fact(stored_fact: DataFrame, visible: DataFrame) -> DataFrame:
+    """Register and return the fact of the ``visible`` rentals, and drop what another role may have left."""
     layers = (f"{prefix}_{feed.name}" for prefix in ("raw", "validated") for feed in FEEDS)
     for name in ("rentals", "dim_users", *layers):
         visible.sparkSession.catalog.dropTempView(name)
     own_fact = _only(stored_fact, visible)
     own_fact.createOrReplaceTempView("rentals_fact")
-    return register_kpi_views(validated._replace(rentals=_only(validated.rentals, visible)), own_fact, as_of, limits)
+    return own_fact
 
 
 def _only(rentals: DataFrame, visible: DataFrame) -> DataFrame:

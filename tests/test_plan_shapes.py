@@ -9,17 +9,19 @@ from pyspark.sql import functions as F
 
 from spokehouse.curated import fact
 from spokehouse.feeds import RENTALS
+from spokehouse.governance.policies import GRANT_TABLE
 from spokehouse.kpis.headline import rider_engagement
 from spokehouse.kpis.queries import kpi_avg_revenue, kpi_rider_engagement
 from spokehouse.operators.dedup import latest_per_key
 from spokehouse.operators.joins import KeySet, lookup
 from spokehouse.operators.merge import differing_keys
+from spokehouse.plans.views import serve_roles
 from spokehouse.settings import JULY_RUN
 from spokehouse.sources.dataset import Dataset
 from spokehouse.sources.scratch import materialize
 from spokehouse.sources.versions import WriteId
 from spokehouse.streaming.job import StreamJob
-from spokehouse.validation.layer import validated_layer
+from spokehouse.validation.layer import rebuild_validated_layer, validated_layer
 from tests.comparison import rows
 from tests.samples import NEW_YEAR, raw, raw_layer
 
@@ -98,6 +100,19 @@ def test_snapshots_are_compared_by_keys_and_digests(strained, plan_of):
     assert rows(differing) == [(None,), (1,), (3,), (4,)]
 
 
+def test_the_kpis_of_a_served_role_join_no_rentals(spark, warehouse, plan_of):
+    layer = raw_layer(spark, rentals=[{}, {"rental_id": None}])
+    validated = rebuild_validated_layer(warehouse, layer, NEW_YEAR)
+    fact.load_fact(warehouse.keyed_table(fact.TABLE), validated.rentals, NEW_YEAR)
+    grants = [("both", "region", "North"), ("both", "city_zone", "A-1"), ("south", "region", "South")]
+    warehouse.store(GRANT_TABLE, spark.createDataFrame(grants, GRANT_TABLE.ddl))
+    served = serve_roles(warehouse, layer, ["both", "south"], NEW_YEAR)
+    assert not any("rental_id" in plan_of(kpi) for kpi in served["both"].values())
+    for name in ("kpi_avg_revenue", "kpi_revenue_by_channel"):
+        assert rows(served["both"][name], "channel", "total_rentals") == [("app", 1)]
+        assert served["south"][name].isEmpty()
+
+
 def test_a_kpi_reads_only_the_columns_it_needs(spark, usual_data, plan_of):
     scans = " ".join(re.findall("ReadSchema: .*", plan_of(kpi_avg_revenue(spark, usual_data))))
     assert "price" in scans
