@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from spokehouse.catalog import named_queries
-from spokehouse.feeds import Layer, raw_streams, raw_tables
+from spokehouse.feeds import FEEDS, Feed, Layer, raw_streams, raw_tables
 from spokehouse.functions.times import utc_now
 from spokehouse.governance.policies import GRANT_TABLE
 from spokehouse.ingest import monitoring
@@ -65,7 +65,14 @@ def run_sql(args: argparse.Namespace) -> None:
 def load(args: argparse.Namespace) -> None:
     """Load the landed CSV and JSON files that the raw tables lack."""
     warehouse, landing, now = _warehouse(args), _landing(args), utc_now()
-    side_by_side(warehouse.spark, lambda loader: catch_up(warehouse, landing, loader, now), LOADERS)
+
+    def load_feed(feed: Feed) -> None:
+        # A table takes one writer at a time, so the loaders of one feed take turns.
+        for loader in LOADERS:
+            if loader.feed == feed:
+                catch_up(warehouse, landing, loader, now)
+
+    side_by_side(warehouse.spark, load_feed, FEEDS)
 
 
 def watch(args: argparse.Namespace) -> None:
