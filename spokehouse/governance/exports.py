@@ -1,6 +1,7 @@
 """Per-role exports of trips with their riders' contact data."""
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame
@@ -9,6 +10,7 @@ from spokehouse.feeds import Layer
 from spokehouse.governance.policies import ADMIN_ROLE, GRANT_TABLE, granted_to, mask_columns, with_places
 from spokehouse.operators.joins import lookup
 from spokehouse.session import side_by_side
+from spokehouse.sources.scratch import cached
 from spokehouse.sources.tables import TableSpec, Warehouse
 
 PERSONAL_COLUMNS = ("email", "phone", "start_gps", "end_gps")
@@ -38,10 +40,11 @@ def export_trips(
     return exports
 
 
-def placed_trips(trips: DataFrame, validated: Layer) -> DataFrame:
+def placed_trips(trips: DataFrame, validated: Layer) -> AbstractContextManager[DataFrame]:
     """The columns of an export in the clear, with the ``region`` and ``city_zone`` that grants are about."""
     placed = with_places(trips, validated.users, validated.stations, "email", "phone")
-    return placed.select(*export_table(ADMIN_ROLE).columns, "region", "city_zone")
+    # Cached and not written to scratch space, where others might read the clear values.
+    return cached(placed.select(*export_table(ADMIN_ROLE).columns, "region", "city_zone"))
 
 
 def export_granted_trips(warehouse: Warehouse, placed: DataFrame, roles: Sequence[str]) -> dict[str, DataFrame]:

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 
 from spokehouse.feeds import RENTALS
-from spokehouse.governance.exports import export_granted_trips
+from spokehouse.governance.exports import export_granted_trips, placed_trips
 from spokehouse.kpis import dashboard
 from spokehouse.quality import exceptions
 from spokehouse.riders import sketches
@@ -31,4 +31,5 @@ def publish_reports(warehouse: Warehouse, roles: Sequence[str] = (), limits: Thr
         warehouse.keyed_table(sketches.TABLE).replace(sketches.daily_summaries(trips))
         warehouse.append_table(exceptions.TABLE).append(exceptions.list_exceptions(latest, parents), refresh)
         if roles:
-            export_granted_trips(warehouse, trips, validated, roles)
+            with placed_trips(trips, validated) as placed:
+                export_granted_trips(warehouse, placed, roles)

@@ -12,7 +12,7 @@ from spokehouse.governance.policies import ADMIN_ROLE, GRANT_TABLE, granted_to,
 from spokehouse.kpis.headline import fact_subtotals, register_kpi_views, rental_subtotals
 from spokehouse.session import side_by_side
 from spokehouse.settings import DEFAULT_THRESHOLDS, Thresholds
-from spokehouse.sources.scratch import cached, materialize
+from spokehouse.sources.scratch import materialize
 from spokehouse.sources.tables import Warehouse
 from spokehouse.validation.layer import stored_layer
 from spokehouse.validation.rentals import latest_trips
@@ -61,8 +61,7 @@ def serve_roles(
     scratch space, and a role's KPIs add the subtotals that it is granted.
     """
     validated, stored_fact = stored_layer(warehouse), warehouse.keyed_table(fact.TABLE).scan()
-    # Cached and not written to scratch space, where others might read the clear values.
-    with cached(placed_trips(latest_trips(raw.rentals), validated)) as placed:
+    with placed_trips(latest_trips(raw.rentals), validated) as placed:
         exports = export_granted_trips(warehouse, placed, roles)
         places = placed.select("rental_id", "region", "city_zone").hint("merge")
         by_place = (
